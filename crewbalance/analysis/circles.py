@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import ABOVE
 from crewbalance.functions.crew import is_identified
 from crewbalance.operators.components import connected_components
@@ -48,6 +49,7 @@ def find_circles(people: DataFrame, assignments: DataFrame, max_seats: int = ORD
     )
 
 
+@query
 def outlier_circles(spark: SparkSession, tables: str) -> DataFrame:
     """The circles among each month's overworked crew: a sign that one planning habit loads them all."""
     legs = materialize(crew_legs(load_schedule(spark, tables)).select(*LEG, *CREW_MONTH, "flight_date", "thousandths"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.exact import Moments
 from crewbalance.functions.labels import is_outlier
 from crewbalance.functions.times import night_minutes, weekend_minutes
@@ -47,11 +48,13 @@ def measure_fairness(people: DataFrame) -> DataFrame:
     )
 
 
+@query
 def cohort_fairness(spark: SparkSession, tables: str) -> DataFrame:
     """How evenly hours are shared in each peer group."""
     return measure_fairness(load_people(spark, tables))
 
 
+@query
 def crew_type_spread(spark: SparkSession, tables: str) -> DataFrame:
     """The true spread of cockpit and cabin hours, split into its parts within and between cohorts."""
     sums = Moments.of_columns()
@@ -78,6 +81,7 @@ def crew_type_spread(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def outlier_drivers(spark: SparkSession, tables: str) -> DataFrame:
     """Split each outlier's gap into flying more or fewer legs than peers, and longer or shorter ones."""
     flown = flown_hours(load_schedule(spark, tables)).withColumn("legs", F.lit(1))
@@ -119,6 +123,7 @@ def load_profiled_people(spark: SparkSession, tables: str) -> DataFrame:
     return load_people(spark, tables, flown=flown_profiles(load_schedule(spark, tables)))
 
 
+@query
 def workload_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's legs, flying days, night and weekend flying, beside their cohort's night share."""
     people = load_profiled_people(spark, tables)

@@ -1,6 +1,6 @@
 """Load that calendar months hide: rolling peaks, long duties and short rests.
 
-A shared id can be on a large part of all lines. Both jobs therefore reduce each id to a few rows per
+A shared id can be on a large part of all lines. Each job therefore reduces an id to a few rows per
 day before any window runs, which bounds the windows by the calendar.
 """
 
@@ -9,24 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.crew import is_identified
-from crewbalance.functions.times import as_timestamp
+from crewbalance.functions.exact import monthly_hundredths
+from crewbalance.functions.times import as_timestamp, month_index
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
 from crewbalance.plans.roster import CREW_MONTH
-from crewbalance.plans.schedule import dated_lines
+from crewbalance.plans.schedule import dated_lines, flown_hours, monthly_totals
 from crewbalance.sources.tables import load_schedule
 
 MIN_REST_MINUTES = 480
 
 
+def flying_days(schedule: DataFrame) -> DataFrame:
+    """One row per identified crew member and date with a line, with that day's `thousandths`."""
+    lines = dated_lines(schedule).where(is_identified())
+    return lines.groupBy(*CREW_MONTH, "flight_date").agg(F.sum("thousandths").alias("thousandths"))
+
+
+@query
 def rolling_hours_peaks(spark: SparkSession, tables: str) -> DataFrame:
     """Per crew month, the highest hours in 7 and in 28 days that end on one of its flying days."""
     by_day = Window.partitionBy("crew_id").orderBy("day")
     return (
-        dated_lines(load_schedule(spark, tables))
-        .where(is_identified())
-        .groupBy(*CREW_MONTH, "flight_date")
-        .agg(F.sum("thousandths").alias("thousandths"))
+        flying_days(load_schedule(spark, tables))
         .withColumn("day", F.unix_date("flight_date"))
         .withColumns({f"last_{days}": F.sum("thousandths").over(by_day.rangeBetween(1 - days, 0)) for days in (7, 28)})
         .groupBy(*CREW_MONTH)
@@ -40,6 +46,43 @@ def rolling_hours_peaks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
+def unbroken_flying_days(spark: SparkSession, tables: str, min_days: int = 7) -> DataFrame:
+    """Stretches of a week or more in which someone flew every single day."""
+    stretch = "unix_date(flight_date) - row_number() OVER (PARTITION BY crew_id ORDER BY flight_date)"
+    return (
+        flying_days(load_schedule(spark, tables))
+        .withColumn("stretch", F.expr(stretch))
+        .groupBy("crew_id", "stretch")
+        .agg(
+            F.expr("min(flight_date) AS first_date"),
+            F.expr("max(flight_date) AS last_date"),
+            F.expr("count(*) AS days"),
+            F.expr("sum(thousandths) / 1000 AS hours"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("stretch")
+    )
+
+
+@query
+def yearly_hours_headroom(spark: SparkSession, tables: str, limit_hours: int = 1000) -> DataFrame:
+    """Hours in the twelve months up to each crew month, and what the yearly limit leaves for the next."""
+    by_month = Window.partitionBy("crew_id").orderBy("month")
+    twelve, eleven = (F.sum("hundredths").over(by_month.rangeBetween(1 - months, 0)) for months in (12, 11))
+    return (
+        monthly_totals(flown_hours(load_schedule(spark, tables)).where(is_identified()))
+        .withColumns({"hundredths": monthly_hundredths("thousandths"), "month": month_index("period")})
+        .select(
+            *CREW_MONTH,
+            F.expr("hundredths / 100 AS hours"),
+            (twelve / 100).alias("twelve_month_hours"),
+            (twelve > limit_hours * 100).alias("over_limit"),
+            ((limit_hours * 100 - eleven) / 100).alias("next_month_headroom"),
+        )
+    )
+
+
 def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> DataFrame:
     """Group timed assignments into duties: a new one starts after `min_rest` minutes on the ground.
 
@@ -65,6 +108,7 @@ def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> Da
     )
 
 
+@query
 def duty_periods(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's duties, with their legs, their block time and the rest before them."""
     return build_duties(crew_legs(load_schedule(spark, tables)).where(is_timed_assignment())).select(

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.analysis.fatigue import MIN_REST_MINUTES, build_duties
 from crewbalance.config import FIXED_HOURS
 from crewbalance.functions.times import DAY, as_timestamp, instant
@@ -52,6 +53,7 @@ def reassign_duties(
             return _describe_moves(materialize(reduce(DataFrame.unionByName, settled)), people)
 
 
+@query
 def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
     """The duties to hand from one peer to another, without causing overlaps or short rests."""
     legs = crew_legs(load_schedule(spark, tables))

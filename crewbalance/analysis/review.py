@@ -7,12 +7,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import ABOVE, BELOW
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.exact import monthly_hundredths
 from crewbalance.functions.labels import is_outlier
 from crewbalance.operators.joins import attach
-from crewbalance.operators.scans import running_sum
+from crewbalance.operators.scans import block_of, running_sum
 from crewbalance.plans.cohorts import count_heads, load_heads, load_people
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.plans.schedule import flown_hours, monthly_totals
@@ -21,7 +22,11 @@ from crewbalance.sources.tables import load_schedule
 ROLLUP_DIMENSIONS = ("year_no", "base", "ac", "crew_type")
 STRATUM = ("period", "crew_type", "label_fixed")
 
+# The leading 16 bits of a 64-bit hash cut a stratum into even blocks.
+LOT_BLOCK_BITS = 48
 
+
+@query
 def top_outliers(spark: SparkSession, tables: str, places: int = 10) -> DataFrame:
     """The most overworked and the most underused people per month, base and crew type.
 
@@ -38,6 +43,7 @@ def top_outliers(spark: SparkSession, tables: str, places: int = 10) -> DataFram
     )
 
 
+@query
 def kpi_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Outlier figures by year, base, aircraft type and crew type, with every subtotal.
 
@@ -73,6 +79,7 @@ def kpi_rollup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def annual_hours_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Each crew member's year on one line. A month without any line is null, which differs from 0."""
     return (
@@ -90,17 +97,19 @@ def annual_hours_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def stratified_sample(people: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Exactly one in so many of each stratum, rounded up: those who come first by a hash of their key."""
-    order = [F.xxhash64(F.lit(seed), *CREW_MONTH), "crew_id"]
-    ranked = running_sum(people.select("crew_id", *STRATUM, "hours"), STRATUM, order, F.lit(1), "place")
+    lots = people.select("crew_id", *STRATUM, "hours", F.xxhash64(F.lit(seed), *CREW_MONTH).alias("lot"))
+    lots = lots.withColumn("block", block_of("lot", LOT_BLOCK_BITS))
+    ranked = running_sum(lots, F.lit(1), "place", keys=STRATUM, blocks=["block"], order=["lot", "crew_id"])
     strata = people.groupBy(*STRATUM).agg(F.expr("count(*) AS stratum_heads"))
     drawn = f"(stratum_heads + {one_in - 1}) DIV {one_in}"
     return (
         attach(ranked, strata, STRATUM)
         .where(f"place <= {drawn}")
-        .selectExpr("* EXCEPT (place)", f"stratum_heads / ({drawn}) AS weight")
+        .selectExpr("* EXCEPT (lot, block, place)", f"stratum_heads / ({drawn}) AS weight")
     )
 
 
+@query
 def review_sample(spark: SparkSession, tables: str) -> DataFrame:
     """A repeatable random sample of crew months from every label, to check by hand against logbooks."""
     return stratified_sample(load_people(spark, tables))

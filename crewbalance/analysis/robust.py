@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import NONE, WITHIN
 from crewbalance.functions.exact import Moments
 from crewbalance.functions.labels import is_outlier, verdict
@@ -81,16 +82,19 @@ def sigma_clip(people: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
+@query
 def leave_one_out_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """The three-sigma test against peers only, so that an extreme value cannot hide in a small group."""
     return leave_one_out(load_people(spark, tables))
 
 
+@query
 def robust_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Outliers by the modified z-score, which extremes cannot distort."""
     return median_scores(load_people(spark, tables))
 
 
+@query
 def clipped_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated three-sigma clipping, which uncovers the outliers that larger ones masked."""
     return sigma_clip(load_people(spark, tables))

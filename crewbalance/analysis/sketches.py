@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.times import spans
 from crewbalance.plans.roster import load_entries
@@ -22,6 +23,7 @@ RANK_ACCURACY = 1000
 SKETCH_BITS = 13
 
 
+@query
 def approx_hours_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate percentiles of monthly hours per aircraft type and position: by month, year and overall."""
     estimates = F.percentile_approx("hundredths", [percent / 100 for percent in PERCENTS], RANK_ACCURACY)
@@ -56,6 +58,7 @@ def distinct_crew_by_span(sketches: DataFrame) -> DataFrame:
     )
 
 
+@query
 def approx_distinct_crew(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the monthly sketches, and estimate from them how many people flew each type from each airport."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/crew_sketches")

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import ABOVE, NONE
-from crewbalance.operators.scans import forward_fill, running_sum
+from crewbalance.operators.scans import forward_fill, range_blocks, running_sum
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.roster import HAS_CREW_MONTH, PLACEMENT, load_entries
 from crewbalance.sources.storage import materialize
@@ -20,6 +21,7 @@ ACROSS_BASES = "PARTITION BY period, ac, pos"
 QUEUE_BLOCK_BITS = 22
 
 
+@query
 def assignable_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Rostered people per month, base, aircraft type and position, and why the rest don't count."""
     classes = ("assignable", "unknown_position", "with_status", "idle")
@@ -43,6 +45,7 @@ def assignable_distribution(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def excluded_crew_hours(spark: SparkSession, tables: str) -> DataFrame:
     """The flying of instructors and structural crew, and what line crew would absorb without them."""
     return (
@@ -65,6 +68,7 @@ def excluded_crew_hours(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def base_staffing_gap(spark: SparkSession, tables: str) -> DataFrame:
     """The people each base should gain or give up: heads shared by hours, by largest remainder."""
     claim = f"CAST(hundredths AS DECIMAL(38, 0)) * sum(heads) OVER ({ACROSS_BASES})"
@@ -98,7 +102,9 @@ def propose_transfers(people: DataFrame) -> DataFrame:
     sides = people.where(f"label_fixed = '{ABOVE}' OR excess < 0").selectExpr(
         "period", "cohort", "crew_id", "excess > 0 AS gives", "abs(excess) AS amount"
     )
-    queued = running_sum(sides, ["cohort", "gives"], [F.desc("amount"), "crew_id"], F.col("amount"), "until")
+    queue, order = ["cohort", "gives"], [F.desc("amount"), "crew_id"]
+    sides = range_blocks(sides, [*queue, *order], "block")
+    queued = running_sum(sides, F.col("amount"), "until", keys=queue, blocks=["block"], order=order)
     starts = queued.groupBy("period", "cohort", F.expr("until - amount AS start")).agg(
         F.expr("max(if(gives, struct(crew_id, until), NULL)) AS giver"),
         F.expr("max(if(gives, NULL, struct(crew_id, until))) AS taker"),
@@ -116,6 +122,7 @@ def propose_transfers(people: DataFrame) -> DataFrame:
     )
 
 
+@query
 def rebalancing_transfers(spark: SparkSession, tables: str) -> DataFrame:
     """How many hours each overworked person should hand to which underused peers."""
     return propose_transfers(load_people(spark, tables))

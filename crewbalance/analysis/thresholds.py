@@ -9,6 +9,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import ABOVE, BELOW, CREW_TYPES, FIXED_HOURS, STANDARD_RULES, WITHIN
 from crewbalance.functions.exact import round_measure
 from crewbalance.functions.labels import classify, is_outlier
@@ -60,11 +61,13 @@ def rule_kpis(heads: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+@query
 def configured_rule_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Outliers per month and crew type under every threshold of the `outlier_rules` table."""
     return rule_kpis(load_heads(spark, tables), read_table(spark, tables, "outlier_rules"))
 
 
+@query
 def rule_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """For each pair of the four rules, whom both, one or neither flags, and Cohen's kappa."""
     flags = [is_outlier(rule.label_column).alias(rule.name) for rule in STANDARD_RULES]
@@ -83,6 +86,7 @@ def rule_agreement(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def zscore_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution of z-scores per aircraft and crew type, beside the normal curve and the fixed rule."""
     edges = [0.0, *(NormalDist().cdf(z_bin / 2) for z_bin in Z_BINS[1:]), 1.0]
@@ -107,6 +111,7 @@ def zscore_comparison(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def calibrated_thresholds(spark: SparkSession, tables: str, targets: tuple[int, ...] = (20, 5, 1)) -> DataFrame:
     """Per base, aircraft type and position, the least threshold that flags at most a target percentage."""
     people = load_people(spark, tables).withColumn("gap", F.abs("excess"))
@@ -125,6 +130,7 @@ def calibrated_thresholds(spark: SparkSession, tables: str, targets: tuple[int,
     )
 
 
+@query
 def peer_group_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     """How the fixed rule's labels change when peers are compared across bases, fleets or positions."""
     ways = [

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import FIXED_HOURS, NONE
 from crewbalance.functions.exact import monthly_hundredths, to_hundredths
 from crewbalance.functions.labels import classify, is_outlier
@@ -24,6 +25,7 @@ from crewbalance.sources.tables import load_inputs, load_schedule
 SPELL_TRAITS = ("pos", "ac", "base", "excluded")
 
 
+@query
 def crew_history(spark: SparkSession, tables: str) -> DataFrame:
     """Condense the monthly lists into spells of one base, aircraft type, position and status."""
     inputs = load_inputs(spark, tables)
@@ -47,6 +49,7 @@ def crew_history(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def outlier_streaks(spark: SparkSession, tables: str, min_months: int = 3) -> DataFrame:
     """People who stay above, or stay below, their peers for several months running."""
     people = load_people(spark, tables)
@@ -63,6 +66,7 @@ def outlier_streaks(spark: SparkSession, tables: str, min_months: int = 3) -> Da
     )
 
 
+@query
 def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """How people move between above, within and below from one month to the next."""
     people = load_people(spark, tables)
@@ -82,6 +86,7 @@ def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def cohort_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Each peer group's outlier share, beside last month's, last year's and a three-month window's."""
     by_month = Window.partitionBy(*PLACEMENT).orderBy("month")
@@ -112,6 +117,7 @@ def cohort_trend(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def year_to_date_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's running surplus or deficit over the year; rank 1 is owed the most work."""
     so_far = Window.partitionBy("crew_id", "year").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
@@ -133,6 +139,7 @@ def year_to_date_balance(spark: SparkSession, tables: str) -> DataFrame:
     return join_lookup(running, ranks, standing)
 
 
+@query
 def midmonth_warnings(spark: SparkSession, tables: str, last_day: int = 15) -> DataFrame:
     """Project each person's gap from the first half of the month, and see whether it came true."""
     flown = dated_lines(load_schedule(spark, tables)).selectExpr(

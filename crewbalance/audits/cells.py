@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.cells import parse_block, parse_clock, parse_date, present
 from crewbalance.operators.scans import BLOCK_BITS, block_of
-from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, TEXT_CELLS
+from crewbalance.plans.schedule import CLOCK_CELLS, DETAIL_CELLS, LEG_CELLS
 from crewbalance.sources.tables import load_schedule
 
 MISSING, INVALID, VALID = 0, 1, 2
@@ -40,6 +41,7 @@ def audit_cells(schedule: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     )
 
 
+@query
 def schedule_cell_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per export and leg cell: missing and invalid values, and legs that inherit another leg's value."""
     return audit_cells(load_schedule(spark, tables))
@@ -48,7 +50,7 @@ def schedule_cell_audit(spark: SparkSession, tables: str) -> DataFrame:
 def _profile_blocks(schedule: DataFrame, block_bits: int) -> DataFrame:
     """Per block and cell, with places counted in lines from the top of the block."""
     from_top = "PARTITION BY block, export_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    is_source = {cell: f"{cell} >= {INVALID if cell in TEXT_CELLS else VALID}" for cell in LEG_CELLS}
+    is_source = {cell: f"{cell} >= {INVALID if cell in DETAIL_CELLS else VALID}" for cell in LEG_CELLS}
     previous = {
         f"{cell}_previous": F.expr(f"max(if({test}, place, NULL)) OVER ({from_top} 1 PRECEDING)")
         for cell, test in is_source.items()

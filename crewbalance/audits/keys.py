@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.cells import remove_spaces
 from crewbalance.functions.crew import is_identified
 from crewbalance.operators.joins import join_lookup
 from crewbalance.plans.roster import (
     CREW_MONTH,
+    HAS_CREW_MONTH,
     PLACEMENT,
     clean_roster,
     clean_status,
@@ -21,6 +23,7 @@ from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import Inputs, load_inputs, load_schedule
 
 
+@query
 def unmatched_crew_months(spark: SparkSession, tables: str) -> DataFrame:
     """Flyers and status entries that have no roster row, with two hints at the cause.
 
@@ -41,6 +44,7 @@ def unmatched_crew_months(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def repeated_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Crew months that the roster or the status list repeats, and the heads and hours this adds."""
     inputs = load_inputs(spark, tables)
@@ -64,6 +68,7 @@ def repeated_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def hours_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every flown hour of a month: judged in a peer group, or lost on the way, and where."""
     fate = """
@@ -93,6 +98,7 @@ def hours_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def roster_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     """People who flew in another rank or aircraft type than rostered, and may have the wrong peers."""
     flown = materialize(
@@ -123,7 +129,8 @@ def roster_mismatches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _facts(inputs: Inputs) -> DataFrame:
-    return crew_month_facts(clean_roster(inputs.roster), clean_status(inputs.status), flown_hours(inputs.schedule))
+    roster = clean_roster(inputs.roster).where(HAS_CREW_MONTH)
+    return crew_month_facts(roster, clean_status(inputs.status), flown_hours(inputs.schedule))
 
 
 def _variants(listing: DataFrame, columns: tuple[str, ...], name: str) -> DataFrame:

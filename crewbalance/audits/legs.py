@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.exact import Moments
 from crewbalance.functions.times import DAY, as_timestamp, clock_difference
 from crewbalance.operators.joins import attach
@@ -16,6 +17,7 @@ from crewbalance.sources.tables import load_schedule
 ROUTE = ("dep", "arr", "ac")
 
 
+@query
 def inconsistent_legs(spark: SparkSession, tables: str) -> DataFrame:
     """One row per leg and finding: what the leg shows, and what its other cells lead one to expect."""
     block, crew, stated_crew = F.col("block_minutes"), F.col("crew_lines"), F.col("own_crew_count")
@@ -34,6 +36,7 @@ def inconsistent_legs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def route_block_outliers(spark: SparkSession, tables: str, sigmas: int = 3) -> DataFrame:
     """Legs whose own block time is abnormal for their route and aircraft, and the crew hours at stake."""
     schedule = load_schedule(spark, tables)
@@ -90,6 +93,7 @@ def find_overlaps(assignments: DataFrame) -> DataFrame:
     )
 
 
+@query
 def double_booked_crew(spark: SparkSession, tables: str) -> DataFrame:
     """Crew listed on legs that overlap in time, and the minutes credited to them twice."""
     return find_overlaps(crew_legs(load_schedule(spark, tables)).where(is_timed_assignment()))

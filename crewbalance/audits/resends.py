@@ -1,14 +1,15 @@
-"""What resent flights, repeated lines and inherited block times do to hours and labels."""
+"""What late and resent flights, repeated lines and inherited block times do to hours and labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbalance.config import NONE, WITHIN
+from crewbalance.catalog import query
+from crewbalance.config import NONE, REPORTING_DAYS, WITHIN
 from crewbalance.functions.exact import monthly_hundredths
 from crewbalance.functions.labels import is_outlier
-from crewbalance.operators.joins import join_lookup
+from crewbalance.operators.joins import attach
 from crewbalance.plans.cohorts import judge_people
 from crewbalance.plans.legs import FLIGHT, leg_lines
 from crewbalance.plans.roster import CREW_MONTH, load_entries
@@ -16,40 +17,67 @@ from crewbalance.plans.schedule import dated_lines
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
 
+VERSION = (*FLIGHT, "export_id")
+
+
+def superseded_versions(lines: DataFrame) -> DataFrame:
+    """The flights of each export that an export received later brings again."""
+    is_latest = f"row_number() OVER (PARTITION BY {', '.join(FLIGHT)} ORDER BY received_at DESC, export_id DESC) = 1"
+    return (
+        lines.dropna(subset=FLIGHT)
+        .groupBy(*VERSION)
+        .agg(F.expr("max(received_at) AS received_at"))
+        .selectExpr(*VERSION, f"NOT {is_latest} AS superseded")
+        .where("superseded")
+    )
+
 
 def current_credits(lines: DataFrame, credit: Column) -> DataFrame:
     """Each crew id's lines per flight and export, and what is left once resends are resolved.
 
-    A flight's current export is the one received last. There, the last line of each crew id is kept
-    and is worth `credit`; the flight's other lines are dropped. A line without flight number or
-    airport cannot be matched with a resend and is always kept. Gives `thousandths` as reported,
-    `kept_thousandths` and `dropped_lines`.
+    In a flight's current version the last line of each crew id is kept and is worth `credit`; the
+    flight's other lines are dropped. A line without flight number or airport cannot be matched with a
+    resend and is always kept. Gives `thousandths` as reported, `kept_thousandths` and `dropped_lines`.
     """
+    lines = materialize(lines.select(*VERSION, "line_no", "received_at", "crew_id", "thousandths", credit.alias("credit")))
     unmatched_line = F.expr("if(flt IS NULL OR dep IS NULL, line_no, NULL) AS unmatched_line")
-    versions = materialize(
-        lines.groupBy(*FLIGHT, "export_id", "crew_id", unmatched_line).agg(
+    return (
+        attach(lines, superseded_versions(lines), VERSION)
+        .groupBy(*VERSION, "superseded", "crew_id", unmatched_line)
+        .agg(
             F.expr("count(*) AS lines"),
             F.expr("sum(thousandths) AS thousandths"),
-            F.max_by(credit, "line_no").alias("last_credit"),
-            F.expr("max(received_at) AS received_at"),
+            F.expr("max_by(credit, line_no) AS last_credit"),
+        )
+        .selectExpr(
+            "crew_id",
+            "trunc(flight_date, 'month') AS period",
+            "thousandths",
+            "if(superseded, 0, last_credit) AS kept_thousandths",
+            "if(superseded, lines, lines - 1) AS dropped_lines",
         )
     )
-    current = (
-        versions.groupBy(*FLIGHT, "export_id")
-        .agg(F.expr("max(received_at) AS received_at"))
-        .groupBy(*FLIGHT)
-        .agg(F.expr("max(struct(received_at, export_id)).export_id AS current_export"))
+
+
+def judge_twice(entries: DataFrame, part: str, prefix: str) -> DataFrame:
+    """Each person's fixed label, beside the hours, average and label if everyone had flown only a part.
+
+    `part` names a measure of the entries in thousandths. Without such hours the label is `0`.
+    """
+    entries = materialize(entries.where("copies > 0"))
+    reduced = entries.withColumn("hundredths", monthly_hundredths(part)).where("hundredths > 0")
+    second = judge_people(reduced).selectExpr(
+        *CREW_MONTH, f"hours AS {prefix}_hours", f"average AS {prefix}_average", f"label_fixed AS {prefix}_label"
     )
-    is_kept = "unmatched_line IS NOT NULL OR export_id = current_export"
-    return join_lookup(versions, current, FLIGHT).selectExpr(
-        "crew_id",
-        "trunc(flight_date, 'month') AS period",
-        "thousandths",
-        f"if({is_kept}, last_credit, 0) AS kept_thousandths",
-        f"if({is_kept}, lines - 1, lines) AS dropped_lines",
+    return (
+        judge_people(entries)
+        .select(*CREW_MONTH, "cohort", "hours", "label_fixed")
+        .join(second, list(CREW_MONTH), "left")
+        .fillna({f"{prefix}_hours": 0.0, f"{prefix}_label": NONE})
     )
 
 
+@query
 def corrected_monthly_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly hours in which a resent flight replaces its earlier version and repeats count once."""
     lines = dated_lines(load_schedule(spark, tables), ["flt", "dep"])
@@ -64,6 +92,7 @@ def corrected_monthly_hours(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def data_error_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Judge everyone again on clean hours, and tell real outliers from artifacts and hidden ones.
 
@@ -71,18 +100,25 @@ def data_error_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """
     lines = leg_lines(load_schedule(spark, tables), ["flt", "dep"])
     credits = current_credits(lines, F.expr("if(block_own, thousandths, 0)")).drop("dropped_lines")
-    # Cleaning never adds hours, so only those who are eligible now can be so afterwards.
-    entries = materialize(load_entries(spark, tables, flown=credits).where("copies > 0"))
-    cleaned = entries.withColumn("hundredths", monthly_hundredths("kept_thousandths")).where("hundredths > 0")
-    afterwards = judge_people(cleaned).selectExpr(
-        *CREW_MONTH, "hours AS clean_hours", "average AS clean_average", "label_fixed AS clean_label"
-    )
     verdict = f"CASE label_fixed WHEN clean_label THEN 'confirmed' WHEN '{WITHIN}' THEN 'hidden' ELSE 'artifact' END"
     return (
-        judge_people(entries)
-        .select(*CREW_MONTH, "cohort", "hours", "label_fixed")
-        .join(afterwards, list(CREW_MONTH), "left")
-        .fillna({"clean_hours": 0.0, "clean_label": NONE})
+        judge_twice(load_entries(spark, tables, flown=credits), "kept_thousandths", "clean")
         .where(is_outlier("label_fixed") | is_outlier("clean_label"))
         .withColumn("verdict", F.expr(verdict))
     )
+
+
+@query
+def restated_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """People whose label has changed since their month was reported, because exports came late.
+
+    Where `own_hours_changed` is false, it was late legs of their peers that moved the average.
+    """
+    on_time = f"datediff(CAST(received_at AS DATE), last_day(period)) <= {REPORTING_DAYS}"
+    lines = dated_lines(load_schedule(spark, tables))
+    flown = lines.selectExpr(*CREW_MONTH, "thousandths", f"if({on_time}, thousandths, 0) AS on_time")
+    return (
+        judge_twice(load_entries(spark, tables, flown=flown), "on_time", "closing")
+        .where("label_fixed != closing_label")
+        .withColumn("own_hours_changed", F.expr("hours != closing_hours"))
+    )

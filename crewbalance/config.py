@@ -15,6 +15,9 @@ WITHIN = "distributedExponent"
 # The roster positions that are judged, by crew type.
 CREW_TYPES = {"cockpit": ("CPT", "FO"), "cabin": ("FA1", "FA")}
 
+# A month is reported on what has arrived by this many days after its end.
+REPORTING_DAYS = 7
+
 
 @dataclass(frozen=True)
 class Rule:

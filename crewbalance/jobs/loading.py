@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import NONE, STANDARD_RULES, Rules
-from crewbalance.jobs.reports import ReportSet, write_reports
+from crewbalance.jobs.reports import write_reports
 from crewbalance.plans.roster import CREW_MONTH, HAS_CREW_MONTH, PLACEMENT, with_crew_month
 from crewbalance.sources.inbox import Inbox
-from crewbalance.sources.report_files import ReportFolder
-from crewbalance.sources.storage import output_folder
+from crewbalance.sources.report_files import COHORT_KPIS, ReportFolder
+from crewbalance.sources.storage import materialize, output_folder
 from crewbalance.sources.stored import StoredTable
 from crewbalance.sources.tables import EXTRAS, Inputs
 
@@ -30,22 +31,22 @@ def status_rows(inbox: Inbox) -> DataFrame:
 
 def inbox_inputs(inbox: Inbox) -> Inputs:
     """The usable lines as report inputs. Each schedule file is an export; nothing is deduplicated."""
+    schedule, roster, status = (materialize(inbox.rows(feed)) for feed in Inputs._fields)
     carried = F.struct("extras")
     return Inputs(
-        inbox.rows("schedule").withColumnRenamed("file_id", "export_id").withColumn(EXTRAS, carried),
-        inbox.rows("roster").withColumns({"roster_line": F.struct("file_id", "line_no"), EXTRAS: carried}),
-        inbox.rows("status"),
+        schedule.withColumnRenamed("file_id", "export_id").withColumn(EXTRAS, carried),
+        roster.withColumns({"roster_line": F.struct("file_id", "line_no"), EXTRAS: carried}),
+        status,
     )
 
 
 def report_from_inbox(inbox: Inbox, output: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Quarantine what is unusable, publish the five reports of the rest, and return the cohort KPIs."""
     rejected = _store(inbox.rejected_lines(), output, "quarantine")
-    reports = ReportSet(inbox_inputs(inbox), rules)
-    write_reports(reports, ReportFolder(rejected.sparkSession, output))
-    return reports.cohort_kpi_report
+    return write_reports(inbox_inputs(inbox), ReportFolder(rejected.sparkSession, output), rules)[COHORT_KPIS]
 
 
+@query
 def validate_input_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Check each arriving file's header and lines, and quarantine what cannot be loaded."""
     inbox = Inbox.of_tables(spark, tables)
@@ -53,21 +54,25 @@ def validate_input_files(spark: SparkSession, tables: str, output: str | None =
     return inbox.file_summary()
 
 
+@query
 def read_schedule_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load schedule files of differing layouts into one table, keeping each line's place."""
     return _store(Inbox.of_tables(spark, tables).rows("schedule"), output, "loaded_schedule")
 
 
+@query
 def read_roster_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load roster files of differing layouts into one table with clean ids and months."""
     return _store(roster_rows(Inbox.of_tables(spark, tables)), output, "loaded_roster")
 
 
+@query
 def read_status_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the lists of instructors and structural crew into one table."""
     return _store(status_rows(Inbox.of_tables(spark, tables)), output, "loaded_status")
 
 
+@query
 def reports_from_raw_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the whole report job on the inbox alone, and return its cohort KPIs."""
     return report_from_inbox(Inbox.of_tables(spark, tables), output_folder(spark, output))

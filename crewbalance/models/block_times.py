@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.times import clock_difference
 from crewbalance.models.fitting import is_held_out
 from crewbalance.operators.histograms import histogram, value_at
@@ -43,6 +44,7 @@ def estimate_block_times(schedule: DataFrame) -> DataFrame:
     )
 
 
+@query
 def block_time_estimates(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated block times for legs that have none of their own, and for the latest month as a test."""
     return estimate_block_times(load_schedule(spark, tables))

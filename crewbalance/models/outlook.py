@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import ABOVE
 from crewbalance.models.fitting import fit_amount, fit_probability, is_held_out
 from crewbalance.plans.cohorts import load_people
@@ -54,11 +55,13 @@ def predict_overwork(people: DataFrame) -> DataFrame:
     return held_out.select(*CREW_MONTH, "was_above", fit_probability(earlier, RISK_FEATURES, "was_above").alias("risk"))
 
 
+@query
 def hours_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's hours in the latest two months, as forecast from the months before."""
     return forecast_hours(load_people(spark, tables))
 
 
+@query
 def overwork_risk(spark: SparkSession, tables: str) -> DataFrame:
     """For the latest two months, each person's predicted chance of ending above their peers."""
     return predict_overwork(load_people(spark, tables))

@@ -12,6 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.analysis.fairness import load_profiled_people
 from crewbalance.models.fitting import as_vectors
 from crewbalance.operators.joins import attach
@@ -86,11 +87,13 @@ def mahalanobis_scores(people: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.selectExpr(*people.columns, f"if(is_sound, {score}, NULL) AS score")
 
 
+@query
 def workload_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Crew months grouped into five typical work patterns, to see who really is comparable."""
     return cluster_patterns(load_profiled_people(spark, tables))
 
 
+@query
 def workload_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """How odd each crew month's mix of work is for its aircraft and crew type, even if the total is not."""
     group = ("ac", "crew_type")

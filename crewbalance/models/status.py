@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.models.fitting import fit_probability, is_held_out
 from crewbalance.operators.joins import attach
 from crewbalance.plans.roster import CREW_MONTH, PLACEMENT, load_entries
@@ -40,6 +41,7 @@ def flyer_months(entries: DataFrame) -> DataFrame:
     )
 
 
+@query
 def unlisted_status_scores(spark: SparkSession, tables: str) -> DataFrame:
     """For the latest two months, the chance that each flyer belongs on the hand-kept exclusion list.
 

@@ -49,25 +49,30 @@ def forward_fill(
     )
 
 
+def range_blocks(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number even blocks along an order that offers no natural ones, whatever its values are.
+
+    The rows are materialized because the bounds are sampled, and all later scans must see the same.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: Column, name: str
+    rows: DataFrame, amount: Column, name: str, keys: Sequence[str], blocks: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the sum of `amount` over a key's rows up to and including this one.
 
-    `order` must be unique within the keys, which must not be null. Blocks are range partitions,
-    so they are even whatever the values. They are materialized because their bounds are sampled,
-    and both scans have to see the same ones.
+    A key's rows go by the columns `blocks`, then by `order`, without ties. Keys and blocks are not null.
     """
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    so_far = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*keys, *blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.groupBy("_block", *keys)
+        rows.groupBy(*keys, *blocks)
         .agg(F.sum(amount).alias("_carried"))
         .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier_blocks), F.lit(0)))
     )
     return (
-        blocks.withColumn(name, F.sum(amount).over(so_far))
-        .join(carried, ["_block", *keys])
+        rows.withColumn(name, F.sum(amount).over(so_far))
+        .join(carried, [*keys, *blocks], "left")
         .select(*rows.columns, F.expr(f"{name} + _carried AS {name}"))
     )

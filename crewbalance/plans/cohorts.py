@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import STANDARD_RULES, Rules
 from crewbalance.functions.exact import Moments, to_hundredths
 from crewbalance.functions.labels import classify
@@ -94,6 +95,7 @@ def with_zscore(heads: DataFrame) -> DataFrame:
     return heads.withColumn("zscore", F.expr("try_divide(hours - average, sd)"))
 
 
+@query
 def cohort_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Size, mean and sample standard deviation of the monthly hours of every peer group."""
     return summarize_cohorts(load_entries(spark, tables)).selectExpr(
@@ -108,6 +110,7 @@ def cohort_statistics(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@query
 def outlier_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Every head with its z-score and its label under each of the four rules."""
     return repeat_rows(with_zscore(load_heads(spark, tables)), "copies", "copy").selectExpr(

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.functions.cells import any_present, parse_block, parse_clock, parse_count, present
 from crewbalance.functions.crew import crew_id, crew_rank, is_identified
 from crewbalance.functions.times import as_timestamp, instant, nearest_difference
@@ -114,6 +115,7 @@ def is_timed_assignment() -> Column:
     return is_identified() & F.isnotnull("arrives")
 
 
+@query
 def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
     """One row per flight leg, with true departure and arrival times and the size of its crew."""
     cells = ("flt", "reg", "ac", "dep", "arr")

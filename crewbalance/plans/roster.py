@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbalance.catalog import query
 from crewbalance.config import NONE
 from crewbalance.functions.cells import parse_id, parse_period, present, remove_spaces
 from crewbalance.functions.crew import cohort_key, crew_type
@@ -78,7 +79,7 @@ def crew_month_facts(roster: DataFrame, status: DataFrame, flown: DataFrame) ->
     - `copies`: how many eligible rows each of its roster rows stands for.
     """
     measures = [column for column in flown.columns if column not in CREW_MONTH]
-    rostered = roster.where(HAS_CREW_MONTH).selectExpr(
+    rostered = roster.selectExpr(
         *CREW_MONTH,
         "roster_line",
         "crew_type IS NOT NULL AS judged",
@@ -153,6 +154,7 @@ def load_entries(spark: SparkSession, tables: str, *carried: str, flown: DataFra
     return roster_entries(clean_roster(roster, *carried), clean_status(status), hours)
 
 
+@query
 def roster_hours(spark: SparkSession, tables: str) -> DataFrame:
     """The roster with each row's hours, status and peer group, before anything is masked."""
     inputs = load_inputs(spark, tables)

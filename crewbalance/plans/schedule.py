@@ -23,27 +23,29 @@ from crewbalance.sources.tables import FEED_HEADERS
 LEG_CELLS = tuple(column for column in FEED_HEADERS["schedule"].values() if column != "crew")
 CLOCK_CELLS = ("std", "sta", "atd", "ata")
 
-# Dates and block times are filled after parsing, so an invalid one counts as blank. The other
-# cells are filled as text, so an invalid clock time hides the one above it.
-PARSED_CELLS = ("flight_date", "block_minutes")
-TEXT_CELLS = tuple(cell for cell in LEG_CELLS if cell not in ("flight_date", "block_time"))
+# Hours rest on the date and the block time, which every job fills. The details are filled on request.
+CORE_VALUES = ("flight_date", "block_minutes")
+DETAIL_CELLS = tuple(cell for cell in LEG_CELLS if cell not in ("flight_date", "block_time"))
+
+# An invalid date or block time counts as blank, but an invalid clock time hides the one above it.
+INVALID_CLOCK = -1
 
 
 def parse_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """Read each line on its own: its date, block time and crew, and the text cells asked for."""
+    """Read each line on its own: its date, block time and crew, and the detail cells asked for."""
     parsed = {
         "flight_date": parse_date("flight_date"),
         "block_minutes": parse_block("block_time"),
         "crew_id": crew_id("crew"),
         "crew_rank": crew_rank("crew"),
-        **{cell: present(cell) for cell in cells},
+        **{cell: _detail(cell) for cell in cells},
     }
-    return schedule.withColumns(parsed).drop("block_time", "crew", *(c for c in TEXT_CELLS if c not in cells))
+    return schedule.withColumns(parsed).drop("block_time", "crew", *(c for c in DETAIL_CELLS if c not in cells))
 
 
 def fill_lines(parsed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Fill the date, the block time and `columns` from above; add `period` and `thousandths`."""
-    filled = forward_fill(parsed, [*PARSED_CELLS, *columns], "export_id", "line_no")
+    filled = forward_fill(parsed, [*CORE_VALUES, *columns], "export_id", "line_no")
     return filled.withColumns(
         {
             "period": F.trunc("flight_date", "month"),
@@ -52,8 +54,8 @@ def fill_lines(parsed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_schedule(schedule: DataFrame, cells: Sequence[str] = TEXT_CELLS) -> DataFrame:
-    """One cleaned row per schedule line, with the text cells asked for."""
+def clean_schedule(schedule: DataFrame, cells: Sequence[str] = DETAIL_CELLS) -> DataFrame:
+    """One cleaned row per schedule line, with the detail cells asked for."""
     return fill_lines(parse_lines(schedule, cells), cells)
 
 
@@ -73,8 +75,8 @@ def block_hours() -> Column:
 
 
 def leg_timestamp(clock: str) -> Column:
-    """A clock cell on the leg's date. There is no rollover, so an arrival may precede departure."""
-    return as_timestamp(instant("flight_date", parse_clock(clock)))
+    """A cleaned line's clock time on its date. There is no rollover, so arrival may precede departure."""
+    return as_timestamp(instant("flight_date", F.expr(f"nullif({clock}, {INVALID_CLOCK})")))
 
 
 def leg_details(lines: DataFrame) -> DataFrame:
@@ -111,3 +113,9 @@ def monthly_hours(totals: DataFrame) -> DataFrame:
         year.alias("YEAR"),
         (monthly_hundredths("thousandths") / 100).alias("totalFlightHour"),
     )
+
+
+def _detail(cell: str) -> Column:
+    if cell not in CLOCK_CELLS:
+        return present(cell)
+    return F.when(present(cell).isNotNull(), F.coalesce(parse_clock(cell), F.lit(INVALID_CLOCK)))

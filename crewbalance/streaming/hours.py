@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbalance.config import STANDARD_RULES, Rules
+from crewbalance.config import REPORTING_DAYS, STANDARD_RULES, Rules
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.exact import monthly_hundredths
-from crewbalance.operators.joins import attach, join_lookup
-from crewbalance.operators.scans import running_sum
+from crewbalance.operators.joins import attach
+from crewbalance.operators.scans import block_of, running_sum
 from crewbalance.plans.cohorts import judge_people
 from crewbalance.plans.roster import CREW_MONTH, clean_roster, clean_status, roster_entries
 from crewbalance.plans.schedule import dated_lines, flown_hours, monthly_totals
@@ -93,12 +93,14 @@ class HoursAlertStream(ScheduleStream):
         """Only the crew months that pass the limit in this batch have their lines put in order."""
         crossing = sums.where(f"before <= {self._limit} AND thousandths > {self._limit}").drop("thousandths")
         arrivals = batch.groupBy("export_id").agg(F.min("received_at").alias("arrived"))
-        candidates = materialize(attach(join_lookup(lines, crossing, CREW_MONTH, "inner"), arrivals, ["export_id"]))
+        candidates = attach(attach(lines, crossing, CREW_MONTH, "inner"), arrivals, ["export_id"])
+        in_order = {"keys": CREW_MONTH, "blocks": ["arrived", "export_id", "block"], "order": ["line_no"]}
         return (
-            running_sum(candidates, CREW_MONTH, ["arrived", "export_id", "line_no"], F.col("thousandths"), "added")
+            running_sum(candidates.withColumn("block", block_of("line_no")), F.col("thousandths"), "added", **in_order)
             .withColumn("so_far", F.expr("before + added"))
             .where(f"so_far > {self._limit} AND so_far - thousandths <= {self._limit}")
-            .selectExpr(*CREW_MONTH, "export_id", "line_no", "received_at", "flight_date", "so_far / 1000 AS hours_so_far")
+            .withColumn("hours_so_far", F.expr("so_far / 1000"))
+            .select(*CREW_MONTH, "export_id", "line_no", "received_at", "flight_date", "hours_so_far")
         )
 
 
@@ -106,7 +108,6 @@ class LateArrivalsStream(ScheduleStream):
     """Keeps, per day of arrival and month flown, what came in and whether it missed the reporting week."""
 
     KEYS = ("received_day", "period")
-    REPORTING_DAYS = 7
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_export = (
@@ -125,7 +126,7 @@ class LateArrivalsStream(ScheduleStream):
     def read(self) -> DataFrame:
         days = "datediff(received_day, last_day(period))"
         figures = ("line_count", "exports", "thousandths / 1000 AS hours", "no_id_lines")
-        lateness = (f"{days} AS days_after_close", f"{days} > {self.REPORTING_DAYS} AS late")
+        lateness = (f"{days} AS days_after_close", f"{days} > {REPORTING_DAYS} AS late")
         return self.table("arrivals").read().selectExpr(*self.KEYS, *figures, *lateness)
 
     def _merge(self, rows: DataFrame) -> DataFrame:

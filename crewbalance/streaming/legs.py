@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewbalance.operators.scans import last_values
 from crewbalance.plans.legs import FLIGHT, build_legs
-from crewbalance.plans.schedule import PARSED_CELLS, block_hours, fill_lines, leg_timestamp, parse_lines
+from crewbalance.plans.schedule import CORE_VALUES, block_hours, fill_lines, leg_timestamp, parse_lines
 from crewbalance.streaming.base import ScheduleStream, accumulate, lacks
 
 
@@ -32,7 +32,7 @@ class LegDetailsStream(ScheduleStream):
         if lacks(details, batch_id):
             details.append(self._shown(fill_lines(lines, cells).where("is_new")), batch=batch_id)
         if lacks(carry, batch_id):
-            latest = [F.max("line_no").alias("line_no"), *last_values([*PARSED_CELLS, *cells], "line_no")]
+            latest = [F.max("line_no").alias("line_no"), *last_values([*CORE_VALUES, *cells], "line_no")]
             carry.overwrite(lines.groupBy("export_id").agg(*latest), batch=batch_id)
 
     def read(self) -> DataFrame:
