@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM primary_heads
     WINDOW peers AS (PARTITION BY base, ac, pos)
 )
-SELECT base, ac, pos, target_percent, heads, min(gap) AS threshold_hours, arg_min(exceeding, gap) AS flagged, flagged_at_ten
+SELECT base, ac, pos, target_percent, heads, min(gap) AS threshold_hours, arg_min(exceeding, gap) AS flagged,
+       flagged_at_ten
 FROM (SELECT *, unnest([20, 5, 1]) AS target_percent FROM gaps)
 WHERE exceeding * 100 <= target_percent * heads
 GROUP BY ALL

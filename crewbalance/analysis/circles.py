@@ -116,4 +116,4 @@ def _linked(dates: str) -> str:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (one, other)").selectExpr("one AS a", "other AS b", "1L AS partners")
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS partners")

@@ -5,6 +5,7 @@ WITH judged AS (
     WHERE rule_kind IN ('hours', 'sigma') AND isfinite(amount) AND amount >= 0
 )
 SELECT rule_id, rule_name, period, crew_type, count(*) AS heads, count(*) FILTER (gap > threshold) AS above,
-       count(*) FILTER (-gap > threshold) AS below, heads - above - below AS inside, (above + below) / heads AS outlier_share
+       count(*) FILTER (-gap > threshold) AS below, heads - above - below AS inside,
+       (above + below) / heads AS outlier_share
 FROM judged
 GROUP BY rule_id, rule_name, period, crew_type

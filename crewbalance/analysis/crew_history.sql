@@ -7,7 +7,8 @@ WITH rostered AS (
 ), spells AS (
     SELECT crew_id, min(period) AS first_period, max(period) AS last_period, count(*) AS months, base, ac, pos, excluded
     FROM (SELECT *, year(period) * 12 + month(period)
-                    - row_number() OVER (PARTITION BY crew_id, base, ac, pos, excluded ORDER BY period) AS run FROM rostered)
+                    - row_number() OVER (PARTITION BY crew_id, base, ac, pos, excluded ORDER BY period) AS run
+                        FROM rostered)
     GROUP BY crew_id, base, ac, pos, excluded, run
 )
 SELECT *, CASE WHEN row_number() OVER career = 1 THEN 'first'

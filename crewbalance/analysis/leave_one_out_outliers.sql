@@ -1,6 +1,7 @@
 WITH others AS (
     SELECT h.crew_id, h.period, h.cohort, h.hours, h.label_sd3, count(p.c) AS peers, avg(p.c) / 100 AS peer_mean,
-           stddev_samp(p.c) / 100 AS peer_sd, sum(h.c - p.c) AS d, count(p.c) * sum(p.c * p.c) - sum(p.c) * sum(p.c) AS scatter
+           stddev_samp(p.c) / 100 AS peer_sd, sum(h.c - p.c) AS d,
+           count(p.c) * sum(p.c * p.c) - sum(p.c) * sum(p.c) AS scatter
     FROM primary_heads h LEFT JOIN primary_heads p ON p.cohort = h.cohort AND p.crew_id != h.crew_id
     GROUP BY ALL
 )

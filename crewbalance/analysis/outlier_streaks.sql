@@ -1,6 +1,7 @@
 SELECT crew_id, min(period) AS first_period, max(period) AS last_period, label_fixed, count(*) AS months,
        sum(excess) / 100 AS excess_hours, max(period) = (SELECT max(period) FROM primary_heads) AS ongoing
-FROM (SELECT *, year(period) * 12 + month(period) - row_number() OVER (PARTITION BY crew_id, label_fixed ORDER BY period) AS run
+FROM (SELECT *, year(period) * 12 + month(period) - row_number()
+      OVER (PARTITION BY crew_id, label_fixed ORDER BY period) AS run
       FROM primary_heads WHERE flagged)
 GROUP BY crew_id, label_fixed, run
 HAVING count(*) >= 3

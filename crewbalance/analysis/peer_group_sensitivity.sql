@@ -4,7 +4,8 @@ WITH regrouped AS (
     FROM primary_heads
 ), judged AS (
     SELECT *, hours - round_even(sum(c) OVER peers / (100 * count(*) OVER peers) * 100, 0) / 100 AS gap,
-           CASE WHEN gap > 10 THEN 'outlierAbove' WHEN gap < -10 THEN 'outlierBelow' ELSE 'distributedExponent' END AS label
+           CASE WHEN gap > 10 THEN 'outlierAbove' WHEN gap < -10 THEN 'outlierBelow'
+                ELSE 'distributedExponent' END AS label
     FROM regrouped
     WINDOW peers AS (PARTITION BY peer_group, period, members)
 )

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbalance.catalog import query
 from crewbalance.analysis.fatigue import MIN_REST_MINUTES, build_duties
+from crewbalance.catalog import query
 from crewbalance.config import FIXED_HOURS
 from crewbalance.functions.times import DAY, as_timestamp, instant
 from crewbalance.kernels import balance_pool
@@ -64,7 +64,8 @@ def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
 
 def _people_and_duties(people: DataFrame, duties: DataFrame, limit: int, pool_size: int) -> DataFrame:
     """For cohorts with an outlier: a row per person, and one per duty that touches the person's month."""
-    holders = people.selectExpr(*CREW_MONTH, "cohort", "roster_line AS holder", f"excess * {TICKS_PER_HOUR // 100} AS gap")
+    gap = f"excess * {TICKS_PER_HOUR // 100} AS gap"
+    holders = people.selectExpr(*CREW_MONTH, "cohort", "roster_line AS holder", gap)
     cohorts = holders.groupBy("cohort").agg(
         F.expr(f"ceil(count(*) / {pool_size}) AS pools"), F.expr(f"count(*) > 1 AND any(abs(gap) > {limit}) AS uneven")
     )

@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT export_id, line_no, count(*) FILTER (hour(t) NOT BETWEEN 6 AND 21) AS night, count(*) FILTER (isodow(t) > 5) AS weekend
+    SELECT export_id, line_no, count(*) FILTER (hour(t) NOT BETWEEN 6 AND 21) AS night,
+           count(*) FILTER (isodow(t) > 5) AS weekend
     FROM (SELECT export_id, line_no, unnest(range(departs, arrives, INTERVAL 1 MINUTE)) AS t FROM flight_legs)
     GROUP BY ALL
 ), profiles AS (

@@ -7,7 +7,8 @@ WITH bins AS (
     GROUP BY ALL
 ), normal AS (
     -- The normal density, integrated by the midpoint rule.
-    SELECT least(greatest(floor(2 * z), -8), 7)::INT AS z_bin, fsum(exp(-z * z / 2)) / sqrt(2 * pi()) / 50000 AS normal_share
+    SELECT least(greatest(floor(2 * z), -8), 7)::INT AS z_bin,
+           fsum(exp(-z * z / 2)) / sqrt(2 * pi()) / 50000 AS normal_share
     FROM (SELECT (range + 0.5::DOUBLE) / 50000 AS z FROM range(-450000, 450000))
     GROUP BY ALL
 )

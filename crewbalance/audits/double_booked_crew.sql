@@ -5,7 +5,8 @@ WITH ordered AS (
     WHERE arrives > departs
 )
 SELECT crew_id, period, count(*) AS assignments, count(*) FILTER (departs < busy_until) AS overlapping,
-       sum(date_diff('minute', departs, least(busy_until, arrives))) FILTER (departs < busy_until)::BIGINT AS overlap_minutes,
+       sum(date_diff('minute', departs, least(busy_until, arrives))) FILTER (departs < busy_until)::BIGINT
+           AS overlap_minutes,
        min(departs) FILTER (departs < busy_until) AS first_overlap
 FROM ordered
 GROUP BY crew_id, period

@@ -1,7 +1,8 @@
 WITH legs AS (
     SELECT l.*, (own_clocks[4] - own_clocks[3] + 1440) % 1440 AS by_clocks,
            CASE WHEN regexp_full_match(crew_count, '\d{1,3}') THEN crew_count::BIGINT END AS stated,
-           EXISTS (FROM schedule_lines s WHERE s.export_id = l.export_id AND s.leg_line = l.line_no AND crew_rank = 'CPT')
+           EXISTS (FROM schedule_lines s
+                 WHERE s.export_id = l.export_id AND s.leg_line = l.line_no AND crew_rank = 'CPT')
                AS has_captain
     FROM flight_legs l JOIN schedule_cells USING (export_id, line_no)
 )

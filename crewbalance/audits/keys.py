@@ -40,7 +40,8 @@ def unmatched_crew_months(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.expr("status_rows > 0") | is_identified())
         .join(known, "crew_id", "left")
         .join(alike, ["bare_id", "period"], "left")
-        .selectExpr(*CREW_MONTH, "hundredths / 100 AS hours", "status_rows", "known_id IS TRUE AS known_id", "likely_id")
+        .fillna(False, "known_id")
+        .selectExpr(*CREW_MONTH, "hundredths / 100 AS hours", "status_rows", "known_id", "likely_id")
     )
 
 

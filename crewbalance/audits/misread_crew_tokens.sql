@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT *, regexp_split_to_array(ltrim(crew, ' ' || chr(9)), '[ \t]+') AS field FROM schedule_lines WHERE period IS NOT NULL
+    SELECT *, regexp_split_to_array(ltrim(crew, ' ' || chr(9)), '[ \t]+') AS field FROM schedule_lines
+    WHERE period IS NOT NULL
 ), lost AS (
     SELECT field[3] AS written_id, period, crew_id AS read_as,
            CASE WHEN field[2] != upper(field[2]) THEN 'lower_case_rank' WHEN field[2] != crew_rank THEN 'rank_in_text'

@@ -11,5 +11,6 @@ SELECT listings.*, coalesce(n, 0) AS heads, coalesce(round(hours * 100) * (n - 1
        coalesce(kinds = 2, false) AS half_excluded
 FROM listings
 LEFT JOIN (SELECT crew_id, period, hours, count(*) AS n FROM outlier_labels GROUP BY ALL) USING (crew_id, period)
-LEFT JOIN (SELECT crew_id, period, count(DISTINCT eligible) AS kinds FROM roster_hours GROUP BY ALL) USING (crew_id, period)
+LEFT JOIN (SELECT crew_id, period, count(DISTINCT eligible) AS kinds FROM roster_hours GROUP BY ALL)
+    USING (crew_id, period)
 WHERE roster_rows > 1 OR status_rows > 1

@@ -39,7 +39,8 @@ def current_credits(lines: DataFrame, credit: Column) -> DataFrame:
     flight's other lines are dropped. A line without flight number or airport cannot be matched with a
     resend and is always kept. Gives `thousandths` as reported, `kept_thousandths` and `dropped_lines`.
     """
-    lines = materialize(lines.select(*VERSION, "line_no", "received_at", "crew_id", "thousandths", credit.alias("credit")))
+    needed = (*VERSION, "line_no", "received_at", "crew_id", "thousandths")
+    lines = materialize(lines.select(*needed, credit.alias("credit")))
     unmatched_line = F.expr("if(flt IS NULL OR dep IS NULL, line_no, NULL) AS unmatched_line")
     return (
         attach(lines, superseded_versions(lines), VERSION)

@@ -12,6 +12,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The named definition as one statement over the input tables."""
     return with_definitions(f"SELECT * FROM {name}")

@@ -12,8 +12,10 @@ WITH counted AS (
     GROUP BY "YEAR", "MONTH", GROUPING SETS ((BASE, AC, POS, "union"), (aircrewType))
 )
 SELECT *,
-       round_even(COLUMNS('totalOutlierAbove(.*)') / nullif(totalExponent, 0) * 100 * 100, 0) / 100 AS "outlierAbovePerc\1",
-       round_even(COLUMNS('totalOutlierBelow(.*)') / nullif(totalExponent, 0) * 100 * 100, 0) / 100 AS "outlierBelowPerc\1",
+       round_even(COLUMNS('totalOutlierAbove(.*)') / nullif(totalExponent, 0) * 100 * 100, 0) / 100
+           AS "outlierAbovePerc\1",
+       round_even(COLUMNS('totalOutlierBelow(.*)') / nullif(totalExponent, 0) * 100 * 100, 0) / 100
+           AS "outlierBelowPerc\1",
        round_even(COLUMNS('totalDistributedExponent(.*)') / nullif(totalExponent, 0) * 100 * 100, 0) / 100
            AS "distributedExponentPerc\1"
 FROM counted

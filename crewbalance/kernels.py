@@ -48,7 +48,8 @@ def local_leaders(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator
 
 
 def _leaders(edges: pa.Table) -> pa.RecordBatch:
-    ends, priorities = (np.concatenate([edges[f"{end}{part}"].to_numpy() for end in "ab"]) for part in ("", "_priority"))
+    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    priorities = np.concatenate([edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()])
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
     order = np.argsort(priorities[first], kind="stable")
     nodes, priorities = nodes[order], priorities[first][order]

@@ -5,15 +5,16 @@ Means and covariances come from exact integer sums, so they are the same in ever
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbalance.catalog import query
 from crewbalance.analysis.fairness import load_profiled_people
+from crewbalance.catalog import query
 from crewbalance.models.fitting import as_vectors
 from crewbalance.operators.joins import attach
 from crewbalance.plans.roster import CREW_MONTH
@@ -21,6 +22,7 @@ from crewbalance.sources.storage import materialize
 
 POINT = ("hundredths", "legs", "flying_days", "night_minutes")
 AXES = range(len(POINT))
+POINTS_PER_TASK = 250_000
 
 # The 99.9% point of the chi-squared distribution with four degrees of freedom.
 ANOMALY_SCORE = 18.47
@@ -46,23 +48,20 @@ def point_statistics(people: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cluster_patterns(people: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add each row's k-means `cluster` and its `distance` to the cluster's mean, in standard deviations."""
     overall = point_statistics(people, []).first()
-    standardized = {
-        f"z_{i}": (F.col(POINT[i]) - overall[f"mean_{i}"]) / variance**0.5 if variance else F.lit(0.0)
-        for i, variance in ((i, overall[f"cov_{i}_{i}"]) for i in AXES)
-    }
+
+    def standardized(i: int, origin: Column | float | None) -> Column:
+        variance = overall[f"cov_{i}_{i}"]
+        return (F.col(POINT[i]) - origin) / math.sqrt(variance) if variance else F.lit(0.0)
+
     # The seeding samples by position, so each row has to be in the same place in every run.
-    ordered = people.select(*CREW_MONTH, "hours", *POINT).repartition(*CREW_MONTH).sortWithinPartitions(*CREW_MONTH)
-    points = as_vectors(materialize(ordered.withColumns(standardized)), list(standardized))
-    if overall["size"]:
-        assigned = KMeans(k=clusters, seed=seed, tol=5e-3, maxIter=60, predictionCol="cluster").fit(points).transform(points)
-    else:
-        assigned = points.withColumn("cluster", F.lit(0))
+    axes = {f"z_{i}": standardized(i, overall[f"mean_{i}"]) for i in AXES}
+    dealt = people.select(*CREW_MONTH, "hours", *POINT).repartition(overall["size"] // POINTS_PER_TASK + 1, *CREW_MONTH)
+    points = as_vectors(materialize(dealt.sortWithinPartitions(*CREW_MONTH).withColumns(axes)), list(axes))
+    k_means = KMeans(k=clusters, seed=seed, tol=5e-3, maxIter=60, solver="row", predictionCol="cluster")
+    assigned = k_means.fit(points).transform(points) if overall["size"] else points.withColumn("cluster", F.lit(0))
 
     means = assigned.groupBy("cluster").agg(*(F.expr(f"sum({POINT[i]}) / count(*) AS mean_{i}") for i in AXES))
-    squares = [
-        (F.col(POINT[i]) - F.col(f"mean_{i}")) ** 2 / overall[f"cov_{i}_{i}"] for i in AXES if overall[f"cov_{i}_{i}"]
-    ]
-    distance = F.sqrt(sum(squares, F.lit(0.0))).alias("distance")
+    distance = F.sqrt(sum(standardized(i, F.col(f"mean_{i}")) ** 2 for i in AXES)).alias("distance")
     return attach(assigned, means, ["cluster"]).select(*CREW_MONTH, "hours", *POINT[1:], "cluster", distance)
 
 

@@ -58,7 +58,13 @@ def range_blocks(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
 
 
 def running_sum(
-    rows: DataFrame, amount: Column, name: str, keys: Sequence[str], blocks: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    amount: Column,
+    name: str,
+    *,
+    keys: Sequence[str],
+    blocks: Sequence[str],
+    order: Sequence[ColumnOrName],
 ) -> DataFrame:
     """Add the sum of `amount` over a key's rows up to and including this one.
 

@@ -1,4 +1,5 @@
-SELECT cohort, period, count(*) AS members, sum(c) / 100 AS total_hours, min(hours) AS min_hours, max(hours) AS max_hours,
+SELECT cohort, period, count(*) AS members, sum(c) / 100 AS total_hours, min(hours) AS min_hours,
+       max(hours) AS max_hours,
        round_even(sum(c) / (100 * members) * 100, 0) / 100 AS average,
        round_even(sqrt((members * sum(c * c) - sum(c) * sum(c)) / greatest(members * (members - 1), 1)) / 100 * 100, 0)
            / 100 AS sd

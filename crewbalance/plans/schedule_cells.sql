@@ -6,7 +6,8 @@ WITH cells AS (
     FROM flight_schedule
 )
 SELECT *,
-       CASE WHEN regexp_full_match(flight_date, '\d{1,2}/\d{1,2}/\d{4}') AND right(flight_date, 4) BETWEEN '1678' AND '2261'
+       CASE WHEN regexp_full_match(flight_date, '\d{1,2}/\d{1,2}/\d{4}') AND right(flight_date, 4) BETWEEN '1678'
+           AND '2261'
             THEN try_strptime(flight_date, '%d/%m/%Y')::DATE END AS own_date,
        CASE WHEN regexp_full_match(block_time, '\d{1,2}:[0-5]\d')
             THEN split_part(block_time, ':', 1)::INT * 60 + right(block_time, 2)::INT END AS own_block,

@@ -29,6 +29,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like `exists`, for a path that may hold wildcards."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -15,11 +15,12 @@ from crewbalance.sources.tables import FEED_HEADERS, SCHEMAS
 
 MONTHS = ((11, 2024), (12, 2024), (1, 2025), (2, 2025), (4, 2025), (11, 2025), (12, 2025))
 BLANKS = (None, "", "NULL", "#N/A N/A", "nan")
-ODD_TEXT = ("a;b", 'say "hi"', " padded ", "two\nlines", "cr\rlf\r\n", "#hash", "back\\", "Łukasz 😀", "\uffee", " NA", "0", "ALL")
+ODD_TEXT = ("a;b", 'say "hi"', " padded ", "two\nlines", "cr\rlf\r\n", "#hash", "back\\")
+ODD_TEXT += ("Łukasz 😀", "\uffee", " NA", "0", "ALL")
 BAD_DATES = ("31/02/2025", "1/1/1677", "2025-01-01", "1/1/25", "1/1/2025\n", " 1/1/2025", "١/١/٢٠٢٥", "0/1/2025")
 BAD_TIMES = ("7.40", "12:60", "100:00", "1:5", "08:00\n", "-1:00", "CNL")
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"bigint": "int64", "string": "string", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -50,15 +51,18 @@ class _Maker(random.Random):
         super().__init__(seed)
         ranks = ["CPT"] * 6 + ["FO"] * 4 + ["FA1"] * 2 + ["FA"] * 22
         self.crew = [(f"{number * 70001:07d}", rank) for number, rank in enumerate(ranks, 1)]
-        self.crew += [("K0010\t", "FO"), ("#12345\u3000", "CPT"), ("😀;\"4567", "FA"), ("0      ", "FA"), ("NA     ", "FA")]
+        self.crew += [("K0010\t", "FO"), ("#12345\u3000", "CPT"), ('😀;"4567', "FA")]
+        self.crew += [("0      ", "FA"), ("NA     ", "FA")]
 
     def spoil(self, value: str | None, *others: str, rate: float = 0.04) -> str | None:
         return self.choice(BLANKS + others) if self.random() < rate else value
 
     def leg(self, month: int, year: int) -> list[dict]:
-        start, block, delay = self.randrange(0, 1440, 60), self.randrange(30, 600, 15), self.choice((0, 0, 20, -45, 719, 720))
+        start, block = self.randrange(0, 1440, 60), self.randrange(30, 600, 15)
+        delay = self.choice((0, 0, 20, -45, 719, 720))
         block = self.choice((0, 1440, 5999)) if self.random() < 0.02 else block
         clocks = {"std": start, "sta": start + block, "atd": start + delay, "ata": start + delay + block}
+        clocks = {cell: f"{minute // 60 % 24}:{minute % 60:02d}" for cell, minute in clocks.items()}
         aboard = self.choices(self.crew, k=self.randint(1, 5)) + [("9999999", "FA")] * self.randint(0, 2)
         day = self.choice((1, 28 if month == 2 else 30, self.randint(1, 28), self.randint(1, 28), self.randint(1, 28)))
         cells = {
@@ -69,7 +73,7 @@ class _Maker(random.Random):
             "ac": self.spoil(self.choice(("N210", "N210", "N210", "N 210", "W470"))),
             "dep": self.spoil(self.choice(("AAA", "BBB")), rate=0.2),
             "arr": self.spoil("CCC"),
-            **{c: self.spoil(f"{m // 60 % 24}:{m % 60:02d}", *BAD_TIMES, "24:00", rate=0.08) for c, m in clocks.items()},
+            **{cell: self.spoil(clock, *BAD_TIMES, "24:00", rate=0.08) for cell, clock in clocks.items()},
             "block_time": self.spoil(f"{block // 60:02d}:{block % 60:02d}", *BAD_TIMES, "0:01", "1:07", rate=0.2),
             "crew_count": self.spoil(str(len(aboard)), "4+2", "0007", "007"),
         }
@@ -83,17 +87,18 @@ class _Maker(random.Random):
         for number, (month, year) in enumerate(MONTHS * 3):
             lines = [line for _ in range(self.choice((4, 40, 40))) for line in self.leg(month, year)]
             received = dt.datetime(year, month, 28) + dt.timedelta(days=self.choice((2, 10, 10, 45)))
-            line_no = self.choice((1, -50, 2**40))
+            export_id, line_no = (number * 8 % 21 - 3) * 10**9, self.choice((1, -50, 2**40))
             for line in lines[self.randint(0, 2) :]:
                 line_no += self.choice((1, 1, 1, 2, 2**BLOCK_BITS // 3))
                 drift = dt.timedelta(days=self.random() < 0.02)
-                rows.append({"export_id": (number * 8 % 21 - 3) * 10**9, "line_no": line_no, "received_at": received + drift, **line})
+                rows.append({"export_id": export_id, "line_no": line_no, "received_at": received + drift, **line})
         return rows
 
     def listing(self, crew: str, month: int, year: int) -> dict:
+        spellings = (f"{month}", f"{month:02d}", f" {month}\t")
         return {
-            "crew_id": self.spoil(crew, f" {crew} ", crew.lstrip("0"), "  ", rate=0.06),
-            "month_no": self.spoil(self.choice((f"{month}", f"{month:02d}", f" {month}\t")), "13", "0", "001", rate=0.02),
+            "crew_id": self.spoil(crew, f"\u00a0{crew} ", crew.lstrip("0"), "  ", rate=0.06),
+            "month_no": self.spoil(self.choice(spellings), "13", "0", "001", rate=0.02),
             "year_no": self.spoil(str(year), "25", "2262", f"{year}.0", rate=0.02),
             "remark": self.spoil(None, *ODD_TEXT, 'long; "note" ' * 400, rate=0.2),
         }
@@ -117,7 +122,11 @@ class _Maker(random.Random):
         people = self.crew + [("5555555", "FO"), ("7777777", "FO")]
         keys = [(self.choice(people)[0], *self.choice(MONTHS)) for _ in range(60)]
         codes = ("INS", "STR", "0", "0", " 0", "a;b", "IN", None, "NA")
-        return [{**self.listing(*key), "status_code": self.choice(codes)} for key in keys for _ in range(self.choice((1, 1, 2, 4)))]
+        return [
+            {**self.listing(*key), "status_code": self.choice(codes)}
+            for key in keys
+            for _ in range(self.choice((1, 1, 2, 4)))
+        ]
 
     def inbox(self) -> list[dict]:
         rows = []
@@ -129,22 +138,25 @@ class _Maker(random.Random):
                 records = [line for _ in range(25) for line in self.leg(*self.choice(MONTHS[:2]))]
             else:
                 records = self.sample(self.roster() if feed == "roster" else self.status(), 60)
-            lines = [self.line(header), *(self.line([record.get(columns.get(h, "crew_id")) for h in header]) for record in records)]
-            lines = self.damage(lines, number)
-            received = dt.datetime(2026, 2, self.randint(1, 2))
-            rows += [{"file_id": 90 - number // 2, "line_no": 2 * n + number % 2, "feed": feed, "received_at": received, "raw_line": line} for n, line in enumerate(lines)]
+            cells = [[record.get(columns.get(name, "crew_id")) for name in header] for record in records]
+            lines = self.damage([self.line(row) for row in (header, *cells)], number)
+            file = {"file_id": 90 - number // 2, "feed": feed, "received_at": dt.datetime(2026, 2, self.randint(1, 2))}
+            rows += [{**file, "line_no": 2 * place + number % 2, "raw_line": line} for place, line in enumerate(lines)]
         return rows
 
     def line(self, cells: Sequence[str | None]) -> str:
-        texts = [cell or "" for cell in cells]
-        needs_quotes = [";" in text or text.startswith('"') or self.random() < 0.1 for text in texts]
-        return ";".join('"' + text.replace('"', '""') + '"' if quote else text for text, quote in zip(texts, needs_quotes))
+        def written(text: str) -> str:
+            is_quoted = ";" in text or text.startswith('"') or self.random() < 0.1
+            return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+        return ";".join(written(cell or "") for cell in cells)
 
     def damage(self, lines: list[str], number: int) -> list[str]:
         header, body = lines[0], lines[1:]
         for place in self.sample(range(len(body)), 10):
             line = body[place]
-            body[place] = self.choice(("", "\r", "\ufeff", " ", line[:9], line + ";", line + "\r\r", '"' + line, '"x"y;' + line, ";;"))
+            mangled = (line[:9], line + ";", line + "\r\r", '"' + line, '"x"y;' + line)
+            body[place] = self.choice(("", "\r", "\ufeff", " ", *mangled, ";;"))
         unusable = {9: [header.lower(), *body], 10: ['"' + header, *body], 11: ["", "\r"], 12: [header]}
         ending = self.choice(("", "\r"))
         return unusable.get(number, ["", "\ufeff" + header + ending, *(line + ending for line in body)])
@@ -153,7 +165,5 @@ class _Maker(random.Random):
         rules = [("hours", 10.0, None), ("sigma", 1.28, "cabin"), ("hours", 0.0, "cockpit"), ("sigma", 2.0, "ground")]
         rules += [("hours", amount, None) for amount in (None, -1.0, float("nan"), float("inf"))]
         rules += [(None, 1.0, None), ("Hours", 1.0, None)]
-        return [
-            {"rule_id": number, "rule_name": self.choice(("trial", None)), "rule_kind": kind, "amount": amount, "crew_type": crew}
-            for number, (kind, amount, crew) in enumerate(rules)
-        ]
+        columns = ("rule_id", "rule_name", "rule_kind", "amount", "crew_type")
+        return [dict(zip(columns, (number, self.choice(("trial", None)), *rule))) for number, rule in enumerate(rules)]

@@ -3,14 +3,59 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from crewbalance.session import build_session
 from crewbalance.sources.tables import SCHEMAS
 
 
+def local_session() -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the zone, so the tests run in one with daylight saving time.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    spark = build_session(settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Iterable]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def grouped(rows: Iterable, *keys: str) -> dict[tuple, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def components_of(edges: Iterable[tuple]) -> set[frozenset]:
+    group_of: dict = {}
+    for a, b in edges:
+        merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
