@@ -17,7 +17,7 @@ from crewbalance.functions.crew import is_identified
 from crewbalance.operators.components import connected_components
 from crewbalance.operators.joins import attach, join_lookup
 from crewbalance.plans.cohorts import load_people
-from crewbalance.plans.legs import LEG, crew_legs
+from crewbalance.plans.legs import LEG, leg_lines
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
@@ -26,12 +26,12 @@ ORDINARY_LEG_SEATS = 32
 MIN_SHARED_DATES = 2
 
 
-def find_circles(people: DataFrame, assignments: DataFrame, max_seats: int = ORDINARY_LEG_SEATS) -> DataFrame:
+def find_circles(people: DataFrame, lines: DataFrame, max_seats: int = ORDINARY_LEG_SEATS) -> DataFrame:
     """Each of `people` with their circle: everyone they are linked to, directly or through others."""
     members = people.selectExpr("roster_line AS node", *CREW_MONTH, "cohort", "excess")
-    seats = join_lookup(assignments, members.select("node", *CREW_MONTH), CREW_MONTH, "inner")
+    seats = attach(lines, members.select("node", *CREW_MONTH), CREW_MONTH, "inner")
     # The dates of a month are kept as the bits of one number.
-    seats = materialize(seats.selectExpr("node", *LEG, "shiftleft(1L, day(flight_date)) AS dates"))
+    seats = materialize(seats.selectExpr("node", *LEG, "shiftleft(1L, day(flight_date)) AS dates").distinct())
     links = materialize(_links(seats, max_seats))
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("links"))
     placed = materialize(
@@ -52,9 +52,9 @@ def find_circles(people: DataFrame, assignments: DataFrame, max_seats: int = ORD
 @query
 def outlier_circles(spark: SparkSession, tables: str) -> DataFrame:
     """The circles among each month's overworked crew: a sign that one planning habit loads them all."""
-    legs = materialize(crew_legs(load_schedule(spark, tables)).select(*LEG, *CREW_MONTH, "flight_date", "thousandths"))
-    people = load_people(spark, tables, flown=legs.select(*CREW_MONTH, "thousandths"))
-    return find_circles(people.where(F.col("label_fixed") == ABOVE), legs.where(is_identified()))
+    lines = materialize(leg_lines(load_schedule(spark, tables)).select(*LEG, *CREW_MONTH, "flight_date", "thousandths"))
+    people = load_people(spark, tables, flown=lines.select(*CREW_MONTH, "thousandths"))
+    return find_circles(people.where(F.col("label_fixed") == ABOVE), lines.where(is_identified()))
 
 
 def _links(seats: DataFrame, max_seats: int) -> DataFrame:

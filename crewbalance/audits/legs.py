@@ -9,7 +9,7 @@ from crewbalance.catalog import query
 from crewbalance.functions.exact import Moments
 from crewbalance.functions.times import DAY, as_timestamp, clock_difference
 from crewbalance.operators.joins import attach
-from crewbalance.plans.legs import LEG, build_legs, crew_legs, is_timed_assignment, leg_crews, leg_headers
+from crewbalance.plans.legs import LEG, build_legs, count_crews, crew_legs, crew_lines, is_timed_assignment, leg_headers
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
@@ -43,12 +43,13 @@ def route_block_outliers(spark: SparkSession, tables: str, sigmas: int = 3) -> D
     timed = leg_headers(schedule, ROUTE).where("block_own").dropna(subset=ROUTE)
     legs = materialize(timed.select(*LEG, *ROUTE, "block_minutes"))
     route = Moments.of_columns()
-    abnormal = (
+    abnormal = materialize(
         attach(legs, legs.groupBy(*ROUTE).agg(*Moments.aggregates("block_minutes")), ROUTE)
         .where(route.is_beyond(F.col("block_minutes"), sigmas))
         .withColumns({"route_mean": route.mean(), "route_sd": route.sd()})
     )
-    return abnormal.join(leg_crews(schedule), list(LEG)).selectExpr(
+    crews = count_crews(attach(crew_lines(schedule), abnormal.select(*LEG), LEG, "left_semi"))
+    return abnormal.join(crews, list(LEG)).selectExpr(
         "export_id",
         "leg_line AS line_no",
         *ROUTE,

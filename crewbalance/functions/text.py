@@ -19,8 +19,8 @@ _CELL = f'{_OPEN_QUOTED}"|(?!")[^;]*+'
 def line_content(raw_line: ColumnOrName) -> Column:
     """A line without one leading byte order mark and one trailing carriage return."""
     line = as_column(raw_line)
-    framed = line.startswith("\ufeff") | line.endswith("\r")
-    return F.when(framed, F.regexp_replace(line, "\\A\ufeff|\r\\z", "")).otherwise(line)
+    mark, carriage_return = (found.cast("int") for found in (line.startswith("\ufeff"), line.endswith("\r")))
+    return line.substr(1 + mark, F.length(line) - mark - carriage_return)
 
 
 def split_cells(line: ColumnOrName) -> Column:

@@ -50,8 +50,8 @@ def leg_headers(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def leg_crews(schedule: DataFrame) -> DataFrame:
-    """One row per leg with its `crew_lines`, its `assignments` and whether it `has_captain`."""
+def crew_lines(schedule: DataFrame) -> DataFrame:
+    """Each line of a leg, with its `leg_line` and what its crew cell says."""
     lines = schedule.select(
         "export_id",
         "line_no",
@@ -60,21 +60,21 @@ def leg_crews(schedule: DataFrame) -> DataFrame:
         (crew_rank("crew") == "CPT").alias("is_captain"),
         crew_id("crew").alias("crew_id"),
     )
-    return (
-        forward_fill(lines, ["leg_line"], "export_id", "line_no")
-        .where("leg_line IS NOT NULL")
-        .groupBy(*LEG)
-        .agg(
-            F.count_if("has_crew").alias("crew_lines"),
-            F.count_distinct(F.when(is_identified(), F.col("crew_id"))).alias("assignments"),
-            F.bool_or("is_captain").alias("has_captain"),
-        )
+    return forward_fill(lines, ["leg_line"], "export_id", "line_no").where("leg_line IS NOT NULL")
+
+
+def count_crews(lines: DataFrame) -> DataFrame:
+    """Per leg of `crew_lines`: its `crew_lines`, its `assignments` and whether it `has_captain`."""
+    return lines.groupBy(*LEG).agg(
+        F.count_if("has_crew").alias("crew_lines"),
+        F.count_distinct(F.when(is_identified(), F.col("crew_id"))).alias("assignments"),
+        F.bool_or("is_captain").alias("has_captain"),
     )
 
 
 def build_legs(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """`leg_headers` and `leg_crews` side by side. A resent leg is a leg of its own."""
-    return leg_headers(schedule, cells).join(leg_crews(schedule), list(LEG))
+    """`leg_headers` and `count_crews` side by side. A resent leg is a leg of its own."""
+    return leg_headers(schedule, cells).join(count_crews(crew_lines(schedule)), list(LEG))
 
 
 def leg_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,7 @@ from crewbalance.functions.exact import monthly_hundredths
 from crewbalance.operators.joins import join_lookup
 from crewbalance.operators.repeat import repeat_rows
 from crewbalance.plans.schedule import flown_hours
+from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_inputs
 
 CREW_MONTH = ("crew_id", "period")
@@ -160,7 +161,8 @@ def roster_hours(spark: SparkSession, tables: str) -> DataFrame:
     inputs = load_inputs(spark, tables)
     status = clean_status(inputs.status)
     entries = roster_entries(clean_roster(inputs.roster), status, flown_hours(inputs.schedule))
-    return join_status(entries, status).selectExpr(
+    # Two joins in a row on one key would share a partitioning, and Spark would split neither.
+    return join_status(materialize(entries), status).selectExpr(
         "roster_line",
         *CREW_MONTH,
         *PLACEMENT,
