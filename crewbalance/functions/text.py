@@ -56,9 +56,7 @@ def value_text(value: Column, data_type: DataType) -> Column:
 
 def decimal_text(value: Column) -> Column:
     """A measure of up to three decimals in its shortest plain form: `70.0`, `1.417`, `inf`."""
-    text = value.cast("string")
-    plain = F.regexp_replace(value.cast("decimal(38,3)").cast("string"), r"0{1,2}\z", "")
-    return F.when(value == float("inf"), "inf").when(text.contains("E"), plain).otherwise(text)
+    return F.when(value == float("inf"), "inf").otherwise(F.call_function("format_number", value, F.lit("0.0##")))
 
 
 def duration_text(minutes: ColumnOrName) -> Column:

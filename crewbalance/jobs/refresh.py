@@ -13,7 +13,7 @@ from crewbalance.operators.joins import attach
 from crewbalance.plans.kpis import cohort_kpis
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.plans.schedule import dated_lines
-from crewbalance.plans.view import outlier_view
+from crewbalance.plans.view import judge_roster
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.stored import Months, StoredTable, in_months, months_of
 from crewbalance.sources.tables import Inputs
@@ -40,8 +40,8 @@ class KpiStore:
         self.subtotals.replace_months(self._with_other_exports(arrived, months), months)
 
         roster, status = (_listed_in(listing, months) for listing in (inputs.roster, inputs.status))
-        view = outlier_view(self.subtotals.read(months).drop("export_id"), roster, status, self._rules)
-        kpis = cohort_kpis(view, self._rules, drop_excluded=True).withColumns(
+        judged = judge_roster(self.subtotals.read(months).drop("export_id"), roster, status, self._rules)
+        kpis = cohort_kpis(judged, self._rules, drop_excluded=True).withColumns(
             {"period": parse_period("MONTH", "YEAR"), "version": F.lit(self.kpis.version + 1)}
         )
         self.kpis.replace_months(kpis, months)

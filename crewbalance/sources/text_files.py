@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.operators.joins import attach
+from crewbalance.sources.storage import materialize
 
 SPLIT = ("_file", "_split")
 
@@ -24,8 +25,10 @@ def number_rows(tagged: DataFrame) -> DataFrame:
     """Turn the tags of `with_scan_order` into `file_no`, `line_no` in the file and `place` overall.
 
     All three count from 1, with files in the order of their paths. A first pass counts the rows of
-    each split. Only those counts are ordered, one per task that reads, so no row is shuffled.
+    each split. Only those counts are ordered, so no row is shuffled. The scan is materialized: its
+    splits depend on the number of executors, so a second scan might tag the rows differently.
     """
+    tagged = materialize(tagged)
     earlier = "ORDER BY _file, _split ROWS UNBOUNDED PRECEDING"
     splits = (
         tagged.groupBy(*SPLIT)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from math import inf
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from crewbalance.config import ABOVE, BELOW, STANDARD_RULES, WITHIN, make_rules
 from crewbalance.plans.kpis import cohort_kpis, crew_type_kpis
 from crewbalance.plans.schedule import clean_schedule, flown_hours, leg_details, monthly_hours, monthly_totals
-from crewbalance.plans.view import outlier_view
-from crewbalance.sources.storage import materialize
+from crewbalance.plans.view import judge_roster, outlier_view
 from crewbalance.sources.tables import SCHEMAS, load_inputs
 from tests.support import frame, tuples
 
@@ -39,27 +40,28 @@ def schedule(spark):
     return frame(spark, SCHEMAS["flight_schedule"], rows[::-1])
 
 
-def view_of(spark, crew, rules=STANDARD_RULES):
-    """The view of January 2025 for people given as `(base, pos, hours, *status codes)`."""
+class Month(NamedTuple):
+    judged: DataFrame
+    view: DataFrame
+
+
+def month_of(spark, crew, rules=STANDARD_RULES) -> Month:
+    """January 2025 for people given as `(base, pos, hours, *status codes)`."""
     ids = [f"{number:07d}" for number in range(len(crew))]
     flown = [(i, dt.date(2025, 1, 1), round(person[2] * 1000)) for i, person in zip(ids, crew) if person[2] is not None]
     roster = [(int(i), i, "NAME", base, "3 20", pos, "01", "2025", None) for i, (base, pos, *_) in zip(ids, crew)]
     status = [(i, "1", "2025", code, None) for i, person in zip(ids, crew) for code in person[3:]]
-    return materialize(
-        outlier_view(
-            frame(spark, "crew_id string, period date, thousandths long", flown),
-            frame(spark, SCHEMAS["crew_roster"], roster),
-            frame(spark, SCHEMAS["crew_status"], status),
-            rules,
-        )
-    )
+    status = frame(spark, SCHEMAS["crew_status"], status)
+    flown = frame(spark, "crew_id string, period date, thousandths long", flown)
+    judged = judge_roster(flown, frame(spark, SCHEMAS["crew_roster"], roster), status, rules)
+    return Month(judged, outlier_view(judged, status, rules))
 
 
 @pytest.fixture(scope="module")
-def view(spark):
+def month(spark) -> Month:
     hours = {"CPT": [60, 70, 80], "FO": [50, 70, 90, None], "FA1": [75], "FA": [70] * 10 + [103], "SO": [40, 60]}
     crew = [("AAA", pos, value) for pos, values in hours.items() for value in values]
-    return view_of(spark, [*crew, ("AAA", "CPT", 95, "INS")])
+    return month_of(spark, [*crew, ("AAA", "CPT", 95, "INS")])
 
 
 def test_blank_and_invalid_cells_inherit_within_their_export_only(schedule):
@@ -92,8 +94,8 @@ def test_monthly_hours_count_repeats_and_drop_undated_lines(schedule):
     }
 
 
-def test_excluded_crew_keep_only_their_keys_and_status(view):
-    masked = view.where("`union` = '0'")
+def test_excluded_crew_keep_only_their_keys_and_status(month):
+    masked = month.view.where("`union` = '0'")
     assert tuples(masked, "KEY_DFS", "KEY", "KEY_INSSTR", "STATUS") == [
         ("0000006.1.2025", "0", "0", "0"),
         ("0000021.1.2025", "0000021.1.2025", "0000021.1.2025", "INS"),
@@ -102,15 +104,15 @@ def test_excluded_crew_keep_only_their_keys_and_status(view):
     assert {value for row in others.collect() for value in row} == {"0", 0.0}
 
 
-def test_bands_and_labels_of_an_outlier(view):
+def test_bands_and_labels_of_an_outlier(month):
     bands = [rule.band_column for rule in STANDARD_RULES[1:]]
-    row = tuples(view.where("totalFlightHour = 103"), "union", "Average", "standardDeviation", *bands, *LABELS)
+    row = tuples(month.view.where("totalFlightHour = 103"), "union", "Average", "standardDeviation", *bands, *LABELS)
     assert row == [("AAA.320.FA.1.2025", 73, 9.95, 12.74, 19.9, 29.85, ABOVE, ABOVE, ABOVE, ABOVE)]
 
 
-def test_cohort_kpis(view):
+def test_cohort_kpis(month):
     figures = ("POS", "totalExponent", "totalBlockHour", "standardDeviation", "averageFlightHours")
-    assert tuples(cohort_kpis(view), *figures, "ceofficientVariant", *FIXED_COUNTS, "outlierAbovePercSDDV") == [
+    assert tuples(cohort_kpis(month.judged), *figures, "ceofficientVariant", *FIXED_COUNTS, "outlierAbovePercSDDV") == [
         ("0", 0, 0, 1, 0, inf, 0, 0, 0, None),
         ("CPT", 3, 210, 10, 70, 14.29, 0, 0, 3, 0),
         ("FA", 11, 803, 9.95, 73, 13.63, 1, 0, 10, 9.09),
@@ -118,12 +120,12 @@ def test_cohort_kpis(view):
         ("FO", 3, 210, 20, 70, 28.57, 1, 1, 1, 33.33),
         ("SO", 0, 100, 14.14, 50, 28.28, 0, 0, 0, None),
     ]
-    assert cohort_kpis(view, drop_excluded=True).count() == 5
+    assert cohort_kpis(month.judged, drop_excluded=True).count() == 5
 
 
-def test_crew_type_kpis(view):
+def test_crew_type_kpis(month):
     figures = ("YEAR", "aircrewType", "totalExponent", "standardDeviation", "totalBlockHour", "averageHours")
-    assert tuples(crew_type_kpis(view), *figures, *FIXED_COUNTS, "distributedExponentPerc") == [
+    assert tuples(crew_type_kpis(month.judged), *figures, *FIXED_COUNTS, "distributedExponentPerc") == [
         ("0", "0", 0, 1, 0, None, 0, 0, 0, None),
         ("2025", "0", 0, 0, 100, inf, 0, 0, 0, None),
         ("2025", "cabin", 12, 9.12, 878, 73.17, 1, 0, 11, 91.67),
@@ -141,18 +143,19 @@ def test_each_rule_at_its_edge(spark):
         "alone": ([200], [WITHIN] * 4),
         None: ([50], [ABOVE] * 4),
     }
-    rows = view_of(spark, [(base, "FA", value) for base, (values, _) in cases.items() for value in values])
+    rows = month_of(spark, [(base, "FA", value) for base, (values, _) in cases.items() for value in values]).view
     last_of_base = {row.BASE: [row[label] for label in LABELS] for row in rows.orderBy("roster_line").collect()}
     assert last_of_base == {base: labels for base, (_, labels) in cases.items()}
 
 
 def test_every_status_row_repeats_its_roster_row_and_blank_ones_do_not_exclude(spark):
-    rows = view_of(spark, [("AAA", "FO", 30, None, "0", "STR"), ("AAA", "FO", 60)])
+    judged, rows = month_of(spark, [("AAA", "FO", 30, None, "0", "STR"), ("AAA", "FO", 60)])
     assert tuples(rows, "roster_line", "STATUS", "Average") == [(0, "0", 40), (0, "0", 40), (0, "STR", 0), (1, "0", 40)]
+    assert tuples(cohort_kpis(judged), "POS", "totalExponent", "totalBlockHour") == [("0", 0, 0), ("FO", 3, 120)]
 
 
 def test_thresholds_are_parameters(spark):
-    rows = view_of(spark, [("AAA", "FO", hours) for hours in (60, 70, 80)], make_rules(5, (0.5, 1, 2)))
+    rows = month_of(spark, [("AAA", "FO", hours) for hours in (60, 70, 80)], make_rules(5, (0.5, 1, 2))).view
     top = rows.where("totalFlightHour = 80")
     assert tuples(top, "distanceAverageToFlightHours", *LABELS) == [(5, ABOVE, ABOVE, WITHIN, WITHIN)]
 
@@ -161,7 +164,7 @@ def test_no_figure_depends_on_partitioning(spark, sample, set_conf):
     def kpis(partitions: int):
         set_conf("spark.sql.shuffle.partitions", str(partitions))
         schedule, roster, status = (rows.repartition(partitions) for rows in load_inputs(spark, sample))
-        return tuples(cohort_kpis(outlier_view(flown_hours(schedule), roster, status)))
+        return tuples(cohort_kpis(judge_roster(flown_hours(schedule), roster, status)))
 
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert kpis(1) == kpis(13)
