@@ -54,7 +54,9 @@ def distinct_crew_by_span(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("span", F.explode(spans("period")))
         .groupBy("ac", "dep", "span")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("crew")).alias("people"))
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("crew").alias("crew"))
+        # The estimate of a sketch that was never merged depends on the order in which it was fed.
+        .selectExpr("* EXCEPT (crew)", "hll_sketch_estimate(hll_union(crew, crew)) AS people")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
-from crewbalance.functions.cells import parse_block, parse_clock, parse_date, present
+from crewbalance.functions.cells import has_value, parse_block, parse_clock, parse_date
 from crewbalance.operators.scans import BLOCK_BITS, block_of
 from crewbalance.plans.schedule import CLOCK_CELLS, DETAIL_CELLS, LEG_CELLS
 from crewbalance.sources.tables import load_schedule
@@ -83,7 +83,5 @@ def _profile_blocks(schedule: DataFrame, block_bits: int) -> DataFrame:
 
 
 def _state(cell: str) -> Column:
-    state = F.when(present(cell).isNull(), MISSING)
-    if cell in _PARSERS:
-        state = state.when(_PARSERS[cell](cell).isNull(), INVALID)
-    return state.otherwise(VALID).alias(cell)
+    given = F.when(_PARSERS[cell](cell).isNull(), INVALID).otherwise(VALID) if cell in _PARSERS else VALID
+    return F.when(F.expr(has_value(cell)), given).otherwise(MISSING).alias(cell)

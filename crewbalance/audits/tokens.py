@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
-from crewbalance.functions.crew import ID_WIDTH, RANKS, crew_id
+from crewbalance.functions.crew import ID_WIDTH, RANKS
 from crewbalance.operators.joins import join_lookup
 from crewbalance.plans.roster import CREW_MONTH, clean_roster
-from crewbalance.plans.schedule import dated_lines
+from crewbalance.plans.schedule import dated_lines, with_crew
 from crewbalance.sources.tables import load_inputs
 
 # A token as a person reads it: seat, rank in any case, and id, with any spacing.
@@ -25,14 +25,14 @@ def misread_crew_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """
     inputs = load_inputs(spark, tables)
     rank, written_id = (F.regexp_extract("crew", _FIELDS, group) for group in (1, 2))
-    misread = F.when(~written_id.isin("", crew_id("crew")), F.struct(rank.alias("rank"), written_id.alias("id")))
+    misread = F.when(~written_id.isin("", F.col("crew_id")), F.struct(rank.alias("rank"), written_id.alias("id")))
     cause = """
         CASE WHEN written.rank != upper(written.rank) THEN 'lower_case_rank'
              WHEN written.rank != crew_rank THEN 'rank_in_text'
              ELSE 'shifted' END AS cause
     """
     lost = (
-        dated_lines(inputs.schedule.withColumn("written", misread))
+        dated_lines(with_crew(inputs.schedule).withColumn("written", misread))
         .where("written IS NOT NULL")
         .selectExpr("written.id AS crew_id", "period", "crew_id AS read_as", cause, "thousandths")
         .groupBy(*CREW_MONTH, "read_as", "cause")

@@ -1,6 +1,8 @@
 """Reading text cells: missing values, dates, clock times, block times, ids and months.
 
-Every parser accepts only a cell that is valid as a whole, and gives null for anything else.
+Every parser accepts only a cell that is valid as a whole, and gives null for anything else. A `cell`
+is a column name or other SQL for a text. These expressions run on every line of every job, and are
+written to keep the generated code small.
 """
 
 from __future__ import annotations
@@ -10,38 +12,62 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewbalance.functions import ColumnOrName, as_column, quoted
+from crewbalance.functions import ColumnOrName
 
 # What spreadsheets and export tools print in a cell that has no value.
 MISSING_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "None",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 # Years outside this range are typing errors. It also bounds the number of months and days.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _SPACE = r"\p{IsWhite_Space}"
-_MISSING_ARRAY = "array({})".format(", ".join(f"'{token}'" for token in MISSING_TOKENS))
+_MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
-def present(cell: ColumnOrName) -> Column:
-    """The cell as it is, or null if it only spells "no value"."""
-    cell = as_column(cell)
-    return F.when(~F.array_contains(F.expr(_MISSING_ARRAY), cell), cell)
+def has_value(cell: str) -> str:
+    """SQL for whether a non-null cell is more than a way to spell "no value"."""
+    return f"{cell} NOT IN ({_MISSING})"
+
+
+def matches(cell: str, pattern: str) -> str:
+    """SQL for whether the pattern covers the whole cell."""
+    return rf"{cell} RLIKE r'\A(?:{pattern})\z'"
+
+
+def present(cell: str) -> Column:
+    """The cell as it is, or null if it is missing."""
+    return F.expr(f"if({has_value(cell)}, {cell}, NULL)")
 
 
 def any_present(cells: Iterable[str]) -> Column:
-    """Whether at least one of the named cells has a value; never null."""
-    tests = " OR ".join(f"NOT array_contains({_MISSING_ARRAY}, {quoted(cell)})" for cell in cells)
-    return F.expr(f"({tests}) IS TRUE")
+    """Whether at least one of the cells has a value; never null."""
+    return F.expr(f"({' OR '.join(map(has_value, cells))}) IS TRUE")
 
 
-def trimmed(text: ColumnOrName) -> Column:
+def trimmed(cell: str) -> Column:
     """Without Unicode white space at either end. Text framed by visible ASCII skips the pattern."""
-    text = as_column(text)
-    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_bare, text).otherwise(F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}+\z", ""))
+    is_bare = f"{cell} BETWEEN '!' AND '~' AND substring({cell}, -1) BETWEEN '!' AND '~'"
+    return F.expr(rf"if({is_bare}, {cell}, regexp_replace({cell}, r'\A{_SPACE}+|{_SPACE}+\z', ''))")
 
 
 def remove_spaces(text: ColumnOrName) -> Column:
@@ -49,50 +75,45 @@ def remove_spaces(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit(" "))
 
 
-def matches(text: ColumnOrName, pattern: str) -> Column:
-    """Whether the pattern covers the whole text."""
-    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
-
-
-def parse_date(cell: ColumnOrName) -> Column:
+def parse_date(cell: str) -> Column:
     """A real calendar day written day/month/year, padded or not."""
-    plausible = F.substring(cell, -4, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    iso = F.array_join(F.reverse(F.split(cell, "/")), "-")
-    return F.when(matches(cell, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}") & plausible, iso.try_cast("date"))
+    well_formed = matches(cell, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}")
+    plausible = f"substring({cell}, -4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    iso = f"concat_ws('-', reverse(split({cell}, '/')))"
+    return F.expr(f"if({well_formed} AND {plausible}, try_cast({iso} AS DATE), NULL)")
 
 
-def parse_clock(cell: ColumnOrName) -> Column:
+def parse_clock(cell: str) -> Column:
     """Minutes after midnight of a clock time up to 23:59."""
     return _minutes(cell, hours_pattern="[01]?[0-9]|2[0-3]")
 
 
-def parse_block(cell: ColumnOrName) -> Column:
+def parse_block(cell: str) -> Column:
     """Minutes of a gate-to-gate time up to 99:59."""
     return _minutes(cell, hours_pattern="[0-9]{1,2}")
 
 
-def _minutes(cell: ColumnOrName, hours_pattern: str) -> Column:
-    hours = F.substring_index(cell, ":", 1).try_cast("int")
-    minutes = F.substring(cell, -2, 2).try_cast("int")
-    return F.when(matches(cell, f"(?:{hours_pattern}):[0-5][0-9]"), hours * 60 + minutes)
-
-
-def parse_count(cell: ColumnOrName) -> Column:
+def parse_count(cell: str) -> Column:
     """A head count of one to three digits."""
-    return F.when(matches(cell, "[0-9]{1,3}"), as_column(cell).try_cast("int"))
+    return F.expr(f"if({matches(cell, '[0-9]{1,3}')}, try_cast({cell} AS INT), NULL)")
 
 
-def parse_id(cell: ColumnOrName) -> Column:
+def parse_id(cell: str) -> Column:
     """A listed crew id: trimmed text with its leading zeros, null if blank."""
     visible = f"[^{_SPACE}]"
     return F.regexp_substr(present(cell), F.lit(f"(?s){visible}(?:.*{visible})?"))
 
 
-def parse_period(month: ColumnOrName, year: ColumnOrName) -> Column:
+def parse_period(month_cell: str, year_cell: str) -> Column:
     """The first day of the month that a month cell and a year cell name."""
+    month, year = (
+        rf"try_cast(regexp_extract({cell}, r'\A{_SPACE}*({digits}){_SPACE}*\z') AS INT)"
+        for cell, digits in ((month_cell, "0?[1-9]|1[0-2]"), (year_cell, "[0-9]{4}"))
+    )
+    return F.expr(f"make_date(if({year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR}, {year}, NULL), {month}, 1)")
 
-    def number(cell: ColumnOrName, pattern: str) -> Column:
-        return F.regexp_extract(cell, rf"\A{_SPACE}*({pattern}){_SPACE}*\z", 1).try_cast("int")
 
-    year = number(year, "[0-9]{4}")
-    return F.make_date(F.when(year.between(FIRST_YEAR, LAST_YEAR), year), number(month, "0?[1-9]|1[0-2]"), F.lit(1))
+def _minutes(cell: str, hours_pattern: str) -> Column:
+    well_formed = matches(cell, f"(?:{hours_pattern}):[0-5][0-9]")
+    minutes = f"try_cast(substring_index({cell}, ':', 1) AS INT) * 60 + try_cast(substring({cell}, -2) AS INT)"
+    return F.expr(f"if({well_formed}, {minutes}, NULL)")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crewbalance.config import CREW_TYPES, NONE
 from crewbalance.functions import ColumnOrName, as_column, quoted
-from crewbalance.functions.cells import trimmed
 from crewbalance.functions.times import month_key
 
 # The ranks in the order in which a token is searched for them.
@@ -24,14 +23,13 @@ def crew_rank(token: str) -> Column:
     return F.expr(f"CASE {cases} ELSE '{NONE}' END")
 
 
-def crew_id(token: str) -> Column:
-    """The id, cut out where the longest rank in the token puts it; `0` without a known rank."""
+def id_field(token: str) -> Column:
+    """The untrimmed id, cut out where the longest rank in the token puts it; `0` without a known rank."""
     cases = " ".join(
         f"WHEN contains({quoted(token)}, '{rank}') THEN {SEAT_WIDTH + len(rank) + 2}"
         for rank in sorted(RANKS, key=len, reverse=True)
     )
-    field = F.expr(f"substring({quoted(token)}, CASE {cases} END, {ID_WIDTH})")
-    return F.coalesce(trimmed(field), F.lit(NONE))
+    return F.expr(f"coalesce(substring({quoted(token)}, CASE {cases} END, {ID_WIDTH}), '{NONE}')")
 
 
 def is_identified(crew: ColumnOrName = "crew_id") -> Column:

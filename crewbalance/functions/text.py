@@ -23,23 +23,21 @@ def line_content(raw_line: ColumnOrName) -> Column:
     return line.substr(1 + mark, F.length(line) - mark - carriage_return)
 
 
-def split_cells(line: ColumnOrName) -> Column:
+def split_cells(line: str) -> Column:
     """A line's cells with quoting undone; null if a quoted cell is not properly closed."""
-    line = as_column(line)
 
     def unquote(cell: Column) -> Column:
         inner = cell.substr(F.lit(2), F.length(cell) - 2)
         return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_CELL});"), 1)
-    well_formed = matches(line, f"(?:{_CELL})(?:;(?:{_CELL}))*+")
-    return F.when(~line.contains('"'), F.split(line, SEPARATOR)).when(well_formed, F.transform(cells, unquote))
+    cells = F.transform(F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_CELL});"), 1), unquote)
+    well_formed = F.expr(matches(line, f"(?:{_CELL})(?:;(?:{_CELL}))*+"))
+    return F.when(~as_column(line).contains('"'), F.split(line, SEPARATOR)).when(well_formed, cells)
 
 
-def ends_inside_quotes(line: ColumnOrName) -> Column:
+def ends_inside_quotes(line: str) -> Column:
     """Whether a record's first line stops in the middle of a quoted cell."""
-    line = as_column(line)
-    return line.contains('"') & matches(line, f"(?:(?:{_CELL});)*+{_OPEN_QUOTED}")
+    return as_column(line).contains('"') & F.expr(matches(line, f"(?:(?:{_CELL});)*+{_OPEN_QUOTED}"))
 
 
 def quote_cell(text: Column) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
-from crewbalance.functions.cells import any_present, parse_block, parse_clock, parse_count, present
-from crewbalance.functions.crew import crew_id, crew_rank, is_identified
+from crewbalance.functions.cells import any_present, parse_block, parse_clock, parse_count
+from crewbalance.functions.crew import is_identified
 from crewbalance.functions.times import as_timestamp, instant, nearest_difference
 from crewbalance.operators.scans import forward_fill
-from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, clean_schedule, fill_lines, parse_lines
+from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, clean_schedule, fill_lines, parse_lines, with_crew
 from crewbalance.sources.tables import load_schedule
 
 LEG = ("export_id", "leg_line")
@@ -41,24 +41,23 @@ def leg_headers(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
         "own_crew_count": parse_count("crew_count"),
         **{f"own_{clock}": parse_clock(clock) for clock in CLOCK_CELLS},
     }
-    planned, actual = F.col("own_std"), F.col("own_atd")
     return (
         clean_schedule(schedule.where(starts_leg()).withColumns(own), cells)
-        .withColumn("delay_minutes", nearest_difference(actual, planned))
-        .transform(_with_times, _departure_clock(planned, actual))
+        .withColumn("delay_minutes", _delay())
+        .transform(_with_times, _departure_clock())
         .drop("line_no", "crew_id", "crew_rank")
     )
 
 
 def crew_lines(schedule: DataFrame) -> DataFrame:
     """Each line of a leg, with its `leg_line` and what its crew cell says."""
-    lines = schedule.select(
+    lines = with_crew(schedule).select(
         "export_id",
         "line_no",
         F.when(starts_leg(), F.col("line_no")).alias("leg_line"),
-        present("crew").isNotNull().alias("has_crew"),
-        (crew_rank("crew") == "CPT").alias("is_captain"),
-        crew_id("crew").alias("crew_id"),
+        any_present(["crew"]).alias("has_crew"),
+        F.expr("crew_rank = 'CPT' AS is_captain"),
+        "crew_id",
     )
     return forward_fill(lines, ["leg_line"], "export_id", "line_no").where("leg_line IS NOT NULL")
 
@@ -79,20 +78,16 @@ def build_legs(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
 
 def leg_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     """The cleaned, dated lines, each with its leg's `leg_line`, `block_own`, `departs` and `arrives`."""
-    marked = schedule.withColumns(
-        {"starts": starts_leg(), "departure_clock": _departure_clock(parse_clock("std"), parse_clock("atd"))}
-    )
-    of_leg = {
-        "leg_line": F.col("line_no"),
-        "block_own": parse_block("block_time").isNotNull(),
-        "is_timed": F.isnotnull("departure_clock"),
-    }
-    marked = marked.withColumns({name: F.when(F.col("starts"), value) for name, value in of_leg.items()})
+    own = {"starts": starts_leg(), "own_std": parse_clock("std"), "own_atd": parse_clock("atd")}
+    # What a leg's first line says of it is never null, so the fill stops at the next leg.
+    of_leg = {"leg_line": "line_no", "block_own": "block_minutes IS NOT NULL", "is_timed": "own_std IS NOT NULL"}
+    marks = {name: F.expr(f"if(starts, {value}, NULL)") for name, value in of_leg.items()}
+    marks["departure_clock"] = _departure_clock()
     return (
-        fill_lines(parse_lines(marked, cells), [*cells, *of_leg, "departure_clock"])
+        fill_lines(parse_lines(schedule.withColumns(own), cells).withColumns(marks).drop(*own), [*cells, *marks])
         .where("flight_date IS NOT NULL")
         .transform(_with_times, F.expr("if(is_timed, departure_clock, NULL)"))
-        .drop("starts", "is_timed", "departure_clock")
+        .drop("is_timed", "departure_clock")
     )
 
 
@@ -134,9 +129,13 @@ def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _departure_clock(planned: Column, actual: Column) -> Column:
+def _delay() -> Column:
+    return nearest_difference(F.col("own_atd"), F.col("own_std"))
+
+
+def _departure_clock() -> Column:
     """Minutes from the flight date's midnight to departure; a delay may carry it into another day."""
-    return planned + F.coalesce(nearest_difference(actual, planned), F.lit(0))
+    return F.col("own_std") + F.coalesce(_delay(), F.lit(0))
 
 
 def _with_times(rows: DataFrame, departure_clock: Column) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbalance.functions.cells import parse_block, parse_clock, parse_date, present
-from crewbalance.functions.crew import crew_id, crew_month_key, crew_rank
+from crewbalance.functions.cells import has_value, parse_block, parse_clock, parse_date, present, trimmed
+from crewbalance.functions.crew import crew_month_key, crew_rank, id_field
 from crewbalance.functions.exact import block_thousandths, monthly_hundredths
 from crewbalance.functions.text import duration_text
 from crewbalance.functions.times import as_timestamp, instant, month_year
@@ -31,16 +31,21 @@ DETAIL_CELLS = tuple(cell for cell in LEG_CELLS if cell not in ("flight_date", "
 INVALID_CLOCK = -1
 
 
+def with_crew(schedule: DataFrame) -> DataFrame:
+    """Add the `crew_id` and `crew_rank` that each line's crew token gives."""
+    read = schedule.withColumns({"crew_id": id_field("crew"), "crew_rank": crew_rank("crew")})
+    return read.withColumn("crew_id", trimmed("crew_id"))
+
+
 def parse_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     """Read each line on its own: its date, block time and crew, and the detail cells asked for."""
     parsed = {
         "flight_date": parse_date("flight_date"),
         "block_minutes": parse_block("block_time"),
-        "crew_id": crew_id("crew"),
-        "crew_rank": crew_rank("crew"),
         **{cell: _detail(cell) for cell in cells},
     }
-    return schedule.withColumns(parsed).drop("block_time", "crew", *(c for c in DETAIL_CELLS if c not in cells))
+    unwanted = [cell for cell in DETAIL_CELLS if cell not in cells]
+    return with_crew(schedule).withColumns(parsed).drop("block_time", "crew", *unwanted)
 
 
 def fill_lines(parsed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -118,4 +123,4 @@ def monthly_hours(totals: DataFrame) -> DataFrame:
 def _detail(cell: str) -> Column:
     if cell not in CLOCK_CELLS:
         return present(cell)
-    return F.when(present(cell).isNotNull(), F.coalesce(parse_clock(cell), F.lit(INVALID_CLOCK)))
+    return F.when(F.expr(has_value(cell)), F.coalesce(parse_clock(cell), F.lit(INVALID_CLOCK)))

@@ -17,13 +17,18 @@ from crewbalance.analysis.fatigue import build_duties
 from crewbalance.analysis.reassignment import duty_reassignment, reassign_duties
 from crewbalance.analysis.review import review_sample, stratified_sample
 from crewbalance.analysis.robust import clipped_outliers, sigma_clip
-from crewbalance.analysis.sketches import approx_distinct_crew, approx_hours_quantiles
+from crewbalance.analysis.sketches import (
+    approx_distinct_crew,
+    approx_hours_quantiles,
+    distinct_crew_by_span,
+    monthly_crew_sketches,
+)
 from crewbalance.analysis.thresholds import configured_rule_kpis
 from crewbalance.config import ABOVE
 from crewbalance.definitions import definition
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
-from crewbalance.sources.tables import load_schedule
+from crewbalance.sources.tables import FEED_HEADERS, load_schedule
 from tests.support import assert_same_rows, components_of, frame, grouped, sql_rows, tuples
 
 JANUARY = dt.date(2025, 1, 1)
@@ -172,6 +177,21 @@ def test_distinct_crew_estimates_are_within_five_percent(spark, tables):
     assert all(row.people == pytest.approx(len(set(aboard[row[:3]])), rel=0.05) for row in rows)
 
 
+def test_repeating_or_reordering_lines_never_changes_a_distinct_estimate(spark):
+    def estimates(*orders: str) -> list[tuple]:
+        cells = {"flight_date": "'1/1/2025'", "crew": "'01 FO ' || (1000000 + id)"}
+        lines = spark.range(20_000).selectExpr(
+            "1L AS export_id",
+            f"explode(array({', '.join(orders)})) AS line_no",
+            *(f"{cells.get(cell, '1')} || '' AS {cell}" for cell in FEED_HEADERS["schedule"].values()),
+        )
+        return tuples(distinct_crew_by_span(monthly_crew_sketches(lines)), "span", "people")
+
+    once = estimates("id")
+    assert once[0][1] == pytest.approx(20_000, rel=0.05)
+    assert estimates("20000 - id") == estimates("id", "id + 1000000") == once
+
+
 def test_the_sample_has_exact_strata_and_does_not_depend_on_row_order(spark, tables):
     stratum = ("period", "crew_type", "label_fixed")
     sizes = {key: len(members) for key, members in grouped(people_of(tables), *stratum).items()}

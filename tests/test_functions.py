@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crewbalance.functions import cells, crew, exact, labels, text, times
+from crewbalance.plans.schedule import with_crew
 from tests.support import frame
 
 
@@ -67,7 +68,8 @@ def test_crew_tokens(spark):
         "FO": ("FO", ""),
         None: ("0", "0"),
     }
-    assert_maps(spark, lambda cell: F.struct(crew.crew_rank(cell), crew.crew_id(cell)), tokens)
+    read = with_crew(frame(spark, "crew string", [(token,) for token in tokens]))
+    assert {row.crew: (row.crew_rank, row.crew_id) for row in read.collect()} == tokens
 
 
 def test_only_exact_positions_have_a_crew_type(spark):
