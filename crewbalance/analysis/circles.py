@@ -51,7 +51,11 @@ def find_circles(people: DataFrame, lines: DataFrame, max_seats: int = ORDINARY_
 
 @query
 def outlier_circles(spark: SparkSession, tables: str) -> DataFrame:
-    """The circles among each month's overworked crew: a sign that one planning habit loads them all."""
+    """The circles among each month's overworked crew: a sign that one planning habit loads them all.
+
+    One row per outlier above. A circle is named after its first crew id; `links` counts direct partners
+    only.
+    """
     lines = materialize(leg_lines(load_schedule(spark, tables)).select(*LEG, *CREW_MONTH, "flight_date", "thousandths"))
     people = load_people(spark, tables, flown=lines.select(*CREW_MONTH, "thousandths"))
     return find_circles(people.where(F.col("label_fixed") == ABOVE), lines.where(is_identified()))

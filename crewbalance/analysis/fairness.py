@@ -50,13 +50,19 @@ def measure_fairness(people: DataFrame) -> DataFrame:
 
 @query
 def cohort_fairness(spark: SparkSession, tables: str) -> DataFrame:
-    """How evenly hours are shared in each peer group."""
+    """How evenly hours are shared in each peer group.
+
+    `gini` is 0 for equal hours and nears 1 as one person flies them all.
+    """
     return measure_fairness(load_people(spark, tables))
 
 
 @query
 def crew_type_spread(spark: SparkSession, tables: str) -> DataFrame:
-    """The true spread of cockpit and cabin hours, split into its parts within and between cohorts."""
+    """The true spread of cockpit and cabin hours, split into its parts within and between cohorts.
+
+    Rostering can fix what lies within cohorts. A high `between_share` calls for moving people instead.
+    """
     sums = Moments.of_columns()
     squared_hours = sums.scatter().cast("double") / sums.count / 100**2
     cohorts = load_people(spark, tables).groupBy("period", "crew_type", "cohort").agg(*Moments.aggregates("hundredths"))
@@ -83,7 +89,10 @@ def crew_type_spread(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def outlier_drivers(spark: SparkSession, tables: str) -> DataFrame:
-    """Split each outlier's gap into flying more or fewer legs than peers, and longer or shorter ones."""
+    """Split each outlier's gap into flying more or fewer legs than peers, and longer or shorter ones.
+
+    `count_effect` and `length_effect` are in hours, and add up to the distance from the peers' mean.
+    """
     flown = flown_hours(load_schedule(spark, tables)).withColumn("legs", F.lit(1))
     people = load_people(spark, tables, flown=flown).withColumn("leg_hours", F.expr("hours / legs"))
     peers = people.groupBy("cohort").agg(
@@ -125,7 +134,10 @@ def load_profiled_people(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def workload_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Each person's legs, flying days, night and weekend flying, beside their cohort's night share."""
+    """Each person's legs, flying days, night and weekend flying, beside their cohort's night share.
+
+    Equal totals can hide unequal burdens. Night runs from 22:00 to 06:00.
+    """
     people = load_profiled_people(spark, tables)
     cohorts = people.groupBy("cohort").agg(
         F.expr("try_divide(sum(night_minutes), sum(block_minutes)) AS cohort_night_share")

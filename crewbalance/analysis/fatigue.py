@@ -29,7 +29,10 @@ def flying_days(schedule: DataFrame) -> DataFrame:
 
 @query
 def rolling_hours_peaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Per crew month, the highest hours in 7 and in 28 days that end on one of its flying days."""
+    """Per crew month, the highest hours in 7 and in 28 days that end on one of its flying days.
+
+    The windows reach into earlier months. `days_over_100` counts days with over 100 hours in 28 days.
+    """
     by_day = Window.partitionBy("crew_id").orderBy("day")
     return (
         flying_days(load_schedule(spark, tables))
@@ -110,7 +113,10 @@ def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> Da
 
 @query
 def duty_periods(spark: SparkSession, tables: str) -> DataFrame:
-    """Each person's duties, with their legs, their block time and the rest before them."""
+    """Each person's duties, with their legs, their block time and the rest before them.
+
+    A duty ends where eight hours pass without a leg.
+    """
     return build_duties(crew_legs(load_schedule(spark, tables)).where(is_timed_assignment())).select(
         "crew_id",
         as_timestamp("starts").alias("duty_start"),

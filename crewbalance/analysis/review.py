@@ -111,5 +111,8 @@ def stratified_sample(people: DataFrame, one_in: int = 20, seed: int = 0) -> Dat
 
 @query
 def review_sample(spark: SparkSession, tables: str) -> DataFrame:
-    """A repeatable random sample of crew months from every label, to check by hand against logbooks."""
+    """A repeatable random sample of crew months from every label, to check by hand against logbooks.
+
+    One in twenty is drawn from each month, crew type and label. `weight` scales the sample back up.
+    """
     return stratified_sample(load_people(spark, tables))

@@ -84,17 +84,28 @@ def sigma_clip(people: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 @query
 def leave_one_out_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    """The three-sigma test against peers only, so that an extreme value cannot hide in a small group."""
+    """The three-sigma test against peers only, so that an extreme value cannot hide in a small group.
+
+    The label is `0` with fewer than two peers. `newly_flagged` marks those whom the reports' three-sigma
+    rule lets pass.
+    """
     return leave_one_out(load_people(spark, tables))
 
 
 @query
 def robust_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    """Outliers by the modified z-score, which extremes cannot distort."""
+    """Outliers by the modified z-score, which extremes cannot distort.
+
+    The `score` is 0.6745 times the distance from the cohort's median, over the median absolute deviation
+    `mad`. Beyond 3.5 it is an outlier; a cohort without spread gives no score.
+    """
     return median_scores(load_people(spark, tables))
 
 
 @query
 def clipped_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    """Repeated three-sigma clipping, which uncovers the outliers that larger ones masked."""
+    """Repeated three-sigma clipping, which uncovers the outliers that larger ones masked.
+
+    `removed_in` is the pass that removed the person, or null. The `final` columns describe those who stay.
+    """
     return sigma_clip(load_people(spark, tables))

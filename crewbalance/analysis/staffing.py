@@ -23,7 +23,11 @@ QUEUE_BLOCK_BITS = 22
 
 @query
 def assignable_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    """Rostered people per month, base, aircraft type and position, and why the rest don't count."""
+    """Rostered people per month, base, aircraft type and position, and why the rest don't count.
+
+    Each person is counted under the first that fits: assignable, of a position that is not judged, with a
+    status, or idle. `base_share` is the base's part of all such assignable crew.
+    """
     classes = ("assignable", "unknown_position", "with_status", "idle")
     first_fit = "CASE WHEN copies > 0 THEN if(crew_type IS NOT NULL, 0, 1) WHEN has_status THEN 2 ELSE 3 END"
     return (
@@ -47,7 +51,10 @@ def assignable_distribution(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def excluded_crew_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """The flying of instructors and structural crew, and what line crew would absorb without them."""
+    """The flying of instructors and structural crew, and what line crew would absorb without them.
+
+    The reports show these hours as 0. `extra_per_head` spreads them over the cohort's assignable crew.
+    """
     return (
         load_entries(spark, tables)
         .dropna(subset=PLACEMENT)
@@ -70,7 +77,11 @@ def excluded_crew_hours(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def base_staffing_gap(spark: SparkSession, tables: str) -> DataFrame:
-    """The people each base should gain or give up: heads shared by hours, by largest remainder."""
+    """The people each base should gain or give up: heads shared by hours, by largest remainder.
+
+    A positive `gap` means that people are lacking. The gaps of a month, aircraft type and position add up
+    to 0.
+    """
     claim = f"CAST(hundredths AS DECIMAL(38, 0)) * sum(heads) OVER ({ACROSS_BASES})"
     gets_spare = (
         f"row_number() OVER ({ACROSS_BASES} ORDER BY remainder DESC, base) <= sum(heads - whole) OVER ({ACROSS_BASES})"
@@ -124,5 +135,8 @@ def propose_transfers(people: DataFrame) -> DataFrame:
 
 @query
 def rebalancing_transfers(spark: SparkSession, tables: str) -> DataFrame:
-    """How many hours each overworked person should hand to which underused peers."""
+    """How many hours each overworked person should hand to which underused peers.
+
+    Outliers above give, everyone under the average takes, and no one is moved past the average.
+    """
     return propose_transfers(load_people(spark, tables))

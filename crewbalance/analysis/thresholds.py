@@ -63,13 +63,21 @@ def rule_kpis(heads: DataFrame, rules: DataFrame) -> DataFrame:
 
 @query
 def configured_rule_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """Outliers per month and crew type under every threshold of the `outlier_rules` table."""
+    """Outliers per month and crew type under every threshold of the `outlier_rules` table.
+
+    A rule is a number of `hours` or of standard deviations (`sigma`), for one crew type or both. This lets
+    planners try thresholds without changing the reports.
+    """
     return rule_kpis(load_heads(spark, tables), read_table(spark, tables, "outlier_rules"))
 
 
 @query
 def rule_agreement(spark: SparkSession, tables: str) -> DataFrame:
-    """For each pair of the four rules, whom both, one or neither flags, and Cohen's kappa."""
+    """For each pair of the four rules, whom both, one or neither flags, and Cohen's kappa.
+
+    Per month and crew type. A kappa of 1 means that two rules flag the same people, and 0 that they agree
+    no more than by chance.
+    """
     flags = [is_outlier(rule.label_column).alias(rule.name) for rule in STANDARD_RULES]
     pairs = [f"'{a.name}', '{b.name}', {a.name}, {b.name}" for a, b in combinations(STANDARD_RULES, 2)]
     cells = {"both_flag": "a AND b", "only_a": "a AND NOT b", "only_b": "b AND NOT a", "neither": "NOT (a OR b)"}
@@ -88,7 +96,11 @@ def rule_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def zscore_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """The distribution of z-scores per aircraft and crew type, beside the normal curve and the fixed rule."""
+    """The distribution of z-scores per aircraft and crew type, beside the normal curve and the fixed rule.
+
+    Where a bin's `share` departs from its `normal_share`, the sigma rules flag more or fewer people than
+    they are meant to. The gaps show what a bin amounts to in hours.
+    """
     edges = [0.0, *(NormalDist().cdf(z_bin / 2) for z_bin in Z_BINS[1:]), 1.0]
     normal_shares = F.lit([upper - lower for lower, upper in pairwise(edges)])
     z_bin = F.expr(f"CAST(least(greatest(floor(2 * zscore), {Z_BINS[0]}), {Z_BINS[-1]}) AS INT) AS z_bin")
@@ -113,7 +125,11 @@ def zscore_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def calibrated_thresholds(spark: SparkSession, tables: str, targets: tuple[int, ...] = (20, 5, 1)) -> DataFrame:
-    """Per base, aircraft type and position, the least threshold that flags at most a target percentage."""
+    """Per base, aircraft type and position, the least threshold that flags at most a target percentage.
+
+    All months are pooled, and the threshold is a gap that really occurs. `flagged_at_ten` shows what the
+    fixed rule does to the same people.
+    """
     people = load_people(spark, tables).withColumn("gap", F.abs("excess"))
     meets_target = "beyond * 100 <= target_percent * size"
     return (
@@ -132,7 +148,11 @@ def calibrated_thresholds(spark: SparkSession, tables: str, targets: tuple[int,
 
 @query
 def peer_group_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
-    """How the fixed rule's labels change when peers are compared across bases, fleets or positions."""
+    """How the fixed rule's labels change when peers are compared across bases, fleets or positions.
+
+    One row per alternative in `PEER_GROUPS`, month and crew type. Many `changed` labels mean that the
+    imbalance lies between cohorts, where the reports cannot see it.
+    """
     ways = [
         ", ".join([f"'{name}'", *(column if column in kept else "''" for column in PLACEMENT)])
         for name, kept in PEER_GROUPS.items()

@@ -27,7 +27,11 @@ SPELL_TRAITS = ("pos", "ac", "base", "excluded")
 
 @query
 def crew_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Condense the monthly lists into spells of one base, aircraft type, position and status."""
+    """Condense the monthly lists into spells of one base, aircraft type, position and status.
+
+    `reason` says why a spell began: it is the `first`, a `return` after absent months, or the named trait
+    changed.
+    """
     inputs = load_inputs(spark, tables)
     excluded = clean_status(inputs.status).groupBy(*CREW_MONTH).agg(F.expr(f"any(status != '{NONE}') AS excluded"))
     months = (
@@ -51,7 +55,10 @@ def crew_history(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def outlier_streaks(spark: SparkSession, tables: str, min_months: int = 3) -> DataFrame:
-    """People who stay above, or stay below, their peers for several months running."""
+    """People who stay above, or stay below, their peers for several months running.
+
+    `excess_hours` is the gap summed over the streak, and `ongoing` means that it reaches the latest month.
+    """
     people = load_people(spark, tables)
     # Along consecutive months with one label, the month and the row number grow in step.
     streak = month_index("period") - F.expr("row_number() OVER (PARTITION BY crew_id, label_fixed ORDER BY period)")
@@ -68,7 +75,10 @@ def outlier_streaks(spark: SparkSession, tables: str, min_months: int = 3) -> Da
 
 @query
 def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
-    """How people move between above, within and below from one month to the next."""
+    """How people move between above, within and below from one month to the next.
+
+    If planners correct imbalances, few stay outliers. `to_label` is `0` for someone not judged next month.
+    """
     people = load_people(spark, tables)
     following = "lead(struct(period, label_fixed, hundredths)) OVER (PARTITION BY crew_id ORDER BY period)"
     return (
@@ -88,7 +98,10 @@ def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def cohort_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Each peer group's outlier share, beside last month's, last year's and a three-month window's."""
+    """Each peer group's outlier share, beside last month's, last year's and a three-month window's.
+
+    These go by the calendar: a month in which the group had no heads is never replaced by an older one.
+    """
     by_month = Window.partitionBy(*PLACEMENT).orderBy("month")
 
     def share_over(first: int, last: int) -> Column:
@@ -119,7 +132,10 @@ def cohort_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def year_to_date_balance(spark: SparkSession, tables: str) -> DataFrame:
-    """Each person's running surplus or deficit over the year; rank 1 is owed the most work."""
+    """Each person's running surplus or deficit over the year; rank 1 is owed the most work.
+
+    `ytd_excess` adds up the gaps to each month's cohort average, and starts anew in January.
+    """
     so_far = Window.partitionBy("crew_id", "year").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     running = materialize(
         load_people(spark, tables)
@@ -141,7 +157,10 @@ def year_to_date_balance(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def midmonth_warnings(spark: SparkSession, tables: str, last_day: int = 15) -> DataFrame:
-    """Project each person's gap from the first half of the month, and see whether it came true."""
+    """Project each person's gap from the first half of the month, and see whether it came true.
+
+    This tells whether a warning in mid-month, while there is still time to rebalance, can be trusted.
+    """
     flown = dated_lines(load_schedule(spark, tables)).selectExpr(
         *CREW_MONTH, "thousandths", f"if(day(flight_date) <= {last_day}, thousandths, 0) AS early"
     )

@@ -43,7 +43,11 @@ def audit_cells(schedule: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
 
 @query
 def schedule_cell_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per export and leg cell: missing and invalid values, and legs that inherit another leg's value."""
+    """Per export and leg cell: missing and invalid values, and legs that inherit another leg's value.
+
+    `unfilled_lines` come before the cell's first usable value. `longest_carry` is the longest run of lines
+    that one value has to fill; a large one points to a column that the export left out.
+    """
     return audit_cells(load_schedule(spark, tables))
 
 

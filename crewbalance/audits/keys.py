@@ -47,7 +47,11 @@ def unmatched_crew_months(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def repeated_key_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Crew months that the roster or the status list repeats, and the heads and hours this adds."""
+    """Crew months that the roster or the status list repeats, and the heads and hours this adds.
+
+    The `variants` tell true copies from rows that disagree. `extra_hours` is what the reports count too
+    often, and `half_excluded` marks someone who is both judged and masked in one month.
+    """
     inputs = load_inputs(spark, tables)
     placements = _variants(clean_roster(inputs.roster), PLACEMENT, "roster_variants")
     codes = _variants(clean_status(inputs.status), ("status",), "status_variants")
@@ -71,7 +75,11 @@ def repeated_key_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def hours_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Account for every flown hour of a month: judged in a peer group, or lost on the way, and where."""
+    """Account for every flown hour of a month: judged in a peer group, or lost on the way, and where.
+
+    Each crew month falls in the first `bucket` that fits. `hours` add up to the monthly hours report, and
+    `view_hours` to the outlier view, which explains the difference between the two.
+    """
     fate = """
         CASE WHEN roster_rows = 0 THEN 'unrostered'
              WHEN copies = 0 THEN 'excluded'
@@ -101,7 +109,11 @@ def hours_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def roster_mismatches(spark: SparkSession, tables: str) -> DataFrame:
-    """People who flew in another rank or aircraft type than rostered, and may have the wrong peers."""
+    """People who flew in another rank or aircraft type than rostered, and may have the wrong peers.
+
+    One row per such person and month, with the lines that differ in rank and in fleet, the hours on other
+    fleets, and the rank that they flew in most often.
+    """
     flown = materialize(
         dated_lines(load_schedule(spark, tables), ["ac"])
         .groupBy(*CREW_MONTH, "crew_rank", remove_spaces("ac").alias("fleet"))

@@ -19,7 +19,11 @@ ROUTE = ("dep", "arr", "ac")
 
 @query
 def inconsistent_legs(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per leg and finding: what the leg shows, and what its other cells lead one to expect."""
+    """One row per leg and finding: what the leg shows, and what its other cells lead one to expect.
+
+    The findings are an inherited block time, a block time that the actual clock times contradict, a crew
+    count that differs from the lines listed, and a crew without a captain.
+    """
     block, crew, stated_crew = F.col("block_minutes"), F.col("crew_lines"), F.col("own_crew_count")
     by_clocks = clock_difference(F.col("own_ata"), F.col("own_atd"))
     findings = F.array(
@@ -38,7 +42,11 @@ def inconsistent_legs(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def route_block_outliers(spark: SparkSession, tables: str, sigmas: int = 3) -> DataFrame:
-    """Legs whose own block time is abnormal for their route and aircraft, and the crew hours at stake."""
+    """Legs whose own block time is abnormal for their route and aircraft, and the crew hours at stake.
+
+    Abnormal is more than `sigmas` standard deviations from the route's mean. `excess_crew_hours` is the
+    difference from that mean, summed over the leg's crew.
+    """
     schedule = load_schedule(spark, tables)
     timed = leg_headers(schedule, ROUTE).where("block_own").dropna(subset=ROUTE)
     legs = materialize(timed.select(*LEG, *ROUTE, "block_minutes"))
@@ -96,7 +104,10 @@ def find_overlaps(assignments: DataFrame) -> DataFrame:
 
 @query
 def double_booked_crew(spark: SparkSession, tables: str) -> DataFrame:
-    """Crew listed on legs that overlap in time, and the minutes credited to them twice."""
+    """Crew listed on legs that overlap in time, and the minutes credited to them twice.
+
+    One row per crew month with an overlap. A resent leg overlaps its own earlier version.
+    """
     return find_overlaps(crew_legs(load_schedule(spark, tables)).where(is_timed_assignment()))
 
 

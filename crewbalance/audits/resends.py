@@ -80,7 +80,10 @@ def judge_twice(entries: DataFrame, part: str, prefix: str) -> DataFrame:
 
 @query
 def corrected_monthly_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly hours in which a resent flight replaces its earlier version and repeats count once."""
+    """Monthly hours in which a resent flight replaces its earlier version and repeats count once.
+
+    `reported_hours` is what the monthly hours report shows, so the two can be compared row by row.
+    """
     lines = dated_lines(load_schedule(spark, tables), ["flt", "dep"])
     return (
         current_credits(lines, F.col("thousandths"))

@@ -9,6 +9,7 @@ from crewbalance.catalog import query
 from crewbalance.config import NONE, STANDARD_RULES, Rules
 from crewbalance.jobs.reports import write_reports
 from crewbalance.plans.roster import CREW_MONTH, HAS_CREW_MONTH, PLACEMENT, with_crew_month
+from crewbalance.session import JobPool
 from crewbalance.sources.inbox import Inbox
 from crewbalance.sources.report_files import COHORT_KPIS, ReportFolder
 from crewbalance.sources.storage import materialize, output_folder
@@ -31,7 +32,8 @@ def status_rows(inbox: Inbox) -> DataFrame:
 
 def inbox_inputs(inbox: Inbox) -> Inputs:
     """The usable lines as report inputs. Each schedule file is an export; nothing is deduplicated."""
-    schedule, roster, status = (materialize(inbox.rows(feed)) for feed in Inputs._fields)
+    with JobPool(inbox.spark) as pool:
+        schedule, roster, status = pool.map(lambda feed: materialize(inbox.rows(feed)), Inputs._fields)
     carried = F.struct("extras")
     return Inputs(
         schedule.withColumnRenamed("file_id", "export_id").withColumn(EXTRAS, carried),
@@ -42,13 +44,16 @@ def inbox_inputs(inbox: Inbox) -> Inputs:
 
 def report_from_inbox(inbox: Inbox, output: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Quarantine what is unusable, publish the five reports of the rest, and return the cohort KPIs."""
-    rejected = _store(inbox.rejected_lines(), output, "quarantine")
-    return write_reports(inbox_inputs(inbox), ReportFolder(rejected.sparkSession, output), rules)[COHORT_KPIS]
+    _store(inbox.rejected_lines(), output, "quarantine")
+    return write_reports(inbox_inputs(inbox), ReportFolder(inbox.spark, output), rules)[COHORT_KPIS]
 
 
 @query
 def validate_input_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Check each arriving file's header and lines, and quarantine what cannot be loaded."""
+    """Check each arriving file's header and lines, and quarantine what cannot be loaded.
+
+    One row per file. A line is bad if a quote is left open or it has more cells than the header.
+    """
     inbox = Inbox.of_tables(spark, tables)
     _store(inbox.rejected_lines(), output, "quarantine")
     return inbox.file_summary()
@@ -68,7 +73,10 @@ def read_roster_files(spark: SparkSession, tables: str, output: str | None = Non
 
 @query
 def read_status_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the lists of instructors and structural crew into one table."""
+    """Load the lists of instructors and structural crew into one table.
+
+    `excludes` marks the rows that name a crew month and carry a real status.
+    """
     return _store(status_rows(Inbox.of_tables(spark, tables)), output, "loaded_status")
 
 

@@ -63,58 +63,72 @@ def _leaders(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "leader": nodes[leader], "priority": priorities[leader]})
 
 
-def balance_pool(pool: pa.Table, limit: int, min_rest: int, pass_no: int) -> pa.Table:
+def balance_pool(rows: pa.Table, limit: int, min_rest: int, pass_no: int) -> pa.Table:
     """Move duties within a pool of peers for as long as that brings somebody nearer to the band.
 
     The pool has one row per person, with their `gap`, and one per duty, with its `worth` in the same
-    unit. No move takes anyone out of the band of `limit` around 0, or further from it. A duty moves
-    at most once, and only to someone with `min_rest` minutes free before and after it.
+    unit. The band reaches `limit` to either side of 0. Those closest to it are served first.
     """
-    pool = pool.sort_by([("is_duty", "ascending"), ("holder", "ascending"), ("starts", "ascending")])
-    size = pool.num_rows - int(pool["is_duty"].to_numpy().sum())
-    changed = {name: pool[name].to_numpy().copy() for name in ("holder", "gap", "movable", "moved_in")}
-    people, gap = changed["holder"][:size], changed["gap"][:size]
-    movable, moved_in = changed["movable"][size:], changed["moved_in"][size:]
-    starts, ends, worth = (pool[name].to_numpy()[size:] for name in ("starts", "ends", "worth"))
-    owner = np.searchsorted(people, changed["holder"][size:])
-
-    def clashes(duties: np.ndarray) -> np.ndarray:
-        return ((starts[:, None] < ends[duties] + min_rest) & (starts[duties] < ends[:, None] + min_rest)).sum(axis=1)
-
-    def overshoot(gaps: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(gaps) - limit, 0)
-
-    blockers = np.stack([clashes(owner == person) for person in range(size)], axis=1)
-
-    def best_move(person: int) -> tuple[int, int] | None:
-        if gap[person] > 0:
-            own = np.flatnonzero(movable & (owner == person))
-            place, taker = np.nonzero(blockers[own] == 0)
-            duty = own[place]
-        else:
-            duty = np.flatnonzero(movable & (blockers[:, person] == 0))
-            taker = np.full(len(duty), person)
-        before = np.stack([gap[owner[duty]], gap[taker]])
-        after = before + np.stack([-worth[duty], worth[duty]])
-        relief = overshoot(before) - overshoot(after)
-        helpful = np.flatnonzero((relief >= 0).all(axis=0) & relief.any(axis=0))
-        if not len(helpful):
-            return None
-        evening_out = (before.astype(float) ** 2 - after.astype(float) ** 2).sum(axis=0)
-        best = helpful[np.argmax(evening_out[helpful])]
-        return duty[best], taker[best]
-
+    pool = _Pool(rows, min_rest)
     progress = True
     while progress:
         progress = False
-        for person in np.argsort(np.abs(gap), kind="stable"):
-            while abs(gap[person]) > limit and (move := best_move(person)):
-                duty, taker = move
-                parties = [owner[duty], taker]
-                gap[parties] += [-worth[duty], worth[duty]]
-                blockers[:, parties] += np.outer(clashes(np.array([duty])), [-1, 1])
-                owner[duty], movable[duty], moved_in[duty] = taker, False, pass_no
+        for person in np.argsort(np.abs(pool.gap), kind="stable"):
+            while abs(pool.gap[person]) > limit and (move := pool.best_move(person, limit)):
+                pool.move(*move, pass_no)
                 progress = True
+    return pool.to_table()
+
+
+class _Pool:
+    """Who holds which duty. A duty moves at most once, and only to someone with a full rest around it."""
+
+    def __init__(self, rows: pa.Table, min_rest: int) -> None:
+        rows = rows.sort_by([("is_duty", "ascending"), ("holder", "ascending"), ("starts", "ascending")])
+        size = rows.num_rows - int(rows["is_duty"].to_numpy().sum())
+        self.people, self.duties, self.min_rest = rows[:size], rows[size:], min_rest
+        self.ids, self.gap = (self.people[name].to_numpy().copy() for name in ("holder", "gap"))
+        self.starts, self.ends, self.worth, self.movable, self.moved_in = (
+            self.duties[name].to_numpy().copy() for name in ("starts", "ends", "worth", "movable", "moved_in")
+        )
+        self.owner = np.searchsorted(self.ids, self.duties["holder"].to_numpy())
+        # For each duty and person: how many of the person's own duties are in the way.
+        self.blockers = np.stack([self._clashes(self.owner == person) for person in range(size)], axis=1)
+
+    def best_move(self, person: int, limit: int) -> tuple[int, int] | None:
+        """The duty and taker that even things out most, among moves that leave no one further from the band."""
+        duty, taker = self._possible_moves(person)
+        before = np.stack([self.gap[self.owner[duty]], self.gap[taker]]).astype(float)
+        after = before + np.stack([-self.worth[duty], self.worth[duty]])
+        relief = np.maximum(np.abs(before), limit) - np.maximum(np.abs(after), limit)
+        helpful = np.flatnonzero((relief >= 0).all(axis=0) & relief.any(axis=0))
+        if not len(helpful):
+            return None
+        best = helpful[np.argmax((before**2 - after**2).sum(axis=0)[helpful])]
+        return duty[best], taker[best]
 
-    changed["holder"][size:] = people[owner]
-    return pa.table({name: changed.get(name, pool[name]) for name in pool.column_names})
+    def move(self, duty: int, taker: int, pass_no: int) -> None:
+        parties = [self.owner[duty], taker]
+        self.gap[parties] += [-self.worth[duty], self.worth[duty]]
+        self.blockers[:, parties] += np.outer(self._clashes(np.array([duty])), [-1, 1])
+        self.owner[duty], self.movable[duty], self.moved_in[duty] = taker, False, pass_no
+
+    def to_table(self) -> pa.Table:
+        held = {"holder": self.ids[self.owner], "movable": self.movable, "moved_in": self.moved_in}
+        return pa.concat_tables(
+            pa.table({name: changed.get(name, part[name]) for name in part.column_names})
+            for part, changed in ((self.people, {"gap": self.gap}), (self.duties, held))
+        )
+
+    def _possible_moves(self, person: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.gap[person] > 0:
+            own = np.flatnonzero(self.movable & (self.owner == person))
+            place, taker = np.nonzero(self.blockers[own] == 0)
+            return own[place], taker
+        duty = np.flatnonzero(self.movable & (self.blockers[:, person] == 0))
+        return duty, np.full(len(duty), person)
+
+    def _clashes(self, duties: np.ndarray) -> np.ndarray:
+        starts_too_soon = self.starts[:, None] < self.ends[duties] + self.min_rest
+        ends_too_late = self.starts[duties] < self.ends[:, None] + self.min_rest
+        return (starts_too_soon & ends_too_late).sum(axis=1)

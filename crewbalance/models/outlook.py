@@ -57,13 +57,19 @@ def predict_overwork(people: DataFrame) -> DataFrame:
 
 @query
 def hours_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Each person's hours in the latest two months, as forecast from the months before."""
+    """Each person's hours in the latest two months, as forecast from the months before.
+
+    A linear model on each person's history and the month's length. `hours` is what really happened.
+    """
     return forecast_hours(load_people(spark, tables))
 
 
 @query
 def overwork_risk(spark: SparkSession, tables: str) -> DataFrame:
-    """For the latest two months, each person's predicted chance of ending above their peers."""
+    """For the latest two months, each person's predicted chance of ending above their peers.
+
+    A logistic model on each person's history. `was_above` is what really happened.
+    """
     return predict_overwork(load_people(spark, tables))
 
 

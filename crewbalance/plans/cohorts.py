@@ -97,7 +97,11 @@ def with_zscore(heads: DataFrame) -> DataFrame:
 
 @query
 def cohort_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Size, mean and sample standard deviation of the monthly hours of every peer group."""
+    """Size, mean and sample standard deviation of the monthly hours of every peer group.
+
+    Repeated roster rows count each time. `average` and `sd` are rounded to two decimals, as the labels use
+    them.
+    """
     return summarize_cohorts(load_entries(spark, tables)).selectExpr(
         "cohort",
         "period",
@@ -112,7 +116,11 @@ def cohort_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def outlier_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Every head with its z-score and its label under each of the four rules."""
+    """Every head with its z-score and its label under each of the four rules.
+
+    `label_fixed` uses 10 hours, and `label_sd1` to `label_sd3` use 1.28, 2 and 3 standard deviations.
+    Filter on `is_primary` for one row per person and month.
+    """
     return repeat_rows(with_zscore(load_heads(spark, tables)), "copies", "copy").selectExpr(
         "roster_line",
         *CREW_MONTH,

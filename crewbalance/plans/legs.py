@@ -112,7 +112,11 @@ def is_timed_assignment() -> Column:
 
 @query
 def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per flight leg, with true departure and arrival times and the size of its crew."""
+    """One row per flight leg, with true departure and arrival times and the size of its crew.
+
+    A leg is keyed by its first line. `departs` includes the delay, and `arrives` adds the block time, past
+    midnight if need be. `block_own` is false where the block time was inherited.
+    """
     cells = ("flt", "reg", "ac", "dep", "arr")
     return build_legs(load_schedule(spark, tables), cells).select(
         "export_id",

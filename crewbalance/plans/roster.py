@@ -157,7 +157,11 @@ def load_entries(spark: SparkSession, tables: str, *carried: str, flown: DataFra
 
 @query
 def roster_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """The roster with each row's hours, status and peer group, before anything is masked."""
+    """The roster with each row's hours, status and peer group, before anything is masked.
+
+    A roster row appears once per status row of its crew month. It is `eligible` with hours above 0 and no
+    status; only then does it have a `cohort`. Flyers who are not rostered do not appear.
+    """
     inputs = load_inputs(spark, tables)
     status = clean_status(inputs.status)
     entries = roster_entries(clean_roster(inputs.roster), status, flown_hours(inputs.schedule))

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that the jobs rely on."""
+"""A Spark session with the settings that the jobs rely on, and running jobs side by side on it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,14 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to `spark-submit`."""
     return SparkSession.builder.appName("crewbalance").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+class JobPool(ThreadPoolExecutor):
+    """Threads for independent Spark jobs. The jobs keep the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__()
+        self._spark = spark
+
+    def submit(self, function: Callable, /, *arguments: Any, **keywords: Any) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(function), *arguments, **keywords)

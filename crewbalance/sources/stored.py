@@ -8,6 +8,7 @@ an update does not touch keep their files. Nothing is ever deleted. A table has
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Collection
 from typing import Any
 
@@ -37,12 +38,14 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Location(spark, path)
-        self._commits = self._root / "_commits"
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._current()["version"]
+        """The number of commits so far. It is searched for, since a stream leaves too many to list."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._commit_file(number).exists())
 
     @property
     def note(self) -> dict[str, Any]:
@@ -51,7 +54,7 @@ class StoredTable:
     def read(self, months: Months | None = None) -> DataFrame:
         """The current rows; of a table stored by month, optionally only some months' files."""
         commit = self._current()
-        if not commit["version"]:
+        if "schema" not in commit:
             raise FileNotFoundError(f"no table at {self._root}")
         wanted = commit["folders"] if months is None else [month.isoformat() for month in months]
         paths = [f"{self._root}/{folder}" for key in wanted for folder in commit["folders"].get(key, [])]
@@ -95,10 +98,12 @@ class StoredTable:
         return {part.partition("=")[2]: [f"{folder}/{part}"] for part in parts}
 
     def _current(self) -> dict[str, Any]:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return (self._commits / names[-1]).read_json() if names else {"version": 0, "folders": {}, "note": {}}
+        version = self.version
+        return self._commit_file(version).read_json() if version else {"folders": {}, "note": {}}
+
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"_commits/{version:010d}.json"
 
     def _commit(self, rows: DataFrame, folders: dict[str, list[str]], note: dict[str, Any]) -> None:
-        version = self.version + 1
-        commit = {"version": version, "schema": rows.schema.jsonValue(), "folders": folders, "note": note}
-        (self._commits / f"{version:010d}.json").create_json(commit)
+        commit = {"schema": rows.schema.jsonValue(), "folders": folders, "note": note}
+        self._commit_file(self.version + 1).create_json(commit)

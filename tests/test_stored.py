@@ -44,6 +44,13 @@ def test_a_failed_update_changes_nothing(spark, table):
     assert len(table.unused_folders()) == 1
 
 
+def test_appends_add_up_and_are_counted(spark, tmp_path):
+    for number in range(9):
+        assert StoredTable(spark, str(tmp_path)).version == number
+        StoredTable(spark, str(tmp_path)).append(frame(spark, "n int", [(number,)]))
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(number,) for number in range(9)]
+
+
 def test_a_table_must_exist_to_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
