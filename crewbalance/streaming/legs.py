@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from crewbalance.operators.scans import last_values
 from crewbalance.plans.legs import FLIGHT, build_legs
 from crewbalance.plans.schedule import CORE_VALUES, block_hours, fill_lines, leg_timestamp, parse_lines
+from crewbalance.session import JobPool
+from crewbalance.sources.storage import materialize
 from crewbalance.streaming.base import ScheduleStream, accumulate, lacks
 
 
@@ -23,17 +25,20 @@ class LegDetailsStream(ScheduleStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         details, carry = self.table("leg_details"), self.table("last_values")
+        if not lacks(carry, batch_id):
+            return
         cells = (*self.TEXTS, *self.CLOCKS)
         lines = parse_lines(batch, cells).withColumn("is_new", F.lit(True))
         if carry.version:
             lines = lines.unionByName(carry.read(), allowMissingColumns=True)
 
-        # The lines go first: cleaning them again needs the values from before this batch.
-        if lacks(details, batch_id):
-            details.append(self._shown(fill_lines(lines, cells).where("is_new")), batch=batch_id)
-        if lacks(carry, batch_id):
-            latest = [F.max("line_no").alias("line_no"), *last_values([*CORE_VALUES, *cells], "line_no")]
-            carry.overwrite(lines.groupBy("export_id").agg(*latest), batch=batch_id)
+        latest = [F.max("line_no").alias("line_no"), *last_values([*CORE_VALUES, *cells], "line_no")]
+        with JobPool(self._spark) as pool:
+            next_carry = pool.submit(materialize, lines.groupBy("export_id").agg(*latest))
+            # The lines are committed first: cleaning them again needs the values from before this batch.
+            if lacks(details, batch_id):
+                details.append(self._shown(fill_lines(lines, cells).where("is_new")), batch=batch_id)
+        carry.overwrite(next_carry.result(), batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.table("leg_details").read()
