@@ -23,7 +23,7 @@ from crewbalance.operators.joins import attach
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
 from crewbalance.plans.roster import CREW_MONTH
-from crewbalance.sources.storage import materialize
+from crewbalance.sources.storage import materialize, materialize_as_table
 from crewbalance.sources.tables import load_schedule
 
 # Rests leave room for under a hundred duties per person and month, so this bounds a pool's rows too.
@@ -94,7 +94,7 @@ def _balance_pools(rows: DataFrame, limit: int, pass_no: int) -> DataFrame:
     balanced = dealt.groupBy("cohort", "pool").applyInArrow(
         lambda pool: balance_pool(pool, limit, MIN_REST_MINUTES, pass_no), dealt.schema.toNullable()
     )
-    return materialize(balanced.drop("pool"))
+    return materialize_as_table(balanced.drop("pool"))
 
 
 def _describe_moves(rows: DataFrame, people: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewbalance.kernels import local_leaders
 from crewbalance.operators.joins import join_lookup
-from crewbalance.sources.storage import materialize
+from crewbalance.sources.storage import materialize, materialize_as_table
 
 LOCAL_EDGES = 2_000_000
 
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize_as_table(undirected.distinct())
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

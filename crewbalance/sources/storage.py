@@ -97,3 +97,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, so that they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies those. After a dozen
+    passes the planner stalls on numbers with millions of digits. A table has a true size instead.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -110,3 +110,10 @@ def test_components_of_a_long_path_a_star_and_scattered_pairs(spark, set_conf, e
     found = connected_components(frame(spark, "a long, b long", edges), edges_per_task)
     groups = found.groupBy("component").agg(F.collect_set("node")).collect()
     assert {frozenset(nodes) for _, nodes in groups} == {group for group in components_of(edges) if len(group) > 1}
+
+
+def test_components_keep_their_pace_over_many_passes(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    path = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(path, local_edges=8).groupBy("component").count()
+    assert tuples(sizes, "count") == [(100_001,)]
