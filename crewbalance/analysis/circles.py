@@ -2,8 +2,8 @@
 
 Two people of one month are *linked* if they share legs on at least two dates. An aircraft holds few
 crew, so on an ordinary leg each person simply meets the others. But lost lines can merge thousands
-into one *crowded* leg, and people there are never paired. Those with the same crowded legs form a
-*squad*, and squads are linked as wholes. Both ways are exact.
+into one *crowded* leg. Those with the same crowded legs form a *squad*, and squads are linked as
+wholes, without ever being paired on their largest leg. Both ways are exact.
 """
 
 from __future__ import annotations
@@ -63,20 +63,13 @@ def outlier_circles(spark: SparkSession, tables: str) -> DataFrame:
 
 def _links(seats: DataFrame, max_seats: int) -> DataFrame:
     """Edges from `a` to `b` that connect each circle. Those of one `a` add up to its `partners`."""
-    crowded = materialize(seats.groupBy(*LEG).count().where(F.col("count") > max_seats).select(*LEG))
+    crowded = materialize(seats.groupBy(*LEG).count().where(F.col("count") > max_seats))
     if crowded.isEmpty():
         return _both_ways(_shipmates(seats).where(_linked("dates")))
 
-    crowd = attach(seats, crowded, LEG, "left_semi")
+    crowd = attach(seats, crowded.withColumnRenamed("count", "aboard"), LEG, "inner")
     met = materialize(_shipmates(attach(seats, crowded, LEG, "left_anti")))
-    also_in_crowd = (
-        met.select("a", "b")
-        .join(crowd.withColumnRenamed("node", "a"), "a")
-        .join(crowd.withColumnRenamed("node", "b"), ["b", *LEG], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.bit_or("dates").alias("crowd_dates"))
-    )
-    pairs = met.join(also_in_crowd, ["a", "b"], "left").fillna(0, "crowd_dates")
+    pairs = met.join(_dates_in_crowds(met, crowd), ["a", "b"], "left").fillna(0, "crowd_dates")
     not_by_squad = pairs.where(f"{_linked('dates | crowd_dates')} AND NOT {_linked('crowd_dates')}")
     return _both_ways(not_by_squad).unionByName(_squad_links(crowd))
 
@@ -94,6 +87,17 @@ def _shipmates(ordinary_seats: DataFrame) -> DataFrame:
     )
 
 
+def _dates_in_crowds(pairs: DataFrame, crowd: DataFrame) -> DataFrame:
+    """For those of the given pairs who share a crowded leg, the `crowd_dates` on which they do."""
+    return (
+        pairs.select("a", "b")
+        .join(crowd.withColumnRenamed("node", "a"), "a")
+        .join(crowd.withColumnRenamed("node", "b"), ["b", *LEG], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.bit_or("dates").alias("crowd_dates"))
+    )
+
+
 def _squad_links(crowd: DataFrame) -> DataFrame:
     """The links that crowded legs make on their own. A squad's first member stands for it."""
     # A 128-bit fingerprint of a person's set of legs, so that the set itself is never gathered.
@@ -102,14 +106,14 @@ def _squad_links(crowd: DataFrame) -> DataFrame:
     same_legs = ["print_1", "print_2"]
     squads = materialize(regulars.groupBy(*same_legs).agg(F.min("node").alias("b"), F.count("*").alias("size")))
 
-    squad_seats = join_lookup(crowd.withColumnRenamed("node", "b"), squads.select("b", "size"), ["b"], "inner")
-    between = materialize(
-        squad_seats.selectExpr("b AS a", *LEG)
-        .join(squad_seats, list(LEG))
-        .groupBy("a", "b", "size")
-        .agg(F.bit_or("dates").alias("dates"))
-        .where(_linked("dates"))
-    )
+    # Two squads that share two legs share one that is the largest of neither, so only those are tried.
+    by_size = F.struct("aboard", *LEG)
+    squad_seats = join_lookup(crowd.withColumnRenamed("node", "b"), squads.select("b"), ["b"], "left_semi")
+    largest = squad_seats.groupBy("b").agg(F.max(by_size).alias("largest"))
+    tried = attach(squad_seats, largest, ["b"]).where(by_size < F.col("largest")).select("b", *LEG)
+    candidates = tried.withColumnRenamed("b", "a").join(tried, list(LEG)).select("a", "b").distinct()
+    between = materialize(_dates_in_crowds(candidates, crowd).where(_linked("crowd_dates")).join(squads, "b"))
+
     reach = between.groupBy(F.col("a").alias("b")).agg(F.expr("sum(size) - 1 AS partners"))
     within = join_lookup(regulars, squads.join(reach, "b"), same_legs).selectExpr("node AS a", "b", "partners")
     return within.unionByName(between.selectExpr("a", "b", "0L AS partners"))

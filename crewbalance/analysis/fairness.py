@@ -100,7 +100,7 @@ def outlier_drivers(spark: SparkSession, tables: str) -> DataFrame:
     )
     return attach(people.where(is_outlier()), peers, ["cohort"]).selectExpr(
         *CREW_MONTH,
-        *("cohort", "label_fixed", "hours", "legs", "leg_hours", "peer_legs", "peer_leg_hours"),
+        "cohort", "label_fixed", "hours", "legs", "leg_hours", "peer_legs", "peer_leg_hours",
         "(legs - peer_legs) * peer_leg_hours AS count_effect",
         "legs * (leg_hours - peer_leg_hours) AS length_effect",
     )

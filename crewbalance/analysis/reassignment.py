@@ -55,7 +55,11 @@ def reassign_duties(
 
 @query
 def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
-    """The duties to hand from one peer to another, without causing overlaps or short rests."""
+    """The duties to hand from one peer to another, without causing overlaps or short rests.
+
+    Every taker keeps eight hours of rest around the duty, and nobody becomes an outlier by a move.
+    `moved_in` is the pass that found the move.
+    """
     legs = crew_legs(load_schedule(spark, tables))
     legs = materialize(legs.select(*CREW_MONTH, "thousandths", "departs", "arrives", "block_minutes"))
     people = load_people(spark, tables, flown=legs.select(*CREW_MONTH, "thousandths"))
@@ -115,10 +119,10 @@ def _describe_moves(rows: DataFrame, people: DataFrame) -> DataFrame:
         .join(party("giver", "period"), "giver")
         .join(party("taker"), "taker")
         .select(
-            *("period", "cohort", "giver_id", "taker_id"),
+            "period", "cohort", "giver_id", "taker_id",
             as_timestamp("starts").alias("duty_start"),
             as_timestamp("ends").alias("duty_end"),
-            *("legs", "block_minutes", "moved_in"),
-            *("giver_gap_before", "giver_gap_after", "taker_gap_before", "taker_gap_after"),
+            "legs", "block_minutes", "moved_in",
+            "giver_gap_before", "giver_gap_after", "taker_gap_before", "taker_gap_after",
         )
     )

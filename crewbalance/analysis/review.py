@@ -73,7 +73,7 @@ def kpi_rollup(spark: SparkSession, tables: str) -> DataFrame:
         .selectExpr(
             "rolled_up",
             *ROLLUP_DIMENSIONS,
-            *("heads", "people", "hundredths / 100 AS hours", "above", "below", "people_flagged"),
+            "heads", "people", "hundredths / 100 AS hours", "above", "below", "people_flagged",
             "(above + below) / heads AS outlier_share",
         )
     )

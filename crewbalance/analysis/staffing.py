@@ -94,7 +94,7 @@ def base_staffing_gap(spark: SparkSession, tables: str) -> DataFrame:
         .selectExpr("*", f"{claim} AS claim", f"sum(hundredths) OVER ({ACROSS_BASES}) AS flown")
         .selectExpr("*", "claim DIV flown AS whole", "claim % flown AS remainder")
         .selectExpr(
-            *("period", "ac", "pos", "base", "heads"),
+            "period", "ac", "pos", "base", "heads",
             "hundredths / 100 AS hours",
             "hundredths / 100 / heads AS hours_per_head",
             f"whole + if({gets_spare}, 1, 0) AS fair_heads",

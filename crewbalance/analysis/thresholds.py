@@ -116,10 +116,10 @@ def zscore_comparison(spark: SparkSession, tables: str) -> DataFrame:
         )
     )
     return bins.select(
-        *("ac", "crew_type", "z_bin", "heads", "fixed_outliers"),
+        "ac", "crew_type", "z_bin", "heads", "fixed_outliers",
         F.expr("heads / sum(heads) OVER (PARTITION BY ac, crew_type) AS share"),
         F.get(normal_shares, F.col("z_bin") - Z_BINS[0]).alias("normal_share"),
-        *("min_gap", "max_gap"),
+        "min_gap", "max_gap",
     )
 
 
@@ -158,7 +158,7 @@ def peer_group_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
         for name, kept in PEER_GROUPS.items()
     ]
     regrouped = load_people(spark, tables).selectExpr(
-        *("period", "crew_type", "hundredths", "hours", "label_fixed"),
+        "period", "crew_type", "hundredths", "hours", "label_fixed",
         f"stack({len(ways)}, {', '.join(ways)}) AS (peer_group, {', '.join(PLACEMENT)})",
     )
     reported = ("peer_group", "period", "crew_type")

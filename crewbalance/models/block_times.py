@@ -28,7 +28,7 @@ def estimate_block_times(schedule: DataFrame) -> DataFrame:
     legs = materialize(
         leg_headers(schedule, CITY_PAIR)
         .select(
-            *("export_id", F.col("leg_line").alias("line_no"), "period", *CITY_PAIR),
+            "export_id", F.col("leg_line").alias("line_no"), "period", *CITY_PAIR,
             clock_difference(F.col("own_sta"), F.col("own_std")).alias("scheduled_minutes"),
             F.expr("if(block_own, block_minutes, NULL) AS actual_minutes"),
         )
@@ -39,7 +39,7 @@ def estimate_block_times(schedule: DataFrame) -> DataFrame:
     network = _median_overrun(flown, []).first().overrun or 0
     overrun = f"coalesce((overrun * flown + {network}) / (flown + 1), {network})"
     return attach(legs.where(to_estimate), _median_overrun(flown, CITY_PAIR), CITY_PAIR).selectExpr(
-        *("export_id", "line_no", "scheduled_minutes", "actual_minutes"),
+        "export_id", "line_no", "scheduled_minutes", "actual_minutes",
         f"greatest(scheduled_minutes + {overrun}, 0D) AS estimate",
     )
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ def is_held_out(rows: DataFrame, months: int) -> Column:
 
 def fit_amount(examples: DataFrame, features: Sequence[str], target: str, fallback: Column) -> Column:
     """The least-squares prediction of `target`; `fallback` where the examples cannot support one."""
-    if examples.limit(len(features) + 2).count() < len(features) + 2 or _is_constant(examples, target):
+    size, is_constant = examples.agg(F.count("*"), F.min(target) == F.max(target)).first()
+    if size < len(features) + 2 or is_constant:
         return fallback
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(_labelled(examples, features, target))
     return _linear(model, features)
@@ -46,14 +47,10 @@ def as_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _is_constant(examples: DataFrame, target: str) -> bool:
-    return examples.agg(F.min(target) == F.max(target)).first()[0]
-
-
 def _labelled(examples: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     return as_vectors(examples, features).select("features", F.col(target).cast("double").alias("label"))
 
 
-def _linear(model, features: Sequence[str]) -> Column:
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
     terms = zip([model.intercept, *model.coefficients.toArray()], ["1", *features])
     return F.expr(" + ".join(f"{weight:.{COEFFICIENT_DIGITS - 1}e} * {name}" for weight, name in terms))

@@ -45,10 +45,10 @@ class LegDetailsStream(ScheduleStream):
 
     def _shown(self, lines: DataFrame) -> DataFrame:
         return lines.select(
-            *("export_id", "line_no", "flight_date", *self.TEXTS),
+            "export_id", "line_no", "flight_date", *self.TEXTS,
             *(leg_timestamp(clock).alias(clock) for clock in self.CLOCKS),
             block_hours().alias("block_hours"),
-            *("crew_rank", "crew_id"),
+            "crew_rank", "crew_id",
         )
 
 

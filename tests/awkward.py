@@ -33,6 +33,7 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 
 def awkward_tables(folder: Path, seed: int = 7) -> str:
+    """Write tables with every kind of dirt, repeated keys, ties and extremes, in shuffled row order."""
     maker = _Maker(seed)
     tables = {
         "flight_schedule": maker.schedule(),
@@ -55,6 +56,7 @@ class _Maker(random.Random):
         self.crew += [("0      ", "FA"), ("NA     ", "FA")]
 
     def spoil(self, value: str | None, *others: str, rate: float = 0.04) -> str | None:
+        """Now and then a blank or one of `others` instead of the value."""
         return self.choice(BLANKS + others) if self.random() < rate else value
 
     def leg(self, month: int, year: int) -> list[dict]:
@@ -83,6 +85,7 @@ class _Maker(random.Random):
         return [{**(blank if seat else cells), "crew": token} for seat, token in enumerate(tokens)]
 
     def schedule(self) -> list[dict]:
+        """Exports whose ids do not follow arrival, with gaps that make many legs span two fill blocks."""
         rows = []
         for number, (month, year) in enumerate(MONTHS * 3):
             lines = [line for _ in range(self.choice((4, 40, 40))) for line in self.leg(month, year)]
@@ -152,6 +155,7 @@ class _Maker(random.Random):
         return ";".join(written(cell or "") for cell in cells)
 
     def damage(self, lines: list[str], number: int) -> list[str]:
+        """Break some lines of each file, and make the files with certain numbers unusable or empty."""
         header, body = lines[0], lines[1:]
         for place in self.sample(range(len(body)), 10):
             line = body[place]

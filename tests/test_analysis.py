@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -15,7 +16,7 @@ import pytest
 from crewbalance.analysis.circles import find_circles, outlier_circles
 from crewbalance.analysis.fatigue import build_duties
 from crewbalance.analysis.reassignment import duty_reassignment, reassign_duties
-from crewbalance.analysis.review import review_sample, stratified_sample
+from crewbalance.analysis.review import review_sample, stratified_sample, top_outliers
 from crewbalance.analysis.robust import clipped_outliers, sigma_clip
 from crewbalance.analysis.sketches import (
     approx_distinct_crew,
@@ -29,7 +30,7 @@ from crewbalance.definitions import definition
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
 from crewbalance.sources.tables import FEED_HEADERS, load_schedule
-from tests.support import assert_same_rows, components_of, frame, grouped, sql_rows, tuples
+from tests.support import assert_same_rows, components_of, final_plan, frame, grouped, sql_rows, tuples
 
 JANUARY = dt.date(2025, 1, 1)
 
@@ -203,6 +204,10 @@ def test_the_sample_has_exact_strata_and_does_not_depend_on_row_order(spark, tab
     assert tuples(stratified_sample(shuffled)) == tuples(sample) != tuples(stratified_sample(shuffled, seed=1))
 
 
+def test_top_lists_are_cut_before_the_shuffle(spark, awkward):
+    assert re.search(r"WindowGroupLimit.*Partial", final_plan(top_outliers(spark, awkward)))
+
+
 def test_unusable_rules_are_reported(spark, awkward, caplog):
     configured_rule_kpis(spark, awkward)
     assert sorted(record.args[0] for record in caplog.records if "is skipped" in record.msg) == [4, 5, 6, 7, 8, 9]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from math import inf
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from crewbalance.plans.kpis import cohort_kpis, crew_type_kpis
 from crewbalance.plans.schedule import clean_schedule, flown_hours, leg_details, monthly_hours, monthly_totals
 from crewbalance.plans.view import judge_roster, outlier_view
 from crewbalance.sources.tables import SCHEMAS, load_inputs
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 LINES = """\
 31/01/2025;XX100;J;XX-AAA;320;AAA;BBB;06:00;07:25;06:05;07:30;01:25;4;01 CPT 1000001 ADA
@@ -160,6 +161,13 @@ def test_thresholds_are_parameters(spark):
     assert tuples(top, "distanceAverageToFlightHours", *LABELS) == [(5, ABOVE, ABOVE, WITHIN, WITHIN)]
 
 
+def test_monthly_hours_read_only_the_cells_that_they_need(spark, awkward):
+    plan = final_plan(monthly_totals(flown_hours(load_inputs(spark, awkward).schedule)))
+    scanned = {name for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) for name in re.findall(r"(\w+)#", scan)}
+    assert scanned == {"export_id", "line_no", "flight_date", "block_time", "crew"}
+    assert "SinglePartition" not in plan
+
+
 def test_no_figure_depends_on_partitioning(spark, sample, set_conf):
     def kpis(partitions: int):
         set_conf("spark.sql.shuffle.partitions", str(partitions))
