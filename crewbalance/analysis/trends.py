@@ -19,7 +19,7 @@ from crewbalance.plans.cohorts import count_heads, load_heads, load_people
 from crewbalance.plans.roster import CREW_MONTH, PLACEMENT, clean_roster, clean_status, latest_per_crew_month
 from crewbalance.plans.schedule import dated_lines
 from crewbalance.sources.storage import materialize
-from crewbalance.sources.tables import load_inputs, load_schedule
+from crewbalance.sources.tables import load_schedule, read_table
 
 # What a spell consists of, in the order in which a change is given as the reason for a new one.
 SPELL_TRAITS = ("pos", "ac", "base", "excluded")
@@ -32,10 +32,10 @@ def crew_history(spark: SparkSession, tables: str) -> DataFrame:
     `reason` says why a spell began: it is the `first`, a `return` after absent months, or the named trait
     changed.
     """
-    inputs = load_inputs(spark, tables)
-    excluded = clean_status(inputs.status).groupBy(*CREW_MONTH).agg(F.expr(f"any(status != '{NONE}') AS excluded"))
+    roster, status = (read_table(spark, tables, name) for name in ("crew_roster", "crew_status"))
+    excluded = clean_status(status).groupBy(*CREW_MONTH).agg(F.expr(f"any(status != '{NONE}') AS excluded"))
     months = (
-        latest_per_crew_month(clean_roster(inputs.roster), PLACEMENT, ["roster_line"])
+        latest_per_crew_month(clean_roster(roster), PLACEMENT, ["roster_line"])
         .join(excluded, list(CREW_MONTH), "left")
         .fillna(False, "excluded")
     )

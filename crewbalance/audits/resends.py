@@ -14,6 +14,7 @@ from crewbalance.plans.cohorts import judge_people
 from crewbalance.plans.legs import FLIGHT, leg_lines
 from crewbalance.plans.roster import CREW_MONTH, load_entries
 from crewbalance.plans.schedule import dated_lines
+from crewbalance.session import JobPool
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
 
@@ -67,12 +68,13 @@ def judge_twice(entries: DataFrame, part: str, prefix: str) -> DataFrame:
     """
     entries = materialize(entries.where("copies > 0"))
     reduced = entries.withColumn("hundredths", monthly_hundredths(part)).where("hundredths > 0")
-    second = judge_people(reduced).selectExpr(
+    with JobPool(entries.sparkSession) as pool:
+        first, second = pool.map(judge_people, (entries, reduced))
+    second = second.selectExpr(
         *CREW_MONTH, f"hours AS {prefix}_hours", f"average AS {prefix}_average", f"label_fixed AS {prefix}_label"
     )
     return (
-        judge_people(entries)
-        .select(*CREW_MONTH, "cohort", "hours", "label_fixed")
+        first.select(*CREW_MONTH, "cohort", "hours", "label_fixed")
         .join(second, list(CREW_MONTH), "left")
         .fillna({f"{prefix}_hours": 0.0, f"{prefix}_label": NONE})
     )

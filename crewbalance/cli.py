@@ -5,17 +5,21 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
+
+from pyspark.errors import AnalysisException
 
 from crewbalance.catalog import all_queries
 from crewbalance.config import STANDARD_RULES, Rules, make_rules
-from crewbalance.jobs.loading import report_from_inbox
+from crewbalance.jobs.corrections import StoredRoster
+from crewbalance.jobs.loading import report_from_inbox, roster_rows
 from crewbalance.jobs.refresh import KpiStore
 from crewbalance.jobs.reports import run_reports, run_summary
 from crewbalance.session import build_session
 from crewbalance.sources.csv_files import SOURCE_PATTERNS, MissingColumnsError
 from crewbalance.sources.inbox import Inbox
 from crewbalance.sources.report_files import ReportFolder
-from crewbalance.sources.tables import load_inputs
+from crewbalance.sources.tables import load_inputs, read_table
 from crewbalance.streaming.base import read_schedule_stream
 from crewbalance.streaming.hours import HoursAlertStream, LateArrivalsStream, MonthlyHoursStream, OutlierLabelsStream
 from crewbalance.streaming.legs import LatestLegsStream, LegDetailsStream
@@ -45,6 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingColumnsError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        log.error("%s", error.getMessage())
+        return 1
     return 0
 
 
@@ -70,17 +79,30 @@ def _refresh(options: Namespace) -> None:
     log.info("refreshed %s", ", ".join(f"{month:%Y-%m}" for month in months) or "nothing")
 
 
+def _merge_roster(options: Namespace) -> None:
+    """Merge an inbox's roster files into a stored roster, which starts as the roster table."""
+    spark = build_session()
+    arrivals = roster_rows(Inbox.of_folder(spark, options.source))
+    stored = StoredRoster(spark, options.store)
+    if not stored.table.version:
+        stored.start_from(read_table(spark, options.tables, "crew_roster"))
+    stored.merge(arrivals)
+    stored.read().groupBy("action").count().show()
+
+
 def _stream(options: Namespace) -> None:
     """Keep a table current from Parquet files of schedule lines that land in a folder."""
     spark = build_session()
-    listings = load_inputs(spark, options.tables)[1:] if STREAMS[options.name] is OutlierLabelsStream else ()
-    job = STREAMS[options.name](spark, options.state, *listings)
+    static = ("crew_roster", "crew_status") if STREAMS[options.name] is OutlierLabelsStream else ()
+    job = STREAMS[options.name](spark, options.state, *(read_table(spark, options.tables, name) for name in static))
     job.start(read_schedule_stream(spark, options.landing), options.every).awaitTermination()
 
 
 def _query(options: Namespace) -> None:
     """Run one query on a folder of tables and write its result to a new Parquet folder."""
-    all_queries()[options.name](build_session(), options.tables).write.parquet(options.output)
+    function = all_queries()[options.name]
+    side_output = {"output": options.files} if "output" in signature(function).parameters else {}
+    function(build_session(), options.tables, **side_output).write.parquet(options.output)
     log.info("wrote %s", options.output)
 
 
@@ -123,6 +145,11 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("tables", help="the new exports, with the whole roster and status list")
     refresh.add_argument("store")
 
+    merge = command("merge-roster", _merge_roster)
+    merge.add_argument("source", help="folder with the subfolder roster")
+    merge.add_argument("tables", help="folder with the roster table; only read while the store is empty")
+    merge.add_argument("store")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing")
@@ -134,6 +161,7 @@ def _parser() -> ArgumentParser:
     one_query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     one_query.add_argument("tables")
     one_query.add_argument("output")
+    one_query.add_argument("--files", help="folder for the reports and tables that some queries also write")
 
     command("list", _list)
     return parser

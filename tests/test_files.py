@@ -197,3 +197,18 @@ def test_queries_can_be_listed_and_run_by_name(spark, awkward, tmp_path, capsys)
     assert "crew_history" in capsys.readouterr().out
     assert cli.main(["query", "crew_history", awkward, str(tmp_path / "spells")]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "spells")), awkward, definition("crew_history"))
+    assert cli.main(["query", "crew_history", awkward, str(tmp_path / "spells")]) == 1
+    assert cli.main(["query", "crew_history", str(tmp_path / "nowhere"), str(tmp_path / "other")]) == 1
+
+
+def test_a_query_puts_what_else_it_writes_where_it_is_told(spark, awkward, tmp_path):
+    assert cli.main(["query", "read_status_files", awkward, str(tmp_path / "rows"), "--files", str(tmp_path)]) == 0
+    assert StoredTable(spark, str(tmp_path / "loaded_status")).version == 1
+
+
+def test_roster_files_are_merged_delivery_by_delivery(spark, empty, tmp_path):
+    store = str(tmp_path / "store")
+    for name, text in (("first", ROSTER), ("second", ROSTER.replace("BEN;AAA", "BEN;BBB"))):
+        assert cli.main(["merge-roster", put(tmp_path / name, {"roster/a.csv": text}), empty, store]) == 0
+    merged = tuples(StoredRoster(spark, store).read(), "crew_name", "base", "action")
+    assert merged == [("ADA", "AAA", "unchanged"), ("BEN", "BBB", "updated")]
