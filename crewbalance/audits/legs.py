@@ -1,4 +1,4 @@
-"""Legs that contradict themselves, their route or another leg of the same person."""
+"""Legs that contradict themselves, their route, their aircraft's day or another leg of their crew."""
 
 from __future__ import annotations
 
@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from crewbalance.catalog import query
 from crewbalance.functions.exact import Moments
 from crewbalance.functions.times import DAY, as_timestamp, clock_difference
-from crewbalance.operators.joins import attach
-from crewbalance.plans.legs import LEG, build_legs, count_crews, crew_legs, crew_lines, is_timed_assignment, leg_headers
+from crewbalance.operators.joins import attach, join_lookup
+from crewbalance.plans.legs import (
+    FLIGHT,
+    LEG,
+    build_legs,
+    count_crews,
+    crew_legs,
+    crew_lines,
+    is_timed_assignment,
+    leg_headers,
+)
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
@@ -69,6 +78,34 @@ def route_block_outliers(spark: SparkSession, tables: str, sigmas: int = 3) -> D
     )
 
 
+@query
+def rotation_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Flights that start somewhere other than where their aircraft last landed.
+
+    Usually a leg in between is missing from the exports, and its crew lack the hours.
+    `missing_minutes` is the mean block time between the two airports, if anyone flew it; compare it with
+    `ground_minutes`. Only the latest version of each flight counts.
+    """
+    details = ("reg", "arr", "departs", "arrives")
+    latest = F.max_by(F.struct(*details), F.struct("received_at", *LEG)).alias("leg")
+    legs = leg_headers(load_schedule(spark, tables), ["flt", "reg", "dep", "arr"])
+    flights = materialize(legs.groupBy(*FLIGHT).agg(latest).select(*FLIGHT, "leg.*").dropna())
+
+    # One row per aircraft and minute, so the calendar bounds the window even for a placeholder registration.
+    landings = (
+        flights.groupBy("reg", "departs")
+        .agg(F.expr("max(struct(arrives AS landed, arr AS landed_at)) AS landing"))
+        .withColumn("landing", F.expr("lag(landing) OVER (PARTITION BY reg ORDER BY departs)"))
+        .select("reg", "departs", "landing.*")
+    )
+    gaps = join_lookup(flights, landings, ["reg", "departs"]).where("landed_at != dep")
+    routes = flights.groupBy(F.col("dep").alias("landed_at"), F.col("arr").alias("dep"))
+    usual = routes.agg(F.expr("avg(arrives - departs) AS missing_minutes"))
+    return attach(gaps, usual, ["landed_at", "dep"]).selectExpr(
+        *FLIGHT, "reg", "landed_at", "departs - landed AS ground_minutes", "missing_minutes"
+    )
+
+
 def find_overlaps(assignments: DataFrame) -> DataFrame:
     """Per crew month, the assignments that depart before an earlier one of that id has arrived.
 
