@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
 from crewbalance.functions.times import clock_difference
 from crewbalance.models.fitting import is_held_out
-from crewbalance.operators.histograms import histogram, value_at
 from crewbalance.operators.joins import attach
 from crewbalance.plans.legs import leg_headers
 from crewbalance.sources.storage import materialize
@@ -22,8 +19,9 @@ CITY_PAIR = ("dep", "arr")
 def estimate_block_times(schedule: DataFrame) -> DataFrame:
     """Scheduled time plus the route's median overrun, learnt before the latest month.
 
-    Medians ignore mistyped block times. The network's median counts as one more leg on every route,
-    which steadies thin routes and is all that an unseen one gets.
+    Medians ignore mistyped block times, and Spark takes them from counts of the few distinct minutes.
+    The network's median counts as one more leg on every route, which steadies thin routes and is all
+    that an unseen one gets.
     """
     legs = materialize(
         leg_headers(schedule, CITY_PAIR)
@@ -36,9 +34,10 @@ def estimate_block_times(schedule: DataFrame) -> DataFrame:
     )
     to_estimate = is_held_out(legs, months=1) | F.isnull("actual_minutes")
     flown = legs.where(~to_estimate).withColumn("overrun", F.expr("actual_minutes - scheduled_minutes"))
-    network = _median_overrun(flown, []).first().overrun or 0
+    network = flown.agg(F.median("overrun")).first()[0] or 0
+    routes = flown.groupBy(*CITY_PAIR).agg(F.median("overrun").alias("overrun"), F.count("*").alias("flown"))
     overrun = f"coalesce((overrun * flown + {network}) / (flown + 1), {network})"
-    return attach(legs.where(to_estimate), _median_overrun(flown, CITY_PAIR), CITY_PAIR).selectExpr(
+    return attach(legs.where(to_estimate), routes, CITY_PAIR).selectExpr(
         "export_id", "line_no", "scheduled_minutes", "actual_minutes",
         f"greatest(scheduled_minutes + {overrun}, 0D) AS estimate",
     )
@@ -48,8 +47,3 @@ def estimate_block_times(schedule: DataFrame) -> DataFrame:
 def block_time_estimates(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated block times for legs that have none of their own, and for the latest month as a test."""
     return estimate_block_times(load_schedule(spark, tables))
-
-
-def _median_overrun(flown: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = histogram(flown, keys, "overrun")
-    return counts.groupBy(*keys).agg(value_at("overrun", "size DIV 2").alias("overrun"), F.sum("ties").alias("flown"))

@@ -19,8 +19,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Col
 
 def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add `before`, the members that sort ahead of a row by `value`, and the group's `size`."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    group = f"{partition} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return counts.withColumns(
         {
             "before": F.expr(f"sum(ties) OVER ({group} CURRENT ROW) - ties"),

@@ -29,9 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Like `exists`, for a path that may hold wildcards."""
-        return bool(self._files.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The files and folders that this path names, if it is read as a pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or []]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

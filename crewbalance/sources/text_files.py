@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +25,12 @@ def with_scan_order(scan: DataFrame) -> DataFrame:
 def number_rows(tagged: DataFrame) -> DataFrame:
     """Turn the tags of `with_scan_order` into `file_no`, `line_no` in the file and `place` overall.
 
-    All three count from 1, with files in the order of their paths. A first pass counts the rows of
-    each split. Only those counts are ordered, so no row is shuffled. The scan is materialized: its
-    splits depend on the number of executors, so a second scan might tag the rows differently.
+    All three count from 1, with files in the order of their paths. As in `zipWithIndex`, only one count
+    per split is gathered and no row is shuffled. The scan is materialized: its splits depend on the
+    number of executors, so a second scan might tag the rows differently.
     """
     tagged = materialize(tagged)
-    earlier = "ORDER BY _file, _split ROWS UNBOUNDED PRECEDING"
-    splits = (
-        tagged.groupBy(*SPLIT)
-        .agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"))
-        .selectExpr(
-            *SPLIT,
-            "CAST(dense_rank() OVER (ORDER BY _file) AS BIGINT) AS file_no",
-            f"sum(rows) OVER (PARTITION BY _file {earlier}) - last_row AS line_no",
-            f"sum(rows) OVER ({earlier}) - last_row AS place",
-        )
-    )
+    splits = _split_offsets(tagged)
     numbered = {name: F.expr(f"{name} + _row") for name in ("line_no", "place")}
     return attach(tagged, splits, SPLIT).withColumns(numbered).drop("_split", "_row")
 
@@ -50,3 +41,17 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "value AS raw_line", "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at"
     )
     return number_rows(with_scan_order(scan)).withColumnRenamed("_file", "path")
+
+
+def _split_offsets(tagged: DataFrame) -> DataFrame:
+    """Per split: its file's number, and what turns a `_row` into a `line_no` and a `place`."""
+    counts = tagged.groupBy(*SPLIT).agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"))
+    splits = counts.toArrow().to_pandas().sort_values(list(SPLIT))
+    by_file = splits.groupby("_file")
+    offsets = splits[list(SPLIT)].assign(
+        file_no=by_file.ngroup() + 1,
+        line_no=by_file["rows"].cumsum() - splits["last_row"],
+        place=splits["rows"].cumsum() - splits["last_row"],
+    )
+    schema = "_file string, _split long, file_no long, line_no long, place long"
+    return tagged.sparkSession.createDataFrame(pa.Table.from_pandas(offsets, preserve_index=False), schema)
