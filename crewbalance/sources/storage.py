@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="crewbalance-")
-    if context.getCheckpointDir() is None:
+    if posixpath.normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

@@ -56,11 +56,25 @@ def test_a_table_must_exist_to_be_read(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def cluster_session(settings: dict, checkpoint_dirs: list) -> SimpleNamespace:
+    """A stand-in for a session on a cluster, which records the checkpoint folders that it is given."""
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: checkpoint_dirs[-1], setCheckpointDir=checkpoint_dirs.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+        shared_folder(cluster_session({}, [None]))
+
+
+@pytest.mark.parametrize("earlier", [None, "file:/local/1234"])
+def test_checkpoints_go_to_the_named_folder(earlier):
+    folders = [earlier]
+    session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}, folders)
+    assert shared_folder(session) == shared_folder(session) == "hdfs:///shared/"
+    assert folders == [earlier, "hdfs:///shared/"]
 
 
 def test_refreshing_replaces_touched_months_only_and_can_be_repeated(spark, awkward, tmp_path):
