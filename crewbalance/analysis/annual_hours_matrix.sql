@@ -1,3 +1,4 @@
+-- Each crew member's year on one line. A month without any line is null, which differs from 0.
 WITH flown AS (
     SELECT crew_id, year(period)::INT AS year_no, map_from_entries(list((month(period), hundredths / 100))) AS m,
            count(*) FILTER (hundredths > 0) AS months_flown, sum(hundredths) / 100 AS total_hours,

@@ -1,3 +1,4 @@
+-- Rostered people per month, base, aircraft type and position, and why the rest don't count.
 WITH classed AS (
     SELECT period, coalesce(r.base, '0') AS base, coalesce(r.ac, '0') AS ac, coalesce(r.pos, '0') AS pos, crew_id,
            CASE WHEN bool_or(eligible AND r.pos IN ('CPT', 'FO', 'FA1', 'FA')) THEN 'assignable'

@@ -1,3 +1,4 @@
+-- The people each base should gain or give up: heads shared by hours, by largest remainder.
 WITH claims AS (
     SELECT period, ac, pos, base, count(*) AS heads, sum(c) / 100 AS hours,
            (sum(c) * sum(count(*)) OVER bases) // sum(sum(c)) OVER bases AS whole,

@@ -1,3 +1,4 @@
+-- Per base, aircraft type and position, the least threshold that flags at most a target percentage.
 WITH gaps AS (
     SELECT base, ac, pos, abs(excess) / 100 AS gap, count(*) OVER peers AS heads,
            count(*) FILTER (flagged) OVER peers AS flagged_at_ten,

@@ -1,3 +1,4 @@
+-- How evenly hours are shared in each peer group.
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY c DESC) <= ceil(count(*) OVER (PARTITION BY cohort) / 10)
                AS is_top

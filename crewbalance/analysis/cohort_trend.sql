@@ -1,3 +1,4 @@
+-- Each peer group's outlier share, beside last month's, last year's and a three-month window's.
 WITH shares AS (
     SELECT base, ac, pos, period, count(*) AS heads, count(*) FILTER (label_fixed != 'distributedExponent') AS outliers,
            avg(hours) AS mean_hours, outliers / heads AS share

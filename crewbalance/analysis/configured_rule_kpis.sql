@@ -1,3 +1,4 @@
+-- Outliers per month and crew type under every threshold of the `outlier_rules` table.
 WITH judged AS (
     SELECT rule_id, rule_name, period, h.crew_type, hours - average AS gap,
            if(rule_kind = 'hours', amount, amount * sd) AS threshold

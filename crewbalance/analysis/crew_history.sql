@@ -1,3 +1,4 @@
+-- Condense the monthly lists into spells of one base, aircraft type, position and status.
 WITH rostered AS (
     SELECT crew_id, period, base, ac, pos,
            EXISTS (FROM status_rows s WHERE s.crew_id = r.crew_id AND s.period = r.period AND status != '0') AS excluded
@@ -8,7 +9,7 @@ WITH rostered AS (
     SELECT crew_id, min(period) AS first_period, max(period) AS last_period, count(*) AS months, base, ac, pos, excluded
     FROM (SELECT *, year(period) * 12 + month(period)
                     - row_number() OVER (PARTITION BY crew_id, base, ac, pos, excluded ORDER BY period) AS run
-                        FROM rostered)
+          FROM rostered)
     GROUP BY crew_id, base, ac, pos, excluded, run
 )
 SELECT *, CASE WHEN row_number() OVER career = 1 THEN 'first'

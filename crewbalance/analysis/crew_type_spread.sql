@@ -1,3 +1,4 @@
+-- The true spread of cockpit and cabin hours, split into its parts within and between cohorts.
 WITH centred AS (
     SELECT *, avg(c) OVER (PARTITION BY cohort) AS of_cohort, avg(c) OVER (PARTITION BY period, crew_type) AS of_type
     FROM primary_heads

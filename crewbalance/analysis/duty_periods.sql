@@ -1,3 +1,4 @@
+-- Each person's duties, with their legs, their block time and the rest before them.
 WITH ordered AS (
     SELECT *, departs >= INTERVAL 480 MINUTES + max(arrives) OVER (
                   PARTITION BY crew_id ORDER BY departs ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens

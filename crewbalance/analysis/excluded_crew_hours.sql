@@ -1,3 +1,4 @@
+-- The flying of instructors and structural crew, and what line crew would absorb without them.
 WITH flyers AS (
     FROM roster_hours
     WHERE hours > 0

@@ -1,3 +1,4 @@
+-- Outlier figures by year, base, aircraft type and crew type, with every subtotal.
 SELECT grouping(h.year_no, h.base, h.ac, h.crew_type)::INT AS rolled_up, coalesce(h.year_no, 'ALL') AS year_no,
        coalesce(h.base, 'ALL') AS base, coalesce(h.ac, 'ALL') AS ac, coalesce(h.crew_type, 'ALL') AS crew_type,
        count(*) AS heads, count(DISTINCT crew_id) AS people, sum(round(hours * 100)) / 100 AS hours,

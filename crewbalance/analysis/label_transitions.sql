@@ -1,3 +1,4 @@
+-- How people move between above, within and below from one month to the next.
 SELECT a.period, a.crew_type, a.label_fixed AS from_label, coalesce(b.label_fixed, '0') AS to_label, count(*) AS heads,
        count(*) / sum(count(*)) OVER (PARTITION BY a.period, a.crew_type, a.label_fixed) AS share,
        avg(b.c - a.c) / 100 AS mean_change

@@ -1,3 +1,4 @@
+-- The three-sigma test against peers only, so that an extreme value cannot hide in a small group.
 WITH others AS (
     SELECT h.crew_id, h.period, h.cohort, h.hours, h.label_sd3, count(p.c) AS peers, avg(p.c) / 100 AS peer_mean,
            stddev_samp(p.c) / 100 AS peer_sd, sum(h.c - p.c) AS d,

@@ -1,3 +1,4 @@
+-- Project each person's gap from the first half of the month, and see whether it came true.
 WITH halves AS (
     SELECT crew_id, period, round_even(sum(if(day(flight_date) <= 15, thousandths, 0)) / 1000 * 100, 0) AS half
     FROM schedule_lines

@@ -1,3 +1,4 @@
+-- How the fixed rule's labels change when peers are compared across bases, fleets or positions.
 WITH regrouped AS (
     SELECT *, unnest(['ac_pos', 'base_pos', 'pos', 'crew_type']) AS peer_group,
            unnest([[ac, pos], [base, pos], [pos], [crew_type]]) AS members

@@ -1,3 +1,4 @@
+-- How many hours each overworked person should hand to which underused peers.
 WITH queues AS (
     SELECT period, cohort, crew_id, excess > 0 AS gives,
            sum(abs(excess)) OVER (PARTITION BY cohort, excess > 0 ORDER BY abs(excess) DESC, crew_id) AS ends,

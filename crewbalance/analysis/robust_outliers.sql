@@ -1,3 +1,4 @@
+-- Outliers by the modified z-score, which extremes cannot distort.
 WITH centred AS (
     SELECT *, median(c::DOUBLE) OVER (PARTITION BY cohort) AS middle FROM primary_heads
 ), spread AS (

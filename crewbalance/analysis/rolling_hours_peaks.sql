@@ -1,3 +1,4 @@
+-- Per crew month, the highest hours in 7 and in 28 days that end on one of its flying days.
 WITH totals AS (
     SELECT crew_id, period, flight_date,
            sum(sum(thousandths)) OVER (PARTITION BY crew_id ORDER BY flight_date RANGE INTERVAL 6 DAYS PRECEDING)

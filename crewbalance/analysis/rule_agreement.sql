@@ -1,3 +1,4 @@
+-- For each pair of the four rules, whom both, one or neither flags, and Cohen's kappa.
 WITH flags AS (
     SELECT period, crew_type, head, unnest(['fixed', 'sd1', 'sd2', 'sd3']) AS rule_name,
            unnest([label_fixed, label_sd1, label_sd2, label_sd3]) != 'distributedExponent' AS flag

@@ -1,3 +1,4 @@
+-- The most overworked and the most underused people per month, base and crew type.
 SELECT period, base, crew_type, label_fixed,
        row_number() OVER (PARTITION BY period, base, crew_type, label_fixed ORDER BY abs(excess) DESC, crew_id)::INT
            AS place,

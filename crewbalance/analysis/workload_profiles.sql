@@ -1,3 +1,4 @@
+-- Each person's legs, flying days, night and weekend flying, beside their cohort's night share.
 WITH minutes AS (
     SELECT export_id, line_no, count(*) FILTER (hour(t) NOT BETWEEN 6 AND 21) AS night,
            count(*) FILTER (isodow(t) > 5) AS weekend

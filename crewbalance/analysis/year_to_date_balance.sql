@@ -1,3 +1,4 @@
+-- Each person's running surplus or deficit over the year; rank 1 is owed the most work.
 WITH running AS (
     SELECT crew_id, period, cohort, hours, count(*) OVER so_far AS ytd_months, sum(c) OVER so_far / 100 AS ytd_hours,
            sum(excess) OVER so_far / 100 AS ytd_excess, count(*) FILTER (flagged) OVER so_far AS ytd_outlier_months

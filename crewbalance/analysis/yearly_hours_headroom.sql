@@ -1,3 +1,4 @@
+-- Hours in the twelve months up to each crew month, and what the yearly limit leaves for the next.
 SELECT crew_id, a.period, a.hundredths / 100 AS hours, sum(b.hundredths) / 100 AS twelve_month_hours,
        sum(b.hundredths) > 100000 AS over_limit,
        (100000 - sum(b.hundredths) FILTER (date_diff('month', b.period, a.period) < 11)) / 100 AS next_month_headroom

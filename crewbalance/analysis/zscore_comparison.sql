@@ -1,3 +1,4 @@
+-- The distribution of z-scores per aircraft and crew type, beside the normal curve and the fixed rule.
 WITH bins AS (
     SELECT ac, crew_type, least(greatest(floor(2 * zscore), -8), 7)::INT AS z_bin, count(*) AS heads,
            count(*) FILTER (label_fixed != 'distributedExponent') AS fixed_outliers,

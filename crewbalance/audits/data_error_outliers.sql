@@ -1,3 +1,4 @@
+-- Judge everyone again on clean hours, and tell real outliers from artifacts and hidden ones.
 WITH clean AS (
     SELECT crew_id, period, round_even(sum(if(kept AND block_own, thousandths, 0)) / 1000 * 100, 0) AS clean
     FROM current_lines l JOIN flight_legs f ON f.export_id = l.export_id AND f.line_no = l.leg_line

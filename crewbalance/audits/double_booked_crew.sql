@@ -1,3 +1,4 @@
+-- Crew listed on legs that overlap in time, and the minutes credited to them twice.
 WITH ordered AS (
     SELECT *, max(arrives) OVER (PARTITION BY crew_id ORDER BY departs, export_id, line_no
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until

@@ -1,3 +1,4 @@
+-- Account for every flown hour of a month: judged in a peer group, or lost on the way, and where.
 WITH rostered AS (
     SELECT crew_id, period, sum(round(hours * 100)) FILTER (eligible) AS shown, true AS found
     FROM roster_hours GROUP BY ALL

@@ -1,3 +1,4 @@
+-- One row per leg and finding: what the leg shows, and what its other cells lead one to expect.
 WITH legs AS (
     SELECT l.*, (own_clocks[4] - own_clocks[3] + 1440) % 1440 AS by_clocks,
            CASE WHEN regexp_full_match(crew_count, '\d{1,3}') THEN crew_count::BIGINT END AS stated,

@@ -1,3 +1,4 @@
+-- The hours that people lose because their id is read from fixed columns of the token.
 WITH fields AS (
     SELECT *, regexp_split_to_array(ltrim(crew, ' ' || chr(9)), '[ \t]+') AS field FROM schedule_lines
     WHERE period IS NOT NULL

@@ -1,3 +1,4 @@
+-- Crew months that the roster or the status list repeats, and the heads and hours this adds.
 WITH listings AS (
     SELECT crew_id, period,
            count(*) FILTER (listing = 'roster') AS roster_rows, count(*) FILTER (listing = 'status') AS status_rows,

@@ -1,3 +1,4 @@
+-- People whose label has changed since their month was reported, because exports came late.
 WITH closed AS (
     SELECT crew_id, period,
            round_even(sum(if(received_at::DATE - last_day(period) <= 7, thousandths, 0)) / 1000 * 100, 0) AS on_time

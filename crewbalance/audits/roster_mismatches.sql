@@ -1,3 +1,4 @@
+-- People who flew in another rank or aircraft type than rostered, and may have the wrong peers.
 WITH flown AS (
     SELECT crew_id, period, pos, h.ac, crew_rank, thousandths, replace(l.ac, ' ', '') != h.ac AS other_fleet,
            count(*) OVER (PARTITION BY crew_id, period, crew_rank) AS of_rank

@@ -1,3 +1,4 @@
+-- Flights that start somewhere other than where their aircraft last landed.
 WITH versions AS (
     SELECT flight_date, flt, dep, reg, arr, departs, arrives, block_minutes
     FROM flight_legs JOIN (SELECT export_id, line_no, received_at FROM flight_schedule) USING (export_id, line_no)

@@ -1,3 +1,4 @@
+-- Legs whose own block time is abnormal for their route and aircraft, and the crew hours at stake.
 WITH legs AS (
     SELECT *, count(*) OVER route AS route_legs, avg(block_minutes) OVER route AS route_mean,
            stddev_samp(block_minutes) OVER route AS route_sd,

@@ -1,3 +1,4 @@
+-- Per export and leg cell: missing and invalid values, and legs that inherit another leg's value.
 WITH cells AS (
     SELECT export_id, place, starts_leg,
            unnest(['flight_date', 'flt', 'flight_type', 'reg', 'ac', 'dep', 'arr', 'std', 'sta', 'atd', 'ata',

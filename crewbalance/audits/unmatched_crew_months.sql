@@ -1,3 +1,4 @@
+-- Flyers and status entries that have no roster row, with two hints at the cause.
 WITH rostered AS (
     SELECT DISTINCT crew_id, period FROM roster_rows WHERE crew_id IS NOT NULL AND period IS NOT NULL
 ), mentioned AS (

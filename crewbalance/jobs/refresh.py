@@ -24,7 +24,7 @@ class KpiStore:
 
     No cohort spans months, so new exports only affect the months of their own lines. Those months
     are recomputed from the stored subtotals of all exports. An export that is applied again replaces
-    its own subtotals, so repeating a refresh changes nothing.
+    its own subtotals, so repeating a refresh changes nothing. Corrections come as new exports.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES) -> None:

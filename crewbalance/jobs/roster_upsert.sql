@@ -1,3 +1,4 @@
+-- The roster with one row per crew month, after the inbox's roster files are merged in.
 WITH stored_rows AS (
     SELECT crew_id, period, [crew_name, base, ac, pos] AS earlier
     FROM roster_rows

@@ -1,3 +1,4 @@
+-- The roster rows whose labels change under the inbox's status corrections.
 WITH corrections AS (
     SELECT crew_id, period, coalesce(status_code, '0') AS new_status
     FROM read_status_files

@@ -1,3 +1,4 @@
+-- Size, mean and sample standard deviation of the monthly hours of every peer group.
 SELECT cohort, period, count(*) AS members, sum(c) / 100 AS total_hours, min(hours) AS min_hours,
        max(hours) AS max_hours,
        round_even(sum(c) / (100 * members) * 100, 0) / 100 AS average,

@@ -1,3 +1,4 @@
+-- One row per flight leg, with true departure and arrival times and the size of its crew.
 WITH crews AS (
     SELECT export_id, leg_line AS line_no, count(crew) AS crew_lines,
            count(DISTINCT crew_id) FILTER (crew_id NOT IN ('0', '')) AS assignments

@@ -1,3 +1,4 @@
+-- Every head with its z-score and its label under each of the four rules.
 WITH compared AS (
     SELECT roster_line, crew_id, h.period, base, ac, pos, h.cohort, hours,
            if(pos IN ('CPT', 'FO'), 'cockpit', 'cabin') AS crew_type,

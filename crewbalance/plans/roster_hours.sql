@@ -1,3 +1,4 @@
+-- The roster with each row's hours, status and peer group, before anything is masked.
 SELECT roster_line, r.crew_id, r.period, base, ac, pos,
        m.crew_id IS NOT NULL AS flew,
        coalesce(hundredths, 0) / 100 AS hours,
