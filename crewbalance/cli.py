@@ -91,10 +91,16 @@ def _merge_roster(options: Namespace) -> None:
 
 
 def _stream(options: Namespace) -> None:
-    """Keep a table current from Parquet files of schedule lines that land in a folder."""
+    """Keep a table current from Parquet files of schedule lines that land in a folder.
+
+    The roster, the status list and the thresholds only matter to outlier-labels.
+    """
     spark = build_session()
-    static = ("crew_roster", "crew_status") if STREAMS[options.name] is OutlierLabelsStream else ()
-    job = STREAMS[options.name](spark, options.state, *(read_table(spark, options.tables, name) for name in static))
+    if STREAMS[options.name] is OutlierLabelsStream:
+        roster, status = (read_table(spark, options.tables, name) for name in ("crew_roster", "crew_status"))
+        job = OutlierLabelsStream(spark, options.state, roster, status, _rules(options))
+    else:
+        job = STREAMS[options.name](spark, options.state)
     job.start(read_schedule_stream(spark, options.landing), options.every).awaitTermination()
 
 
@@ -126,7 +132,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        summary = run.__doc__.splitlines()[0]
+        subparser = commands.add_parser(name, help=summary, description=run.__doc__, parents=parents)
         subparser.set_defaults(run=run)
         return subparser
 
@@ -150,7 +157,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("tables", help="folder with the roster table; only read while the store is empty")
     merge.add_argument("store")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, thresholds)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing")
     stream.add_argument("state", help="folder for the tables and the progress; reuse it to resume")

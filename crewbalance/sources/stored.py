@@ -80,6 +80,11 @@ class StoredTable:
         kept = {month: folders for month, folders in self._current()["folders"].items() if month not in replaced}
         self._commit(rows, kept | written, note)
 
+    def compact(self) -> None:
+        """Merge the folders that appends have left into one. The note is kept, so a stream can go on."""
+        if len(self._current()["folders"].get(_ANY_MONTH, [])) > 1:
+            self.overwrite(self.read().hint("rebalance"), **self.note)
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer needs, for whoever manages retention."""
         used = {folder.split("/")[0] for folders in self._current()["folders"].values() for folder in folders}

@@ -51,6 +51,20 @@ def test_appends_add_up_and_are_counted(spark, tmp_path):
     assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(number,) for number in range(9)]
 
 
+def test_compacting_keeps_the_rows_and_the_note(spark, tmp_path):
+    appended = StoredTable(spark, str(tmp_path))
+    for number in range(3):
+        appended.append(frame(spark, "n int", [(number,)]), batch=number)
+    appended.compact()
+    assert (tuples(appended.read()), appended.note) == ([(0,), (1,), (2,)], {"batch": 2})
+    assert (len(appended.read().inputFiles()), len(appended.unused_folders())) == (1, 3)
+
+
+def test_compacting_leaves_a_table_stored_by_month_alone(table):
+    table.compact()
+    assert table.version == 1
+
+
 def test_a_table_must_exist_to_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
