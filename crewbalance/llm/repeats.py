@@ -8,17 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbalance.llm.arrays import expand_ranges
 from crewbalance.llm.rows import document_key, settle, unwrap, utf8, wrap
 from crewbalance.llm.segments import KEY, bucketed_segments, whole_buckets
+from crewbalance.llm.stretches import chain_repeats, extend_repeats, merge_overlaps
 from crewbalance.llm.suffixes import SuffixArray
 from crewbalance.operators.joins import join_lookup
 
 MIN_LENGTH = 200
 BUCKET_ROWS = 1024
+_STRETCHES = f"{KEY}, start long, end long, digest binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -42,11 +44,11 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: i
             yield buckets.sliced_prefixes()
 
     segments = bucketed_segments(docs, min_length, bucket_rows)
-    found = settle(segments.mapInArrow(scan, f"{KEY}, start long, end long, digest binary"))
+    found = settle(segments.mapInArrow(scan, _STRETCHES))
     prefixes = found.where("digest IS NOT NULL")
     in_two_slices = prefixes.groupBy("digest").count().where("count > 1").select("digest")
     covered = found.where("digest IS NULL").unionByName(join_lookup(prefixes, in_two_slices, ["digest"], "inner"))
-    merged = _merge_overlaps(covered, "key")
+    merged = merge_overlaps(covered, "key")
     runs = merged.groupBy("key").agg(F.expr("sort_array(collect_list(struct(start, end))) AS runs"))
 
     marked = wrap(docs, key=document_key()).join(settle(runs), "key", "left")
@@ -54,6 +56,27 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: i
     return unwrap(marked, removed=removed, kept=F.arrow_udf(_cut_out, "binary")(utf8("row.text"), removed))
 
 
+def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The passages behind `remove_repeats`, as maximal repeats with all their occurrences.
+
+    A row is one occurrence: `group_id`, the repeat's `length` in bytes, its number of `occurrences`, `doc_id`
+    and `start`. No group can be extended to either side. Every repeated byte is in one; only a repeat that
+    is wholly made of more frequent ones may go unlisted. Odd input is treated as in `remove_repeats`.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Buckets(rows, min_length).occurrences() for rows in whole_buckets(batches))
+
+    found = settle(bucketed_segments(docs, min_length, bucket_rows).mapInArrow(scan, _STRETCHES))
+    texts = docs.select(document_key().alias("key"), utf8().alias("text")).dropDuplicates(["key"])
+    repeats = extend_repeats(chain_repeats(found), found, texts)
+    named = repeats.groupBy(F.xxhash64("first_key", F.expr("first_start - before"), "length").alias("group_id"))
+    groups = named.agg(F.expr("min(struct(digest, before, length, occurrences)) AS it")).select("group_id", "it.*")
+    return join_lookup(found, groups, ["digest"], "inner").selectExpr(
+        "group_id", "length", "occurrences", "key.doc_id", "start - before AS start"
+    )
+
+
 class _Buckets:
     """The suffix array of some whole buckets. Equal segments enter it once, or twice to show that they repeat."""
 
@@ -98,6 +121,16 @@ class _Buckets:
         end = start + self.min_length
         return self._in_documents(owner, start, end, np.ones(len(owner), np.int64), self._digests(owner, start, end))
 
+    def occurrences(self) -> pa.RecordBatch:
+        """Every occurrence of every maximal repeat. A slice sees only some of them, so it lists its windows."""
+        firsts, ends, lengths = np.array(list(self.array.maximal_repeats()), np.int64).reshape(-1, 3).T
+        repeat, suffix = expand_ranges(firsts, (ends - firsts) * ~self.sliced[self.array.owner[firsts]])
+        windows = np.flatnonzero(self.sliced[self.array.owner])
+        suffix, length = np.append(suffix, windows), np.append(lengths[repeat], np.full(len(windows), self.min_length))
+        owner, start, length = np.unique([self.array.owner[suffix], self.array.offset[suffix], length], axis=1)
+        end = start + length
+        return self._in_documents(owner, start, end, self.copies[owner], self._digests(owner, start, end))
+
     def _digests(self, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
         stretches = zip(owner.tolist(), start.tolist(), end.tolist())
         return pa.array([xxhash.xxh3_128_digest(self.segments[at][a:b]) for at, a, b in stretches], pa.binary())
@@ -117,19 +150,6 @@ class _Buckets:
         )
 
 
-def _merge_overlaps(spans: DataFrame, within: str) -> DataFrame:
-    """The maximal runs that the spans (`start`, `end`) of each group cover."""
-    along = Window.partitionBy(within).orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.select(within, "start", "end", (F.col("start") > reached).alias("gap"))
-        .withColumn("run", F.count_if("gap").over(along))
-        .groupBy(within, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("run")
-    )
-
-
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def rest(text: bytes, runs: list[dict]) -> bytes:
         edges = [0, *(run[edge] for run in runs for edge in ("start", "end")), len(text)]
