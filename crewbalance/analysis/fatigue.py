@@ -89,8 +89,9 @@ def yearly_hours_headroom(spark: SparkSession, tables: str, limit_hours: int = 1
 def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> DataFrame:
     """Group timed assignments into duties: a new one starts after `min_rest` minutes on the ground.
 
-    Gives `crew_id`, the instants `starts` and `ends`, `legs` and `block_minutes`. Legs that depart in
-    the same slot of `min_rest` minutes cannot have a rest between them, so they are merged first.
+    Gives `crew_id`, the instants `starts` and `ends`, `legs`, `block_minutes`, and as `shares` the months in
+    which those minutes count. Legs that depart in the same slot of `min_rest` minutes cannot have a rest
+    between them, so they are merged first.
     """
     merged = [
         F.expr("min(starts) AS starts"),
@@ -100,13 +101,13 @@ def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> Da
     ]
     timeline = "PARTITION BY crew_id ORDER BY starts ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        assignments.selectExpr("crew_id", "departs AS starts", "arrives AS ends", "1 AS legs", "block_minutes")
-        .groupBy("crew_id", F.expr(f"floor(starts / {min_rest}) AS slot"))
+        assignments.selectExpr(*CREW_MONTH, "departs AS starts", "arrives AS ends", "1 AS legs", "block_minutes")
+        .groupBy(*CREW_MONTH, F.expr(f"floor(starts / {min_rest}) AS slot"))
         .agg(*merged)
         .withColumn("rested", F.expr(f"starts - max(ends) OVER ({timeline} 1 PRECEDING) >= {min_rest}"))
         .withColumn("duty", F.expr(f"count_if(rested) OVER ({timeline} CURRENT ROW)"))
         .groupBy("crew_id", "duty")
-        .agg(*merged)
+        .agg(*merged, F.expr("collect_list(struct(period, block_minutes)) AS shares"))
         .drop("duty")
     )
 

@@ -1,15 +1,18 @@
 """Reassigning whole duties among peers until as few as possible are outliers.
 
-A cohort is dealt into small pools, and each pool is balanced greedily in a task of its own. Cohorts
-that still have outliers are dealt again, into different pools, for as long as that helps.
-
-Months are balanced side by side. Duties within half a day of a month's edge therefore stay where
-they are: their hours may count in the other month, and two months' moves could collide there.
+A move is *legal* if the taker keeps a full rest around the duty, the two are peers in every month in which
+its hours count, and neither ends further from the band in any of those months. It is *helpful* if one of
+them ends nearer. The job stops only when no helpful move is left.
+
+The first pass deals each cohort into small pools and balances them greedily, all months at once; duties
+near a month's edge wait, since two months' moves could collide there. In later passes the remaining
+outliers visit other pools, at last all of them, and collect offers for any duty. Nobody accepts two offers
+in one pass, so none can collide. Only the moves are ever rewritten.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 from crewbalance.analysis.fatigue import MIN_REST_MINUTES, build_duties
 from crewbalance.catalog import query
 from crewbalance.config import FIXED_HOURS
-from crewbalance.functions.times import DAY, as_timestamp, instant
-from crewbalance.kernels import balance_pool
+from crewbalance.functions.times import as_timestamp, instant
+from crewbalance.kernels import balance_pool, collect_offers
 from crewbalance.operators.joins import attach
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
@@ -29,36 +32,56 @@ from crewbalance.sources.tables import load_schedule
 # Rests leave room for under a hundred duties per person and month, so this bounds a pool's rows too.
 POOL_SIZE = 96
 
+# Outliers first visit this many pools, and this many times more whenever a pass finds nothing.
+REACH = 8
+
 # Gaps are counted in a unit that holds both hundredths of an hour and minutes exactly.
 TICKS_PER_HOUR = 300
+TICKS_PER_MINUTE = TICKS_PER_HOUR // 60
 
-MONTH_EDGE_MINUTES = DAY // 2
+DUTY = ["giver", "starts"]
+_MOVE = "giver string, starts long, holder string"
 
 
 def reassign_duties(
     people: DataFrame, duties: DataFrame, limit_hours: float = FIXED_HOURS, pool_size: int = POOL_SIZE
 ) -> DataFrame:
-    """One row per duty to move, with both people's gaps to the cohort average before and after all moves."""
+    """One row per duty of `build_duties` to move, with both people's gaps before and after all moves.
+
+    `period`, `cohort` and the gaps are those of the first month in which the duty's hours count.
+    """
     limit = round(limit_hours * TICKS_PER_HOUR)
-    rows, settled = _people_and_duties(people, duties, limit, pool_size), []
-    while True:
-        pass_no = len(settled) + 1
-        rows = _balance_pools(rows, limit, pass_no)
-        worth_another = f"any(moved_in = {pass_no}) AND any(abs(gap) > {limit})"
-        unsettled = rows.where("pools > 1").groupBy("cohort").agg(F.expr(worth_another).alias("open")).where("open")
-        rows = attach(rows, unsettled, ["cohort"])
-        settled.append(rows.where("open IS NULL AND (moved_in > 0 OR NOT is_duty)"))
-        rows = rows.where("open").drop("open")
-        if rows.isEmpty():
-            return _describe_moves(materialize(reduce(DataFrame.unionByName, settled)), people)
+    ticks = f"transform(shares, s -> named_struct('period', s.period, 'worth', s.block_minutes * {TICKS_PER_MINUTE}))"
+    duties = materialize_as_table(duties.withColumnRenamed("crew_id", "giver").withColumn("shares", F.expr(ticks)))
+    members = materialize_as_table(_members(people, duties, limit, pool_size))
+    first_moves = _balance_pools(members, duties, limit).withColumn("moved_in", F.lit(1))
+    moves = materialize_as_table(first_moves.join(duties, DUTY))
+
+    reach = REACH
+    for pass_no in count(2):
+        standing = _standing(members, moves)
+        outliers = materialize(standing.where(f"uneven AND abs(gap) > {limit}"))
+        most_pools = outliers.agg(F.max("pools")).first()[0]
+        if not most_pools:
+            break
+        seats = _seat_visits(standing, outliers, reach, pass_no, pool_size)
+        accepted = materialize(_accept(_offers(seats, standing, _held(duties, moves), limit)))
+        if not accepted.isEmpty():
+            newest = attach(duties, accepted, DUTY, "inner").withColumn("moved_in", F.lit(pass_no))
+            moves = materialize_as_table(attach(moves, accepted.select(*DUTY), DUTY, "left_anti").unionByName(newest))
+        elif reach < most_pools:
+            reach *= REACH
+        else:
+            break
+    return _describe_moves(moves, standing)
 
 
 @query
 def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
     """The duties to hand from one peer to another, without causing overlaps or short rests.
 
-    Every taker keeps eight hours of rest around the duty, and nobody becomes an outlier by a move.
-    `moved_in` is the pass that found the move.
+    Every taker keeps eight hours of rest around the duty, and nobody ends further from the band of ten
+    hours. No further such move would bring an outlier nearer. `moved_in` is the pass that found the move.
     """
     legs = crew_legs(load_schedule(spark, tables))
     legs = materialize(legs.select(*CREW_MONTH, "thousandths", "departs", "arrives", "block_minutes"))
@@ -66,58 +89,117 @@ def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
     return reassign_duties(people, build_duties(legs.where(is_timed_assignment())))
 
 
-def _people_and_duties(people: DataFrame, duties: DataFrame, limit: int, pool_size: int) -> DataFrame:
-    """For cohorts with an outlier: a row per person, and one per duty that touches the person's month."""
-    gap = f"excess * {TICKS_PER_HOUR // 100} AS gap"
-    holders = people.selectExpr(*CREW_MONTH, "cohort", "roster_line AS holder", gap)
-    cohorts = holders.groupBy("cohort").agg(
-        F.expr(f"ceil(count(*) / {pool_size}) AS pools"), F.expr(f"count(*) > 1 AND any(abs(gap) > {limit}) AS uneven")
+def _members(people: DataFrame, duties: DataFrame, limit: int, pool_size: int) -> DataFrame:
+    """Each crew month's gap and pool. Only duties between its cohort's `opens` and `closes` can be in the way."""
+    gaps = people.selectExpr(*CREW_MONTH, "cohort", f"excess * {TICKS_PER_HOUR // 100} AS gap")
+    extents = (
+        duties.selectExpr("giver AS crew_id", "explode(shares.period) AS period", "starts", "ends")
+        .groupBy(*CREW_MONTH)
+        .agg(F.min("starts").alias("starts"), F.max("ends").alias("ends"))
     )
-    holders = attach(holders, cohorts.where("uneven").drop("uneven"), ["cohort"], "inner")
-
-    first, last = (f"trunc(date_from_unix_date(int(floor({edge} / {DAY}))), 'month')" for edge in ("starts", "ends"))
-    opens, closes = instant("period"), instant(F.add_months("period", 1))
-    held = (
-        duties.withColumn("period", F.expr(f"explode(sequence({first}, {last}, INTERVAL 1 MONTH))"))
-        .join(holders.drop("gap"), list(CREW_MONTH))
-        .withColumns(
-            {
-                "is_duty": F.lit(True),
-                "giver": F.col("holder"),
-                "worth": F.col("block_minutes") * (TICKS_PER_HOUR // 60),
-                "movable": F.least(F.col("starts") - opens, closes - F.col("ends")) >= MONTH_EDGE_MINUTES,
-            }
-        )
+    cohorts = gaps.join(extents, list(CREW_MONTH), "left").groupBy("cohort").agg(
+        F.expr(f"ceil(count(*) / {pool_size}) AS pools"),
+        F.expr(f"count(*) > 1 AND count(starts) > 0 AND any(abs(gap) > {limit}) AS uneven"),
+        F.expr(f"min(starts) - {MIN_REST_MINUTES} AS opens"),
+        F.expr(f"max(ends) + {MIN_REST_MINUTES} AS closes"),
     )
-    rows = held.unionByName(holders, allowMissingColumns=True).drop(*CREW_MONTH)
-    return rows.fillna(0).fillna(False).withColumn("moved_in", F.lit(0))
+    return attach(gaps, cohorts, ["cohort"]).withColumn("pool", F.expr("pmod(xxhash64(crew_id), pools)"))
+
 
+def _held(duties: DataFrame, moves: DataFrame) -> DataFrame:
+    return attach(duties, moves.select(*DUTY, "holder"), DUTY).withColumn("holder", F.coalesce("holder", "giver"))
 
-def _balance_pools(rows: DataFrame, limit: int, pass_no: int) -> DataFrame:
-    dealt = rows.withColumn("pool", F.expr(f"pmod(xxhash64({pass_no}, holder), pools)"))
-    balanced = dealt.groupBy("cohort", "pool").applyInArrow(
-        lambda pool: balance_pool(pool, limit, MIN_REST_MINUTES, pass_no), dealt.schema.toNullable()
+
+def _standing(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """The members with their `gap` after the moves, and their `first_gap`."""
+    changes = (
+        moves.selectExpr("giver", "holder", "inline(shares)")
+        .selectExpr("period", "stack(2, giver, -worth, holder, worth) AS (crew_id, change)")
+        .groupBy(*CREW_MONTH)
+        .agg(F.sum("change").alias("change"))
     )
-    return materialize_as_table(balanced.drop("pool"))
+    moved = {"first_gap": F.col("gap"), "gap": F.expr("gap + coalesce(change, 0)")}
+    return attach(members, changes, CREW_MONTH).withColumns(moved).drop("change")
+
+
+def _duties_of(seats: DataFrame, held: DataFrame) -> DataFrame:
+    return seats.join(held, F.expr("crew_id = holder AND ends > opens AND starts < closes"))
 
 
-def _describe_moves(rows: DataFrame, people: DataFrame) -> DataFrame:
-    outcomes = people.join(rows.where("NOT is_duty").selectExpr("holder AS roster_line", "gap"), "roster_line")
+def _balance_pools(members: DataFrame, duties: DataFrame, limit: int) -> DataFrame:
+    seats = members.where("uneven")
+    margin = F.least(F.col("starts") - instant("period"), instant(F.add_months("period", 1)) - F.col("ends"))
+    held = _duties_of(seats, duties.withColumn("holder", F.col("giver"))).select(
+        "cohort", "pool", "holder", "starts", "ends",
+        F.lit(True).alias("is_duty"),
+        (F.col("block_minutes") * TICKS_PER_MINUTE).alias("worth"),
+        ((2 * margin >= MIN_REST_MINUTES) & F.expr("forall(shares, s -> s.period = period)")).alias("movable"),
+    )
+    rows = held.unionByName(seats.selectExpr("cohort", "pool", "crew_id AS holder", "gap"), allowMissingColumns=True)
+    pools = rows.fillna(0).fillna(False).groupBy("cohort", "pool")
+    return pools.applyInArrow(lambda pool: balance_pool(pool, limit, MIN_REST_MINUTES), _MOVE)
+
+
+def _seat_visits(standing: DataFrame, outliers: DataFrame, reach: int, pass_no: int, pool_size: int) -> DataFrame:
+    """Who meets whom: each outlier is a `guest` in `reach` pools, in a `party` of about a pool's size."""
+    visits = f"least({reach}, pools)"
+    parties = outliers.groupBy("cohort").agg(F.expr(f"ceil(sum({visits} / pools) / {pool_size}) AS parties"))
+    guests = (
+        attach(outliers, parties, ["cohort"])
+        .withColumn("step", F.expr(f"explode(sequence(1, {visits}))"))
+        .withColumn("pool", F.expr(f"(pmod(xxhash64({pass_no}, crew_id), pools) + step) % pools"))
+        .selectExpr(*standing.columns, "pmod(hash(crew_id), parties) AS party", "true AS guest")
+    )
+    hosts = attach(standing, guests.select("cohort", "pool", "party").distinct(), ["cohort", "pool"], "inner")
+    everyone = guests.unionByName(hosts.withColumn("guest", F.lit(False)))
+    seats = everyone.groupBy("cohort", "pool", "party", *CREW_MONTH, "opens", "closes")
+    return materialize_as_table(seats.agg(F.expr("any(guest) AS guest")))
+
+
+def _offers(seats: DataFrame, standing: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+    meeting = ["cohort", "pool", "party"]
+    months = standing.selectExpr("crew_id", "period AS month", "cohort AS peers", "gap")
+    people = seats.join(months, "crew_id").select(*meeting, "crew_id", "guest", "period", "month", "peers", "gap")
+    duties = _duties_of(seats, held).select(*meeting, "crew_id", *DUTY, "ends", "shares")
+    return (
+        people.unionByName(duties, allowMissingColumns=True)
+        .groupBy(*meeting)
+        .applyInArrow(
+            lambda rows: collect_offers(rows, limit, MIN_REST_MINUTES),
+            f"relief long, guest string, host string, moves array<struct<{_MOVE}>>",
+        )
+    )
+
+
+def _accept(offers: DataFrame) -> DataFrame:
+    """The moves of those offers that are the best for both parties. The very best offer always is."""
+    return (
+        offers.selectExpr("struct(*) AS offer", "explode(array(guest, host)) AS crew_id")
+        .groupBy("crew_id")
+        .agg(F.max("offer").alias("offer"))
+        .groupBy("offer")
+        .count()
+        .where("count = 2")
+        .selectExpr("inline(offer.moves)")
+    )
+
 
+def _describe_moves(moves: DataFrame, standing: DataFrame) -> DataFrame:
     def party(role: str, *shared: str) -> DataFrame:
-        return outcomes.selectExpr(
+        return standing.selectExpr(
             *shared,
-            f"roster_line AS {role}",
+            "period",
             f"crew_id AS {role}_id",
-            f"excess / 100 AS {role}_gap_before",
+            f"first_gap / {TICKS_PER_HOUR} AS {role}_gap_before",
             f"gap / {TICKS_PER_HOUR} AS {role}_gap_after",
         )
 
     return (
-        rows.where("is_duty")
-        .withColumnRenamed("holder", "taker")
-        .join(party("giver", "period"), "giver")
-        .join(party("taker"), "taker")
+        moves.where("holder != giver")
+        .withColumnsRenamed({"giver": "giver_id", "holder": "taker_id"})
+        .withColumn("period", F.array_min("shares.period"))
+        .join(party("giver", "cohort"), ["giver_id", "period"])
+        .join(party("taker"), ["taker_id", "period"])
         .select(
             "period", "cohort", "giver_id", "taker_id",
             as_timestamp("starts").alias("duty_start"),

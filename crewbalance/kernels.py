@@ -1,4 +1,4 @@
-"""The three loops that column expressions cannot state. Each runs in a task, on a bounded group.
+"""The few loops that column expressions cannot state. Each runs in a task, on a bounded group.
 
 They are shipped with the job, so executors need NumPy and Arrow but not this package.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,7 +64,7 @@ def _leaders(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "leader": nodes[leader], "priority": priorities[leader]})
 
 
-def balance_pool(rows: pa.Table, limit: int, min_rest: int, pass_no: int) -> pa.Table:
+def balance_pool(rows: pa.Table, limit: int, min_rest: int) -> pa.Table:
     """Move duties within a pool of peers for as long as that brings somebody nearer to the band.
 
     The pool has one row per person, with their `gap`, and one per duty, with its `worth` in the same
@@ -75,9 +76,9 @@ def balance_pool(rows: pa.Table, limit: int, min_rest: int, pass_no: int) -> pa.
         progress = False
         for person in np.argsort(np.abs(pool.gap), kind="stable"):
             while abs(pool.gap[person]) > limit and (move := pool.best_move(person, limit)):
-                pool.move(*move, pass_no)
+                pool.move(*move)
                 progress = True
-    return pool.to_table()
+    return pool.moves()
 
 
 class _Pool:
@@ -86,12 +87,13 @@ class _Pool:
     def __init__(self, rows: pa.Table, min_rest: int) -> None:
         rows = rows.sort_by([("is_duty", "ascending"), ("holder", "ascending"), ("starts", "ascending")])
         size = rows.num_rows - int(rows["is_duty"].to_numpy().sum())
-        self.people, self.duties, self.min_rest = rows[:size], rows[size:], min_rest
-        self.ids, self.gap = (self.people[name].to_numpy().copy() for name in ("holder", "gap"))
-        self.starts, self.ends, self.worth, self.movable, self.moved_in = (
-            self.duties[name].to_numpy().copy() for name in ("starts", "ends", "worth", "movable", "moved_in")
+        people, duties, self.min_rest = rows[:size], rows[size:], min_rest
+        self.ids, self.gap = (people[name].to_numpy().copy() for name in ("holder", "gap"))
+        self.starts, self.ends, self.worth, self.movable = (
+            duties[name].to_numpy().copy() for name in ("starts", "ends", "worth", "movable")
         )
-        self.owner = np.searchsorted(self.ids, self.duties["holder"].to_numpy())
+        self.giver = np.searchsorted(self.ids, duties["holder"].to_numpy())
+        self.owner = self.giver.copy()
         # For each duty and person: how many of the person's own duties are in the way.
         self.blockers = np.stack([self._clashes(self.owner == person) for person in range(size)], axis=1)
 
@@ -107,18 +109,16 @@ class _Pool:
         best = helpful[np.argmax((before**2 - after**2).sum(axis=0)[helpful])]
         return duty[best], taker[best]
 
-    def move(self, duty: int, taker: int, pass_no: int) -> None:
+    def move(self, duty: int, taker: int) -> None:
         parties = [self.owner[duty], taker]
         self.gap[parties] += [-self.worth[duty], self.worth[duty]]
         self.blockers[:, parties] += np.outer(self._clashes(np.array([duty])), [-1, 1])
-        self.owner[duty], self.movable[duty], self.moved_in[duty] = taker, False, pass_no
+        self.owner[duty], self.movable[duty] = taker, False
 
-    def to_table(self) -> pa.Table:
-        held = {"holder": self.ids[self.owner], "movable": self.movable, "moved_in": self.moved_in}
-        return pa.concat_tables(
-            pa.table({name: changed.get(name, part[name]) for name in part.column_names})
-            for part, changed in ((self.people, {"gap": self.gap}), (self.duties, held))
-        )
+    def moves(self) -> pa.Table:
+        moved, ids = self.owner != self.giver, pa.array(self.ids, pa.string())
+        giver, holder = (ids.take(who[moved]) for who in (self.giver, self.owner))
+        return pa.table({"giver": giver, "starts": self.starts[moved], "holder": holder})
 
     def _possible_moves(self, person: int) -> tuple[np.ndarray, np.ndarray]:
         if self.gap[person] > 0:
@@ -132,3 +132,61 @@ class _Pool:
         starts_too_soon = self.starts[:, None] < self.ends[duties] + self.min_rest
         ends_too_late = self.starts[duties] < self.ends[:, None] + self.min_rest
         return (starts_too_soon & ends_too_late).sum(axis=1)
+
+
+def collect_offers(rows: pa.Table, limit: int, min_rest: int) -> pa.Table:
+    """For each guest of a meeting, the best exchange of duties with somebody who is not yet spoken for.
+
+    The meeting has one row per person and month, with their `peers` and `gap`, and one per duty.
+    """
+    months, duties, guests = defaultdict(dict), defaultdict(list), {}
+    for row in rows.sort_by([("crew_id", "ascending"), ("starts", "ascending")]).to_pylist():
+        if row["giver"] is not None:
+            worth = sum((Counter({share["period"]: share["worth"]}) for share in row["shares"]), Counter())
+            duties[row["crew_id"]].append({**row, "worth": worth})
+            continue
+        months[row["crew_id"]][row["month"]] = row
+        if row["guest"]:
+            guests[row["crew_id"]] = row["period"]
+
+    offers, free = [], list(months)
+    for guest, period in guests.items():
+        if guest in free:
+            hosts = (host for host in free if host != guest)
+            options = (_exchange(guest, host, period, months, duties, limit, min_rest) for host in hosts)
+            best = max(options, key=lambda offer: (offer["relief"], -len(offer["moves"])), default=None)
+            if best and best["relief"]:
+                offers.append(best)
+                free = [person for person in free if person not in (guest, best["host"])]
+    move = pa.struct({"giver": pa.string(), "starts": pa.int64(), "holder": pa.string()})
+    columns = {"relief": pa.int64(), "guest": pa.string(), "host": pa.string(), "moves": pa.list_(move)}
+    return pa.Table.from_pylist(offers, pa.schema(columns))
+
+
+def _exchange(guest: str, host: str, period: object, months: dict, duties: dict, limit: int, min_rest: int) -> dict:
+    """The duties of a month that one of the two can hand to the other, most helpful first, while any helps."""
+    giver, taker = (guest, host) if months[guest][period]["gap"] > 0 else (host, guest)
+    shared = {at for at, own in months[giver].items() if own["peers"] == months[taker].get(at, {}).get("peers")}
+    gaps = {(sign, month): months[who][month]["gap"] for sign, who in ((-1, giver), (1, taker)) for month in shared}
+    candidates = [
+        duty
+        for duty in duties[giver]
+        if period in duty["worth"]
+        and all(share["period"] in shared for share in duty["shares"])
+        and all(max(duty["starts"] - own["ends"], own["starts"] - duty["ends"]) >= min_rest for own in duties[taker])
+    ]
+
+    def gaps_after(duty: dict) -> dict:
+        return {(sign, at): gaps[sign, at] + sign * worth for at, worth in duty["worth"].items() for sign in (-1, 1)}
+
+    def relief(duty: dict) -> int:
+        gains = [max(abs(gaps[key]), limit) - max(abs(gap), limit) for key, gap in gaps_after(duty).items()]
+        return sum(gains) if min(gains) >= 0 else 0
+
+    offer = {"relief": 0, "guest": guest, "host": host, "moves": []}
+    while candidates and relief(best := max(candidates, key=relief)):
+        offer["relief"] += relief(best)
+        offer["moves"].append({"giver": best["giver"], "starts": best["starts"], "holder": taker})
+        gaps |= gaps_after(best)
+        candidates.remove(best)
+    return offer
