@@ -23,6 +23,7 @@ from crewbalance.sources.storage import materialize
 from crewbalance.sources.tables import load_schedule
 
 ORDINARY_LEG_SEATS = 32
+SQUADS_PER_BLOCK = 128
 MIN_SHARED_DATES = 2
 
 
@@ -109,16 +110,43 @@ def _squad_links(crowd: DataFrame) -> DataFrame:
     # Two squads that share two legs share one that is the largest of neither, so only those are tried.
     by_size = F.struct("aboard", *LEG)
     squad_seats = join_lookup(crowd.withColumnRenamed("node", "b"), squads.select("b"), ["b"], "left_semi")
-    largest = squad_seats.groupBy("b").agg(F.max(by_size).alias("largest"))
-    tried = attach(squad_seats, largest, ["b"]).where(by_size < F.col("largest")).select("b", *LEG)
-    candidates = tried.withColumnRenamed("b", "a").join(tried, list(LEG)).select("a", "b").distinct()
-    between = materialize(_dates_in_crowds(candidates, crowd).where(_linked("crowd_dates")).join(squads, "b"))
-
-    reach = between.groupBy(F.col("a").alias("b")).agg(F.expr("sum(size) - 1 AS partners"))
+    largest = materialize(squad_seats.groupBy("b").agg(F.max(by_size).alias("largest")))
+    tried = attach(squad_seats, largest, ["b"]).where(by_size < F.col("largest")).select("b", *LEG, "dates")
+    pairs = tiled_pairs(tried).groupBy("a", "b").agg(F.bit_or("dates").alias("dates"))
+    for one, other in ("ab", "ba"):
+        pairs = attach(pairs, largest.selectExpr(f"b AS {one}", *(f"largest.{name}" for name in LEG)), [one])
+        pairs = attach(pairs, squad_seats.selectExpr(f"b AS {other}", *LEG, "dates AS also"), [other, *LEG])
+        pairs = pairs.selectExpr("a", "b", "dates | coalesce(also, 0) AS dates")
+    between = materialize(pairs.where(_linked("dates")))
+
+    others = attach(_both_ways(between), squads.select("b", "size"), ["b"]).selectExpr("a AS b", "size")
+    reach = others.unionByName(squads.select("b", "size")).groupBy("b").agg(F.expr("sum(size) - 1 AS partners"))
     within = join_lookup(regulars, squads.join(reach, "b"), same_legs).selectExpr("node AS a", "b", "partners")
     return within.unionByName(between.selectExpr("a", "b", "0L AS partners"))
 
 
+def tiled_pairs(seats: DataFrame, block_size: int = SQUADS_PER_BLOCK) -> DataFrame:
+    """Each two squads `a` < `b` of a leg, once, with its `dates`. Exact counts of partners need them all.
+
+    A leg's squads are cut into blocks, and each two blocks meet in a task of their own. The number of tasks
+    is fixed, because adaptive execution would judge these few rows by their size and merge them.
+    """
+    counts = seats.groupBy(*LEG).agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+    tile = [*LEG, "dates", "low", "high"]
+    return (
+        attach(seats, counts, LEG)
+        .selectExpr("*", "pmod(xxhash64(b), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .repartition(int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+        .groupBy(*tile)
+        .agg(*(F.expr(f"collect_list(if(own = {side}, b, NULL)) AS {side}s") for side in ("low", "high")))
+        .selectExpr("*", "explode(lows) AS x")
+        .selectExpr("dates", "low", "high", "x", "explode(highs) AS y")
+        .where("low < high OR x < y")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "dates")
+    )
+
+
 def _linked(dates: str) -> str:
     return f"(bit_count({dates}) >= {MIN_SHARED_DATES})"
 

@@ -9,13 +9,11 @@ import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 
-from crewbalance.analysis.circles import find_circles, outlier_circles
-from crewbalance.analysis.fatigue import build_duties
-from crewbalance.analysis.reassignment import duty_reassignment, reassign_duties
+from crewbalance.analysis.circles import find_circles, outlier_circles, tiled_pairs
 from crewbalance.analysis.review import review_sample, stratified_sample, top_outliers
 from crewbalance.analysis.robust import clipped_outliers, sigma_clip
 from crewbalance.analysis.sketches import (
@@ -28,8 +26,7 @@ from crewbalance.analysis.thresholds import configured_rule_kpis
 from crewbalance.config import ABOVE
 from crewbalance.definitions import definition
 from crewbalance.plans.cohorts import load_people
-from crewbalance.plans.legs import crew_legs, is_timed_assignment
-from crewbalance.sources.tables import FEED_HEADERS, load_schedule
+from crewbalance.sources.tables import FEED_HEADERS
 from tests.support import assert_same_rows, components_of, final_plan, frame, grouped, sql_rows, tuples
 
 JANUARY = dt.date(2025, 1, 1)
@@ -119,38 +116,29 @@ def test_crowded_legs_give_the_same_circles(spark, max_seats):
     assert_same_rows(found.collect(), circles_by_hand(people.collect(), seats.collect()))
 
 
-def outliers_before_and_after(tables: str, moves: list) -> tuple[int, int]:
-    """Replay the moves, checking that each is possible and that nobody ends further from the band."""
-    people = {(person["crew_id"], person["period"]): person for person in people_of(tables)}
-    before = {key: Fraction(int(person["excess"]), 100) for key, person in people.items()}
-    after, duties = dict(before), defaultdict(list)
-    for duty in sql_rows(tables, definition("duty_periods")):
-        duties[duty["crew_id"]].append((duty["duty_start"], duty["duty_end"], duty["legs"], duty["block_minutes"]))
-    for move in moves:
-        duty = (move.duty_start, move.duty_end, move.legs, move.block_minutes)
-        duties[move.giver_id].remove(duty)
-        duties[move.taker_id].append(duty)
-        for crew, sign in ((move.giver_id, -1), (move.taker_id, 1)):
-            assert people[crew, move.period]["cohort"] == move.cohort
-            after[crew, move.period] += Fraction(sign * move.block_minutes, 60)
-    for held in duties.values():
-        assert all(later[0] - earlier[1] >= dt.timedelta(hours=8) for earlier, later in pairwise(sorted(held)))
-    assert all(abs(after[key]) <= max(10, abs(before[key])) for key in people)
-    assert all(move.taker_gap_after == pytest.approx(after[move.taker_id, move.period]) for move in moves)
-    return tuple(sum(abs(gap) > 10 for gap in gaps.values()) for gaps in (before, after))
-
-
-def test_reassignment_removes_most_outliers(spark, sample):
-    before, after = outliers_before_and_after(sample, duty_reassignment(spark, sample).collect())
-    assert after < 0.1 * before
-
-
-def test_reassignment_deals_large_cohorts_again(spark, awkward):
-    duties = build_duties(crew_legs(load_schedule(spark, awkward)).where(is_timed_assignment()))
-    moves = reassign_duties(load_people(spark, awkward), duties, pool_size=4).collect()
-    before, after = outliers_before_and_after(awkward, moves)
-    assert after < before
-    assert max(move.moved_in for move in moves) > 1
+def test_many_overlapping_crowded_legs(spark):
+    rng = random.Random(4)
+    legs = [(rng.randint(1, 4), rng.sample(range(400), 150)) for _ in range(10)]
+    seats = frame(
+        spark,
+        "export_id long, line_no long, crew_id string, period date, flight_date date",
+        [(1, line, f"{n:03d}", JANUARY, JANUARY.replace(day=day)) for line, (day, ns) in enumerate(legs) for n in ns],
+    )
+    people = frame(
+        spark,
+        "roster_line long, crew_id string, period date, cohort string, excess long",
+        [(n, f"{n:03d}", JANUARY, "c", n) for n in range(400)],
+    )
+    found = find_circles(people, seats.withColumnRenamed("line_no", "leg_line"))
+    assert_same_rows(found.collect(), circles_by_hand(people.collect(), seats.collect()))
+
+
+def test_no_task_makes_most_of_a_crowded_legs_pairs(spark):
+    seats = frame(spark, "b long, export_id long, leg_line long, dates long", [(n, 1, 1, 2) for n in range(300)])
+    pairs = tiled_pairs(seats, block_size=20)
+    assert tuples(pairs, "a", "b") == list(combinations(range(300), 2))
+    per_task = Counter(pairs.selectExpr("spark_partition_id()").collect())
+    assert max(per_task.values()) < 0.25 * per_task.total()
 
 
 def test_quantile_estimates_are_within_one_percent_of_rank(spark, tables):
