@@ -24,6 +24,9 @@ POINT = ("hundredths", "legs", "flying_days", "night_minutes")
 AXES = range(len(POINT))
 POINTS_PER_TASK = 250_000
 
+# Every k-means step lowers the cost, so it always settles, and no count of steps is to stop it sooner.
+UNTIL_SETTLED = 2**31 - 1
+
 # The 99.9% point of the chi-squared distribution with four degrees of freedom.
 ANOMALY_SCORE = 18.47
 MIN_GROUP_SIZE = 20
@@ -57,7 +60,7 @@ def cluster_patterns(people: DataFrame, clusters: int = 5, seed: int = 1) -> Dat
     axes = {f"z_{i}": standardized(i, overall[f"mean_{i}"]) for i in AXES}
     dealt = people.select(*CREW_MONTH, "hours", *POINT).repartition(overall["size"] // POINTS_PER_TASK + 1, *CREW_MONTH)
     points = as_vectors(materialize(dealt.sortWithinPartitions(*CREW_MONTH).withColumns(axes)), list(axes))
-    k_means = KMeans(k=clusters, seed=seed, tol=5e-3, maxIter=60, solver="row", predictionCol="cluster")
+    k_means = KMeans(k=clusters, seed=seed, tol=5e-3, maxIter=UNTIL_SETTLED, solver="row", predictionCol="cluster")
     assigned = k_means.fit(points).transform(points) if overall["size"] else points.withColumn("cluster", F.lit(0))
 
     means = assigned.groupBy("cluster").agg(*(F.expr(f"sum({POINT[i]}) / count(*) AS mean_{i}") for i in AXES))
