@@ -3,13 +3,16 @@
 An update writes new files and then a small commit that lists the folders now making up the table.
 So a job can read the table that it is replacing, a failed update changes nothing, and months that
 an update does not touch keep their files. Nothing is ever deleted. A table has one writer at a time.
+
+Appended folders are merged whenever several of similar size have gathered, so their number and the cost of
+rewriting a row both grow with the logarithm of the table's size.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,10 @@ from pyspark.sql.types import StructType
 from crewbalance.sources.storage import Location, unique_token
 
 Months = Collection[dt.date]
+Merge = Callable[[DataFrame], DataFrame]
 
 _ANY_MONTH = "*"
+_FOLDERS_PER_MERGE = 4
 
 
 def months_of(rows: DataFrame) -> list[dt.date]:
@@ -57,15 +62,18 @@ class StoredTable:
         if "schema" not in commit:
             raise FileNotFoundError(f"no table at {self._root}")
         wanted = commit["folders"] if months is None else [month.isoformat() for month in months]
-        paths = [f"{self._root}/{folder}" for key in wanted for folder in commit["folders"].get(key, [])]
-        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
+        folders = [folder for key in wanted for folder in commit["folders"].get(key, [])]
+        return self._read(folders, StructType.fromJson(commit["schema"]))
 
     def overwrite(self, rows: DataFrame, **note: Any) -> None:
         self._commit(rows, {_ANY_MONTH: [self._write(rows)]}, note)
 
     def append(self, rows: DataFrame, **note: Any) -> None:
-        earlier = self._current()["folders"].get(_ANY_MONTH, [])
-        self._commit(rows, {_ANY_MONTH: [*earlier, self._write(rows)]}, note)
+        self._extend(rows, {_ANY_MONTH: [self._write(rows)]}, lambda gathered: gathered, note)
+
+    def append_by_month(self, rows: DataFrame, merge: Merge, **note: Any) -> None:
+        """Add rows to their months. Where folders are merged, `merge` may reduce their rows."""
+        self._extend(rows, self._write_months(rows), merge, note)
 
     def overwrite_by_month(self, rows: DataFrame, **note: Any) -> None:
         """Replace the whole table by `rows`, stored by their non-null `period`."""
@@ -90,6 +98,28 @@ class StoredTable:
         used = {folder.split("/")[0] for folders in self._current()["folders"].values() for folder in folders}
         return [f"{self._root}/{name}" for name in self._root.names() if name.startswith("data-") and name not in used]
 
+    def _extend(self, rows: DataFrame, written: dict[str, list[str]], merge: Merge, note: dict[str, Any]) -> None:
+        folders = self._current()["folders"]
+        for key, new in written.items():
+            folders[key] = folders.get(key, []) + new
+            if (alike := self._newest_alike(folders[key])) >= _FOLDERS_PER_MERGE:
+                merged = merge(self._read(folders[key][-alike:], rows.schema))
+                folders[key][-alike:] = [self._write(merged.hint("rebalance"))]
+        self._commit(rows, folders, note)
+
+    def _newest_alike(self, folders: list[str]) -> int:
+        """How many folders follow the last one that is over twice as large as all after it."""
+        later = 0
+        for number, folder in enumerate(reversed(folders)):
+            size = (self._root / folder).size()
+            if number and size > 2 * later:
+                return number
+            later += size
+        return len(folders)
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data-{unique_token()}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")

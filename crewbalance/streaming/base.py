@@ -1,22 +1,21 @@
 """What all streaming jobs share: the source, the query, and applying each batch exactly once.
 
 Exports come months late and no month is ever closed, so there is no watermark and state cannot be
-dropped. It lives in tables stored by month, where a batch rewrites only the months that it touches.
+dropped. It lives in tables stored by month, to which a batch adds only its own changes; readers merge them.
 Every commit notes its batch, so a batch that Spark replays after a failure is skipped by the tables
 that already have it and applied by those that do not.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewbalance.sources.storage import materialize
-from crewbalance.sources.stored import StoredTable, months_of
+from crewbalance.sources.storage import Location
+from crewbalance.sources.stored import Merge, StoredTable
 from crewbalance.sources.tables import SCHEMAS
 
 
@@ -26,7 +25,12 @@ def read_schedule_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 
 class ScheduleStream(ABC):
-    """A job that keeps its tables and its progress in `folder`. Start it again there to resume."""
+    """A job that keeps its tables and its progress in `folder`. Start it again there to resume.
+
+    It fails if its progress has been reset, or if it `needs_whole_exports` and one comes in two batches.
+    """
+
+    needs_whole_exports = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -42,7 +46,7 @@ class ScheduleStream(ABC):
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a stream at an interval such as `"5 minutes"`, or else only what has arrived by now."""
-        writer = lines.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self._folder}/_progress")
+        writer = lines.writeStream.foreachBatch(self._admit).option("checkpointLocation", f"{self._folder}/_progress")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, lines: DataFrame) -> None:
@@ -52,22 +56,41 @@ class ScheduleStream(ABC):
     def table(self, name: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/{name}")
 
+    def _admit(self, batch: DataFrame, batch_id: int) -> None:
+        self._check_progress()
+        if self.needs_whole_exports:
+            self._record_exports(batch, batch_id)
+        self.apply(batch, batch_id)
+
+    def _check_progress(self) -> None:
+        """Batch numbers start again with new progress, so the tables are tied to the query that began them."""
+        folder = Location(self._spark, self._folder)
+        owner, query = folder / "_query.json", (folder / "_progress/metadata").read_json()["id"]
+        if not owner.exists():
+            owner.create_json(query)
+        if owner.read_json() != query:
+            raise RuntimeError(f"the progress in {folder} was reset, but its tables were not; use a new folder")
+
+    def _record_exports(self, batch: DataFrame, batch_id: int) -> None:
+        seen, arrived = self.table("exports"), batch.select("export_id").distinct()
+        if not lacks(seen, batch_id):
+            return
+        if seen.version:
+            complaint = "'export ' || export_id || ' came in an earlier batch too, but must land whole'"
+            arrived = arrived.join(seen.read().withColumn("again", F.lit(True)), "export_id", "left")
+            arrived = arrived.selectExpr(f"if(again, raise_error({complaint}), export_id) AS export_id")
+        seen.append(arrived, batch=batch_id)
+
 
 def lacks(table: StoredTable, batch_id: int) -> bool:
     """Whether the batch has yet to be applied to the table."""
     return table.note.get("batch", -1) < batch_id
 
 
-def accumulate(
-    table: StoredTable, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> list[dt.date]:
-    """Fold a batch's rows into a table stored by month, and return the months that they touch.
+def accumulate(table: StoredTable, batch_id: int, rows: DataFrame, merge: Merge) -> None:
+    """Upsert a batch's rows into a table stored by month, at a cost that follows the batch and not the table.
 
-    `merge` reduces rows to one per key, and must accept its own output.
+    `merge` reduces rows to one per key and must accept its own output. Apply it to whatever is read back.
     """
-    arrived = materialize(merge(rows))
-    months = months_of(arrived)
     if lacks(table, batch_id):
-        merged = merge(arrived.unionByName(table.read(months))) if table.version else arrived
-        table.replace_months(merged, months, batch=batch_id)
-    return months
+        table.append_by_month(merge(rows), merge, batch=batch_id)

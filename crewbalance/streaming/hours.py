@@ -28,7 +28,7 @@ class MonthlyHoursStream(ScheduleStream):
 
     def read(self) -> DataFrame:
         hours = (monthly_hundredths("thousandths") / 100).alias("hours")
-        return self.table("monthly_hours").read().select(*CREW_MONTH, hours, "line_count", "last_received")
+        return self._merge(self.table("monthly_hours").read()).select(*CREW_MONTH, hours, "line_count", "last_received")
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ class OutlierLabelsStream(ScheduleStream):
         totals, labels = self.table("monthly_totals"), self.table("labels")
         if not lacks(labels, batch_id):
             return
-        months = accumulate(totals, batch_id, flown_hours(batch), monthly_totals)
+        arrived = materialize(monthly_totals(flown_hours(batch)))
+        months = months_of(arrived)
+        accumulate(totals, batch_id, arrived, monthly_totals)
         roster, status = (in_months(listing, months) for listing in self._listings)
         people = judge_people(roster_entries(roster, status, totals.read(months)), self._rules)
         shown = (*CREW_MONTH, "cohort", "hours", "average", "sd", *(rule.label_column for rule in self._rules))
@@ -75,16 +77,17 @@ class HoursAlertStream(ScheduleStream):
         if not lacks(totals, batch_id):
             return
         lines = materialize(dated_lines(batch).where(is_identified()).drop("crew_rank", "block_minutes"))
-        months = months_of(lines)
-        parts = lines.selectExpr(*CREW_MONTH, "thousandths", "0L AS before")
+        arrived = materialize(monthly_totals(lines))
+        parts = arrived.withColumn("before", F.lit(0))
         if totals.version:
-            parts = parts.unionByName(totals.read(months).withColumn("before", F.col("thousandths")))
-        sums = materialize(parts.groupBy(*CREW_MONTH).agg(*(F.sum(n).alias(n) for n in ("thousandths", "before"))))
+            earlier = attach(totals.read(months_of(arrived)), arrived.select(*CREW_MONTH), CREW_MONTH, "left_semi")
+            parts = parts.unionByName(earlier.withColumn("before", F.col("thousandths")))
+        sums = parts.groupBy(*CREW_MONTH).agg(*(F.sum(name).alias(name) for name in ("thousandths", "before")))
 
         # The alerts go first: finding them again needs the totals from before this batch.
         if lacks(alerts, batch_id):
             alerts.append(self._crossing_lines(batch, lines, sums), batch=batch_id)
-        totals.replace_months(sums.drop("before"), months, batch=batch_id)
+        totals.append_by_month(arrived, monthly_totals, batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.table("alerts").read()
@@ -127,7 +130,7 @@ class LateArrivalsStream(ScheduleStream):
         days = "datediff(received_day, last_day(period))"
         figures = ("line_count", "exports", "thousandths / 1000 AS hours", "no_id_lines")
         lateness = (f"{days} AS days_after_close", f"{days} > {REPORTING_DAYS} AS late")
-        return self.table("arrivals").read().selectExpr(*self.KEYS, *figures, *lateness)
+        return self._merge(self.table("arrivals").read()).selectExpr(*self.KEYS, *figures, *lateness)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("line_count", "exports", "thousandths", "no_id_lines")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewbalance.operators.joins import attach
 from crewbalance.operators.scans import last_values
 from crewbalance.plans.legs import FLIGHT, build_legs
 from crewbalance.plans.schedule import CORE_VALUES, block_hours, fill_lines, leg_timestamp, parse_lines
@@ -16,10 +17,11 @@ from crewbalance.streaming.base import ScheduleStream, accumulate, lacks
 class LegDetailsStream(ScheduleStream):
     """Cleans lines as they arrive, in line order per export; a batch may end anywhere.
 
-    One stored row per export holds its last values. Put ahead of the export's next lines, it makes
-    the ordinary fill continue where the previous batch stopped.
+    Each batch stores one row per export with its last values. Put ahead of the export's next lines,
+    these make the ordinary fill continue where the previous batch stopped.
     """
 
+    needs_whole_exports = False
     TEXTS = ("flt", "reg", "ac", "dep", "arr")
     CLOCKS = ("std", "ata")
 
@@ -30,7 +32,8 @@ class LegDetailsStream(ScheduleStream):
         cells = (*self.TEXTS, *self.CLOCKS)
         lines = parse_lines(batch, cells).withColumn("is_new", F.lit(True))
         if carry.version:
-            lines = lines.unionByName(carry.read(), allowMissingColumns=True)
+            earlier = attach(carry.read(), batch.select("export_id").distinct(), ["export_id"], "left_semi")
+            lines = lines.unionByName(earlier, allowMissingColumns=True)
 
         latest = [F.max("line_no").alias("line_no"), *last_values([*CORE_VALUES, *cells], "line_no")]
         with JobPool(self._spark) as pool:
@@ -38,7 +41,7 @@ class LegDetailsStream(ScheduleStream):
             # The lines are committed first: cleaning them again needs the values from before this batch.
             if lacks(details, batch_id):
                 details.append(self._shown(fill_lines(lines, cells).where("is_new")), batch=batch_id)
-        carry.overwrite(next_carry.result(), batch=batch_id)
+        carry.append(next_carry.result(), batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.table("leg_details").read()
@@ -65,7 +68,7 @@ class LatestLegsStream(ScheduleStream):
     def read(self) -> DataFrame:
         current = ("export_id", "line_no", "received_at", "arr", "block_minutes", "crew_lines")
         change = "latest.block_minutes - earliest.block_minutes AS block_change"
-        flights = self.table("flights").read()
+        flights = self._merge(self.table("flights").read())
         return flights.selectExpr(*FLIGHT, *(f"latest.{name}" for name in current), "versions", change)
 
     @staticmethod
