@@ -84,21 +84,31 @@ def rotation_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
     Usually a leg in between is missing from the exports, and its crew lack the hours.
     `missing_minutes` is the mean block time between the two airports, if anyone flew it; compare it with
-    `ground_minutes`. Only the latest version of each flight counts.
+    `ground_minutes`. Only the latest version of each flight counts. A leg without a valid departure time has
+    no place in the aircraft's day, but there is no gap where such legs of those dates leave the one airport
+    and reach the other.
     """
     details = ("reg", "arr", "departs", "arrives")
     latest = F.max_by(F.struct(*details), F.struct("received_at", *LEG)).alias("leg")
     legs = leg_headers(load_schedule(spark, tables), ["flt", "reg", "dep", "arr"])
-    flights = materialize(legs.groupBy(*FLIGHT).agg(latest).select(*FLIGHT, "leg.*").dropna())
+    unnumbered = F.when(F.isnull("flt"), F.struct(*LEG))
+    current = legs.groupBy(*FLIGHT, unnumbered).agg(latest).select(*FLIGHT, "leg.*")
+    current = materialize(current.dropna(subset=["flight_date", "reg"]))
+    flights = current.where("departs IS NOT NULL")
 
     # One row per aircraft and minute, so the calendar bounds the window even for a placeholder registration.
     landings = (
         flights.groupBy("reg", "departs")
-        .agg(F.expr("max(struct(arrives AS landed, arr AS landed_at)) AS landing"))
+        .agg(F.expr("max(struct(arrives AS landed, arr AS landed_at, flight_date AS since)) AS landing"))
         .withColumn("landing", F.expr("lag(landing) OVER (PARTITION BY reg ORDER BY departs)"))
         .select("reg", "departs", "landing.*")
     )
     gaps = join_lookup(flights, landings, ["reg", "departs"]).where("landed_at != dep")
+    for end, airport in (("dep", "landed_at"), ("arr", "dep")):
+        untimed = current.where("departs IS NULL").groupBy("reg", F.col(end).alias(airport))
+        gaps = attach(gaps, untimed.agg(F.collect_set("flight_date").alias(f"{end}_dates")), ["reg", airport])
+    between = "d -> d BETWEEN least(since, flight_date) AND greatest(since, flight_date)"
+    gaps = gaps.where(f"(exists(dep_dates, {between}) AND exists(arr_dates, {between})) IS NOT TRUE")
     routes = flights.groupBy(F.col("dep").alias("landed_at"), F.col("arr").alias("dep"))
     usual = routes.agg(F.expr("avg(arrives - departs) AS missing_minutes"))
     return attach(gaps, usual, ["landed_at", "dep"]).selectExpr(

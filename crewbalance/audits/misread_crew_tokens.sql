@@ -4,8 +4,10 @@ WITH fields AS (
     WHERE period IS NOT NULL
 ), lost AS (
     SELECT field[3] AS written_id, period, crew_id AS read_as,
-           CASE WHEN field[2] != upper(field[2]) THEN 'lower_case_rank' WHEN field[2] != crew_rank THEN 'rank_in_text'
-                ELSE 'shifted' END AS cause,
+           CASE WHEN field[2] != upper(field[2]) THEN 'lower_case_rank'
+                WHEN length(field[2]) = 2 AND regexp_matches(crew, 'CPT|FA1') THEN 'rank_in_text'
+                WHEN length(regexp_extract(crew, '^\s*\S+\s+\S+\s+')) != 4 + length(field[2]) THEN 'shifted'
+                ELSE 'short_id' END AS cause,
            count(*) AS line_count, sum(thousandths) / 1000 AS hours
     FROM fields
     WHERE regexp_full_match(field[1], '\d+') AND upper(field[2]) IN ('CPT', 'FO', 'FA1', 'FA')

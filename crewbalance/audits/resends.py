@@ -119,6 +119,7 @@ def restated_labels(spark: SparkSession, tables: str) -> DataFrame:
     """People whose label has changed since their month was reported, because exports came late.
 
     Where `own_hours_changed` is false, it was late legs of their peers that moved the average.
+    `change` is `first_label` for those who had no hours at closing, and else `overturned`.
     """
     on_time = f"datediff(CAST(received_at AS DATE), last_day(period)) <= {REPORTING_DAYS}"
     lines = dated_lines(load_schedule(spark, tables))
@@ -127,4 +128,5 @@ def restated_labels(spark: SparkSession, tables: str) -> DataFrame:
         judge_twice(load_entries(spark, tables, flown=flown), "on_time", "closing")
         .where("label_fixed != closing_label")
         .withColumn("own_hours_changed", F.expr("hours != closing_hours"))
+        .withColumn("change", F.expr(f"if(closing_label = '{NONE}', 'first_label', 'overturned')"))
     )

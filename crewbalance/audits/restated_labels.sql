@@ -14,6 +14,6 @@ SELECT crew_id, period, cohort, hours, label_fixed, on_time / 100 AS closing_hou
        if(on_time > 0, mean, NULL) AS closing_average,
        CASE WHEN on_time = 0 THEN '0' WHEN closing_hours - mean > 10 THEN 'outlierAbove'
             WHEN closing_hours - mean < -10 THEN 'outlierBelow' ELSE 'distributedExponent' END AS closing_label,
-       on_time != c AS own_hours_changed
+       on_time != c AS own_hours_changed, if(on_time = 0, 'first_label', 'overturned') AS change
 FROM primary_heads JOIN closed USING (crew_id, period) LEFT JOIN averages USING (cohort)
 WHERE closing_label != label_fixed

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
-from crewbalance.functions.crew import ID_WIDTH, RANKS
+from crewbalance.functions.crew import ID_WIDTH, RANKS, SEAT_WIDTH, id_start
 from crewbalance.operators.joins import join_lookup
 from crewbalance.plans.roster import CREW_MONTH, clean_roster
 from crewbalance.plans.schedule import dated_lines, with_crew
 from crewbalance.sources.tables import load_inputs
 
 # A token as a person reads it: seat, rank in any case, and id, with any spacing.
-_FIELDS = rf"(?i)\A[ \t]*[0-9]+[ \t]+({'|'.join(RANKS)})[ \t]+([0-9a-z]{{1,{ID_WIDTH}}})(?:[ \t]|\z)"
+_FIELDS = rf"(?i)\A([ \t]*[0-9]+[ \t]+({'|'.join(RANKS)})[ \t]+)([0-9a-z]{{1,{ID_WIDTH}}})(?:[ \t]|\z)"
 
 
 @query
@@ -21,20 +21,23 @@ def misread_crew_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """The hours that people lose because their id is read from fixed columns of the token.
 
     `crew_id` is the id as written and `read_as` what the reports make of it. The `cause` is a rank in
-    lower case, another rank in the name or a note, or else a shifted id.
+    lower case, a longer rank in the name or a note that moves the cut, an id that is shifted from its
+    place, or else an id so short that the cut takes in what follows it.
     """
     inputs = load_inputs(spark, tables)
-    rank, written_id = (F.regexp_extract("crew", _FIELDS, group) for group in (1, 2))
-    misread = F.when(~written_id.isin("", F.col("crew_id")), F.struct(rank.alias("rank"), written_id.alias("id")))
-    cause = """
-        CASE WHEN written.rank != upper(written.rank) THEN 'lower_case_rank'
-             WHEN written.rank != crew_rank THEN 'rank_in_text'
-             ELSE 'shifted' END AS cause
-    """
+    lead, rank, written_id = (F.regexp_extract("crew", _FIELDS, group) for group in (1, 2, 3))
+    proper_start = SEAT_WIDTH + F.length(rank) + 2
+    cause = (
+        F.when(rank != F.upper(rank), "lower_case_rank")
+        .when(id_start("crew") != proper_start, "rank_in_text")
+        .when(F.length(lead) + 1 != proper_start, "shifted")
+        .otherwise("short_id")
+    )
+    misread = F.when(~written_id.isin("", F.col("crew_id")), F.struct(cause.alias("cause"), written_id.alias("id")))
     lost = (
         dated_lines(with_crew(inputs.schedule).withColumn("written", misread))
         .where("written IS NOT NULL")
-        .selectExpr("written.id AS crew_id", "period", "crew_id AS read_as", cause, "thousandths")
+        .selectExpr("written.id AS crew_id", "period", "crew_id AS read_as", "written.cause", "thousandths")
         .groupBy(*CREW_MONTH, "read_as", "cause")
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(thousandths) / 1000 AS hours"))
     )

@@ -23,13 +23,18 @@ def crew_rank(token: str) -> Column:
     return F.expr(f"CASE {cases} ELSE '{NONE}' END")
 
 
-def id_field(token: str) -> Column:
-    """The untrimmed id, cut out where the longest rank in the token puts it; `0` without a known rank."""
+def id_start(token: str) -> Column:
+    """The column, from 1, at which the longest rank in the token puts the id; null without a known rank."""
     cases = " ".join(
         f"WHEN contains({quoted(token)}, '{rank}') THEN {SEAT_WIDTH + len(rank) + 2}"
         for rank in sorted(RANKS, key=len, reverse=True)
     )
-    return F.expr(f"coalesce(substring({quoted(token)}, CASE {cases} END, {ID_WIDTH}), '{NONE}')")
+    return F.expr(f"CASE {cases} END")
+
+
+def id_field(token: str) -> Column:
+    """The untrimmed id, cut out at `id_start`; `0` without a known rank."""
+    return F.coalesce(F.substring(as_column(token), id_start(token), ID_WIDTH), F.lit(NONE))
 
 
 def is_identified(crew: ColumnOrName = "crew_id") -> Column:
