@@ -15,6 +15,7 @@ from crewbalance.functions import ColumnOrName
 from crewbalance.sources.storage import materialize
 
 BLOCK_BITS = 15
+BLOCK_SETTING = "spark.crewbalance.blockBits"
 
 
 def block_of(position: str, block_bits: int = BLOCK_BITS) -> Column:
@@ -28,12 +29,16 @@ def last_values(columns: Sequence[str], position: str) -> list[Column]:
 
 
 def forward_fill(
-    rows: DataFrame, columns: Sequence[str], key: str, position: str, block_bits: int = BLOCK_BITS
+    rows: DataFrame, columns: Sequence[str], key: str, position: str, block_bits: int | None = None
 ) -> DataFrame:
     """Replace each null with the column's last value at a lower position of the same key.
 
-    `position` is a whole number, unique within the key; gaps are fine. Neither may be null.
+    `position` is a whole number, unique within the key; gaps are fine. Neither may be null. A block spans
+    2 ** `block_bits` positions, by default as the session's setting says. Where gaps are that wide, raise it
+    by their logarithm, or every row is a block and the second scan is no longer tiny.
     """
+    if block_bits is None:
+        block_bits = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BITS)))
     blocks = rows.withColumn("_block", block_of(position, block_bits))
     above = f"PARTITION BY _block, {key} ORDER BY {position} ROWS UNBOUNDED PRECEDING"
     earlier_blocks = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -17,7 +17,15 @@ from crewbalance.functions.cells import any_present, parse_block, parse_clock, p
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.times import as_timestamp, instant, nearest_difference
 from crewbalance.operators.scans import forward_fill
-from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, clean_schedule, fill_lines, parse_lines, with_crew
+from crewbalance.plans.schedule import (
+    CLOCK_CELLS,
+    CORE_VALUES,
+    LEG_CELLS,
+    clean_schedule,
+    fill_lines,
+    parse_lines,
+    with_crew,
+)
 from crewbalance.sources.tables import load_schedule
 
 LEG = ("export_id", "leg_line")
@@ -35,12 +43,7 @@ def leg_headers(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
 
     `own_std` to `own_ata` are in minutes after midnight. They and `own_crew_count` are never filled.
     """
-    own = {
-        "leg_line": F.col("line_no"),
-        "block_own": parse_block("block_time").isNotNull(),
-        "own_crew_count": parse_count("crew_count"),
-        **{f"own_{clock}": parse_clock(clock) for clock in CLOCK_CELLS},
-    }
+    own = {"leg_line": F.col("line_no"), **_own_values()}
     return (
         clean_schedule(schedule.where(starts_leg()).withColumns(own), cells)
         .withColumn("delay_minutes", _delay())
@@ -56,7 +59,7 @@ def crew_lines(schedule: DataFrame) -> DataFrame:
         "line_no",
         F.when(starts_leg(), F.col("line_no")).alias("leg_line"),
         any_present(["crew"]).alias("has_crew"),
-        F.expr("crew_rank = 'CPT' AS is_captain"),
+        "crew_rank",
         "crew_id",
     )
     return forward_fill(lines, ["leg_line"], "export_id", "line_no").where("leg_line IS NOT NULL")
@@ -64,16 +67,23 @@ def crew_lines(schedule: DataFrame) -> DataFrame:
 
 def count_crews(lines: DataFrame) -> DataFrame:
     """Per leg of `crew_lines`: its `crew_lines`, its `assignments` and whether it `has_captain`."""
-    return lines.groupBy(*LEG).agg(
-        F.count_if("has_crew").alias("crew_lines"),
-        F.count_distinct(F.when(is_identified(), F.col("crew_id"))).alias("assignments"),
-        F.bool_or("is_captain").alias("has_captain"),
-    )
+    return lines.groupBy(*LEG).agg(*_crew_counts())
 
 
 def build_legs(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """`leg_headers` and `count_crews` side by side. A resent leg is a leg of its own."""
-    return leg_headers(schedule, cells).join(count_crews(crew_lines(schedule)), list(LEG))
+    """`leg_headers` and `count_crews` together, from one fill and one aggregate. A resent leg is a leg of its own."""
+    own = {**_own_values(), "received_at": F.col("received_at")} if "received_at" in schedule.columns else _own_values()
+    marks = {"leg_line": F.when(starts_leg(), F.col("line_no")), "has_crew": any_present(["crew"])}
+    of_first_line = (F.expr(f"max(if(line_no = leg_line, {name}, NULL)) AS {name}") for name in own)
+    return (
+        fill_lines(parse_lines(schedule.withColumns(own | marks), cells), [*cells, "leg_line"])
+        .where("leg_line IS NOT NULL")
+        # Filled values are the same all through a leg. As keys, unlike aggregates, texts need no sort.
+        .groupBy(*LEG, *CORE_VALUES, *cells)
+        .agg(*of_first_line, *_crew_counts())
+        .withColumns({"period": F.trunc("flight_date", "month"), "delay_minutes": _delay()})
+        .transform(_with_times, _departure_clock())
+    )
 
 
 def leg_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
@@ -133,6 +143,22 @@ def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _own_values() -> dict[str, Column]:
+    return {
+        "block_own": parse_block("block_time").isNotNull(),
+        "own_crew_count": parse_count("crew_count"),
+        **{f"own_{clock}": parse_clock(clock) for clock in CLOCK_CELLS},
+    }
+
+
+def _crew_counts() -> list[Column]:
+    return [
+        F.count_if("has_crew").alias("crew_lines"),
+        F.count_distinct(F.when(is_identified(), F.col("crew_id"))).alias("assignments"),
+        F.expr("bool_or(crew_rank = 'CPT') AS has_captain"),
+    ]
+
+
 def _delay() -> Column:
     return nearest_difference(F.col("own_atd"), F.col("own_std"))
 

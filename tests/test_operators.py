@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -13,7 +14,9 @@ from crewbalance.operators.components import connected_components
 from crewbalance.operators.histograms import histogram, value_at
 from crewbalance.operators.joins import BROADCAST_SETTING, attach, join_lookup
 from crewbalance.operators.repeat import repeat_rows
-from crewbalance.operators.scans import forward_fill, range_blocks, running_sum
+from crewbalance.operators.scans import BLOCK_SETTING, forward_fill, range_blocks, running_sum
+from crewbalance.plans.legs import flight_legs
+from crewbalance.plans.schedule import flown_hours
 from tests.support import components_of, final_plan, frame, tuples
 
 
@@ -58,6 +61,18 @@ def test_forward_fill_spreads_one_long_blank_run_over_many_tasks(spark, large_cl
     assert largest_share(filled) < 0.2
 
 
+def test_an_export_with_gaps_of_a_million_is_filled_in_wider_blocks(spark, large_cluster, set_conf):
+    set_conf(BLOCK_SETTING, "28")
+    cells = ("if(id = 0, '1/1/2025', NULL) AS flight_date", "'1:00' AS block_time", "'' AS crew")
+    flown = flown_hours(spark.range(50_000).selectExpr("int(id < 0) AS export_id", "id * 1000000 AS line_no", *cells))
+    assert flown.count() == 50_000 and largest_share(flown) < 0.2
+    assert re.search(r"shiftright\(.*, 28\)", final_plan(flown))
+
+
+def test_legs_are_built_from_two_scans_of_the_schedule(spark, sample):
+    assert final_plan(flight_legs(spark, sample)).count("FileScan") == 2
+
+
 def test_running_sum_over_range_blocks_with_heavy_ties(spark, large_cluster):
     rng = random.Random(1)
     rows = [(int(number % 10 == 0), rng.choice((5, 5, 5, 9)), number) for number in range(2000)]
