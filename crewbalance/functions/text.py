@@ -14,6 +14,7 @@ SEPARATOR = ";"
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _OPEN_QUOTED = '"(?:[^"]++|"")*+'
 _CELL = f'{_OPEN_QUOTED}"|(?!")[^;]*+'
+_RECORD = f"(?:{_CELL})(?:;(?:{_CELL}))*+"
 
 
 def line_content(raw_line: ColumnOrName) -> Column:
@@ -31,8 +32,14 @@ def split_cells(line: str) -> Column:
         return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
     cells = F.transform(F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_CELL});"), 1), unquote)
-    well_formed = F.expr(matches(line, f"(?:{_CELL})(?:;(?:{_CELL}))*+"))
-    return F.when(~as_column(line).contains('"'), F.split(line, SEPARATOR)).when(well_formed, cells)
+    return F.when(~as_column(line).contains('"'), F.split(line, SEPARATOR)).when(F.expr(matches(line, _RECORD)), cells)
+
+
+def count_cells(line: str) -> Column:
+    """How many cells `split_cells` would give, without making them."""
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
+    cells = F.regexp_count(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_CELL});"))
+    return F.when(~as_column(line).contains('"'), separators + 1).when(F.expr(matches(line, _RECORD)), cells)
 
 
 def ends_inside_quotes(line: str) -> Column:

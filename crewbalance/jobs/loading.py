@@ -14,7 +14,7 @@ from crewbalance.sources.inbox import Inbox
 from crewbalance.sources.report_files import COHORT_KPIS, ReportFolder
 from crewbalance.sources.storage import materialize, output_folder
 from crewbalance.sources.stored import StoredTable
-from crewbalance.sources.tables import EXTRAS, Inputs
+from crewbalance.sources.tables import Inputs
 
 ARRIVAL = ("file_id", "line_no", "received_at")
 
@@ -33,11 +33,10 @@ def status_rows(inbox: Inbox) -> DataFrame:
 def inbox_inputs(inbox: Inbox) -> Inputs:
     """The usable lines as report inputs. Each schedule file is an export; nothing is deduplicated."""
     with JobPool(inbox.spark) as pool:
-        schedule, roster, status = pool.map(lambda feed: materialize(inbox.rows(feed)), Inputs._fields)
-    carried = F.struct("extras")
+        schedule, roster, status = pool.map(lambda feed: materialize(inbox.report_rows(feed)), Inputs._fields)
     return Inputs(
-        schedule.withColumnRenamed("file_id", "export_id").withColumn(EXTRAS, carried),
-        roster.withColumns({"roster_line": F.struct("file_id", "line_no"), EXTRAS: carried}),
+        schedule.withColumnRenamed("file_id", "export_id").drop("source_file"),
+        roster.withColumn("roster_line", F.struct("file_id", "line_no")),
         status,
     )
 

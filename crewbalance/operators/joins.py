@@ -36,10 +36,15 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     The summary is measured while it is computed. If it is small it is broadcast, and the rows are
     not shuffled at all; otherwise it is joined like any lookup.
     """
+    return join_lookup(rows, measured(summary), keys, how)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """The summary, computed once, and marked for broadcast only if it has proved small."""
     size = Observation()
     summary = materialize(summary.observe(size, F.expr(f"coalesce(sum({_row_bytes(summary)}), 0) AS bytes")))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return join_lookup(rows, F.broadcast(summary) if size.get["bytes"] <= limit else summary, keys, how)
+    limit = int(summary.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(summary) if size.get["bytes"] <= limit else summary
 
 
 def _row_bytes(rows: DataFrame) -> str:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.operators.joins import attach
@@ -12,27 +13,39 @@ from crewbalance.sources.storage import materialize
 SPLIT = ("_file", "_split")
 
 
-def with_scan_order(scan: DataFrame) -> DataFrame:
-    """Tag the rows of a file scan with their `_file`, their `_split` and a `_row` that grows in it."""
-    return scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _row",
+def pin_scan(scan: DataFrame) -> DataFrame:
+    """Tag the rows of a file scan with their `_file`, their `_split` and a `_row` that counts up in it.
+
+    The scan is materialized: its splits depend on the number of executors, so a second scan might tag the
+    rows differently.
+    """
+    tags = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
+    return materialize(scan.selectExpr("*", *tags, "monotonically_increasing_id() AS _row"))
+
+
+def count_splits(tagged: DataFrame, *more: Column) -> pd.DataFrame:
+    """Per split, in order: `more` aggregates, its file's number, and what turns a `_row` into the other numbers."""
+    counts = tagged.groupBy(*SPLIT).agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"), *more)
+    splits = counts.toArrow().to_pandas().sort_values(list(SPLIT))
+    by_file = splits.groupby("_file")
+    return splits.assign(
+        file_no=by_file.ngroup() + 1,
+        line_no=by_file["rows"].cumsum() - splits["last_row"],
+        place=splits["rows"].cumsum() - splits["last_row"],
     )
 
 
-def number_rows(tagged: DataFrame) -> DataFrame:
-    """Turn the tags of `with_scan_order` into `file_no`, `line_no` in the file and `place` overall.
+def number_rows(tagged: DataFrame, splits: pd.DataFrame, *carried: str) -> DataFrame:
+    """Add `file_no`, `line_no` in the file, `place` overall, and the whole numbers `carried` from the splits.
 
     All three count from 1, with files in the order of their paths. As in `zipWithIndex`, only one count
-    per split is gathered and no row is shuffled. The scan is materialized: its splits depend on the
-    number of executors, so a second scan might tag the rows differently.
+    per split has been gathered and no row is shuffled.
     """
-    tagged = materialize(tagged)
-    splits = _split_offsets(tagged)
+    numbers = ["_split", "file_no", "line_no", "place", *carried]
+    schema = pa.schema([("_file", pa.string()), *((name, pa.int64()) for name in numbers)])
+    offsets = tagged.sparkSession.createDataFrame(pa.Table.from_pandas(splits, schema, preserve_index=False))
     numbered = {name: F.expr(f"{name} + _row") for name in ("line_no", "place")}
-    return attach(tagged, splits, SPLIT).withColumns(numbered).drop("_split", "_row")
+    return attach(tagged, offsets, SPLIT).withColumns(numbered)
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -40,18 +53,5 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     scan = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS raw_line", "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at"
     )
-    return number_rows(with_scan_order(scan)).withColumnRenamed("_file", "path")
-
-
-def _split_offsets(tagged: DataFrame) -> DataFrame:
-    """Per split: its file's number, and what turns a `_row` into a `line_no` and a `place`."""
-    counts = tagged.groupBy(*SPLIT).agg(F.expr("count(*) AS rows"), F.expr("max(_row) AS last_row"))
-    splits = counts.toArrow().to_pandas().sort_values(list(SPLIT))
-    by_file = splits.groupby("_file")
-    offsets = splits[list(SPLIT)].assign(
-        file_no=by_file.ngroup() + 1,
-        line_no=by_file["rows"].cumsum() - splits["last_row"],
-        place=splits["rows"].cumsum() - splits["last_row"],
-    )
-    schema = "_file string, _split long, file_no long, line_no long, place long"
-    return tagged.sparkSession.createDataFrame(pa.Table.from_pandas(offsets, preserve_index=False), schema)
+    lines = pin_scan(scan)
+    return number_rows(lines, count_splits(lines)).drop("_split", "_row").withColumnRenamed("_file", "path")
