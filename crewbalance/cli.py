@@ -11,14 +11,16 @@ from pyspark.errors import AnalysisException
 
 from crewbalance.catalog import all_queries
 from crewbalance.config import STANDARD_RULES, Rules, make_rules
+from crewbalance.jobs.closing import History, close_history
 from crewbalance.jobs.corrections import StoredRoster
 from crewbalance.jobs.loading import report_from_inbox, roster_rows
 from crewbalance.jobs.refresh import KpiStore
 from crewbalance.jobs.reports import run_reports, run_summary
 from crewbalance.session import build_session
 from crewbalance.sources.csv_files import SOURCE_PATTERNS, MissingColumnsError
+from crewbalance.sources.csv_records import MalformedLineError
 from crewbalance.sources.inbox import Inbox
-from crewbalance.sources.report_files import ReportFolder
+from crewbalance.sources.report_files import OtherRulesError, ReportFolder
 from crewbalance.sources.tables import load_inputs, read_table
 from crewbalance.streaming.base import read_schedule_stream
 from crewbalance.streaming.hours import HoursAlertStream, LateArrivalsStream, MonthlyHoursStream, OutlierLabelsStream
@@ -46,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (MissingColumnsError, FileExistsError, FileNotFoundError) as error:
+    except (MissingColumnsError, MalformedLineError, OtherRulesError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     except AnalysisException as error:
@@ -90,6 +92,16 @@ def _merge_roster(options: Namespace) -> None:
     stored.read().groupBy("action").count().show()
 
 
+def _close(options: Namespace) -> None:
+    """Load an inbox into the stored history, republish the five reports, and count the cohorts that changed."""
+    spark = build_session()
+    history = History(spark, f"{options.output}/history")
+    if not history.is_started:
+        history.start_from(load_inputs(spark, options.tables))
+    changes = close_history(history, Inbox.of_folder(spark, options.source), options.output, _rules(options))
+    changes.groupBy("change").count().show()
+
+
 def _stream(options: Namespace) -> None:
     """Keep a table current from Parquet files of schedule lines that land in a folder.
 
@@ -157,6 +169,11 @@ def _parser() -> ArgumentParser:
     merge.add_argument("tables", help="folder with the roster table; only read while the store is empty")
     merge.add_argument("store")
 
+    close = command("close", _close, thresholds)
+    close.add_argument("source", help="folder with the subfolders schedule, roster and status")
+    close.add_argument("tables", help="folder with the three source tables; only read while the history is empty")
+    close.add_argument("output", help="folder for the history and the reports; reuse it every month")
+
     stream = command("stream", _stream, thresholds)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing")

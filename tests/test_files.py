@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -23,6 +26,7 @@ from crewbalance.jobs.reports import (
     write_reports,
 )
 from crewbalance.sources.csv_files import MissingColumnsError, read_roster, read_schedule, read_status
+from crewbalance.sources.csv_records import MalformedLineError
 from crewbalance.sources.report_files import MONTHLY_HOURS, OUTLIER_VIEW, REPORTS, ReportFolder
 from crewbalance.sources.stored import StoredTable
 from crewbalance.sources.tables import EXTRAS, FEED_HEADERS, load_inputs
@@ -113,6 +117,40 @@ def test_files_may_differ_in_layout_and_hold_line_breaks(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("feed", FEED_HEADERS)
+@pytest.mark.parametrize(("line", "fault"), [('1;"02 FO 2999999 BEN', "a quoted cell"), (";" * 20, "more than")])
+def test_a_broken_line_fails_the_run_with_its_place(source, tmp_path, caplog, spark, feed, line, fault):
+    header = ";".join(FEED_HEADERS[feed])
+    put(Path(source), {f"{feed}-2.csv": "\n".join([header, "", '1;"fine\nbreak"', *["1;2"] * 5, line, *["1;2"] * 990])})
+    assert cli.main(["reports", source, str(tmp_path / "out")]) == 1
+    assert f"{feed}-2.csv, line 10: {fault}" in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("lines", ['"x"y;1', '1;"open\n2;3\n4;"quoted";5', '"a\nb"c', '"a\nb";2;3;4;5', '1;"'])
+def test_a_later_quote_does_not_excuse_a_stray_one(spark, tmp_path, lines):
+    with pytest.raises(MalformedLineError, match="line 3: "):
+        read_status(spark, put(tmp_path, {"status.csv": f"{STATUS}{lines}\n"}))
+
+
+def test_a_file_with_quoted_line_breaks_is_still_read_in_splits(spark, tmp_path, set_conf):
+    draw, text = random.Random(3), io.StringIO()
+    bits = ["a", ";", '"', "\n", "\r\n", "\n\n", " ", "é" * 150]
+    remarks = ["".join(draw.choices(bits, k=draw.randint(0, 9))) if 700 < n < 1000 else "plain" for n in range(2000)]
+    rows = [[str(number), remark[:3], "B", "C", "FA", "1", "2025", remark] for number, remark in enumerate(remarks)]
+    csv.writer(text, delimiter=";").writerows([[*FEED_HEADERS["roster"], "REMARK"], *rows])
+    set_conf("spark.sql.files.maxPartitionBytes", "3001")
+    roster = read_roster(spark, put(tmp_path, {"roster.csv": text.getvalue()}))
+    assert roster.rdd.getNumPartitions() > 10
+    expected = [(place, row[0], row[1] or None, row[-1] or None) for place, row in enumerate(rows, 1)]
+    assert tuples(roster.select("roster_line", "crew_id", "crew_name", f"{EXTRAS}.REMARK")) == expected
+
+
+def test_lines_may_end_in_carriage_returns_alone(spark, tmp_path):
+    status = read_status(spark, put(tmp_path, {"status.csv": "\ufeff" + STATUS.replace("\n", "\r")}))
+    assert tuples(status) == [("0000002", "1", "2025", "INS")]
+
+
 def test_a_header_alone_is_an_empty_source(spark, tmp_path):
     assert read_status(spark, put(tmp_path, {"status.csv": "STATUS;X;ID;MONTH;YEAR\n"})).collect() == []
 
@@ -158,6 +196,12 @@ def test_a_failed_run_is_resumed_without_touching_finished_reports(spark, awkwar
     assert files_under(tmp_path) == finished
 
 
+def test_a_run_is_not_resumed_under_other_rules(spark, source, tmp_path, caplog):
+    ReportFolder(spark, str(tmp_path / "out")).begin()
+    assert cli.main(["reports", source, str(tmp_path / "out"), "--resume", "--hours", "8"]) == 1
+    assert "began under the rules" in caplog.text and os.listdir(tmp_path / "out") == ["_runs"]
+
+
 def test_a_folder_that_is_not_a_report_is_left_alone(spark, tmp_path):
     put(tmp_path, {f"{MONTHLY_HOURS.name}/notes.txt": "keep"})
     with pytest.raises(FileExistsError):
@@ -182,6 +226,16 @@ def test_an_inbox_folder_is_reported_on_and_its_bad_lines_are_quarantined(spark,
     assert [line.split(";")[4] for line in report_text(output, "cohort_kpi_report")] == ["POS", "CPT", "FO"]
 
 
+def test_the_inbox_gives_the_same_files_as_the_strict_readers(spark, tmp_path):
+    late = "REMARK;ID;NAME;BASE;AC;POS;MONTH;YEAR;KEY\njoined late;3;CY;AAA;320;FA;1;2025;k3\n"
+    files = {"roster/a.csv": ROSTER, "roster/b.csv": late, "schedule/a.csv": SCHEDULE, "status/a.csv": STATUS}
+    for command in ("reports", "inbox"):
+        assert cli.main([command, put(tmp_path / "in", files), str(tmp_path / command)]) == 0
+    assert ";key_2;Desk No.;REMARK;" in report_text(tmp_path / "inbox", OUTLIER_VIEW.name)[0]
+    for report in REPORTS:
+        assert report_text(tmp_path / "inbox", report.name) == report_text(tmp_path / "reports", report.name)
+
+
 def test_reports_from_the_inbox_equal_reports_from_its_usable_lines(spark, tables, tmp_path):
     usable = [row for row in sql_rows(tables, definition("inbox_cells")) if row["accepted"] and row["kind"] == "good"]
     loaded = {feed: [] for feed in FEED_HEADERS}
