@@ -87,7 +87,7 @@ def assert_matches_sql(frame: DataFrame, tables: str, sql: str) -> None:
     with connect(tables) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        assert_same_rows(frame.collect(), map(_structs_as_tuples, expected.fetchall()))
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -96,6 +96,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _structs_as_tuples(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(value.values())
+    return type(value)(map(_structs_as_tuples, value)) if isinstance(value, list | tuple) else value
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
