@@ -36,6 +36,8 @@ def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The mid-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

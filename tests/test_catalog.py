@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewbalance.catalog import all_queries
 from crewbalance.definitions import definition, has_definition
+from crewbalance.sources.storage import materialize, materialize_as_table
 from tests.support import assert_matches_sql, final_plan
 
 QUERIES = all_queries()
@@ -25,10 +28,32 @@ def check(spark, name: str, tables: str) -> None:
         assert_matches_sql(result, tables, definition(name))
     else:
         assert result.collect() == []
-    plan = final_plan(result)
+    assert_allowed(final_plan(result))
+
+
+def assert_allowed(plan: str) -> None:
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
 
 
+@pytest.fixture(scope="module", autouse=True)
+def intermediate_plans_are_checked(spark):
+    """A result's plan starts at the last checkpoint or written table, so the plans of those are checked too."""
+
+    def checking(method: Callable, rows_of: Callable) -> Callable:
+        def checked(self, *arguments, **keywords):
+            assert_allowed(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return method(self, *arguments, **keywords)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample, awkward, empty):
     """The selected cases, run a few at a time: one small query leaves most cores idle."""
@@ -47,5 +72,11 @@ def test_query(outcomes, name, source):
     outcomes[name, source].result()
 
 
+@pytest.mark.parametrize("cut", [materialize, materialize_as_table])
+def test_a_cross_join_cannot_hide_behind_a_checkpoint(spark, cut):
+    with pytest.raises(AssertionError):
+        cut(spark.range(2).toDF("a").crossJoin(spark.range(2)))
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, function in QUERIES.items() if not function.__doc__] == []
