@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbalance.llm.arrays import each_row, text_runs
+from crewbalance.llm.arrays import each_row, run_starts, text_runs
 from crewbalance.llm.ordering import Stripes
 from crewbalance.llm.tokens import ID_TYPE, TokenStream, ship_encoder
 
@@ -114,11 +114,11 @@ def _number_copies(rows: Iterator[dict]) -> Iterator[dict]:
 def _pack_run(rows: list[dict], stream: TokenStream, packing: Packing, first_sequence: int) -> pa.RecordBatch:
     ids = np.insert(stream.ids, stream.text_ends, packing.end_id)
     doc_bounds = np.append(0, stream.text_ends + np.arange(1, len(rows) + 1))
-    inner_ends = np.setdiff1d(stream.sentence_ends, stream.text_ends)
-    sentence_ends = inner_ends + np.searchsorted(stream.text_ends, inner_ends)
+    owner = np.searchsorted(stream.text_ends, stream.sentence_ends)
+    sentence_ends = (stream.sentence_ends + owner)[stream.sentence_ends < stream.text_ends[owner]]
     cuts = np.array(cheapest_cuts(*_possible_cuts(doc_bounds, sentence_ends, packing), packing.length))
 
-    edges = np.union1d(cuts, doc_bounds)
+    edges = _union(cuts, doc_bounds)
     doc, window = (np.searchsorted(bounds, edges[:-1], side="right") - 1 for bounds in (doc_bounds, cuts))
     return pa.record_batch(
         {
@@ -136,11 +136,17 @@ def _pack_run(rows: list[dict], stream: TokenStream, packing: Packing, first_seq
 
 def _possible_cuts(doc_bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
     """Places and their penalties: every boundary, and 64 points per window inside long sentences."""
-    boundaries = np.union1d(doc_bounds, sentence_ends)
+    boundaries = _union(doc_bounds, sentence_ends)
     grid = np.arange(0, doc_bounds[-1], max(packing.length // 64, 1))
     sentence_length = np.diff(boundaries)[np.searchsorted(boundaries, grid, side="right") - 1]
-    places = np.union1d(boundaries, grid[sentence_length > min(packing.truncation_penalty, packing.length)])
+    places = _union(boundaries, grid[sentence_length > min(packing.truncation_penalty, packing.length)])
     penalties = np.full(len(places), packing.truncation_penalty)
     penalties[np.searchsorted(places, sentence_ends)] = packing.sentence_penalty
     penalties[np.searchsorted(places, doc_bounds)] = 0
     return places.tolist(), penalties.tolist()
+
+
+def _union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distinct values of two sorted arrays, which a stable sort merges in one pass."""
+    merged = np.sort(np.append(left, right), kind="stable")
+    return merged[run_starts(merged)]

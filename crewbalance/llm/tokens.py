@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 _SENTENCE_END = r"""[.!?。！？]["')\]»”’]*"""
-_REMEMBERED_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+_REMEMBERED_BYTES = 64 << 20
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORDS_AT_ONCE = 256
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " Two  words,\tit's 1 2.\n\nÉté \r\n- - 'll \x0b\x0c字 字 end "
@@ -64,8 +64,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         separately = np.concatenate([self._tokens(word)[0] for word in _SPACING_PROBE.split()])
         self._ignores_spacing = np.array_equal(separately, self._tokens(_SPACING_PROBE)[0])
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: list[str]) -> TokenStream:
         return self._encode_words(texts) if self._ignores_spacing else self._encode_whole(texts)
@@ -88,27 +87,29 @@ class TextEncoder:
     def _encode_words(self, texts: list[str]) -> TokenStream:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         words = split.flatten().dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        _, offsets, data = encoded.take(words.indices).buffers()
+        _, offsets, data = self._recall(words.dictionary).take(words.indices).buffers()
         before = np.frombuffer(offsets, np.int64, len(words) + 1) // ID_TYPE.itemsize
         closes = pc.match_substring_regex(words.dictionary, f"{_SENTENCE_END}$").take(words.indices)
         sentence_ends = before[1:][closes.to_numpy(zero_copy_only=False)]
         text_ends = before[split.offsets.to_numpy()[1:]]
         return TokenStream(np.frombuffer(data, ID_TYPE, before[-1]), text_ends, sentence_ends)
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        return [known[word] for word in words]
-
-    def _learn(self, words: list[str]) -> None:
-        text = " ".join(words)
-        ids, starts = self._tokens(text)
-        ends = (ID_TYPE.itemsize * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))).tolist()
-        data = ids.tobytes()
-        self._known.update(zip(words, (data[start:end] for start, end in zip([0, *ends], ends))))
-        self._known_bytes += len(text) + len(data) + _ENTRY_BYTES * len(words)
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes. Arrow holds a word in a quarter of a dict's memory."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.slice(0, self._known.num_rows // 2)
+        place = pc.index_in(self._known["word"], words)
+        found = place.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        unknown = words.take(new)
+        learnt = [self._learn(unknown.slice(start, _WORDS_AT_ONCE)) for start in range(0, len(new), _WORDS_AT_ONCE)]
+        needed = pa.concat_batches([self._known.filter(place.is_valid()), *learnt])
+        self._known = pa.concat_batches([self._known, *learnt])
+        return needed["ids"].take(np.argsort(np.append(found, new)))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        text = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))
+        ids, starts = self._tokens(text[0].as_py())
+        ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        buffers = [None, pa.py_buffer(ID_TYPE.itemsize * np.append(0, ends)), pa.py_buffer(ids)]
+        return pa.record_batch([words, pa.Array.from_buffers(pa.large_binary(), len(words), buffers)], schema=_KNOWN)
