@@ -49,9 +49,9 @@ def format_reply_trees(
     ranked = leaves.withColumn("score", F.expr("total / depth")).withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
-    path = F.struct("node.conv_id", "branch", F.col("node.id").alias("leaf_id"), "score")
-    turns = _spell_out(chosen.select(path.alias("path"), "node", "depth"), jumps).join(tree, "node")
-    return _transcripts(turns, trained_roles)
+    path = F.struct("node.conv_id", "branch", F.col("node.id").alias("leaf_id"))
+    members = _spell_out(chosen.select(path.alias("path"), "score", "node", "depth"), jumps)
+    return _transcripts(members.join(tree.drop("score"), "node"), trained_roles)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -125,13 +125,14 @@ def _spell_out(members: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """From each path's leaf to all its nodes. Taking or skipping each jump reaches every ancestor once."""
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"array(struct(node, depth), struct(up AS node, depth - {1 << power} AS depth))"
-        members = members.join(jump, "node", "left").selectExpr("path", f"inline({both})").where("depth > 0")
+        members = members.join(jump, "node", "left").selectExpr("path", "score", f"inline({both})").where("depth > 0")
     return members
 
 
 def _transcripts(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     parts = turns.select(
         "path",
+        "score",
         "depth",
         F.col("role").isin(*trained_roles).alias("trained"),
         F.concat(F.lit(OPEN), escape("role"), F.lit(SAYS)).alias("head"),
@@ -148,8 +149,9 @@ def _transcripts(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
         parts.withColumn("span", F.when(F.col("trained"), F.struct(*span)))
         .groupBy("path")
         .agg(
+            F.max("score").alias("score"),
             F.array_join(F.sort_array(F.collect_list(line))["line"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .select("path.*", "formatted", "loss_spans")
+        .select("path.*", "score", "formatted", "loss_spans")
     )
