@@ -49,7 +49,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     ids are drawn one by one. An empty table gives an empty one. Input columns with the four names are replaced.
     """
     rows = wrap(docs, key=F.struct(document_key().alias("document"), "source"))
-    size = F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("long")
+    size = F.coalesce(F.regexp_count("given_text", F.lit(_WORD)), F.lit(0)).cast("long")
     counted = rows.groupBy("key").agg(F.max(size).alias("size"), F.count("*").alias("rows"))
     sized = settle(counted.select("*", "key.source"))
     sources = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
@@ -67,8 +67,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as `plan_mix` gives it `copies`."""
-    planned = plan_mix(wrap(docs).select("row", "row.doc_id", "row.source", "row.text"), mix)
-    return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+    planned = plan_mix(wrap(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")}), mix)
+    return unwrap(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:

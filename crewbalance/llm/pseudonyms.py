@@ -161,8 +161,8 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) ->
     scanned = wrap(docs, values=F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(any_value), 0))
     judged = scanned.withColumn("findings", F.transform("values", finding))
     pieces = F.zip_with("values", "findings", lambda value, found: F.coalesce(found["pseudonym"], value))
-    text = F.when(F.size("values") > 0, interleave(F.split("row.text", any_value), pieces)).otherwise(F.col("row.text"))
-    rewritten = judged.withColumn("row", F.col("row").withField("text", text))
+    text = F.when(F.size("values") > 0, interleave(F.split("given_text", any_value), pieces))
+    rewritten = judged.withColumn("given_text", text.otherwise(F.col("given_text")))
     return unwrap(rewritten, pii=F.filter("findings", lambda found: F.isnotnull(found["pseudonym"])))
 
 

@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: i
 
     marked = wrap(docs, key=document_key()).join(settle(runs), "key", "left")
     removed = F.coalesce("runs", F.array())
-    return unwrap(marked, removed=removed, kept=F.arrow_udf(_cut_out, "binary")(utf8("row.text"), removed))
+    return unwrap(marked, removed=removed, kept=F.arrow_udf(_cut_out, "binary")(utf8("given_text"), removed))
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:

@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from crewbalance.functions import as_column
 from crewbalance.sources.storage import materialize_as_table
 
+_GIVEN = "given_"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns inside one struct, `row`, where they cannot clash with the working columns."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    """The caller's columns, as `given_text` and so on, so that they cannot clash with the working columns."""
+    given = (as_column(name).alias(_GIVEN + name) for name in rows.columns)
+    return rows.select(*given, *(column.alias(name) for name, column in working.items()))
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
     """The caller's columns again, followed by `added`, which replace any of the same name."""
-    own = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*own, *(column.alias(name) for name, column in added.items()))
+    names = [name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN)]
+    given = (as_column(_GIVEN + name).alias(name) for name in names if name.lower() not in added)
+    return rows.select(*given, *(column.alias(name) for name, column in added.items()))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -40,6 +44,9 @@ def document_key() -> Column:
 
 def join_back(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Bring decisions made once per `key` back to the rows. `tie` numbers rows of equal key from 0."""
+    # Were the join left to reconcile the keys' nullability, the window would shuffle the rows a second time.
+    key = F.col("key").cast(rows.schema["key"].dataType.toNullable())
+    rows, decisions = (side.withColumn("key", key) for side in (rows, decisions))
     same_key = Window.partitionBy("key").orderBy("key")
     return rows.join(decisions, "key").withColumn("tie", F.row_number().over(same_key) - 1)
 

@@ -15,7 +15,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYLLABLES = ("ka", "lo", "mir", "ten", "sa", "vu", "ré", "on", "di", "pel", "gri", "ho", "ast", "wen", "qu", "bi")
 _SMALL_WORDS = ("the", "of", "and", "a", "to", "in", "is")
 # Names that operators use for their own working columns, and names that need quoting.
-CLASHING = ("row", "key", "tie", "fields", "code", "stripe", "rank", "values", "runs", "_block", "a.b", "we`ird")
+CLASHING = ("given_text", "key", "tie", "fields", "code", "stripe", "rank", "values", "runs", "_block", "a.b", "we`ird")
 
 
 def prose(seed: int, words: int) -> str:

@@ -10,7 +10,7 @@ import pytest
 from crewbalance.llm.mixing import Mix, mix_sources, plan_mix
 from crewbalance.llm.queries import MIX, load_documents, mixture_plan
 from tests.llm.corpus import WORD, assert_clashes_kept, documents, odd_rows, with_clashes
-from tests.support import assert_same_rows, grouped, tuples
+from tests.support import assert_same_rows, final_plan, grouped, tuples
 
 
 def uneven_rows() -> list[tuple]:
@@ -69,6 +69,12 @@ def test_the_seed_alone_decides_which_rows_are_emitted(spark):
     assert dict(tuples(plan_mix(docs, Mix(MIX.weights, MIX.volume, seed=1)), "doc_id", "copies")) != copies
 
 
+def test_rows_are_shuffled_once_and_only_with_the_columns_in_use(spark, sample, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(mixture_plan(spark, sample))
+    assert plan.count("Exchange hashpartitioning(key#") == 2 and "given_text" not in plan
+
+
 def test_the_query(spark, sample):
     planned = mixture_plan(spark, sample).collect()
     assert_sound(planned, load_documents(spark, sample).select("doc_id", "text", "source").collect(), MIX)
