@@ -36,7 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms into the texts. No row goes and no text changes its length, so `n_chars` stays right."""
     rewritten = pseudonymize(wrap(docs, text=F.col("text")), pseudonym_secret(spark))
-    return unwrap(rewritten.withColumn("row", F.col("row").withField("text", F.col("text"))))
+    return unwrap(rewritten.withColumn("given_text", F.col("text")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
