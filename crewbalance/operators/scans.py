@@ -17,6 +17,9 @@ from crewbalance.sources.storage import materialize
 BLOCK_BITS = 15
 BLOCK_SETTING = "spark.crewbalance.blockBits"
 
+# Spark numbers its files with five digits; beyond that their names would not sort in row order.
+MAX_FILES = 100_000
+
 
 def block_of(position: str, block_bits: int = BLOCK_BITS) -> Column:
     """The block of a position. Distinct positions give at most 2 ** block_bits rows per block."""
@@ -37,16 +40,8 @@ def forward_fill(
     2 ** `block_bits` positions, by default as the session's setting says. Where gaps are that wide, raise it
     by their logarithm, or every row is a block and the second scan is no longer tiny.
     """
-    if block_bits is None:
-        block_bits = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BITS)))
-    blocks = rows.withColumn("_block", block_of(position, block_bits))
+    blocks, carried = _blocks_and_carry(rows, columns, key, position, block_bits)
     above = f"PARTITION BY _block, {key} ORDER BY {position} ROWS UNBOUNDED PRECEDING"
-    earlier_blocks = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        blocks.groupBy("_block", key)
-        .agg(*last_values(columns, position))
-        .selectExpr("_block", key, *(f"last({c}, true) OVER ({earlier_blocks}) AS _carried_{c}" for c in columns))
-    )
     return (
         blocks.withColumns({c: F.expr(f"last({c}, true) OVER ({above})") for c in columns})
         .join(carried, ["_block", key], "left")
@@ -54,6 +49,29 @@ def forward_fill(
     )
 
 
+def forward_fill_in_order(rows: DataFrame, columns: Sequence[str], key: str, position: str) -> DataFrame:
+    """Like `forward_fill`, but its one shuffle also leaves the rows sorted by key and position, ready to write.
+
+    Blocks are dealt out by range, and what a block inherits travels with it as an extra first row.
+    """
+    blocks, carried = _blocks_and_carry(rows, columns, key, position)
+    seeded = blocks.unionByName(carried.toDF("_block", key, *columns), allowMissingColumns=True)
+    above = f"PARTITION BY {key}, _block ORDER BY {position} ROWS UNBOUNDED PRECEDING"
+    return (
+        in_ranges(seeded, key, "_block")
+        .withColumns({c: F.expr(f"last({c}, true) OVER ({above})") for c in columns})
+        .where(f"{position} IS NOT NULL")
+        .sortWithinPartitions(key, "_block", position)
+        .drop("_block")
+    )
+
+
+def in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Deal rows out by range, to so few tasks that the names of their files sort in that order."""
+    too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
+    return rows.repartitionByRange(*([MAX_FILES] if too_many else []), *order)
+
+
 def range_blocks(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number even blocks along an order that offers no natural ones, whatever its values are.
 
@@ -87,3 +105,19 @@ def running_sum(
         .join(carried, [*keys, *blocks], "left")
         .select(*rows.columns, F.expr(f"{name} + _carried AS {name}"))
     )
+
+
+def _blocks_and_carry(
+    rows: DataFrame, columns: Sequence[str], key: str, position: str, block_bits: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `_block`, and for each block the last values of the key's blocks before it."""
+    if block_bits is None:
+        block_bits = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BITS)))
+    blocks = rows.withColumn("_block", block_of(position, block_bits))
+    earlier_blocks = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = (
+        blocks.groupBy("_block", key)
+        .agg(*last_values(columns, position))
+        .selectExpr("_block", key, *(f"last({c}, true) OVER ({earlier_blocks}) AS _carried_{c}" for c in columns))
+    )
+    return blocks, carried

@@ -16,7 +16,7 @@ from crewbalance.functions.crew import crew_month_key, crew_rank, id_field
 from crewbalance.functions.exact import block_thousandths, monthly_hundredths
 from crewbalance.functions.text import duration_text
 from crewbalance.functions.times import as_timestamp, instant, month_year
-from crewbalance.operators.scans import forward_fill
+from crewbalance.operators.scans import forward_fill, forward_fill_in_order
 from crewbalance.plans.extras import select_with_extras
 from crewbalance.sources.tables import FEED_HEADERS
 
@@ -48,9 +48,10 @@ def parse_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     return with_crew(schedule).withColumns(parsed).drop("block_time", "crew", *unwanted)
 
 
-def fill_lines(parsed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def fill_lines(parsed: DataFrame, columns: Sequence[str] = (), in_order: bool = False) -> DataFrame:
     """Fill the date, the block time and `columns` from above; add `period` and `thousandths`."""
-    filled = forward_fill(parsed, [*CORE_VALUES, *columns], "export_id", "line_no")
+    fill = forward_fill_in_order if in_order else forward_fill
+    filled = fill(parsed, [*CORE_VALUES, *columns], "export_id", "line_no")
     return filled.withColumns(
         {
             "period": F.trunc("flight_date", "month"),
@@ -59,9 +60,9 @@ def fill_lines(parsed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_schedule(schedule: DataFrame, cells: Sequence[str] = DETAIL_CELLS) -> DataFrame:
-    """One cleaned row per schedule line, with the detail cells asked for."""
-    return fill_lines(parse_lines(schedule, cells), cells)
+def clean_schedule(schedule: DataFrame, cells: Sequence[str] = DETAIL_CELLS, in_order: bool = False) -> DataFrame:
+    """One cleaned row per schedule line, with the detail cells asked for; `in_order` sorts by export and line."""
+    return fill_lines(parse_lines(schedule, cells), cells, in_order)
 
 
 def dated_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
