@@ -50,7 +50,8 @@ def pack_documents(
     one part-filled sequence per stripe. Texts are shuffled once and tokenized once.
 
     A null or empty text is just the end id. A long text runs over many sequences. Rows that share an id
-    are separate documents, ordered by text and numbered by `copy`; null ids come first. An empty table
+    are separate documents, ordered by text and numbered by `copy`; null ids come first. Later copies follow
+    at the end of their stripe, since a text right after itself would teach a model to copy. An empty table
     gives an empty one, and other columns are ignored.
     """
     stripes = Stripes(docs, stripe_bytes)
@@ -60,6 +61,7 @@ def pack_documents(
         for stripe, rows in groupby(_number_copies(each_row(batches)), itemgetter("stripe")):
             sequence_id = stripe << 32
             for run in text_runs(rows, 2 * stripe_bytes):
+                run.sort(key=itemgetter("copy"))
                 pieces = _pack_run(run, encoder().encode([row["text"] for row in run]), packing, sequence_id)
                 sequence_id = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
