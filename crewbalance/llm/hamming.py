@@ -26,6 +26,7 @@ from crewbalance.operators.joins import attach
 BITS = 64
 _HISTOGRAM_BITS = 11
 _FILED = -1
+_SLICE_ROWS = 1 << 20
 _WORK_AT_ONCE = 1 << 19
 # The work of shuffling one probe and of verifying one candidate, in signature lookups.
 _ROUTE_COST, _CANDIDATE_COST = 10, 2
@@ -84,12 +85,12 @@ def hamming_links(codes: DataFrame, distance: int, cell_rows: int | None = None)
 
     `codes` has distinct longs in `code`, and is read several times. Each task returns a spanning forest of
     the links that it verified, never all pairs. A cell with more than `cell_rows` codes (by default four
-    times the mean) is cut into slices, and every slice of its probes meets every slice of its codes.
+    times the mean, a million at most) is sliced, and every slice of its probes meets every slice of its codes.
     """
     codes = codes.select("code")
     plan = plan_search(codes, distance)
-    limit = cell_rows or max(1024, 4 * plan.size >> plan.partitions[0].routing)
-    probe_limit = limit * (1 + plan.partitions[0].routing)
+    limit = cell_rows or min(max(1024, 4 * plan.size >> plan.partitions[0].routing), _SLICE_ROWS)
+    probe_limit = min(limit * (1 + plan.partitions[0].routing), _SLICE_ROWS)
     routed = codes.mapInArrow(lambda batches: _route(batches, plan), "part int, cell long, code long, spare int")
     filed = F.col("spare") == _FILED
     crowded = (
