@@ -26,6 +26,8 @@ from crewbalance.operators.joins import attach
 KEY = "key struct<doc_id: long, text_hash: long>"
 _RUN_BYTES = 1 << 20
 _RUN_SEGMENTS = 256
+# Periodic text has one segment at very many places. They take several rows, so that rows measure a bucket's work.
+_ROW_STARTS = 128
 
 
 def bucketed_segments(docs: DataFrame, min_length: int, bucket_rows: int) -> DataFrame:
@@ -105,6 +107,7 @@ def _segments(row: dict, winnower: Winnower) -> list[dict]:
     for anchor, start, end in zip(*(column[shared].tolist() for column in (anchors, starts, ends))):
         found[anchor, text[start:end]].append(start)
     return [
-        {"key": row["key"], "anchor": anchor, "segment": segment, "starts": places}
+        {"key": row["key"], "anchor": anchor, "segment": segment, "starts": places[first : first + _ROW_STARTS]}
         for (anchor, segment), places in found.items()
+        for first in range(0, len(places), _ROW_STARTS)
     ]
