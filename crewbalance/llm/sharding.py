@@ -6,12 +6,7 @@ clockwise from its key's position. If that node's shard is full, the row goes on
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewbalance.llm.ordering import prefix_sums
@@ -19,15 +14,7 @@ from crewbalance.llm.rows import join_back, settle, unwrap, wrap
 from crewbalance.operators.joins import attach
 
 VIRTUAL_NODES = 128
-
-
-class Arc(NamedTuple):
-    """A virtual node, and the rows between it and the node before: ranks `first` to `end` along the ring."""
-
-    shard: int
-    replica: int
-    first: int
-    end: int
+_END_OF_RING = (1 << 63) - 1
 
 
 def assign_shards(
@@ -39,8 +26,8 @@ def assign_shards(
     that share, and fewer rows move when shards or rows are added. Rows with equal keys stay together unless
     their shard fills up among them, so even a key with most of the rows cannot overload one.
 
-    Rows are ranked along the ring by Spark. Who overflows where then follows from the number of rows per
-    virtual node, which is all that is collected.
+    Rows are ranked along the ring once. Those between two virtual nodes then walk together, as a run of
+    ranks, so the walk itself works on one row per virtual node however large the table is.
 
     All null keys are one key. Equal keys go by `doc_id`, nulls first, and repeated rows get a slot each.
     Long texts are hashed whole, and an empty table gives an empty one. Input columns with the two names
@@ -48,29 +35,20 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual nodes must be positive, and the slack not negative")
-    spark = docs.sparkSession
     rows = wrap(docs, key=F.struct(F.xxhash64(key).alias("position"), "doc_id"))
     keys = rows.groupBy("key").agg(F.count("*").alias("rows")).withColumn("position", F.col("key.position"))
-    nodes = spark.range(shards * virtual_nodes).select(
-        F.expr(f"struct(id % {shards} AS shard, id div {shards} AS replica) AS node"), F.lit(0).alias("rows")
-    )
-    ring = keys.unionByName(nodes.withColumn("position", F.xxhash64("node")), allowMissingColumns=True)
-    amounts = {"rank": F.col("rows"), "arc": F.isnotnull("node").cast("long")}
+    ring = keys.unionByName(_nodes(docs.sparkSession, shards, virtual_nodes), allowMissingColumns=True)
+    amounts = {"rank": F.coalesce("rows", F.lit(0)), "arc": F.isnotnull("node").cast("long")}
     ranked = settle(prefix_sums(ring, ["position", "node", "key"], **amounts))
 
-    total = ranked.agg(F.sum("rows")).first()[0]
-    stops = ranked.where("node IS NOT NULL").select("arc", "node.*", "rank").collect()
-    stops.sort()
-    # The rows beyond the last node wrap around to the first, as one more arc.
-    ends = [*(stop.rank for stop in stops), total]
-    arcs = [Arc(stop.shard, stop.replica, *ranks) for stop, ranks in zip([*stops, stops[0]], zip([0, *ends], ends))]
-    plan = json.dumps(list(_walk_clockwise(arcs, _capacities(total, shards, slack))))
-    shares = F.from_json(F.lit(plan), "array<struct<arc: long, first: long, end: long, shard: int, slot: long>>")
-    by_arc = spark.range(1).select(F.explode(shares).alias("share")).groupBy("share.arc")
-
-    placed = attach(ranked.where("node IS NULL"), by_arc.agg(F.collect_list("share").alias("shares")), ["arc"])
+    total = ranked.agg(F.max("rank")).first()[0]
+    even_share = total // shards + (F.col("shard") < total % shards).cast("long")
+    capacity = F.ceil(F.lit((1 + slack) * total / shards)) if slack else even_share
+    arcs = ranked.where("node IS NOT NULL").selectExpr("arc", "node.*", "rank AS end").withColumn("capacity", capacity)
+    placed = attach(ranked.where("node IS NULL"), _walk_clockwise(arcs), ["arc"])
+
     rank = F.col("rank") + F.col("tie")
-    share = F.filter("shares", lambda option: (option["first"] <= rank) & (rank < option["end"]))[0]
+    share = F.filter("shares", lambda option: rank < option["end"])[0]
     chosen = join_back(rows, placed.select("key", "rank", "shares")).withColumn("share", share)
     return unwrap(chosen, shard=F.col("share.shard"), slot=F.col("share.slot") + rank - F.col("share.first"))
 
@@ -82,27 +60,42 @@ def write_shards(assigned: DataFrame, folder: str, file_rows: int = 100_000) ->
     ordered.write.partitionBy("shard", "shard_part").parquet(folder)
 
 
-def _capacities(rows: int, shards: int, slack: float) -> list[int]:
-    if slack:
-        return [math.ceil((1 + slack) * rows / shards)] * shards
-    return [rows // shards + (shard < rows % shards) for shard in range(shards)]
+def _nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> DataFrame:
+    """The virtual nodes, and at the ring's end one without a shard, whose rows thus go on to the first."""
+    node = F.expr(f"struct(int(id % {shards}) AS shard, id div {shards} AS replica) AS node")
+    nodes = spark.range(shards * virtual_nodes).select(node).withColumn("position", F.xxhash64("node"))
+    end = spark.range(1).selectExpr("struct(int(NULL) AS shard, id AS replica) AS node", f"{_END_OF_RING} AS position")
+    return nodes.unionByName(end)
 
 
-def _walk_clockwise(arcs: list[Arc], capacities: list[int]) -> Iterator[dict]:
-    """Each arc's rows as runs of ranks, with their shard and first slot.
+def _walk_clockwise(arcs: DataFrame) -> DataFrame:
+    """Each arc's `shares`: runs of its ranks from `first` to `end`, with their shard and first slot.
 
-    Shards first take their own arcs, lowest replica first, so the same arcs overflow from run to run.
-    What is left then walks the ring and fills the shards that still have room.
+    In every step, an arc's waiting rows go to the next node whose shard has room. A shard takes the lowest
+    replicas first, so the same arcs overflow from run to run. Each step but the last fills a shard. The table
+    has a row per virtual node, whatever the data, so it stays in one partition and nothing is shuffled.
     """
-    loads, waiting = [0] * len(capacities), [arc.first for arc in arcs]
-    order = sorted(range(len(arcs)), key=lambda number: (arcs[number].replica, arcs[number].shard))
-    for reach in (1, len(arcs)):
-        for number in order:
-            for step in range(reach):
-                first, shard = waiting[number], arcs[(number + step) % len(arcs)].shard
-                if first == arcs[number].end:
-                    break
-                if taken := min(arcs[number].end - first, capacities[shard] - loads[shard]):
-                    yield {"arc": number, "first": first, "end": first + taken, "shard": shard, "slot": loads[shard]}
-                    waiting[number] += taken
-                    loads[shard] += taken
+    ring = Window.partitionBy(F.col("arc") < 0)
+    ahead, queue = ring.orderBy(F.desc("arc")), Window.partitionBy("target").orderBy("replica", "shard")
+    has_room = F.when(F.expr("shard IS NOT NULL AND load < capacity"), F.struct("shard", "load", "capacity"))
+    first_of_ring = F.last(has_room, True).over(ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    waiting = F.col("end") - F.col("first")
+    share = F.expr("struct(first, first + taken AS end, target.shard, slot)")
+
+    start = {"first": F.lag("end", 1, 0).over(ring.orderBy("arc")), "load": F.lit(0), "shares": F.array()}
+    arcs = arcs.coalesce(1).withColumns(start)
+    while True:
+        offers = (
+            arcs.withColumn("target", F.coalesce(F.last(has_room, True).over(ahead), first_of_ring))
+            .withColumn("slot", F.col("target.load") + F.sum(waiting).over(queue) - waiting)
+            .withColumn("taken", F.greatest(F.least(waiting, F.expr("target.capacity - slot")), F.lit(0)))
+        )
+        gains = offers.groupBy("target.shard").agg(F.sum("taken").alias("gained"))
+        moved = {
+            "first": F.expr("first + taken"),
+            "load": F.expr("load + coalesce(gained, 0)"),
+            "shares": F.concat("shares", F.array_compact(F.array(F.when(F.col("taken") > 0, share)))),
+        }
+        arcs = settle(offers.join(gains, "shard", "left").withColumns(moved).select(*arcs.columns)).coalesce(1)
+        if arcs.where(waiting > 0).isEmpty():
+            return arcs.select("arc", "shares")

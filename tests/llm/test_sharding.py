@@ -24,19 +24,20 @@ def assert_even_and_gapless(rows: list, shards: int) -> None:
 @pytest.mark.parametrize(("slack", "room"), [(0.0, [72] * 3 + [71] * 4), (0.25, [90] * 7)])
 def test_shards_match_placing_one_row_at_a_time(spark, slack, room):
     docs = documents(spark, numbered(["hot"] * 200 + [str(number) for number in range(300)]))
-    nodes = spark.range(7 * 4).selectExpr("id % 7 AS shard", "id div 7 AS replica")
+    nodes = spark.range(7 * 4).selectExpr("int(id % 7) AS shard", "id div 7 AS replica")
     ring = tuples(nodes.select(F.xxhash64("shard", "replica"), "replica", "shard"))
     points = [point for point, _, _ in ring]
     positions = tuples(docs.select(F.xxhash64("text"), "doc_id"))
     rows = [(bisect_left(points, position), doc_id) for position, doc_id in positions]
-    rows.sort(key=lambda row: ring[row[0] % len(ring)][1:])
+    rows.sort(key=lambda row: ring[row[0]][1:] if row[0] < len(ring) else ())
     loads, expected = Counter(), {}
-    for reach in (1, len(ring)):
+    while len(expected) < len(rows):
+        full = {shard for shard in loads if loads[shard] == room[shard]}
         for home, doc_id in rows:
-            for shard in (ring[(home + step) % len(ring)][2] for step in range(reach)):
-                if doc_id not in expected and loads[shard] < room[shard]:
-                    expected[doc_id] = (doc_id, shard, loads[shard])
-                    loads[shard] += 1
+            shard = next(shard for _, _, shard in ring[home:] + ring if shard not in full)
+            if doc_id not in expected and loads[shard] < room[shard]:
+                expected[doc_id] = (doc_id, shard, loads[shard])
+                loads[shard] += 1
     found = assign_shards(docs, 7, slack=slack, virtual_nodes=4)
     assert_same_rows(found.select("doc_id", "shard", "slot").collect(), expected.values())
 
