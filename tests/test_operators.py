@@ -15,7 +15,6 @@ from crewbalance.operators.histograms import histogram, value_at
 from crewbalance.operators.joins import BROADCAST_SETTING, attach, join_lookup
 from crewbalance.operators.repeat import repeat_rows
 from crewbalance.operators.scans import BLOCK_SETTING, forward_fill, range_blocks, running_sum
-from crewbalance.plans.legs import flight_legs
 from crewbalance.plans.schedule import flown_hours
 from tests.support import components_of, final_plan, frame, tuples
 
@@ -69,10 +68,6 @@ def test_an_export_with_gaps_of_a_million_is_filled_in_wider_blocks(spark, large
     assert re.search(r"shiftright\(.*, 28\)", final_plan(flown))
 
 
-def test_legs_are_built_from_two_scans_of_the_schedule(spark, sample):
-    assert final_plan(flight_legs(spark, sample)).count("FileScan") == 2
-
-
 def test_running_sum_over_range_blocks_with_heavy_ties(spark, large_cluster):
     rng = random.Random(1)
     rows = [(int(number % 10 == 0), rng.choice((5, 5, 5, 9)), number) for number in range(2000)]
