@@ -19,6 +19,7 @@ from crewbalance.jobs.corrections import StoredRoster
 from crewbalance.jobs.loading import reports_from_raw_files
 from crewbalance.jobs.reports import (
     build_reports,
+    leg_details_report,
     publish_all,
     report_text_lines,
     run_reports,
@@ -176,6 +177,15 @@ def test_written_lines_match_the_definitions_in_text_and_order(spark, tables, tm
     assert all(part.read_bytes().startswith(b"KEY;Crew;MONTH;YEAR;totalFlightHour\n") for part in parts)
 
 
+def test_leg_details_are_written_in_order_on_their_own_too(spark, awkward, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = tuples(leg_details_report(spark, awkward, str(tmp_path)), "export_id", "line_no", "KEY")
+    parts = sorted((tmp_path / "leg_details_report").glob("*.csv"))
+    texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in parts)
+    written = [row["KEY"] or None for text in texts for row in csv.DictReader(text, delimiter=";")]
+    assert len(parts) > 1 and written == [key for _, _, key in lines]
+
+
 def test_a_failed_run_is_resumed_without_touching_finished_reports(spark, awkward, tmp_path):
     inputs, folder = load_inputs(spark, awkward), ReportFolder(spark, str(tmp_path))
     failing = F.expr("if(roster_line > 300, raise_error('disk lost'), NAME)")
