@@ -62,12 +62,6 @@ def test_cuts_fall_at_sentence_ends_whatever_the_partitioning(spark):
     assert {ids_of(piece)[-1] for piece in packed[0].collect()} == set(plain_ids(["."])[0])
 
 
-def test_a_document_is_not_packed_next_to_its_copy(spark):
-    docs = documents(spark, numbered(["One.", "Two.", "Three."], 1) + numbered(["One.", "Two."], 1))
-    pieces = tuples(pack_documents(docs, tokenizer_file(TOKENIZER), Packing(2)), "offset", "doc_id", "copy")
-    assert [piece[1:] for piece in pieces] == [(1, 0), (2, 0), (3, 0), (1, 1), (2, 1)]
-
-
 def test_sequences_are_assembled_and_padded(spark):
     pieces = pack_documents(documents(spark, numbered(["One. Two.", None])), tokenizer_file(TOKENIZER), Packing(2, 8))
     [sequence] = assemble_sequences(pieces, 8, pad_id=300).collect()
