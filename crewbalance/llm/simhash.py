@@ -59,7 +59,8 @@ def drop_near_duplicates(
     It is the row with the smallest id; null ids come last, and equal ids go by a hash of the text.
     """
     _, groups = _group_fingerprints(docs, shingle_words, max_distance)
-    return unwrap(join_back(wrap(docs, key=document_key()), groups.where("own = first").select("first.key")))
+    keepers = groups.where("own = first").select("first.key")
+    return unwrap(join_back(wrap(docs, key=document_key()), keepers).where("tie = 0"))
 
 
 def _group_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
