@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,7 @@ from tests.support import assert_same_rows
 A, B, C, D, TEACHER, IDLE, OTHER = (f"100000{number}" for number in range(1, 8))
 NOV, DEC, JAN, MAR = dt.date(2024, 11, 1), dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 3, 1)
 IN_JANUARY = "period = '2025-01-01'"
-HOME, AWAY = "AAA.320.FA.1.2025", "BBB.320.FA.1.2025"
+HOME, AWAY, CAPTAINS = "AAA.320.FA.1.2025", "BBB.320.FA.1.2025", "AAA.330.CPT.1.2025"
 
 
 def leg(token: str, hours: int = 1, day: dt.date = JAN.replace(day=5), **cells: str) -> dict:
@@ -32,9 +33,9 @@ def listed(crew: str, month: dt.date = JAN, **cells: str) -> dict:
     return {"crew_id": crew, "month_no": str(month.month), "year_no": str(month.year), **usual, **cells}
 
 
-def airline(folder, schedule: list[dict], roster: list[dict] = (), status: list[dict] = ()) -> str:
+def airline(folder, schedule: list[dict], roster: list[dict] = (), status: list[dict] = (), **more: list[dict]) -> str:
     numbered = [{**row, "roster_line": line} for line, row in enumerate(roster)]
-    return write_tables(folder, flight_schedule=schedule, crew_roster=numbered, crew_status=status)
+    return write_tables(folder, flight_schedule=schedule, crew_roster=numbered, crew_status=status, **more)
 
 
 def assert_answer(spark, tables: str, name: str, condition: str, expected: list[tuple]) -> None:
@@ -105,6 +106,85 @@ PEER_ANSWERS = {
         (JAN, "320", "FA", "AAA", 3, 90, 30, 4, 1),
         (JAN, "320", "FA", "BBB", 1, 10, 10, 0, -1),
     ]),
+    "kpi_rollup": ("rolled_up IN (7, 15)", [
+        (7, "2024", "ALL", "ALL", "ALL", 6, 3, 180, 2, 1, 2, 3 / 6),
+        (7, "2025", "ALL", "ALL", "ALL", 5, 4, 120, 1, 1, 2, 2 / 5),
+        (15, "ALL", "ALL", "ALL", "ALL", 11, 4, 300, 3, 2, 2, 5 / 11),
+    ]),
+    "annual_hours_matrix": (f"crew_id = '{A}'", [
+        (A, 2024, *[None] * 10, 45, 45, 2, 90, 11),
+        (A, 2025, 48, None, 20, *[None] * 9, 2, 68, 1),
+    ]),
+}
+
+
+@pytest.fixture(scope="module")
+def spreads(tmp_path_factory) -> str:
+    """Three cohorts in January, with means of 25, 50 and 21 hours and deviations of 12.31, 14.14 and 19.05.
+
+    An id is 2, the cohort's number, the place in the cohort, and the hours in four digits.
+    """
+    cohorts = {HOME: (20, 20, 20, 22, 18, 50), AWAY: (40, 60), CAPTAINS: (10, 10, 43)}
+    lines, roster = [], []
+    for number, (cohort, flown) in enumerate(cohorts.items(), 1):
+        base, ac, pos, *_ = cohort.split(".")
+        for place, hours in enumerate(flown, 1):
+            who = f"2{number}{place}{hours:04d}"
+            lines.append(leg(f"01 {pos} {who}", hours))
+            roster.append(listed(who, base=base, ac=ac, pos=pos, crew_name=f"NO {place}"))
+    tried = [("x", "hours", 5, "cabin"), ("x", "sigma", 1, None), (None, "hours", 0, "cockpit")]
+    tried += [("unknown kind", "days", 1, None), ("no amount", "hours", None, None), ("negative", "hours", -1, None)]
+    columns = ("rule_id", "rule_name", "rule_kind", "amount", "crew_type")
+    rules = [dict(zip(columns, (number, *rule))) for number, rule in enumerate(tried, 1)]
+    return airline(tmp_path_factory.mktemp("spreads"), export(1, lines), roster, outlier_rules=rules)
+
+
+RULE_ANSWERS = {
+    "configured_rule_kpis": ("true", [
+        (1, "x", JAN, "cabin", 8, 2, 2, 4, 4 / 8),
+        (2, "x", JAN, "cabin", 8, 1, 0, 7, 1 / 8),
+        (2, "x", JAN, "cockpit", 3, 1, 0, 2, 1 / 3),
+        (3, None, JAN, "cockpit", 3, 1, 2, 0, 1),
+    ]),
+    "rule_agreement": ("'sd2' IN (rule_a, rule_b)", [
+        (JAN, "cabin", "fixed", "sd2", 1, 0, 0, 7, 1),
+        (JAN, "cabin", "sd1", "sd2", 1, 0, 0, 7, 1),
+        (JAN, "cabin", "sd2", "sd3", 0, 1, 0, 7, 0),
+        (JAN, "cockpit", "fixed", "sd2", 0, 3, 0, 0, 0),
+        (JAN, "cockpit", "sd1", "sd2", 0, 0, 0, 3, None),
+        (JAN, "cockpit", "sd2", "sd3", 0, 0, 0, 3, None),
+    ]),
+    "zscore_comparison": ("ac = '330'", [
+        ("330", "cockpit", -2, 2, 2, 2 / 3, 0.1498822848, 11, 11),
+        ("330", "cockpit", 2, 1, 1, 1 / 3, 0.0918480527, 22, 22),
+    ]),
+    "calibrated_thresholds": ("heads = 6", [
+        ("AAA", "320", "FA", 20, 6, 7, 1, 1),
+        ("AAA", "320", "FA", 5, 6, 25, 0, 1),
+        ("AAA", "320", "FA", 1, 6, 25, 0, 1),
+    ]),
+    "peer_group_sensitivity": ("crew_type = 'cabin'", [
+        ("base_pos", JAN, "cabin", 2, 8, 1, 0, 0),
+        *((across_bases, JAN, "cabin", 1, 8, 2, 4, 5) for across_bases in ("ac_pos", "pos", "crew_type")),
+    ]),
+    "leave_one_out_outliers": ("crew_id IN ('2160050', '2210040', '2310010', '2330043')", [
+        ("2160050", JAN, HOME, 50, 5, 20, math.sqrt(2), ABOVE, True),
+        ("2210040", JAN, AWAY, 40, 1, 60, None, "0", False),
+        ("2310010", JAN, CAPTAINS, 10, 2, 26.5, 33 / math.sqrt(2), WITHIN, False),
+        ("2330043", JAN, CAPTAINS, 43, 2, 10, 0, ABOVE, True),
+    ]),
+    "robust_outliers": ("hours IN (18, 50, 60, 43)", [
+        ("2150018", JAN, HOME, 18, WITHIN, 20, 1, -2 * 0.6745, WITHIN),
+        ("2160050", JAN, HOME, 50, ABOVE, 20, 1, 30 * 0.6745, ABOVE),
+        ("2220060", JAN, AWAY, 60, WITHIN, 50, 10, 0.6745, WITHIN),
+        ("2330043", JAN, CAPTAINS, 43, ABOVE, 10, 0, None, "0"),
+    ]),
+    "top_outliers": ("true", [
+        (JAN, "AAA", "cabin", ABOVE, 1, "2160050", "NO 6", HOME, 50, 25, 25),
+        (JAN, "AAA", "cockpit", ABOVE, 1, "2330043", "NO 3", CAPTAINS, 43, 21, 22),
+        (JAN, "AAA", "cockpit", BELOW, 1, "2310010", "NO 1", CAPTAINS, 10, 21, 11),
+        (JAN, "AAA", "cockpit", BELOW, 2, "2320010", "NO 2", CAPTAINS, 10, 21, 11),
+    ]),
 }
 
 
@@ -164,6 +244,45 @@ def test_audit(spark, dirty, name):
     assert_answer(spark, dirty, name, *AUDIT_ANSWERS[name])
 
 
+@pytest.mark.parametrize("name", RULE_ANSWERS)
+def test_other_rule(spark, spreads, name):
+    assert_answer(spark, spreads, name, *RULE_ANSWERS[name])
+
+
+def test_a_rest_takes_eight_hours_from_the_latest_arrival(spark, tmp_path):
+    fifth, sixth = (partial(dt.datetime, 2025, 1, day) for day in (5, 6))
+    flown = [(A, 2, fifth(8)), (A, 1, fifth(17, 59)), (A, 1, sixth(2, 59))]
+    flown += [(B, 20, fifth(0)), (B, 1, fifth(1)), (B, 1, fifth(22))]
+    lines = [leg(f"01 FA {who}", hours, start.date(), std=f"{start:%H:%M}") for who, hours, start in flown]
+    assert_answer(spark, airline(tmp_path, export(1, lines)), "duty_periods", "true", [
+        (A, fifth(8), fifth(18, 59), 2, 180, None),
+        (A, sixth(2, 59), sixth(3, 59), 1, 60, 480),
+        (B, fifth(0), fifth(23), 3, 1320, None),
+    ])
+
+
+def test_a_stretch_runs_into_the_next_month_and_ends_with_one_day_off(spark, tmp_path):
+    days = [JAN + dt.timedelta(later) for later in range(27, 40)]
+    lines = [leg(f"01 FA {A}", 15, day) for day in days[:7]]
+    lines += [leg(f"01 FA {B}", 1, day) for day in days if day != days[6]]
+    tables = airline(tmp_path, export(1, lines))
+    assert_answer(spark, tables, "unbroken_flying_days", "true", [(A, days[0], days[6], 7, 105)])
+    peak = (A, JAN.replace(month=2), 3, 105, 105, days[6], 1)
+    assert_answer(spark, tables, "rolling_hours_peaks", "days_over_100 > 0", [peak])
+
+
+def test_the_thirteenth_month_back_leaves_the_yearly_total(spark, tmp_path):
+    october, november = JAN.replace(month=10), JAN.replace(month=11)
+    legs = {NOV: 12, MAR: 8, october: 1, november: 2}
+    lines = [leg(f"01 FA {A}", 50, month) for month, count in legs.items() for _ in range(count)]
+    assert_answer(spark, airline(tmp_path, export(1, lines)), "yearly_hours_headroom", "true", [
+        (A, NOV, 600, 600, False, 400),
+        (A, MAR, 400, 1000, False, 0),
+        (A, october, 50, 1050, True, 550),
+        (A, november, 100, 550, False, 450),
+    ])
+
+
 def test_an_untimed_leg_is_no_gap_but_an_absent_one_is(spark, tmp_path):
     def rotation(reg: str, *hops: str, day: dt.date = DAY) -> list[dict]:
         return [leg(f"{reg} {hop}", day=day, reg=reg, dep=hop[0], arr=hop[1], std=hop[3:]) for hop in hops]
