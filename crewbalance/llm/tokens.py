@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 _SENTENCE_END = r"""[.!?。！？]["')\]»”’]*"""
 _REMEMBERED_BYTES = 64 << 20
-_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_CHUNK_BYTES = 256 << 10
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_AT_ONCE = 256
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " Two  words,\tit's 1 2.\n\nÉté \r\n- - 'll \x0b\x0c字 字 end "
@@ -51,20 +52,51 @@ def ship_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
     return worker_encoder
 
 
+class WordMemory:
+    """Words with their ids as bytes, in at most `limit` bytes. Arrow holds a word in a quarter of a dict's memory.
+
+    The words lie in small chunks, so that adding some never copies the rest. When the memory is full, the
+    later half goes: frequent words are met early.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self._limit = limit
+        self._chunks: list[pa.RecordBatch] = []
+
+    @property
+    def nbytes(self) -> int:
+        return sum(chunk.nbytes for chunk in self._chunks)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The places of the known ones among some distinct words, and their ids in the same order, in chunks."""
+        known = pa.Table.from_batches(self._chunks, _KNOWN)
+        place = pc.index_in(known["word"], words)
+        return place.drop_null().to_numpy(), known["ids"].filter(place.is_valid()).chunks
+
+    def add(self, learnt: list[pa.RecordBatch]) -> None:
+        if not learnt:
+            return
+        if self._chunks and self._chunks[-1].nbytes < _CHUNK_BYTES:
+            learnt = [self._chunks.pop(), *learnt]
+        self._chunks.append(pa.concat_batches(learnt))
+        while self.nbytes > self._limit:
+            del self._chunks[len(self._chunks) // 2 :]
+
+
 class TextEncoder:
     """A tokenizer, from the content of its file, that never truncates.
 
     If the tokenizer ignores white space, a worker encodes each distinct word once and remembers it,
-    within a fixed amount of memory. Otherwise texts are encoded whole. The ids are the same either way.
+    within `memory_bytes`. Otherwise texts are encoded whole. The ids are the same either way.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memory_bytes: int = _REMEMBERED_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         separately = np.concatenate([self._tokens(word)[0] for word in _SPACING_PROBE.split()])
         self._ignores_spacing = np.array_equal(separately, self._tokens(_SPACING_PROBE)[0])
-        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
+        self.memory = WordMemory(memory_bytes)
 
     def encode(self, texts: list[str]) -> TokenStream:
         return self._encode_words(texts) if self._ignores_spacing else self._encode_whole(texts)
@@ -85,7 +117,7 @@ class TextEncoder:
         return TokenStream(np.concatenate(parts), np.cumsum([len(ids) for ids in parts]), np.concatenate(sentence_ends))
 
     def _encode_words(self, texts: list[str]) -> TokenStream:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
         _, offsets, data = self._recall(words.dictionary).take(words.indices).buffers()
         before = np.frombuffer(offsets, np.int64, len(words) + 1) // ID_TYPE.itemsize
@@ -95,21 +127,20 @@ class TextEncoder:
         return TokenStream(np.frombuffer(data, ID_TYPE, before[-1]), text_ends, sentence_ends)
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, as bytes. Arrow holds a word in a quarter of a dict's memory."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._known = self._known.slice(0, self._known.num_rows // 2)
-        place = pc.index_in(self._known["word"], words)
-        found = place.drop_null().to_numpy()
+        """The ids of each of some distinct words, as bytes."""
+        found, ids = self.memory.find(words)
         new = np.delete(np.arange(len(words)), found)
         unknown = words.take(new)
         learnt = [self._learn(unknown.slice(start, _WORDS_AT_ONCE)) for start in range(0, len(new), _WORDS_AT_ONCE)]
-        needed = pa.concat_batches([self._known.filter(place.is_valid()), *learnt])
-        self._known = pa.concat_batches([self._known, *learnt])
-        return needed["ids"].take(np.argsort(np.append(found, new)))
+        self.memory.add(learnt)
+        place = np.empty(len(words), np.int64)
+        place[np.append(found, new)] = np.arange(len(words))
+        return pa.concat_arrays([*ids, *(batch["ids"] for batch in learnt)]).take(place).cast(pa.large_binary())
 
     def _learn(self, words: pa.Array) -> pa.RecordBatch:
-        text = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
         ids, starts = self._tokens(text[0].as_py())
         ends = np.searchsorted(starts, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
-        buffers = [None, pa.py_buffer(ID_TYPE.itemsize * np.append(0, ends)), pa.py_buffer(ids)]
-        return pa.record_batch([words, pa.Array.from_buffers(pa.large_binary(), len(words), buffers)], schema=_KNOWN)
+        offsets = (ID_TYPE.itemsize * np.append(0, ends)).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        return pa.record_batch([words, packed], schema=_KNOWN)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from crewbalance.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
 from crewbalance.llm.queries import TOKENIZER, load_documents, packed_pieces
-from crewbalance.llm.tokens import tokenizer_file
+from crewbalance.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashes
 from tests.support import grouped, tuples
 
@@ -55,6 +56,15 @@ def test_odd_rows_come_back_whole_and_in_order(spark, name):
         assert_gapless(sequence, "offset", 100)
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 20_000, 600_000, 1 << 30])
+def test_forgetting_words_changes_no_id(memory_bytes):
+    encoder = TextEncoder(Path(tokenizer_file(TOKENIZER)).read_text(encoding="utf-8"), memory_bytes)
+    for texts in [[""], *([prose(seed % 8, 9000), " ", prose(seed, 5)] for seed in range(10)), ["", ""]]:
+        stream = encoder.encode(texts)
+        assert [[*ids.tolist(), 2] for ids in np.split(stream.ids, stream.text_ends[:-1])] == plain_ids(texts)
+        assert encoder.memory.nbytes <= memory_bytes
+
+
 def test_cuts_fall_at_sentence_ends_whatever_the_partitioning(spark):
     docs = documents(spark, numbered(prose(seed, 300) for seed in range(20)))
     packed = [pack_documents(d, tokenizer_file(TOKENIZER), Packing(2, 512), 20_000) for d in (docs, docs.coalesce(1))]
