@@ -1,19 +1,24 @@
-"""Quality rules from compression: prose shrinks to a known band, repetition far below it, noise hardly at all."""
+"""Quality rules from compression: prose shrinks to a narrow band, repetition far below it, noise hardly at all."""
 
 from __future__ import annotations
 
 import math
 import string
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewbalance.llm.rows import per_text, with_fields
 
-# Text length in bytes, and the lowest and highest compressed share that prose of that length has at
-# zstandard level 3. Base64 of random bytes lies just above the band from 256 bytes on.
+# Text length in bytes, and the lowest and highest compressed share that prose of that length has.
+Band = tuple[int, float, float]
+
+# Wide enough for any prose at zstandard level 3, for tables too small to learn from. Base64 of random
+# bytes lies just above the band from 256 bytes on.
 PROSE_BANDS = (
     (8, 0.00, 10.0),
     (64, 0.50, 1.30),
@@ -23,7 +28,15 @@ PROSE_BANDS = (
     (65536, 0.15, 0.70),
     (1048576, 0.10, 0.70),
 )
+# Roughly how the share falls with length. Only the proportions count, to carry a learnt band to other lengths.
+_TYPICAL_RATIOS = ((64, 1.0), (256, 0.72), (1024, 0.56), (4096, 0.47), (65536, 0.39), (1048576, 0.35))
 _LEVEL = 3
+_CLASSES_PER_DOUBLING = 2
+_RATIO_STEPS = 1000
+# A document's chunks share one vote. Whole numbers keep the sums independent of row order.
+_VOTE = 1 << 22
+_MAD_TO_DEVIATION = 1.4826
+_VOTES = "array<struct<length_class: int, chunked: boolean, step: int, weight: long>>"
 _SYMBOLS = b"#*$%&|<>"
 _SPACES_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _VERDICT = """struct<
@@ -33,18 +46,49 @@ _VERDICT = """struct<
 
 @dataclass(frozen=True)
 class CompressionRules:
-    """What a document must meet. Limits for lengths between two rows of `bands` are interpolated."""
+    """What a document must meet. Limits for lengths between two rows of `bands` are interpolated.
+
+    Without `bands`, they and `chunk_band` are learnt from the corpus. A learnt band reaches so many robust
+    standard deviations from the median: more above than below, as names and numbers raise the ratio of good
+    text. It reaches at least the share `min_margin` of the median, since near copies can shrink the deviation
+    to nothing. Formal prose reuses its terms from page to page, so a whole text may lie `reuse_margin` below.
+    """
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[Band, ...] = ()
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
+    chunk_band: tuple[float, float] | None = None
+    deviations_below: float = 3.5
+    deviations_above: float = 5.0
+    min_margin: float = 0.1
+    reuse_margin: float = 0.22
+    min_class_documents: int = 30
 
     def limits(self, size: int) -> tuple[float, float]:
-        sizes, lowest, highest = zip(*self.bands)
-        place, places = math.log(max(size, 1)), np.log(sizes)
-        return float(np.interp(place, places, lowest)), float(np.interp(place, places, highest))
+        return _interpolate(self.bands or PROSE_BANDS, size)
+
+    def chunk_limits(self, size: int) -> tuple[float, float]:
+        """The limits for the chunks of a text of this size. A short text is its own only chunk."""
+        if self.chunk_band and size >= self.chunk_bytes:
+            return self.chunk_band
+        return self.limits(min(size, self.chunk_bytes))
+
+
+def fit_compression_rules(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> CompressionRules:
+    """The rules with bands from the median and the median absolute deviation of the ratios in each length class.
+
+    Every distinct text that passes the base rule has one vote. Only ratios are shuffled, and only their
+    histogram, in thousandths, is gathered. Neighbouring classes are pooled until they hold
+    `min_class_documents`; a table with fewer such texts in all gets `PROSE_BANDS`. Full chunks are equally
+    long, so they form one class, whatever text they come from.
+    """
+    texts = docs.select(F.xxhash64("text"), per_text(lambda text: _votes(text, rules), _VOTES).alias("votes"))
+    # From a plain `inline` Spark would infer a filter that compresses every text a second time.
+    votes = texts.distinct().select(F.inline_outer("votes")).where("weight IS NOT NULL")
+    histogram = votes.groupBy("length_class", "chunked", "step").agg(F.sum("weight")).collect()
+    return _with_bands(np.array(histogram, np.int64).reshape(-1, 4), rules)
 
 
 def judge_compression(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
@@ -52,37 +96,134 @@ def judge_compression(docs: DataFrame, rules: CompressionRules = CompressionRule
 
     `base_failed` marks too few words, or too many in repeated three-word windows. Any other document goes
     if its `ratio` of compressed to raw size is outside the band for its length, or if too many of its
-    fixed-size chunks are outside theirs. Nothing is shuffled.
+    fixed-size chunks are outside theirs. Rules without bands are first fitted to these documents, most of
+    which must then be prose. No text is shuffled.
 
     Null and empty texts count nothing, have no ratio, and go as `few_words`. Long texts are read whole. A
     figure exactly at its limit passes. Rows are judged one by one, so repeated rows, null ids and empty
     tables need no care. Input columns named like a result column are replaced.
     """
-    return with_fields(docs, per_text(lambda text: _judge(text, rules), _VERDICT))
+    fitted = rules if rules.bands else fit_compression_rules(docs, rules)
+    return with_fields(docs, per_text(lambda text: _judge(text, fitted), _VERDICT))
 
 
 def _judge(text: bytes, rules: CompressionRules) -> dict:
     counts = _base_counts(text)
-    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
-    ratio = len(compress(text)) / len(text) if text else None
+    ratio, chunks = _ratios(text, rules.chunk_bytes)
     lowest, highest = rules.limits(len(text))
+    chunk_lowest, chunk_highest = rules.chunk_limits(len(text))
+    odd = sum(not chunk_lowest <= chunk <= chunk_highest for chunk in chunks)
 
-    # The last chunk reaches back into the one before, so that all are equally long and no byte is left out.
-    size = min(rules.chunk_bytes, len(text))
-    starts = [min(start, len(text) - size) for start in range(0, len(text), rules.chunk_bytes)]
-    chunk_lowest, chunk_highest = rules.limits(size)
-    odd = sum(not chunk_lowest <= len(compress(text[start : start + size])) / size <= chunk_highest for start in starts)
-
+    base_faults = _base_faults(counts, rules)
     faults = {
-        "few_words": counts["n_words"] < rules.min_words,
-        "repeated_words": 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"],
+        **base_faults,
         "repetitive": ratio is not None and ratio < lowest,
         "incompressible": ratio is not None and ratio > highest,
-        "odd_chunks": odd > rules.max_odd_chunk_share * len(starts),
+        "odd_chunks": odd > rules.max_odd_chunk_share * len(chunks),
     }
     reason = next((fault for fault, found in faults.items() if found), None)
-    verdict = {"base_failed": faults["few_words"] or faults["repeated_words"], "kept": reason is None, "reason": reason}
-    return {**counts, **verdict, "ratio": ratio, "n_chunks": len(starts), "n_odd_chunks": odd}
+    verdict = {"base_failed": any(base_faults.values()), "kept": reason is None, "reason": reason}
+    return {**counts, **verdict, "ratio": ratio, "n_chunks": len(chunks), "n_odd_chunks": odd}
+
+
+def _ratios(text: bytes, chunk_bytes: int) -> tuple[float | None, list[float]]:
+    """The compressed share of the whole text, and of each chunk."""
+    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
+    # The last chunk reaches back into the one before, so that all are equally long and no byte is left out.
+    size = min(chunk_bytes, len(text))
+    starts = [min(start, len(text) - size) for start in range(0, len(text), chunk_bytes)]
+    chunks = [len(compress(text[start : start + size])) / size for start in starts]
+    return len(compress(text)) / len(text) if text else None, chunks
+
+
+def _votes(text: bytes, rules: CompressionRules) -> list[tuple[int, bool, int, int]]:
+    if not text or _fails_base_rule(text, rules):
+        return []
+    ratio, chunks = _ratios(text, rules.chunk_bytes)
+    length_class = int(_CLASSES_PER_DOUBLING * math.log2(len(text)))
+    steps = Counter(round(chunk * _RATIO_STEPS) for chunk in chunks if len(text) >= rules.chunk_bytes)
+    chunked = [(length_class, True, step, _VOTE * times // len(chunks)) for step, times in steps.items()]
+    return [(length_class, False, round(ratio * _RATIO_STEPS), _VOTE), *chunked]
+
+
+def _with_bands(histogram: np.ndarray, rules: CompressionRules) -> CompressionRules:
+    """Work outwards from the median length, skipping pools whose medians show that they are mostly junk."""
+    length_class, chunked, step, weight = histogram.T
+    ratio, whole, documents = step / _RATIO_STEPS, chunked == 0, weight * (chunked == 0) // _VOTE
+    least = max(rules.min_class_documents, 1)
+    if documents.sum() < least:
+        return replace(rules, bands=PROSE_BANDS)
+    pool = _pools(np.bincount(length_class, documents), least)[length_class]
+
+    def spread(rows: np.ndarray, margin_below: float) -> tuple[float, float, float]:
+        median = _median(ratio[rows], weight[rows])
+        deviation = _MAD_TO_DEVIATION * _median(abs(ratio[rows] - median), weight[rows])
+        below = max(rules.deviations_below * deviation, rules.min_margin * median, margin_below * median)
+        above = max(rules.deviations_above * deviation, rules.min_margin * median)
+        return median, median - below, median + above
+
+    bands, trusted, middle = set(), [], int(_median(pool, documents))
+    for numbers, beyond in ((range(middle, -1, -1), np.less), (range(middle, pool.max() + 1), np.greater)):
+        last = None
+        for number in numbers:
+            rows = whole & (pool == number)
+            size = round(2 ** ((_median(length_class[rows], documents[rows]) + 0.5) / _CLASSES_PER_DOUBLING))
+            median, *limits = spread(rows, rules.reuse_margin)
+            _, lowest, highest = _carry(last, size) if last else (size, *limits)
+            if lowest <= median <= highest:
+                last = (size, *limits)
+                bands.add(last)
+                trusted.append(number)
+        bands.update(_carry(last, size) for size, _ in _TYPICAL_RATIOS if beyond(size, last[0]))
+
+    chunks = ~whole & np.isin(pool, trusted)
+    enough = round(weight[chunks].sum() / _VOTE) >= least
+    return replace(rules, bands=tuple(sorted(bands)), chunk_band=spread(chunks, 0.0)[1:] if enough else None)
+
+
+def _pools(documents: np.ndarray, least: int) -> np.ndarray:
+    """The pool of each length class. Too few documents at the long end join the pool before them."""
+    pools, number, held = [], 0, 0
+    for count in documents:
+        pools.append(number)
+        held += count
+        if held >= least:
+            number, held = number + 1, 0
+    return np.minimum(pools, number - 1)
+
+
+def _carry(band: Band, size: int) -> Band:
+    """A band for a length without one. Its floor sinks for longer texts, and its ceiling rises for shorter ones."""
+    known, lowest, highest = band
+    (there,), (here,) = (_interpolate(_TYPICAL_RATIOS, length) for length in (size, known))
+    return size, lowest * min(there / here, 1), highest * max(there / here, 1)
+
+
+def _interpolate(rows: tuple[tuple, ...], size: int) -> tuple[float, ...]:
+    sizes, *columns = zip(*rows)
+    place, places = math.log(max(size, 1)), np.log(sizes)
+    return tuple(float(np.interp(place, places, column)) for column in columns)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return float(values[order][np.searchsorted(reached, (reached[-1] + 1) // 2)])
+
+
+def _fails_base_rule(text: bytes, rules: CompressionRules) -> bool:
+    """Each recurrence of a window puts at most six words into repeats, which clears most texts without counting."""
+    words = text.split()
+    recurrences = max(len(words) - 2, 0) - len(set(zip(words, words[1:], words[2:])))
+    at_worst = {"n_words": len(words), "n_repeat_words": 6 * recurrences}
+    return any(_base_faults(at_worst, rules).values()) and any(_base_faults(_base_counts(text), rules).values())
+
+
+def _base_faults(counts: dict[str, int], rules: CompressionRules) -> dict[str, bool]:
+    return {
+        "few_words": counts["n_words"] < rules.min_words,
+        "repeated_words": 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"],
+    }
 
 
 def _base_counts(text: bytes) -> dict[str, int]:

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
 
-from crewbalance.llm.compression import CompressionRules, judge_compression
+from crewbalance.llm.compression import CompressionRules, fit_compression_rules, judge_compression
 from crewbalance.llm.queries import compression_verdicts, load_documents
 from tests.llm.corpus import WORD, assert_clashes_kept, documents, numbered, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
@@ -28,6 +29,29 @@ def noise(size: int) -> str:
     return base64.encodebytes(random.Random(0).randbytes(size)).decode()
 
 
+def gibberish(alphabet: str, size: int, seed: int = 0) -> str:
+    """Random words, made up for the tests."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(alphabet, k=8)) for _ in range(size // 9))
+
+
+def log_lines(size: int, seed: int = 0) -> str:
+    """Lines from one template, made up for the tests."""
+    pick = random.Random(seed).randrange
+    line = "2024-05-01T10:{:02}:{:02}Z level=INFO request_id={} handler=checkout status=200 elapsed_ns={}"
+    return "\n".join(line.format(n // 60 % 60, n % 60, pick(10**9), pick(10**9)) for n in range(size // 95))
+
+
+def corpus() -> list[str]:
+    return [prose(seed, round(60 * 1.014**seed)) for seed in range(300)]
+
+
+def rejected(spark, texts: list[str]) -> list[int]:
+    found = judge_compression(documents(spark, numbered(texts, 0))).drop("text").collect()
+    assert not any(row.base_failed for row in found)
+    return sorted(row.doc_id for row in found if not row.kept)
+
+
 def test_counts_of_odd_rows(spark):
     rows = odd_rows() + numbered(["a a a a", "a b c a b c d", "x\nx\n \n \nx \nx\r\nx", "a b c"])
     found = judge_compression(with_clashes(documents(spark, rows), "N_WORDS", "kept")).collect()
@@ -55,6 +79,32 @@ def test_each_rule_gives_its_reason(spark):
     assert [(row.reason, row.kept) for row in found] == [(reasons[r.text], reasons[r.text] is None) for r in found]
 
 
+def test_random_letters_hex_and_templates_go_at_any_length(spark):
+    alphabets = (string.ascii_lowercase, string.ascii_lowercase + string.digits, "0123456789abcdef")
+    sizes = (4096, 75_000, 1 << 20)
+    junk = [gibberish(alphabet, size) for alphabet in alphabets for size in sizes] + list(map(log_lines, sizes))
+    assert rejected(spark, [*junk, *corpus(), prose(1000, 170_000)]) == list(range(len(junk)))
+
+
+def test_junk_that_fills_a_length_class_does_not_set_its_band(spark):
+    junk = [gibberish(string.ascii_lowercase, 40_000, seed) for seed in range(40)]
+    junk += [log_lines(80_000, seed) for seed in range(40)]
+    assert rejected(spark, [*junk, *corpus(), prose(1000, 6500), prose(1001, 13_000)]) == list(range(len(junk)))
+
+
+def test_bands_follow_the_corpus(spark):
+    # Made-up prose with every letter doubled, which compresses far better.
+    doubled = [text.translate({ord(letter): 2 * letter for letter in string.ascii_lowercase}) for text in corpus()]
+    assert rejected(spark, doubled) == []
+    assert rejected(spark, [doubled[150], *corpus()]) == [0]
+
+
+def test_copies_and_partitions_do_not_move_the_bands(spark):
+    texts = [*corpus(), log_lines(4096)]
+    copied = documents(spark, numbered(texts + texts[-1:] * 1000)).repartition(7)
+    assert fit_compression_rules(copied) == fit_compression_rules(documents(spark, numbered(texts)))
+
+
 def test_limits_follow_the_length():
     rules = CompressionRules(bands=((100, 0.5, 1.0), (10_000, 0.1, 0.6)))
     found = [limit for size in (0, 1000, 10**9) for limit in rules.limits(size)]
@@ -68,5 +118,10 @@ def test_the_query_counts_right_and_keeps_good_documents(spark, sample):
     assert good.where("kept = base_failed").collect() == []
 
 
+def test_the_query_rejects_bad_documents_that_pass_the_base_rule(spark, sample):
+    bad = spark.read.parquet(f"{sample}/labels.parquet").where("quality = 0")
+    assert not compression_verdicts(spark, sample).join(bad, "doc_id").where("NOT kept AND NOT base_failed").isEmpty()
+
+
 def test_an_empty_table(spark):
     assert judge_compression(documents(spark, [])).collect() == []
