@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewbalance.llm.arrays import expand_ranges
 from crewbalance.llm.rows import document_key, settle, unwrap, utf8, wrap
 from crewbalance.llm.segments import KEY, bucketed_segments, whole_buckets
-from crewbalance.llm.stretches import chain_repeats, extend_repeats, merge_overlaps
+from crewbalance.llm.stretches import extend_repeats, merge_overlaps
 from crewbalance.llm.suffixes import SuffixArray
 from crewbalance.operators.joins import join_lookup
 
@@ -57,24 +57,20 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: i
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """The passages behind `remove_repeats`, as maximal repeats with all their occurrences.
+    """The passages behind `remove_repeats`: every maximal repeat, with all its occurrences.
 
     A row is one occurrence: `group_id`, the repeat's `length` in bytes, its number of `occurrences`, `doc_id`
-    and `start`. No group can be extended to either side. Every repeated byte is in one; only a repeat that
-    is wholly made of more frequent ones may go unlisted. Odd input is treated as in `remove_repeats`.
+    and `start`. No group can be extended to either side. `bucket_rows` changes no result. Repeats nest, so
+    periodic text and families of near copies can give far more rows than they have bytes. Odd input is treated
+    as in `remove_repeats`.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Buckets(rows, min_length).occurrences() for rows in whole_buckets(batches))
+        return (_Buckets(rows, min_length).seeds() for rows in whole_buckets(batches))
 
-    found = settle(bucketed_segments(docs, min_length, bucket_rows).mapInArrow(scan, _STRETCHES))
+    seeds = settle(bucketed_segments(docs, min_length, bucket_rows).mapInArrow(scan, _STRETCHES))
     texts = docs.select(document_key().alias("key"), utf8().alias("text")).dropDuplicates(["key"])
-    repeats = extend_repeats(chain_repeats(found), found, texts)
-    named = repeats.groupBy(F.xxhash64("first_key", F.expr("first_start - before"), "length").alias("group_id"))
-    groups = named.agg(F.expr("min(struct(digest, before, length, occurrences)) AS it")).select("group_id", "it.*")
-    return join_lookup(found, groups, ["digest"], "inner").selectExpr(
-        "group_id", "length", "occurrences", "key.doc_id", "start - before AS start"
-    )
+    return extend_repeats(seeds, texts, min_length).select("group_id", "length", "occurrences", "key.doc_id", "start")
 
 
 class _Buckets:
@@ -121,14 +117,13 @@ class _Buckets:
         end = start + self.min_length
         return self._in_documents(owner, start, end, np.ones(len(owner), np.int64), self._digests(owner, start, end))
 
-    def occurrences(self) -> pa.RecordBatch:
-        """Every occurrence of every maximal repeat. A slice sees only some of them, so it lists its windows."""
-        firsts, ends, lengths = np.array(list(self.array.maximal_repeats()), np.int64).reshape(-1, 3).T
-        repeat, suffix = expand_ranges(firsts, (ends - firsts) * ~self.sliced[self.array.owner[firsts]])
-        windows = np.flatnonzero(self.sliced[self.array.owner])
-        suffix, length = np.append(suffix, windows), np.append(lengths[repeat], np.full(len(windows), self.min_length))
-        owner, start, length = np.unique([self.array.owner[suffix], self.array.offset[suffix], length], axis=1)
-        end = start + length
+    def seeds(self) -> pa.RecordBatch:
+        """Every occurrence of every window that may begin a maximal repeat. A slice cannot tell, so it lists all."""
+        begins = self.sliced[self.array.owner]
+        for first, end, _ in self.array.maximal_repeats():
+            begins[first:end] = True
+        owner, start = np.unique([self.array.owner[begins], self.array.offset[begins]], axis=1)
+        end = start + self.min_length
         return self._in_documents(owner, start, end, self.copies[owner], self._digests(owner, start, end))
 
     def _digests(self, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby, islice, pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewbalance.llm.arrays import each_row
 from crewbalance.llm.rows import settle
 from crewbalance.operators.joins import join_lookup
 
 _FIRST_REACH, _REACH_GROWTH = 64, 8
+_BATCH_ROWS = 10_000
+_MEMBERS = "branch binary, first_branch binary, gain long, occurrences long"
 
 
 def merge_overlaps(spans: DataFrame, within: str) -> DataFrame:
@@ -28,50 +33,70 @@ def merge_overlaps(spans: DataFrame, within: str) -> DataFrame:
     )
 
 
-def chain_repeats(found: DataFrame) -> DataFrame:
-    """Join overlapping repeats that occur in the same places. Each chain keeps the `digest` of its first.
+def extend_repeats(seeds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Every occurrence of every maximal repeat that begins with one of the seeds, which are `length` bytes long.
 
-    `found` has a row per occurrence: the repeat's `digest`, and the document's `key`, `start` and `end`.
+    `seeds` has a row per occurrence: the seed's `digest`, and the document's `key` and `start`. Each pass reads
+    further to the right and splits every group into branches of equal continuation. A repeat ends wherever
+    branches part. A branch of two or more goes on with a longer reach, unless one byte precedes them all.
     """
-    firsts = found.groupBy("digest").agg(F.min(F.struct("key", "start", "end")).alias("first"))
-    pattern = F.sum(F.xxhash64("key", F.expr("start - first.start")).cast("decimal(20, 0)")).alias("pattern")
-    repeats = settle(
-        join_lookup(found, firsts, ["digest"])
-        .groupBy("digest", "first")
-        .agg(F.count("*").alias("occurrences"), pattern)
-        .where("occurrences > 1")
-        .selectExpr("digest", "struct(first.key, occurrences, pattern) AS places", "first.start", "first.end")
+    growing, grown, reach = seeds, [], _FIRST_REACH
+    while not grown or not growing.isEmpty():
+        places = settle(_read_on(growing, texts, length, reach))
+        shared_before = F.expr("if(min(before) = max(before), min(before), X'') AS before")
+        branches = settle(places.groupBy("digest", "tail", "branch").agg(F.count("*").alias("times"), shared_before))
+        in_order = branches.repartition("digest").sortWithinPartitions("digest", "tail")
+        members = settle(in_order.mapInArrow(partial(_list_members, reach=reach), _MEMBERS))
+        grown.append(join_lookup(places, members, ["branch"], "inner").withColumn("length", F.col("gain") + length))
+        unfinished = branches.where(f"times > 1 AND length(before) = 0 AND length(tail) = {reach}").select("branch")
+        going_on = join_lookup(places, unfinished, ["branch"], "inner")
+        growing = settle(going_on.selectExpr("branch AS digest", "key", "start"))
+        length, reach = length + reach, reach * _REACH_GROWTH
+    return reduce(DataFrame.unionByName, grown).select(
+        F.xxhash64("first_branch", "length").alias("group_id"), "length", "occurrences", "key", "start"
     )
-    chains = merge_overlaps(repeats, "places").join(repeats.drop("end"), ["places", "start"])
-    return chains.selectExpr(
-        "digest", "places.occurrences", "places.key AS first_key", "start AS first_start", "end - start AS length"
+
+
+def _read_on(places: DataFrame, texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """Add the byte `before` each place, if any, the `tail` that follows it, and a digest that names its `branch`."""
+    per_text = places.groupBy("key").agg(F.collect_list(F.struct("digest", "start")).alias("places"))
+    around = per_text.join(texts, "key").selectExpr(
+        "key",
+        f"""inline(transform(places, place -> struct(
+            place.digest AS digest,
+            place.start AS start,
+            substring(text, int(place.start), int(least(place.start, 1))) AS before,
+            substring(text, int(place.start + {length + 1}), {reach}) AS tail)))""",
     )
+    return around.withColumn("branch", F.unhex(F.sha2(F.concat("digest", "tail"), 256)))
 
 
-def extend_repeats(chains: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Let each chain grow for as long as all its occurrences agree: by `before` to the left, to `length` in all.
+def _list_members(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    groups = groupby(each_row(batches), lambda row: row["digest"])
+    members = (member for _, branches in groups for member in _scan_branches(branches, reach))
+    while rows := list(islice(members, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows)
 
-    What many strings have in common, their least and their greatest have too. So a partial aggregate can
-    compare any number of occurrences, and chains that use up their reach go on with a longer one.
+
+def _scan_branches(branches: Iterable[dict], reach: int) -> Iterator[dict]:
+    """The branches of each maximal repeat that ends within reach, from a stack scan of one group's sorted tails.
+
+    Branches from `mixed` or earlier up to the current one have no preceding byte in common.
     """
-    common = F.arrow_udf(_common_length, "long")
-    growing, grown, reach = chains.withColumn("before", F.lit(0).cast("long")), [], _FIRST_REACH
-    while not grown or not growing.isEmpty():
-        places = join_lookup(found, growing, ["digest"], "inner").withColumn("at", F.expr("int(start - before)"))
-        per_text = places.groupBy("key").agg(F.collect_set(F.struct("digest", "at", "length")).alias("places"))
-        around = per_text.join(texts, "key").selectExpr("text", "inline(places)").selectExpr(
-            "digest",
-            f"reverse(decode(substring(text, greatest(at - {reach}, 0) + 1, least(at, {reach})), 'ISO-8859-1')) AS l",
-            f"decode(substring(text, int(at + length + 1), {reach}), 'ISO-8859-1') AS r",
-        )
-        gains = around.groupBy("digest").agg(*(common(F.min(side), F.max(side)).alias(side) for side in "lr"))
-        longer = {"before": F.expr("before + l"), "length": F.expr("length + l + r")}
-        step = settle(growing.join(gains, "digest").withColumns(longer))
-        used_up = F.greatest("l", "r") == reach
-        grown.append(step.where(~used_up).drop("l", "r"))
-        growing, reach = step.where(used_up).drop("l", "r"), reach * _REACH_GROWTH
-    return reduce(DataFrame.unionByName, grown)
-
-
-def _common_length(least: pa.Array, greatest: pa.Array) -> pa.Array:
-    return pa.array([len(commonprefix(pair)) for pair in zip(least.to_pylist(), greatest.to_pylist())], pa.int64())
+    names, stack, seen, mixed, before = [], [(-1, 0, 0)], 0, -1, None
+    for place, (row, following) in enumerate(pairwise(chain(branches, [None]))):
+        if not row["before"]:
+            mixed = place
+        elif row["before"] != before:
+            mixed = place - 1
+        names.append(row["branch"])
+        stack.append((len(row["tail"]), place, seen))
+        seen, before = seen + row["times"], row["before"]
+        common = len(commonprefix([row["tail"], following["tail"]])) if following else -1
+        while stack[-1][0] > common:
+            gain, first, earlier = stack.pop()
+            if gain < reach and seen - earlier > 1 and first <= mixed:
+                repeat = {"first_branch": names[first], "gain": gain, "occurrences": seen - earlier}
+                yield from ({"branch": name, **repeat} for name in names[first:])
+            if stack[-1][0] < common:
+                stack.append((common, first, earlier))

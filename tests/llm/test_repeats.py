@@ -53,6 +53,16 @@ def assert_matches_brute_force(spark, rows: list[tuple], length: int, bucket_row
     assert_clashes_kept(found)
 
 
+def assert_groups_match_brute_force(spark, texts: list[str], length: int, bucket_rows: int) -> None:
+    docs = documents(spark, numbered(texts, 0))
+    groups = grouped(repeat_groups(docs, length, bucket_rows).collect(), "group_id").values()
+    assert all(rows[0].occurrences == len(rows) for rows in groups)
+    found = {(rows[0].length, frozenset((row.doc_id, row.start) for row in rows)) for rows in groups}
+    maximal = plain_maximal_repeats([text.encode() for text in texts], length)
+    assert len(groups) == len(maximal)
+    assert found == maximal
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([0, 97, 255]), min_size=3, max_size=14).map(bytes), min_size=1, max_size=5))
 def test_the_stack_scan_finds_exactly_the_maximal_repeats(segments):
@@ -92,18 +102,14 @@ def test_groups_are_maximal_repeats_with_all_their_occurrences(spark, bucket_row
     draw = random.Random(bucket_rows)
     blocks = ["".join(draw.choices("abé", k=size)) for size in (3, 9, 14, 20, 90)]
     texts = ["".join(draw.choices(blocks, k=3)) for _ in range(12)] + ["ab" * 15]
-    docs = documents(spark, numbered(texts, 0))
-    groups = grouped(repeat_groups(docs, 10, bucket_rows).collect(), "group_id").values()
-    assert all(rows[0].occurrences == len(rows) for rows in groups)
-    found = {(rows[0].length, frozenset((row.doc_id, row.start) for row in rows)) for rows in groups}
+    assert_groups_match_brute_force(spark, texts, 10, bucket_rows)
 
-    encoded = [text.encode() for text in texts]
-    times = Counter(data[at : at + 10] for data in encoded for at in range(len(data) - 9))
-    maximal = plain_maximal_repeats(encoded, 10)
-    assert found <= maximal and len(found) == len(groups)
-    for length, places in maximal - found:
-        number, start = min(places)
-        assert all(times[encoded[number][at : at + 10]] > len(places) for at in range(start, start + length - 9))
+
+@pytest.mark.parametrize("bucket_rows", [1024, 2])
+def test_exact_copies_among_near_copies_are_a_group(spark, bucket_rows):
+    text = prose(40, 25)
+    texts = [text, text, text[:74], text[:73], *(f"{text[:at]}#{text[at + 1 :]}" for at in range(5, len(text), 17))]
+    assert_groups_match_brute_force(spark, [*texts, "x" * 90, "\x00" * 74, "\x00" * 74], 10, bucket_rows)
 
 
 def test_groups_of_odd_rows(spark):
