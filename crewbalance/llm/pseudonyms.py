@@ -22,11 +22,14 @@ _ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 _NAME_ALPHABETS = (*_DIGITS, string.ascii_lowercase, string.ascii_uppercase, f"{_ACCENTED}ß", _ACCENTED.upper())
 # The letters up to f are alphabets of their own, so that a hexadecimal token stays hexadecimal.
 _TOKEN_ALPHABETS = (*_DIGITS, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
-# The days from 1900 to 2099 number 17 * 4297.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", [17, 4297]
+_FIRST_YEAR, _YEARS = 1900, 200
+# Under one in twenty permuted dates is no real day, so this many tries never run out in practice.
+_DATE_TRIES = 24
 
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_HEXTET = r"[\dA-Fa-f]{1,4}"
 _AMERICAN_PHONE = r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}"
 _OTHER_PHONE = r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?[ \t]*[=:][ \t]*["']?"""
@@ -90,7 +93,7 @@ def _social_security(value: Column, key: str) -> Column:
     return let(digits, written)
 
 
-def _ip_address(value: Column, key: str) -> Column:
+def _ipv4_address(value: Column, key: str) -> Column:
     """Each octet keeps its number of digits."""
 
     def changed(octets: Column) -> Column:
@@ -102,20 +105,78 @@ def _ip_address(value: Column, key: str) -> Column:
     return let(F.split(value, r"\."), changed)
 
 
+def _ipv6_address(value: Column, key: str) -> Column:
+    """Zeros and case stay, so that short and long spellings agree. A dotted end changes as it would on its own."""
+
+    def changed(groups: Column) -> Column:
+        permuted = permute_text(F.lower(groups), (string.digits[1:], "abcdef"), key)
+        signs = (F.split(text, "") for text in (groups, permuted))
+        cased = F.zip_with(*signs, lambda old, new: F.when(old == F.lower(old), new).otherwise(F.upper(new)))
+        dotted = F.substr(value, F.length(groups) + 1)
+        return F.concat_ws("", cased, F.when(dotted != "", _ipv4_address(dotted, key)))
+
+    return let(F.regexp_replace(value, r"\d+\..*", ""), changed)
+
+
 def _date(value: Column, key: str) -> Column:
-    """A day has the same pseudonym in every layout. With slashes the day comes first, unless it cannot."""
-    first, second, third = (F.split(value, "[-./]")[place].cast("int") for place in range(3))
-    layout = F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy")
-    layout = layout.when(second > 12, "MM/dd/yyyy").otherwise("dd/MM/yyyy")
-    fields = F.when(layout == "yyyy-MM-dd", value).when(layout == "MM/dd/yyyy", F.concat_ws("-", third, first, second))
-    day = F.datediff(fields.otherwise(F.concat_ws("-", third, second, first)).try_cast("date"), F.lit(_FIRST_DAY))
+    """A day has the same pseudonym in every layout. Before a year the day comes first, unless it cannot.
+
+    Months stay within 1-9 or 10-12, and days within 1-9, 10-12 or 13-31. So the pseudonym fits the same
+    width without padding, and is read in the same order.
+    """
+
+    def real(fields: Column) -> Column:
+        return F.isnotnull(F.concat_ws("-", fields[1], fields[0], fields[2]).try_cast("date"))
+
+    def changed(fields: Column) -> Column:
+        """Permute month, year and day until they are a real day again, which permutes the real days."""
+        ranges = F.transform(fields, lambda field: sum((field > top).cast("int") for top in (9, 12, 31)))
+        lowest = F.transform(ranges, lambda at: F.lit([1, 10, 13, _FIRST_YEAR])[at])
+        radices = F.transform(ranges, lambda at: F.lit([9, 3, 19, _YEARS])[at])
+
+        def walk(state: Column, attempt: Column) -> Column:
+            digits = permute(F.zip_with(state, lowest, lambda field, low: field - low), radices, key)
+            moved = F.zip_with(digits, lowest, lambda digit, low: (digit + low).cast("int"))
+            return F.when((attempt > 1) & real(state), state).otherwise(moved)
+
+        return F.when(real(fields), F.aggregate(F.sequence(F.lit(1), F.lit(_DATE_TRIES)), fields, walk))
+
+    def rewritten(parts: Column) -> Column:
+        year_first, month_first = F.length(parts[0]) == 4, parts[1].cast("int") > 12
+        places = F.when(year_first, F.lit([1, 0, 2])).when(month_first, F.lit([0, 2, 1])).otherwise(F.lit([1, 2, 0]))
+
+        def written(new: Column) -> Column:
+            by_place = F.map_from_arrays(places, new.cast("array<string>"))
+            padded = F.transform(parts, lambda part, place: F.lpad(by_place[place], F.length(part), "0"))
+            return F.when(F.isnotnull(new), interleave(padded, F.regexp_extract_all(value, F.lit(r"\D"), 0)))
+
+        return let(let(F.transform(places, lambda place: parts[place].cast("int")), changed), written)
+
+    return let(F.split(value, "[-./]"), rewritten)
+
+
+def _date_pattern() -> str:
+    """The year first or last. A date with dots or hyphens must not be part of a longer number with the same."""
+
+    def layouts(mark: str) -> str:
+        return rf"(?:{_YEAR}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}{_YEAR})(?!\d)"
+
+    guarded = (rf"(?<!\d{mark}){layouts(mark)}(?!{mark}\d)" for mark in ("-", r"\."))
+    return rf"(?=\d)(?:{'|'.join(guarded)}|{layouts('/')})"
 
-    def changed(number: Column) -> Column:
-        digits = permute(F.array(number % _DAY_RADICES[0], F.floor(number / _DAY_RADICES[0])), F.lit(_DAY_RADICES), key)
-        days = let(digits, lambda new: new[0] + new[1] * _DAY_RADICES[0]).cast("int")
-        return F.call_function("date_format", F.date_add(F.lit(_FIRST_DAY), days), layout)
 
-    return let(day, changed)
+def _ipv6_pattern(others: Sequence[Kind]) -> str:
+    """Every spelling of RFC 4291, except where `::` is a slice, a scope, or a separator before another value."""
+    group, last_two = f"(?:{_HEXTET}:)", f"(?:{_IPV4}|{_HEXTET}:{_HEXTET})"
+    ends = [*(f"{group}{{{count}}}{last_two}" for count in range(5, -1, -1)), _HEXTET, ""]
+    starts = ["", *(f"(?:{group}{{0,{count}}}{_HEXTET})?" for count in range(7))]
+    spellings = "|".join([f"{group}{{6}}{last_two}", *(f"{start}::{end}" for start, end in zip(starts, ends))])
+    code = r"(?<=[\w)\]]\[)\d*::-?\d*[\],]|[A-Fa-f]*+::[A-Fa-f]*+(?![\d:])"
+    separator = f"(?:{_HEXTET})?::(?:{'|'.join(kind.pattern for kind in others)})"
+    return (
+        rf"(?=[\dA-Fa-f]{{0,4}}+:)(?<!::)(?<!(?<![\p{{L}}\d]){_HEXTET}:)(?!{code}|{separator})(?:{spellings})"
+        rf"(?![\p{{L}}\d]|::|:{_HEXTET}(?![\p{{L}}\d])|\.\d+\.\d)"
+    )
 
 
 def _whole_number(pattern: str) -> str:
@@ -123,16 +184,17 @@ def _whole_number(pattern: str) -> str:
     return rf"(?<!\d[.-])(?:{pattern})(?![A-Za-z\d]|[.-]\d)"
 
 
-KINDS = (
+_PLAIN_KINDS = (
     Kind("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
     Kind("secret", rf"{_SECRET_NAME}{_SECRET_VALUE}|(?:{_SECRET_PREFIX})[A-Za-z\d]{{16,}}", _secret),
     Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?![A-Za-z\d])", _iban),
     Kind("card", _whole_number(r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
     Kind("social_security", _whole_number(r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"), _social_security),
-    Kind("date", rf"(?<!\d[.-])(?:{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR})(?![.-]?\d)", _date),
-    Kind("ip_address", _whole_number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
+    Kind("date", _date_pattern(), _date),
+    Kind("ip_address", _whole_number(_IPV4), _ipv4_address),
     Kind("phone", _whole_number(f"{_AMERICAN_PHONE}|{_OTHER_PHONE}"), _phone),
 )
+KINDS = (*_PLAIN_KINDS, Kind("ip_address", _ipv6_pattern(_PLAIN_KINDS), _ipv6_address))
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:

@@ -30,6 +30,8 @@ VALUES = {
 LOOK_ALIKES = [
     "4111111111111112", "DE88 3704 0044 0532 0130 00", "666-12-3456", "078-00-1120", "1985-02-29", "13/13/2001",
     "256.1.1.1", "version 1.2.3.4.5", "0.4111111111111111", "the token = something", "a@b", "+1 2", "in 1984, 12345",
+    "31/4/1985", "0.1.1990", "1985/13/7", "29-2-1900", "1.1.2.1990", "3/7-1985", "12:30:45", "00:1a:2b:3c:4d:5e",
+    "1:2:3:4:5:6:7:8:9", "2001:db8::1::2", "2001:db8::12345", "Face::add", "std::abc", "x[::2]", "x[1::2]", "a :: b",
 ]
 
 
@@ -91,6 +93,38 @@ def test_one_value_has_one_pseudonym_in_any_layout(pseudonyms):
     assert len({re.sub(r"\D", "", pseudonyms[value])[-10:] for value in VALUES["phone"][:4]}) == 1
 
 
+def test_dates_are_found_with_any_separator_and_without_padding(spark):
+    orders = ("{0.year} {0.month} {0.day}", "{0:%Y %m %d}", "{0.day} {0.month} {0.year}", "{0:%d %m %Y}")
+
+    def spellings(day: dt.date) -> str:
+        month_first = ("{0.month} {0.day} {0.year}", "{0:%m %d %Y}") if day.day > 12 else ()
+        written = (order.format(day).replace(" ", mark) for order in (*orders, *month_first) for mark in "-./")
+        return ", ".join([str(day), *written])
+
+    texts = [spellings(dt.date(1984, 1, 1) + dt.timedelta(days)) for days in range(366)]
+    for old, row in rewrite(spark, texts).items():
+        assert row.text == spellings(dt.date.fromisoformat(row.text[:10]))
+        assert shape(row.text) == shape(old) and len(row.pii) == len(old.split())
+    found = rewrite(spark, ["3/7/1985", "1.2.1990", "1985/03/07", "07-03-1985"])
+    assert all(row.text != old for old, row in found.items())
+
+
+def test_ipv6_addresses_are_found_in_any_spelling(spark, pseudonyms):
+    same = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8:0:0:0:8a2e:370:7334"]
+    addresses = [*same, "2001:db8::", "fe80::1", "::ffff:192.0.2.17", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8"]
+    frames = ("From {}.", "host[{}]:443", "IPv6:{}", "{}/64")
+    record = "12::415-555-0134"
+    found = rewrite(spark, [record, *addresses, *(text.format(old) for text in frames for old in addresses)])
+    for old in addresses:
+        new = found[old].text
+        assert new != old and shape(new) == shape(old) and ipaddress.ip_address(new).version == 6
+        assert list(map(tuple, found[old].pii)) == [("ip_address", new)]
+        assert [found[text.format(old)].text for text in frames] == [text.format(new) for text in frames]
+    assert len({ipaddress.ip_address(found[old].text) for old in same}) == 1
+    assert found["::ffff:192.0.2.17"].text.endswith(pseudonyms["192.0.2.17"])
+    assert found[record].text == "12::" + pseudonyms["415-555-0134"]
+
+
 def test_values_stay_linked_across_documents_and_the_rest_is_untouched(spark, pseudonyms):
     frames = ["{}.", "See ({}), or\n{}!", "{} {}", prose(1, 20_000) + " {}"]
     expected = {text.replace("{}", old): text.replace("{}", new) for text in frames for old, new in pseudonyms.items()}
