@@ -91,7 +91,7 @@ def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> Da
 
     Gives `crew_id`, the instants `starts` and `ends`, `legs`, `block_minutes`, and as `shares` the months in
     which those minutes count. Legs that depart in the same slot of `min_rest` minutes cannot have a rest
-    between them, so they are merged first.
+    between them, so they are merged first. The assignments may bring that `slot` along from `crew_legs`.
     """
     merged = [
         F.expr("min(starts) AS starts"),
@@ -100,9 +100,10 @@ def build_duties(assignments: DataFrame, min_rest: int = MIN_REST_MINUTES) -> Da
         F.expr("sum(block_minutes) AS block_minutes"),
     ]
     timeline = "PARTITION BY crew_id ORDER BY starts ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    slot = "slot" if "slot" in assignments.columns else f"floor(departs / {min_rest}) AS slot"
     return (
-        assignments.selectExpr(*CREW_MONTH, "departs AS starts", "arrives AS ends", "1 AS legs", "block_minutes")
-        .groupBy(*CREW_MONTH, F.expr(f"floor(starts / {min_rest}) AS slot"))
+        assignments.selectExpr(*CREW_MONTH, slot, "departs AS starts", "arrives AS ends", "1 AS legs", "block_minutes")
+        .groupBy(*CREW_MONTH, "slot")
         .agg(*merged)
         .withColumn("rested", F.expr(f"starts - max(ends) OVER ({timeline} 1 PRECEDING) >= {min_rest}"))
         .withColumn("duty", F.expr(f"count_if(rested) OVER ({timeline} CURRENT ROW)"))

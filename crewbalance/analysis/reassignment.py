@@ -7,7 +7,8 @@ them ends nearer. The job stops only when no helpful move is left.
 The first pass deals each cohort into small pools and balances them greedily, all months at once; duties
 near a month's edge wait, since two months' moves could collide there. In later passes the remaining
 outliers visit other pools, at last all of them, and collect offers for any duty. Nobody accepts two offers
-in one pass, so none can collide. Only the moves are ever rewritten.
+in one pass, so none can collide. Duties are never rewritten, and a later pass shuffles only those of the
+people who meet in it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from crewbalance.catalog import query
 from crewbalance.config import FIXED_HOURS
 from crewbalance.functions.times import as_timestamp, instant
 from crewbalance.kernels import balance_pool, collect_offers
-from crewbalance.operators.joins import attach
+from crewbalance.operators.joins import attach, join_lookup, measured
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import crew_legs, is_timed_assignment
 from crewbalance.plans.roster import CREW_MONTH
@@ -54,18 +55,19 @@ def reassign_duties(
     ticks = f"transform(shares, s -> named_struct('period', s.period, 'worth', s.block_minutes * {TICKS_PER_MINUTE}))"
     duties = materialize_as_table(duties.withColumnRenamed("crew_id", "giver").withColumn("shares", F.expr(ticks)))
     members = materialize_as_table(_members(people, duties, limit, pool_size))
-    first_moves = _balance_pools(members, duties, limit).withColumn("moved_in", F.lit(1))
-    moves = materialize_as_table(first_moves.join(duties, DUTY))
+    moves = materialize_as_table(_balance_pools(members, duties, limit).withColumn("moved_in", F.lit(1)))
 
     reach = REACH
     for pass_no in count(2):
-        standing = _standing(members, moves)
+        standing = materialize_as_table(_standing(members, moves))
         outliers = materialize(standing.where(f"uneven AND abs(gap) > {limit}"))
         most_pools = outliers.agg(F.max("pools")).first()[0]
         if not most_pools:
             break
         seats = _seat_visits(standing, outliers, reach, pass_no, pool_size)
-        accepted = materialize(_accept(_offers(seats, standing, _held(duties, moves), limit)))
+        seated = measured(seats.select("crew_id").distinct())
+        offers = _offers(seats, _among(standing, "crew_id", seated), _held(duties, moves, seated), limit)
+        accepted = materialize(_accept(offers))
         if not accepted.isEmpty():
             newest = attach(duties, accepted, DUTY, "inner").withColumn("moved_in", F.lit(pass_no))
             moves = materialize_as_table(attach(moves, accepted.select(*DUTY), DUTY, "left_anti").unionByName(newest))
@@ -83,10 +85,8 @@ def duty_reassignment(spark: SparkSession, tables: str) -> DataFrame:
     Every taker keeps eight hours of rest around the duty, and nobody ends further from the band of ten
     hours. No further such move would bring an outlier nearer. `moved_in` is the pass that found the move.
     """
-    legs = crew_legs(load_schedule(spark, tables))
-    legs = materialize(legs.select(*CREW_MONTH, "thousandths", "departs", "arrives", "block_minutes"))
-    people = load_people(spark, tables, flown=legs.select(*CREW_MONTH, "thousandths"))
-    return reassign_duties(people, build_duties(legs.where(is_timed_assignment())))
+    legs = crew_legs(load_schedule(spark, tables), slot_minutes=MIN_REST_MINUTES)
+    return reassign_duties(load_people(spark, tables), build_duties(legs.where(is_timed_assignment())))
 
 
 def _members(people: DataFrame, duties: DataFrame, limit: int, pool_size: int) -> DataFrame:
@@ -106,8 +106,15 @@ def _members(people: DataFrame, duties: DataFrame, limit: int, pool_size: int) -
     return attach(gaps, cohorts, ["cohort"]).withColumn("pool", F.expr("pmod(xxhash64(crew_id), pools)"))
 
 
-def _held(duties: DataFrame, moves: DataFrame) -> DataFrame:
-    return attach(duties, moves.select(*DUTY, "holder"), DUTY).withColumn("holder", F.coalesce("holder", "giver"))
+def _among(rows: DataFrame, who: str, seated: DataFrame) -> DataFrame:
+    return join_lookup(rows, seated.toDF(who), [who], "left_semi")
+
+
+def _held(duties: DataFrame, moves: DataFrame, seated: DataFrame) -> DataFrame:
+    """The duties whose `holder` is one of the `seated` after the moves."""
+    given = _among(moves, "giver", seated).select(*DUTY)
+    kept = attach(_among(duties, "giver", seated), given, DUTY, "left_anti").withColumn("holder", F.col("giver"))
+    return kept.unionByName(_among(moves, "holder", seated).drop("moved_in"))
 
 
 def _standing(members: DataFrame, moves: DataFrame) -> DataFrame:
@@ -127,17 +134,28 @@ def _duties_of(seats: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _balance_pools(members: DataFrame, duties: DataFrame, limit: int) -> DataFrame:
+    """The duties that move within their pools, with their new `holder`. All hours of each count in one month."""
     seats = members.where("uneven")
     margin = F.least(F.col("starts") - instant("period"), instant(F.add_months("period", 1)) - F.col("ends"))
-    held = _duties_of(seats, duties.withColumn("holder", F.col("giver"))).select(
-        "cohort", "pool", "holder", "starts", "ends",
+    month = "if(size(array_distinct(shares.period)) = 1, shares[0].period, NULL) AS month"
+    held = _duties_of(seats, duties.selectExpr("giver AS holder", "starts", "ends", "legs", "block_minutes", month))
+    held = held.select(
+        "cohort", "pool", "holder", "starts", "ends", "legs", "month",
         F.lit(True).alias("is_duty"),
         (F.col("block_minutes") * TICKS_PER_MINUTE).alias("worth"),
-        ((2 * margin >= MIN_REST_MINUTES) & F.expr("forall(shares, s -> s.period = period)")).alias("movable"),
+        ((2 * margin >= MIN_REST_MINUTES) & F.expr("month <=> period")).alias("movable"),
     )
     rows = held.unionByName(seats.selectExpr("cohort", "pool", "crew_id AS holder", "gap"), allowMissingColumns=True)
     pools = rows.fillna(0).fillna(False).groupBy("cohort", "pool")
-    return pools.applyInArrow(lambda pool: balance_pool(pool, limit, MIN_REST_MINUTES), _MOVE)
+    moved = pools.applyInArrow(
+        lambda pool: balance_pool(pool, limit, MIN_REST_MINUTES),
+        "starts long, ends long, worth long, legs long, month date, giver string, holder string",
+    )
+    return moved.selectExpr(
+        *DUTY, "holder", "ends", "legs",
+        f"worth DIV {TICKS_PER_MINUTE} AS block_minutes",
+        "array(named_struct('period', month, 'worth', worth)) AS shares",
+    )
 
 
 def _seat_visits(standing: DataFrame, outliers: DataFrame, reach: int, pass_no: int, pool_size: int) -> DataFrame:

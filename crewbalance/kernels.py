@@ -69,6 +69,7 @@ def balance_pool(rows: pa.Table, limit: int, min_rest: int) -> pa.Table:
 
     The pool has one row per person, with their `gap`, and one per duty, with its `worth` in the same
     unit. The band reaches `limit` to either side of 0. Those closest to it are served first.
+    A moved duty is returned with its `ends`, `worth`, `legs` and `month`, so nobody has to look it up.
     """
     pool = _Pool(rows, min_rest)
     progress = True
@@ -92,6 +93,7 @@ class _Pool:
         self.starts, self.ends, self.worth, self.movable = (
             duties[name].to_numpy().copy() for name in ("starts", "ends", "worth", "movable")
         )
+        self.details = duties.select(["starts", "ends", "worth", "legs", "month"])
         self.giver = np.searchsorted(self.ids, duties["holder"].to_numpy())
         self.owner = self.giver.copy()
         # For each duty and person: how many of the person's own duties are in the way.
@@ -118,7 +120,7 @@ class _Pool:
     def moves(self) -> pa.Table:
         moved, ids = self.owner != self.giver, pa.array(self.ids, pa.string())
         giver, holder = (ids.take(who[moved]) for who in (self.giver, self.owner))
-        return pa.table({"giver": giver, "starts": self.starts[moved], "holder": holder})
+        return self.details.filter(pa.array(moved)).append_column("giver", giver).append_column("holder", holder)
 
     def _possible_moves(self, person: int) -> tuple[np.ndarray, np.ndarray]:
         if self.gap[person] > 0:

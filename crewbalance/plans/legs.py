@@ -17,6 +17,7 @@ from crewbalance.functions.cells import any_present, parse_block, parse_clock, p
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.times import as_timestamp, instant, nearest_difference
 from crewbalance.operators.scans import forward_fill
+from crewbalance.operators.tasks import in_tasks
 from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, clean_schedule, fill_lines, parse_lines, with_crew
 from crewbalance.sources.tables import load_schedule
 
@@ -91,15 +92,21 @@ def leg_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def crew_legs(schedule: DataFrame) -> DataFrame:
+def crew_legs(schedule: DataFrame, slot_minutes: int | None = None) -> DataFrame:
     """One row per dated leg and crew id, with the `thousandths` that all of its lines add.
 
     The rows with an identified crew member are the assignments. The rest are kept so that monthly
     hours can be had from the same pass over the schedule.
+
+    With `slot_minutes`, each row also has the `slot` of that length in which it departs. A person's legs of one
+    slot then share a task, so merging them takes no further shuffle.
     """
+    lines, keys = leg_lines(schedule), [*LEG, "crew_id", "flight_date", "block_minutes", "departs"]
+    if slot_minutes:
+        slotted = lines.withColumn("slot", F.expr(f"floor(departs / {slot_minutes})"))
+        lines, keys = in_tasks(slotted, "crew_id", "slot", size=schedule.count()), [*keys, "slot"]
     return (
-        leg_lines(schedule)
-        .groupBy(*LEG, "crew_id", "flight_date", "block_minutes", "departs")
+        lines.groupBy(*keys)
         .agg(F.expr("sum(thousandths) AS thousandths"))
         .withColumns({"period": F.trunc("flight_date", "month"), "arrives": F.expr("departs + block_minutes")})
     )
