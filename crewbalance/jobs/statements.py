@@ -6,33 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbalance.catalog import query
-from crewbalance.operators.joins import join_lookup
+from crewbalance.operators.joins import attach
+from crewbalance.operators.scans import in_ranges
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.roster import CREW_MONTH
 from crewbalance.plans.schedule import block_hours, dated_lines, leg_timestamp
-from crewbalance.sources.storage import output_folder
+from crewbalance.sources.storage import materialize, output_folder
 from crewbalance.sources.stored import StoredTable
 from crewbalance.sources.tables import load_schedule
 
 ROUTE_CELLS = ("flt", "dep", "arr")
 
+# An id with more lines in a month is looked up among the people before its lines are gathered.
+MANY_LINES = 1000
 
-def build_statements(people: DataFrame, lines: DataFrame) -> DataFrame:
+
+def build_statements(people: DataFrame, lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each of `people` with all their lines of the month as `legs`, by date, scheduled departure and place.
 
-    Lines are matched with people before they are gathered, so an id that nobody holds, such as a shared
-    one, is never brought together in one task.
+    One shuffle gathers the lines and leaves the statements in even ranges of months. A frequent id that nobody
+    holds, such as a shared one, is left out before it, and so is never brought together in one task.
+    The `line_totals` can be given as `totals` if they are known already.
     """
+    totals = line_totals(lines) if totals is None else totals
+    unheld = totals.where(F.col("lines") > MANY_LINES).join(people, list(CREW_MONTH), "left_anti")
+    listed = ("export_id", "line_no", "flight_date", *ROUTE_CELLS)
+    heads = people.select(*CREW_MONTH, F.struct("crew_name", "cohort", "hours", "average", "label_fixed").alias("head"))
+    rows = (
+        attach(lines, unheld.select(*CREW_MONTH), CREW_MONTH, "left_anti")
+        .select(*CREW_MONTH, *listed, "std", "block_minutes")
+        .unionByName(heads, allowMissingColumns=True)
+    )
     departs = leg_timestamp("std")
-    leg = F.struct("export_id", "line_no", "flight_date", *ROUTE_CELLS, block_hours().alias("block_hours"))
-    sortable = F.struct("flight_date", departs.isNull(), departs, leg.alias("leg"))
-    legs = (
-        join_lookup(lines, people.select(*CREW_MONTH), CREW_MONTH, "left_semi")
+    leg = F.struct(*listed, block_hours().alias("block_hours"))
+    sortable = F.when(F.isnull("head"), F.struct("flight_date", departs.isNull(), departs, leg.alias("leg")))
+    return (
+        in_ranges(rows, "period", "crew_id", size=totals.agg(F.sum("lines")).first()[0] or 0)
         .groupBy(*CREW_MONTH)
-        .agg(F.sort_array(F.collect_list(sortable)).getField("leg").alias("legs"))
+        .agg(F.collect_list("head").alias("heads"), F.collect_list(sortable).alias("legs"))
+        .where("size(legs) > 0")
+        .select(*CREW_MONTH, F.inline("heads"), F.sort_array("legs").getField("leg").alias("legs"))
     )
-    shown = people.select(*CREW_MONTH, "crew_name", "cohort", "hours", "average", "label_fixed")
-    return shown.join(legs, list(CREW_MONTH))
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Per crew month, the number of its `lines` and their `thousandths`, computed once."""
+    figures = ("count(*) AS lines", "sum(thousandths) AS thousandths")
+    return materialize(lines.groupBy(*CREW_MONTH).agg(*map(F.expr, figures)))
 
 
 @query
@@ -43,6 +63,8 @@ def crew_statements(spark: SparkSession, tables: str, output: str | None = None)
     resent lines are each listed, so the legs add up to the hours.
     """
     lines = dated_lines(load_schedule(spark, tables), [*ROUTE_CELLS, "std"])
+    totals = line_totals(lines)
+    people = load_people(spark, tables, "crew_name", flown=totals.drop("lines"))
     table = StoredTable(spark, f"{output_folder(spark, output)}/statements")
-    table.overwrite_by_month(build_statements(load_people(spark, tables, "crew_name"), lines))
+    table.overwrite_by_month(build_statements(people, lines, totals), rebalance=False)
     return table.read()

@@ -75,9 +75,12 @@ class StoredTable:
         """Add rows to their months. Where folders are merged, `merge` may reduce their rows."""
         self._extend(rows, self._write_months(rows), merge, note)
 
-    def overwrite_by_month(self, rows: DataFrame, **note: Any) -> None:
-        """Replace the whole table by `rows`, stored by their non-null `period`."""
-        self._commit(rows, self._write_months(rows), note)
+    def overwrite_by_month(self, rows: DataFrame, *, rebalance: bool = True, **note: Any) -> None:
+        """Replace the whole table by `rows`, stored by their non-null `period`.
+
+        Rows that already lie in even ranges of months need no `rebalance`, which spares a shuffle.
+        """
+        self._commit(rows, self._write_months(rows, rebalance), note)
 
     def replace_months(self, rows: DataFrame, months: Months, **note: Any) -> None:
         """Make `rows` the whole content of these months. A month without rows becomes empty."""
@@ -125,10 +128,10 @@ class StoredTable:
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
         return folder
 
-    def _write_months(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write_months(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
         # Rebalancing merges small months into few files and splits a large one over many tasks.
-        tagged = rows.withColumn("stored_month", F.col("period").cast("string")).hint("rebalance", "stored_month")
-        folder = self._write(tagged, "stored_month")
+        tagged = rows.withColumn("stored_month", F.col("period").cast("string"))
+        folder = self._write(tagged.hint("rebalance", "stored_month") if rebalance else tagged, "stored_month")
         parts = [name for name in (self._root / folder).names() if name.startswith("stored_month=")]
         return {part.partition("=")[2]: [f"{folder}/{part}"] for part in parts}
 
