@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewbalance.catalog import query
 from crewbalance.functions.cells import has_value, parse_block, parse_clock, parse_date
 from crewbalance.operators.scans import BLOCK_BITS, block_of
+from crewbalance.operators.tasks import in_tasks
 from crewbalance.plans.schedule import CLOCK_CELLS, DETAIL_CELLS, LEG_CELLS
 from crewbalance.sources.tables import load_schedule
 
@@ -60,8 +61,9 @@ def _profile_blocks(schedule: DataFrame, block_bits: int) -> DataFrame:
         for cell, test in is_source.items()
     }
     by_cell = ", ".join(f"'{cell}', {cell}, {test}, {cell}_previous" for cell, test in is_source.items())
+    block = block_of("line_no", block_bits).alias("block")
     return (
-        schedule.select("export_id", "line_no", block_of("line_no", block_bits).alias("block"), *map(_state, LEG_CELLS))
+        in_tasks(schedule.select("export_id", "line_no", block, *map(_state, LEG_CELLS)), "block", "export_id")
         .withColumns(
             {
                 "place": F.expr(f"count(*) OVER ({from_top} CURRENT ROW)"),
