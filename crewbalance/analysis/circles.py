@@ -15,7 +15,7 @@ from crewbalance.catalog import query
 from crewbalance.config import ABOVE
 from crewbalance.functions.crew import is_identified
 from crewbalance.operators.components import connected_components
-from crewbalance.operators.joins import attach, join_lookup
+from crewbalance.operators.joins import attach, join_lookup, measured
 from crewbalance.plans.cohorts import load_people
 from crewbalance.plans.legs import LEG, leg_lines
 from crewbalance.plans.roster import CREW_MONTH
@@ -30,7 +30,7 @@ MIN_SHARED_DATES = 2
 def find_circles(people: DataFrame, lines: DataFrame, max_seats: int = ORDINARY_LEG_SEATS) -> DataFrame:
     """Each of `people` with their circle: everyone they are linked to, directly or through others."""
     members = people.selectExpr("roster_line AS node", *CREW_MONTH, "cohort", "excess")
-    seats = attach(lines, members.select("node", *CREW_MONTH), CREW_MONTH, "inner")
+    seats = join_lookup(lines, measured(members.select("node", *CREW_MONTH), hashed=True), CREW_MONTH, "inner")
     # The dates of a month are kept as the bits of one number.
     seats = materialize(seats.selectExpr("node", *LEG, "shiftleft(1L, day(flight_date)) AS dates").distinct())
     links = materialize(_links(seats, max_seats))

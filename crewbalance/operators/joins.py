@@ -39,12 +39,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return join_lookup(rows, measured(summary), keys, how)
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """The summary, computed once, and marked for broadcast only if it has proved small."""
+def measured(summary: DataFrame, hashed: bool = False) -> DataFrame:
+    """The summary, computed once, and marked for broadcast only if it has proved small.
+
+    With `hashed`, each task holds its share of a larger one in memory, so the rows that meet it are not sorted.
+    """
     size = Observation()
     summary = materialize(summary.observe(size, F.expr(f"coalesce(sum({_row_bytes(summary)}), 0) AS bytes")))
     limit = int(summary.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(summary) if size.get["bytes"] <= limit else summary
+    if size.get["bytes"] <= limit:
+        return F.broadcast(summary)
+    return summary.hint("shuffle_hash") if hashed else summary
 
 
 def _row_bytes(rows: DataFrame) -> str:

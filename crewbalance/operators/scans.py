@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbalance.functions import ColumnOrName
-from crewbalance.operators.tasks import task_count
+from crewbalance.operators.tasks import in_tasks, task_count
 from crewbalance.sources.storage import materialize
 
 BLOCK_BITS = 15
@@ -44,7 +44,8 @@ def forward_fill(
     blocks, carried = _blocks_and_carry(rows, columns, key, position, block_bits)
     above = f"PARTITION BY _block, {key} ORDER BY {position} ROWS UNBOUNDED PRECEDING"
     return (
-        blocks.withColumns({c: F.expr(f"last({c}, true) OVER ({above})") for c in columns})
+        in_tasks(blocks, "_block", key)
+        .withColumns({c: F.expr(f"last({c}, true) OVER ({above})") for c in columns})
         .join(carried, ["_block", key], "left")
         .select(*(F.expr(f"coalesce({c}, _carried_{c}) AS {c}") if c in columns else c for c in rows.columns))
     )
