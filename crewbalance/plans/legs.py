@@ -105,6 +105,8 @@ def crew_legs(schedule: DataFrame, slot_minutes: int | None = None) -> DataFrame
     if slot_minutes:
         slotted = lines.withColumn("slot", F.expr(f"floor(departs / {slot_minutes})"))
         lines, keys = in_tasks(slotted, "crew_id", "slot", size=schedule.count()), [*keys, "slot"]
+    else:
+        lines = in_tasks(lines, *LEG, "crew_id", size=schedule.count())
     return (
         lines.groupBy(*keys)
         .agg(F.expr("sum(thousandths) AS thousandths"))
