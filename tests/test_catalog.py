@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 
 from crewbalance.catalog import all_queries
 from crewbalance.definitions import definition, has_definition
-from crewbalance.sources.storage import materialize, materialize_as_table
+from crewbalance.jobs import reports
+from crewbalance.sources import text_files
+from crewbalance.sources.storage import materialize, materialize_as_table, pin
 from tests.support import assert_matches_sql, final_plan
 
 QUERIES = all_queries()
@@ -37,7 +39,7 @@ def assert_allowed(plan: str) -> None:
 
 @pytest.fixture(scope="module", autouse=True)
 def intermediate_plans_are_checked(spark):
-    """A result's plan starts at the last checkpoint or written table, so the plans of those are checked too."""
+    """A result's plan starts at the last checkpoint, pin or written table, so the plans of those are checked too."""
 
     def checking(method: Callable, rows_of: Callable) -> Callable:
         def checked(self, *arguments, **keywords):
@@ -49,6 +51,8 @@ def intermediate_plans_are_checked(spark):
     frames = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        for module in (reports, text_files):
+            patch.setattr(module, "pin", checking(pin, lambda rows: rows))
         for name in ("parquet", "csv"):
             patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name), lambda writer: writer._df))
         yield
