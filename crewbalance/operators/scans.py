stream_leg_details: read each batch twice, not six times

Symptom: Every batch was read five or six times with all its columns, and parsed three times.
Evidence: On 8.0 million lines the query read 85,580,824 rows in 22 scanning stages of 52. The exports, the row count, the blocks, their last values and the next batch's carry each took a pass of their own.
Fix: One pass stores a row per block with its last values and counts the lines. The fill accepts that summary, and the exports and the carry come from it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 1695 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 5.78 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9026 -> 8216 s, shuffle 11.82 -> 11.82 GB, spill 15.60 -> 15.98 GB, read 64.50 -> 34.93 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 973 -> 1174 MB; with hot keys, at 1 GB of input CPU 1877 -> 1661 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 5.80 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from crewbalance.functions import ColumnOrName
@@ -32,19 +32,43 @@ def last_values(columns: Sequence[str], position: str) -> list[Column]:
     return [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {position})) AS {name}") for name in columns]
 
 
+def block_ends(rows: DataFrame, columns: Sequence[str], key: str, position: str) -> tuple[DataFrame, int]:
+    """From one pass: a stored row per block with its last position and last values, and the number of all rows."""
+    block, counted = _fill_block(rows, position), Observation()
+    if _has_text(rows, columns):
+        # Spark aggregates text by sorting. Sorting first keeps the block's number out of the rows in memory.
+        rows = rows.sortWithinPartitions(key, block)
+    ends = materialize(
+        rows.groupBy(key, block)
+        .agg(F.max(position).alias(position), *last_values(columns, position), F.expr("count(*) AS _rows"))
+        .observe(counted, F.expr("coalesce(sum(_rows), 0) AS size"))
+        .select(key, position, *columns)
+    )
+    return ends, counted.get["size"]
+
+
 def forward_fill(
-    rows: DataFrame, columns: Sequence[str], key: str, position: str, block_bits: int | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    position: str,
+    block_bits: int | None = None,
+    *,
+    ends: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Replace each null with the column's last value at a lower position of the same key.
 
     `position` is a whole number, unique within the key; gaps are fine. Neither may be null. A block spans
     2 ** `block_bits` positions, by default as the session's setting says. Where gaps are that wide, raise it
     by their logarithm, or every row is a block and the second scan is no longer tiny.
+
+    Given the `ends` and `size` that `block_ends` finds for the session's blocks, it reads the rows only once.
     """
-    blocks, carried = _blocks_and_carry(rows, columns, key, position, block_bits)
+    blocks, carried = _blocks_and_carry(rows, columns, key, position, block_bits, ends)
     above = f"PARTITION BY _block, {key} ORDER BY {position} ROWS UNBOUNDED PRECEDING"
     return (
-        in_tasks(blocks, "_block", key)
+        in_tasks(blocks, "_block", key, size=size)
         .withColumns({c: F.expr(f"last({c}, true) OVER ({above})") for c in columns})
         .join(carried, ["_block", key], "left")
         .select(*(F.expr(f"coalesce({c}, _carried_{c}) AS {c}") if c in columns else c for c in rows.columns))
@@ -114,16 +138,32 @@ def running_sum(
     )
 
 
+def _fill_block(rows: DataFrame, position: str, block_bits: int | None = None) -> Column:
+    if block_bits is None:
+        block_bits = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BITS)))
+    return block_of(position, block_bits)
+
+
+def _has_text(rows: DataFrame, columns: Sequence[str]) -> bool:
+    return any(kind == "string" for name, kind in rows.dtypes if name in columns)
+
+
 def _blocks_and_carry(
-    rows: DataFrame, columns: Sequence[str], key: str, position: str, block_bits: int | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    position: str,
+    block_bits: int | None = None,
+    ends: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their `_block`, and for each block the last values of the key's blocks before it."""
-    if block_bits is None:
-        block_bits = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BITS)))
-    blocks = rows.withColumn("_block", block_of(position, block_bits))
+    block = _fill_block(rows, position, block_bits)
+    blocks = rows.withColumn("_block", block)
     earlier_blocks = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sources = blocks.select("_block", key, position, *columns)
-    if any(kind == "string" for name, kind in rows.dtypes if name in columns):
+    if ends is not None:
+        sources = ends.withColumn("_block", block)
+    elif _has_text(rows, columns):
         # Spark aggregates text by sorting, so a block's blank rows are first reduced to one.
         given = sources.where(" OR ".join(f"{c} IS NOT NULL" for c in columns))
         sources = given.unionByName(blocks.select("_block", key).distinct(), allowMissingColumns=True)

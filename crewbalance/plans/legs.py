@@ -8,6 +8,7 @@ line. An *assignment* is one identified crew member on one leg, however often th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,16 @@ def build_legs(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     return leg_headers(schedule, cells).join(count_crews(crew_lines(schedule)), list(LEG))
 
 
-def leg_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
+def leg_lines(schedule: DataFrame, cells: Sequence[str] = (), **known: Any) -> DataFrame:
     """The cleaned, dated lines, each with its leg's `leg_line`, `block_own`, `departs` and `arrives`."""
     own = {"starts": starts_leg(), "own_std": parse_clock("std"), "own_atd": parse_clock("atd")}
     # What a leg's first line says of it is never null, so the fill stops at the next leg.
     of_leg = {"leg_line": "line_no", "block_own": "block_minutes IS NOT NULL", "is_timed": "own_std IS NOT NULL"}
     marks = {name: F.expr(f"if(starts, {value}, NULL)") for name, value in of_leg.items()}
     marks["departure_clock"] = _departure_clock()
+    parsed = parse_lines(schedule.withColumns(own), cells).withColumns(marks).drop(*own)
     return (
-        fill_lines(parse_lines(schedule.withColumns(own), cells).withColumns(marks).drop(*own), [*cells, *marks])
+        fill_lines(parsed, [*cells, *marks], **known)
         .where("flight_date IS NOT NULL")
         .transform(_with_times, F.expr("if(is_timed, departure_clock, NULL)"))
         .drop("is_timed", "departure_clock")

@@ -7,6 +7,7 @@ ignores leg boundaries: a leg without a usable date or block time inherits the p
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +49,13 @@ def parse_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     return with_crew(schedule).withColumns(parsed).drop("block_time", "crew", *unwanted)
 
 
-def fill_lines(parsed: DataFrame, columns: Sequence[str] = (), in_order: bool = False) -> DataFrame:
-    """Fill the date, the block time and `columns` from above; add `period` and `thousandths`."""
+def fill_lines(parsed: DataFrame, columns: Sequence[str] = (), in_order: bool = False, **known: Any) -> DataFrame:
+    """Fill the date, the block time and `columns` from above; add `period` and `thousandths`.
+
+    `known` takes the `ends` and `size` of `forward_fill`, here and in the functions built on this one.
+    """
     fill = forward_fill_in_order if in_order else forward_fill
-    filled = fill(parsed, [*CORE_VALUES, *columns], "export_id", "line_no")
+    filled = fill(parsed, [*CORE_VALUES, *columns], "export_id", "line_no", **known)
     return filled.withColumns(
         {
             "period": F.trunc("flight_date", "month"),
@@ -60,14 +64,16 @@ def fill_lines(parsed: DataFrame, columns: Sequence[str] = (), in_order: bool =
     )
 
 
-def clean_schedule(schedule: DataFrame, cells: Sequence[str] = DETAIL_CELLS, in_order: bool = False) -> DataFrame:
+def clean_schedule(
+    schedule: DataFrame, cells: Sequence[str] = DETAIL_CELLS, in_order: bool = False, **known: Any
+) -> DataFrame:
     """One cleaned row per schedule line, with the detail cells asked for; `in_order` sorts by export and line."""
-    return fill_lines(parse_lines(schedule, cells), cells, in_order)
+    return fill_lines(parse_lines(schedule, cells), cells, in_order, **known)
 
 
-def dated_lines(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
+def dated_lines(schedule: DataFrame, cells: Sequence[str] = (), **known: Any) -> DataFrame:
     """The cleaned lines that belong to a month. Only lines above an export's first date do not."""
-    return clean_schedule(schedule, cells).where("flight_date IS NOT NULL")
+    return clean_schedule(schedule, cells, **known).where("flight_date IS NOT NULL")
 
 
 def flown_hours(schedule: DataFrame) -> DataFrame:

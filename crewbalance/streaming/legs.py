@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbalance.operators.joins import attach
-from crewbalance.operators.scans import last_values
+from crewbalance.operators.scans import block_ends, last_values
 from crewbalance.plans.legs import FLIGHT, build_legs
 from crewbalance.plans.schedule import CORE_VALUES, block_hours, fill_lines, leg_timestamp, parse_lines
 from crewbalance.session import JobPool
@@ -30,17 +30,22 @@ class LegDetailsStream(ScheduleStream):
         if not lacks(carry, batch_id):
             return
         cells = (*self.TEXTS, *self.CLOCKS)
+        values = (*CORE_VALUES, *cells)
         lines = parse_lines(batch, cells).withColumn("is_new", F.lit(True))
+        # Each pass over a batch reads all its columns, so every step but the fill works on the blocks' ends.
+        ends, size = block_ends(lines, values, "export_id", "line_no")
         if carry.version:
-            earlier = attach(carry.read(), batch.select("export_id").distinct(), ["export_id"], "left_semi")
-            lines = lines.unionByName(earlier, allowMissingColumns=True)
+            exports = ends.select("export_id").distinct()
+            earlier = materialize(attach(carry.read(), exports, ["export_id"], "left_semi"))
+            lines, ends = lines.unionByName(earlier, allowMissingColumns=True), ends.unionByName(earlier)
 
-        latest = [F.max("line_no").alias("line_no"), *last_values([*CORE_VALUES, *cells], "line_no")]
+        latest = [F.max("line_no").alias("line_no"), *last_values(values, "line_no")]
         with JobPool(self._spark) as pool:
-            next_carry = pool.submit(materialize, lines.groupBy("export_id").agg(*latest))
+            next_carry = pool.submit(materialize, ends.groupBy("export_id").agg(*latest))
             # The lines are committed first: cleaning them again needs the values from before this batch.
             if lacks(details, batch_id):
-                details.append(self._shown(fill_lines(lines, cells).where("is_new")), batch=batch_id)
+                filled = fill_lines(lines, cells, ends=ends, size=size)
+                details.append(self._shown(filled.where("is_new")), batch=batch_id)
         carry.append(next_carry.result(), batch=batch_id)
 
     def read(self) -> DataFrame:

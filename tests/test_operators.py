@@ -14,7 +14,7 @@ from crewbalance.operators.components import connected_components
 from crewbalance.operators.histograms import histogram, value_at
 from crewbalance.operators.joins import BROADCAST_SETTING, attach, join_lookup
 from crewbalance.operators.repeat import repeat_rows
-from crewbalance.operators.scans import BLOCK_SETTING, forward_fill, range_blocks, running_sum
+from crewbalance.operators.scans import BLOCK_SETTING, block_ends, forward_fill, range_blocks, running_sum
 from crewbalance.plans.schedule import flown_hours
 from tests.support import components_of, final_plan, frame, tuples
 
@@ -53,6 +53,18 @@ def test_forward_fill_equals_a_sequential_fill_for_any_block_size(spark, cells,
     assert tuples(filled) == expected
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_block_ends_give_the_same_fill_for_nulls_repeats_and_blank_blocks(spark, set_conf, copies):
+    set_conf(BLOCK_SETTING, "2")
+    given = [(1, -3, 7, None), (1, 0, None, ""), (1, 1, 8, None), (1, 20, None, "x"), (1, None, 9, "y")]
+    blank = [(key, position, None, None) for key in (1, 2, None) for position in (-9, 3, 9, 21, 2**40)]
+    cells = [*given, *blank, (None, 2, 5, "z")] * copies
+    fill = (frame(spark, "k int, p long, a int, b string", cells), ["a", "b"], "k", "p")
+    ends, size = block_ends(*fill)
+    assert size == len(cells)
+    assert tuples(forward_fill(*fill, ends=ends, size=size)) == tuples(forward_fill(*fill))
+
+
 def test_forward_fill_spreads_one_long_blank_run_over_many_tasks(spark, large_cluster):
     rows = spark.range(50_000).selectExpr("int(id < 0) AS k", "id AS p", "if(id = 3, 'x', NULL) AS v")
     filled = forward_fill(rows, ["v"], "k", "p", block_bits=8)
