data_error_outliers: find repeats without a second shuffle

Symptom: The query shuffled about seven times the bytes of its input.
Evidence: On 8.0 million lines it wrote and read 460 MB. Of those, 191 moved all lines again by flight and crew id to find repeats, 67 were the scattered subtotals after that, and 35 moved the flight versions twice.
Fix: Mark repeats in the tasks that filled the lines, and sum by crew month before shuffling. Only flights split over blocks are compared across tasks, and versions move once. The fill takes four times the tasks to make room for the extra sort. corrected_monthly_hours shares the change and was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1791 -> 1751 s, shuffle 5.80 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 537 -> 772 MB; at 6 GB of input CPU 10568 -> 10436 s, shuffle 50.70 -> 29.49 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 7.48 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 2274 -> 1746 s, shuffle 5.47 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 503 -> 772 MB.

@@ -27,6 +27,11 @@ def block_of(position: str, block_bits: int = BLOCK_BITS) -> Column:
     return F.shiftright(position, block_bits)
 
 
+def with_block(rows: DataFrame, position: str) -> DataFrame:
+    """Add the `_block` in which `forward_fill` handles a row. Filled rows need no shuffle to meet by block and key."""
+    return rows.withColumn("_block", _fill_block(rows, position))
+
+
 def last_values(columns: Sequence[str], position: str) -> list[Column]:
     """Aggregates that keep each column's last non-null value."""
     return [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {position})) AS {name}") for name in columns]

@@ -22,6 +22,14 @@ def task_count(spark: SparkSession, size: int) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def weighted_size(rows: DataFrame, weight: int) -> int:
+    """The `size` for rows that need `weight` times the usual memory, so that they get as many times more tasks."""
+    spark, size = rows.sparkSession, rows.count()
+    if tasks := task_count(spark, size):
+        size = tasks * int(spark.conf.get(TASK_ROWS_SETTING, str(ROWS_PER_TASK)))
+    return weight * size
+
+
 def in_tasks(rows: DataFrame, *keys: ColumnOrName, size: int | None = None) -> DataFrame:
     """Deal rows out for a window or a grouping by `keys`. They are counted, unless `size` estimates them."""
     tasks = task_count(rows.sparkSession, rows.count() if size is None else size)
