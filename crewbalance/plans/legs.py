stream_latest_legs: read each batch four times, not eight

Symptom: Every batch was read eight times with all its columns.
Evidence: On 8.0 million lines the query read 105,731,968 rows in 32 scanning stages of 75. Six of a batch's passes only listed its exports, counted its lines or found what its blocks inherit.
Fix: One row per block now gives the exports, the line count and the last leg, and another the last values of the legs' first lines. flight_legs and inconsistent_legs share the second summary and were not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1557 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 7.53 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7715 -> 7958 s, shuffle 20.31 -> 20.31 GB, spill 1.29 -> 1.63 GB, read 76.89 -> 45.36 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1309 -> 1208 MB; with hot keys, at 1 GB of input CPU 1822 -> 2020 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 7.55 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,9 +17,17 @@ from crewbalance.catalog import query
 from crewbalance.functions.cells import any_present, parse_block, parse_clock, parse_count
 from crewbalance.functions.crew import is_identified
 from crewbalance.functions.times import as_timestamp, instant, nearest_difference
-from crewbalance.operators.scans import forward_fill
+from crewbalance.operators.scans import block_ends, forward_fill
 from crewbalance.operators.tasks import in_tasks
-from crewbalance.plans.schedule import CLOCK_CELLS, LEG_CELLS, clean_schedule, fill_lines, parse_lines, with_crew
+from crewbalance.plans.schedule import (
+    CLOCK_CELLS,
+    CORE_VALUES,
+    LEG_CELLS,
+    clean_schedule,
+    fill_lines,
+    parse_lines,
+    with_crew,
+)
 from crewbalance.sources.tables import load_schedule
 
 LEG = ("export_id", "leg_line")
@@ -32,7 +40,7 @@ def starts_leg() -> Column:
     return any_present(LEG_CELLS)
 
 
-def leg_headers(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
+def leg_headers(schedule: DataFrame, cells: Sequence[str] = (), **known: Any) -> DataFrame:
     """One row per leg, from first lines alone: filled `cells`, times, and the line's own values.
 
     `own_std` to `own_ata` are in minutes after midnight. They and `own_crew_count` are never filled.
@@ -44,24 +52,29 @@ def leg_headers(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
         **{f"own_{clock}": parse_clock(clock) for clock in CLOCK_CELLS},
     }
     return (
-        clean_schedule(schedule.where(starts_leg()).withColumns(own), cells)
+        clean_schedule(schedule.where(starts_leg()).withColumns(own), cells, **known)
         .withColumn("delay_minutes", _delay())
         .transform(_with_times, _departure_clock())
         .drop("line_no", "crew_id", "crew_rank")
     )
 
 
-def crew_lines(schedule: DataFrame) -> DataFrame:
+def last_legs(schedule: DataFrame) -> tuple[DataFrame, int]:
+    """The `block_ends` for `crew_lines`: every block of every export with its last `leg_line`, and the line count."""
+    return block_ends(schedule.withColumn("leg_line", _own_leg_line()), ["leg_line"], "export_id", "line_no")
+
+
+def crew_lines(schedule: DataFrame, **known: Any) -> DataFrame:
     """Each line of a leg, with its `leg_line` and what its crew cell says."""
     lines = with_crew(schedule).select(
         "export_id",
         "line_no",
-        F.when(starts_leg(), F.col("line_no")).alias("leg_line"),
+        _own_leg_line().alias("leg_line"),
         any_present(["crew"]).alias("has_crew"),
         F.expr("crew_rank = 'CPT' AS is_captain"),
         "crew_id",
     )
-    return forward_fill(lines, ["leg_line"], "export_id", "line_no").where("leg_line IS NOT NULL")
+    return forward_fill(lines, ["leg_line"], "export_id", "line_no", **known).where("leg_line IS NOT NULL")
 
 
 def count_crews(lines: DataFrame) -> DataFrame:
@@ -73,9 +86,15 @@ def count_crews(lines: DataFrame) -> DataFrame:
     )
 
 
-def build_legs(schedule: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """`leg_headers` and `count_crews` side by side. A resent leg is a leg of its own."""
-    return leg_headers(schedule, cells).join(count_crews(crew_lines(schedule)), list(LEG))
+def build_legs(schedule: DataFrame, cells: Sequence[str] = (), **known: Any) -> DataFrame:
+    """`leg_headers` and `count_crews` side by side. A resent leg is a leg of its own.
+
+    `known` takes the `ends` and `size` from `last_legs`, which spare two passes over the schedule.
+    """
+    first_lines = parse_lines(schedule.where(starts_leg()), cells)
+    ends, size = block_ends(first_lines, [*CORE_VALUES, *cells], "export_id", "line_no")
+    headers = leg_headers(schedule, cells, ends=ends, size=size)
+    return headers.join(count_crews(crew_lines(schedule, **known)), list(LEG))
 
 
 def leg_lines(schedule: DataFrame, cells: Sequence[str] = (), **known: Any) -> DataFrame:
@@ -144,6 +163,10 @@ def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _own_leg_line() -> Column:
+    return F.when(starts_leg(), F.col("line_no"))
+
+
 def _delay() -> Column:
     return nearest_difference(F.col("own_atd"), F.col("own_std"))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbalance.operators.joins import attach
 from crewbalance.operators.scans import block_ends, last_values
-from crewbalance.plans.legs import FLIGHT, build_legs
+from crewbalance.plans.legs import FLIGHT, build_legs, last_legs
 from crewbalance.plans.schedule import CORE_VALUES, block_hours, fill_lines, leg_timestamp, parse_lines
 from crewbalance.session import JobPool
 from crewbalance.sources.storage import materialize
@@ -63,10 +65,10 @@ class LegDetailsStream(ScheduleStream):
 class LatestLegsStream(ScheduleStream):
     """Keeps one current version of every flight. Batches hold whole exports, in any order."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, **known: Any) -> None:
         # Structs compare field by field, so the leading three fields put versions in order.
         version = "struct(received_at, export_id, leg_line AS line_no, arr, block_minutes, crew_lines)"
-        legs = build_legs(batch, ["flt", "dep", "arr"]).dropna(subset=FLIGHT)
+        legs = build_legs(batch, ["flt", "dep", "arr"], **known).dropna(subset=FLIGHT)
         rows = legs.selectExpr(*FLIGHT, "period", f"{version} AS earliest", f"{version} AS latest", "1L AS versions")
         accumulate(self.table("flights"), batch_id, rows, self._merge)
 
@@ -76,6 +78,13 @@ class LatestLegsStream(ScheduleStream):
         flights = self._merge(self.table("flights").read())
         return flights.selectExpr(*FLIGHT, *(f"latest.{name}" for name in current), "versions", change)
 
+    def _admit(self, batch: DataFrame, batch_id: int) -> None:
+        """The pass that finds each block's last leg also names the batch's exports, even those without a leg."""
+        self._check_progress()
+        ends, size = last_legs(batch)
+        self._record_exports(ends, batch_id)
+        self.apply(batch, batch_id, ends=ends, size=size)
+
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*FLIGHT, "period").agg(
